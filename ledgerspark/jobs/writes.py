@@ -1,0 +1,47 @@
+"""Keyed writes that can be repeated safely."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from ledgerspark.operators.joins import absent_from, narrowed_to
+from ledgerspark.runtime import cached
+from ledgerspark.sources.table import Table
+
+
+@dataclass(frozen=True)
+class Counts:
+    """What a job read, wrote and set aside, for the stage log."""
+
+    rows_in: int = 0
+    rows_out: int = 0
+    rows_rejected: int = 0
+
+    def __add__(self, other: Counts) -> Counts:
+        return Counts(
+            self.rows_in + other.rows_in, self.rows_out + other.rows_out, self.rows_rejected + other.rows_rejected
+        )
+
+
+def append_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
+    """Append those of `rows`, one per key, whose key the table lacks. Returns how many."""
+    if table.is_empty():
+        return table.append(rows)
+    with cached(rows):
+        return table.append(absent_from(rows, narrowed_to(table.read(), rows, keys), keys))
+
+
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Insert `rows`, one per key, in place of any stored rows with their keys. Other folders stay untouched."""
+    if table.is_empty():
+        table.append(rows)
+        return
+    with cached(rows):
+        located = table.locate(lambda stored: stored.join(rows, list(keys), "left_semi"))
+        if located:
+            table.rewrite(located, lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows))
+        else:
+            table.append(rows)
