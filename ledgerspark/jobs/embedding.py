@@ -16,11 +16,13 @@ from ledgerspark.embedding.trigrams import trigram_vectors
 from ledgerspark.functions.rows import needs_vector
 from ledgerspark.operators.joins import absent_from, set_where
 from ledgerspark.operators.updates import with_text_vectors
-from ledgerspark.runtime import temporary_table
+from ledgerspark.runtime import task_count, temporary_table
 from ledgerspark.sources.store import Store
 from ledgerspark.sources.table import Update
 
-ROWS_PER_WRITE = 200_000_000
+# 300 MB of vectors.
+ROWS_PER_TASK = 50_000
+ROWS_PER_WRITE = 1_000_000_000
 TEXTS_PER_WRITE = 150_000
 
 _EMBEDDED_MARK = "embedded_version"
@@ -34,31 +36,39 @@ def embed_pending(
 ) -> Update:
     """Embed the waiting rows; `embedded_now` marks them. Stored vectors stay as they are.
 
-    A plain function runs in the tasks that write the rows, so no vector is shuffled. A service is
-    asked once for each text, and its answers are kept in the store for later runs.
-
     The work is published in at least `least_writes` steps, and `should_stop` is asked between them.
     What is published is no longer waiting, so a restart goes on from there. Folders that a finished
     run has been through are not searched again.
     """
-    table, contents = store.analytics, store.analytics.contents()
-    pending = table.locate(lambda rows: rows.where(needs_vector()), contents.marks.get(_EMBEDDED_MARK, 0))
-    in_task = not isinstance(embedder, EmbeddingService)
-    if in_task:
-        fill = partial(_with_computed_vectors, embedder=embedder)
-    else:
-        if pending:
-            fetch_vectors(store, table.read(pending).where(needs_vector()), embedder)
-        fill = partial(_with_fetched_vectors, fetched=_fetched(store, embedder))
+    table, version = store.analytics, store.analytics.version()
+    pending = table.locate(lambda rows: rows.where(needs_vector()), version.marks.get(_EMBEDDED_MARK, 0))
     steps, updates = _steps(pending, least_writes), []
     for number, step in enumerate(steps, 1):
         if updates and should_stop():
             break
-        marks = {_EMBEDDED_MARK: contents.version + number} if number == len(steps) else None
-        updates.append(table.rewrite(step, fill, in_task, marks))
+        marks = {_EMBEDDED_MARK: version.number + number} if number == len(steps) else None
+        fill = partial(with_vectors, store, embedder=embedder, waiting=sum(step.values()))
+        updates.append(table.rewrite(step, fill, marks, shuffle=False))
     return reduce(operator.add, updates)
 
 
+def with_vectors(store: Store, rows: DataFrame, embedder: Embedder | EmbeddingService, waiting: int) -> DataFrame:
+    """Transactions read from files, of which `waiting` get a vector, in tasks that suit the analytics table.
+
+    A plain function runs after the rows have been put in place, so no new vector is shuffled. A
+    service is asked once for each text, and its answers are kept in the store for later runs.
+    """
+    if isinstance(embedder, EmbeddingService):
+        if waiting:
+            fetch_vectors(store, rows.where(needs_vector()), embedder)
+        return _with_fetched_vectors(rows, _fetched(store, embedder)).hint("rebalance", "posting_date")
+    # The hash scatters days with few rows; the row's place lets a cut fall inside a large group of copies.
+    order = [F.xxhash64("posting_date"), *store.analytics.order, F.monotonically_increasing_id()]
+    placed = rows.repartitionByRange(task_count(store.spark, waiting, ROWS_PER_TASK), *order)
+    vector = embedded(F.when(F.col("embedded_now"), F.col("normalized_desc")), embedder)
+    return set_where(placed, "embedded_now", needs_vector(), {"text_embedding": vector})
+
+
 def fetch_vectors(
     store: Store, rows: DataFrame, service: EmbeddingService, texts_per_write: int = TEXTS_PER_WRITE
 ) -> int:
@@ -66,23 +76,21 @@ def fetch_vectors(
 
     Answers are written in portions, so a failure wastes the calls of one portion at most.
     """
-    texts = rows.select("normalized_desc").distinct()
-    with temporary_table(absent_from(texts, _fetched(store, service), ["normalized_desc"])) as unknown:
-        portions = math.ceil(unknown.count() / texts_per_write)
-        portion = F.pmod(F.xxhash64("normalized_desc"), F.lit(portions))
-        answers = (service.embed(unknown.where(portion == number)) for number in range(portions))
-        return sum(store.text_vectors.append(part.withColumn("embedder", F.lit(service.name))) for part in answers)
+    texts = absent_from(rows.select("normalized_desc").distinct(), _fetched(store, service), ["normalized_desc"])
+    # Sorted by a hash, so that the statistics of the files let each portion skip the rest.
+    hashed = texts.withColumn("share", F.pmod(F.xxhash64("normalized_desc"), F.lit(2**32)) / 2**32)
+    with temporary_table(hashed.sortWithinPartitions("share")) as unknown:
+        portions, answered = math.ceil(unknown.count() / texts_per_write), 0
+        for number in range(portions):
+            portion = unknown.where((F.col("share") >= number / portions) & (F.col("share") < (number + 1) / portions))
+            answered += store.text_vectors.append(service.embed(portion).withColumn("embedder", F.lit(service.name)))
+    return answered
 
 
 def _fetched(store: Store, service: EmbeddingService) -> DataFrame:
     return store.text_vectors.read().where(F.col("embedder") == service.name).select("normalized_desc", "vector")
 
 
-def _with_computed_vectors(rows: DataFrame, embedder: Embedder) -> DataFrame:
-    vector = embedded(F.when(F.col("embedded_now"), F.col("normalized_desc")), embedder)
-    return set_where(rows, "embedded_now", needs_vector(), {"text_embedding": vector})
-
-
 def _with_fetched_vectors(rows: DataFrame, fetched: DataFrame) -> DataFrame:
     # Vectors compress so well that their size on disk would tempt Spark into a broadcast.
     filled = with_text_vectors(rows, fetched.hint("merge"))

@@ -13,22 +13,28 @@ from ledgerspark.operators.joins import lookup
 from ledgerspark.runtime import cached
 from ledgerspark.schemas import LINE
 from ledgerspark.sources.store import Store
-from ledgerspark.sources.table import Marks
+from ledgerspark.sources.versions import Marks
 
 _STAGING_MARK = "staging_version"
 
 
-def insert_staged(store: Store, run_time: datetime, strict: bool = False) -> Counts:
-    """Insert from the part of staging that no earlier insert has seen.
+def unseen_staging(store: Store) -> tuple[DataFrame | None, Marks]:
+    """The part of staging that no insert has seen, if any, and the marks that record it as seen.
 
-    How far staging was read is published together with the inserted rows, so the two cannot disagree.
+    The marks are to be published together with the inserted rows, so that the two cannot disagree.
     """
-    staging = store.staging.contents()
-    unseen = staging.written_after(store.analytics.contents().marks.get(_STAGING_MARK, 0))
-    if not unseen:
+    staging = store.staging.version()
+    folders = staging.written_after(store.analytics.version().marks.get(_STAGING_MARK, 0))
+    return store.staging.read(folders) if folders else None, {_STAGING_MARK: staging.number}
+
+
+def insert_staged(store: Store, run_time: datetime, strict: bool = False) -> Counts:
+    """Insert from the part of staging that no earlier insert has seen."""
+    staged, marks = unseen_staging(store)
+    if staged is None:
         return Counts()
     insert = insert_whole_loads if strict else insert_new
-    return insert(store, store.staging.read(unseen), run_time, {_STAGING_MARK: staging.version})
+    return insert(store, staged, run_time, marks)
 
 
 def insert_new(store: Store, staged: DataFrame, run_time: datetime, marks: Marks | None = None) -> Counts:
@@ -38,9 +44,7 @@ def insert_new(store: Store, staged: DataFrame, run_time: datetime, marks: Marks
     return Counts(staged.count(), inserted, rejected)
 
 
-def insert_whole_loads(
-    store: Store, staged: DataFrame, run_time: datetime, marks: Marks | None = None
-) -> Counts:
+def insert_whole_loads(store: Store, staged: DataFrame, run_time: datetime, marks: Marks | None = None) -> Counts:
     """Strict mode: one bad new row refuses its whole load, and the other loads go in with all their repeats."""
     with (
         cached(cleaning.mark_known(staged, store.analytics.read())) as marked,

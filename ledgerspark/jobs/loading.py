@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from ledgerspark.functions.csv_lines import line_fields
 from ledgerspark.jobs.writes import Counts, append_missing
 from ledgerspark.operators.file_checks import file_verdicts, is_data_line, malformed_lines
 from ledgerspark.operators.joins import absent_from, lookup
-from ledgerspark.runtime import cached
+from ledgerspark.runtime import cached, tuned
 from ledgerspark.sources.deliveries import list_files, numbered, read_lines
 from ledgerspark.sources.files import Folder
 from ledgerspark.sources.store import Store
@@ -33,15 +35,13 @@ def load_folder(
     store: Store, folder: str, loaded_at: datetime | None = None, files_per_write: int = FILES_PER_WRITE
 ) -> Counts:
     """Load the files under `folder` that have no verdict yet. The others are not even opened."""
-    unseen = absent_from(list_files(store.spark, folder), store.file_verdicts.read(), ["file_id"])
     counts = Counts()
-    while file_ids := [row.file_id for row in unseen.orderBy("file_id").limit(files_per_write).collect()]:
-        # The id comes from file metadata, so this filter prunes files before they are read.
-        chosen = f"file_id IN ({', '.join(map(str, file_ids))})"
-        counts += load_lines(store, read_lines(store.spark, folder).where(chosen), loaded_at)
-        if len(file_ids) < files_per_write:
-            break
-        unseen = unseen.where(F.col("file_id") > file_ids[-1])
+    with tuned(store.spark):
+        unseen = absent_from(list_files(store.spark, folder), store.file_verdicts.read(), ["file_id"])
+        lines = cache(lambda: read_lines(store.spark, folder))
+        for file_ids in _pages(unseen, files_per_write):
+            # The id comes from file metadata, so this filter prunes files before they are read.
+            counts += load_lines(store, lines().where(f"file_id IN ({', '.join(map(str, file_ids))})"), loaded_at)
     return counts
 
 
@@ -66,3 +66,13 @@ def load_lines(store: Store, raw_lines: DataFrame, loaded_at: datetime | None =
             append_missing(store.malformed_lines, malformed_lines(lines), ["file_id", "line_no"])
         append_missing(store.file_verdicts, verdicts, ["file_id"])
     return Counts(lines_in or 0, staged, lines_refused or 0)
+
+
+def _pages(files: DataFrame, size: int) -> Iterator[list[int]]:
+    """All ids of `files` in ascending order, at most `size` at a time."""
+    rest = files
+    while page := [row.file_id for row in rest.orderBy("file_id").take(size)]:
+        yield page
+        if len(page) < size:
+            return
+        rest = files.where(F.col("file_id") > page[-1])

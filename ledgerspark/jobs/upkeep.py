@@ -1,0 +1,30 @@
+"""Housekeeping for tables that streams or frequent runs append to."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+from ledgerspark.sources.table import Table
+from ledgerspark.sources.versions import ADOPTED
+
+SMALL_FOLDER_ROWS = 100_000
+
+
+def compact(table: Table, small: int = SMALL_FOLDER_ROWS) -> int:
+    """Merge each partition's folders of fewer than `small` rows into one. Returns how many were merged."""
+    sizes = table.locate(lambda rows: rows)
+    crumbs = {folder: rows for folder, rows in sizes.items() if rows < small and folder != ADOPTED}
+    per_partition = Counter(map(_partition_of, crumbs))
+    mergeable = {folder: rows for folder, rows in crumbs.items() if per_partition[_partition_of(folder)] > 1}
+    table.rewrite(mergeable, lambda rows: rows.hint("rebalance"))
+    return len(mergeable)
+
+
+def unused_paths(table: Table) -> list[str]:
+    """Folders that were replaced or never published. The library leaves it to the storage's owner to expire them."""
+    current = set(table.version().folders)
+    return [f"{table.data_path}/{folder}" for folder in table.folders_on_storage() if folder not in current]
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]

@@ -24,7 +24,7 @@ from ledgerspark.functions.scores import SMALLEST_PROBABILITY
 from ledgerspark.learning.classifier import Classifier, NetworkSettings
 from ledgerspark.learning.network import Network
 from ledgerspark.learning.shards import Shards, shard_count, sharded
-from ledgerspark.runtime import cached, spread
+from ledgerspark.runtime import cached, spread, tuned
 from ledgerspark.schemas import ID, VECTOR_SIZE
 
 # Bounds the size of a model, which every task receives.
@@ -84,7 +84,7 @@ def train(examples: DataFrame, settings: NetworkSettings = NetworkSettings()) ->
 
 def train_together(examples: DataFrame, trials: Sequence[Trial]) -> list[Fit]:
     """Train the networks of several trials in the same passes over the examples."""
-    with cached(examples):
+    with tuned(examples.sparkSession), cached(examples):
         labels, rows, copies = _census(examples, 1 + max(max(*t.fit_parts, *t.stop_parts) for t in trials))
         learners = [_Learner(trial, labels, rows) for trial in trials]
         with sharded(_split_heavy(examples), shard_count(copies), "order") as shards:

@@ -68,7 +68,7 @@ def dedupe_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_insert_new(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Insert the staged transactions that are new, then run again; the rows that the table gained."""
     store = with_staging(store_with_history(spark, data_dir), data_dir)
-    before = store.analytics.contents().version
+    before = store.analytics.version().number
     insert_staged(store, run_time)
     insert_staged(store, run_time)
     return store.analytics.read_after(before).drop("predicted_category", "confidence_score", "text_embedding")

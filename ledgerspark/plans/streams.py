@@ -15,14 +15,14 @@ from ledgerspark.schemas import ID
 from ledgerspark.sources.datasets import read_feedback, read_scores, read_staged, read_table
 from ledgerspark.sources.store import Store
 from ledgerspark.streaming import feedback, ingest, monitors
-from ledgerspark.streaming.replay import Feed, file_feed, replay, table_feed
+from ledgerspark.streaming.replay import Feed, catch_up, file_feed, replay, table_feed
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage CSV files as they appear, then restart with nothing new; what each file added to staging."""
     store, feed = empty_store(spark), _file_feed(spark, data_dir)
     replay(partial(ingest.load_on_arrival, store), feed)
-    ingest.load_on_arrival(store, feed.stream()).awaitTermination()
+    catch_up(partial(ingest.load_on_arrival, store), feed)
     loaded = store.staging.read().groupBy(F.col("load_id").alias("file_id"))
     counts = loaded.agg(F.count("*").alias("loaded_rows"), F.count("category_label").alias("labelled_rows"))
     return store.file_verdicts.read().select("file_id", "accepted").join(counts, "file_id", "left").fillna(0)
@@ -31,7 +31,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_etl_insert(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Insert new transactions as their loads arrive; the rows that the analytics table gained."""
     store = store_with_history(spark, data_dir)
-    before = store.analytics.contents().version
+    before = store.analytics.version().number
     replay(partial(ingest.insert_on_arrival, store, run_time=run_time), _load_feed(spark, data_dir))
     inserted = store.analytics.read_after(before)
     return inserted.select(ID, "posting_date", "normalized_desc", "transaction_amount", "user_feedback_cat")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,36 +16,35 @@ from ledgerspark.sources.files import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Any session with adaptive execution on will do as well."""
     builder = SparkSession.builder.appName("ledgerspark")
     if master:
         builder = builder.master(master)
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    return builder.config(map={**defaults, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    _set_if_unset(spark, _job_settings(spark))
+    return spark
 
 
 @contextmanager
-def configured(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings inside the block and restore them afterwards."""
-    before = {key: spark.conf.get(key, None) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, str(value))
+def tuned(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Inside the block, use settings that suit many small files and wide rows, unless the user has chosen others."""
+    changed = _set_if_unset(spark, {**_job_settings(spark), **(more or {})})
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in changed:
+            spark.conf.unset(key)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
@@ -52,7 +52,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerspark-"))
         shared = context.getCheckpointDir()
@@ -93,7 +93,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out to all cores ahead of work that costs far more than their size suggests.
 
     Adaptive execution sizes tasks by bytes and would leave such work to a few of them.
@@ -103,12 +103,36 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks to keep all cores busy and to give none more than `rows_per_task` rows."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A few rows as a DataFrame, sent through Arrow so that reading them needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _job_settings(spark: SparkSession) -> dict[str, str]:
+    return {
+        # By default every folder is listed by a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        # The default of 4 MB makes small files look alike, and one task gets all the largest of them.
+        "spark.sql.files.openCostInBytes": "16k",
+        # 6 MB of vectors at a time.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    }
+
+
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    with tuned(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

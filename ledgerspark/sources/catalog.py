@@ -1,0 +1,70 @@
+"""Catalog entries through which SQL users see a table's current folders."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from ledgerspark.schemas import TEXT, columns
+from ledgerspark.sources.versions import ADOPTED, WRITE_ID, Version, partition_values
+
+_SHOWS = "Version "
+
+
+@dataclass(frozen=True)
+class CatalogEntry:
+    """A partitioned external table `<name>_files` over all folders, and a view `<name>` of the current ones."""
+
+    spark: SparkSession
+    name: str
+    schema: StructType
+    partition: Sequence[str]
+    data_path: str
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
+    def show(self, version: Version) -> None:
+        """Create what is absent, then switch the view to `version` in one statement."""
+        files = f"{self.name}_files"
+        shown = int(self.spark.catalog.getTable(self.name).description.removeprefix(_SHOWS)) if self.exists() else None
+        if shown == version.number:
+            return
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {files} ({columns(self.schema, write_id=TEXT).toDDL()}) USING parquet "
+            f"PARTITIONED BY ({', '.join([WRITE_ID, *self.partition])}) LOCATION {sql_text(self.data_path)}"
+        )
+        if added := _specs(version.written_after(shown or 0)):
+            listed = (", ".join(f"{name} = {value}" for name, value in spec.items()) for spec in added)
+            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS " + " ".join(f"PARTITION ({p})" for p in listed))
+        names = ", ".join(self.schema.names)
+        query = f"SELECT {names} FROM {files} WHERE {self._is_among(version.folders)}"
+        if ADOPTED in version.folders:
+            query += f" UNION ALL SELECT {names} FROM parquet.`{version.adopted_path.replace('`', '``')}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT '{_SHOWS}{version.number}' AS {query}")
+
+    def _is_among(self, folders: Iterable[str]) -> str:
+        """A filter on the partition columns that keeps exactly the given folders."""
+        by_write = defaultdict(list)
+        for spec in _specs(folders):
+            by_write[spec[WRITE_ID]] += [spec[name] for name in self.partition]
+        tests = [
+            f"{WRITE_ID} = {write_id}"
+            + "".join(f" AND string({name}) IN ({', '.join(values)})" for name in self.partition)
+            for write_id, values in by_write.items()
+        ]
+        return " OR ".join(tests) or "false"
+
+
+def sql_text(text: str) -> str:
+    """`text` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _specs(folders: Iterable[str]) -> list[dict[str, str]]:
+    own = (partition_values(folder) for folder in folders if folder != ADOPTED)
+    return [{name: sql_text(value) for name, value in values.items()} for values in own]

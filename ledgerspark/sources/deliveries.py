@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.csv_lines import LINE_END
 from ledgerspark.operators.joins import broadcast_if_small, lookup
-from ledgerspark.runtime import cached, spread
+from ledgerspark.runtime import cached, spread, tuned
 
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _PIECE = ["file_id", "path", "piece_start"]
@@ -29,7 +29,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """`read_lines` as a stream. A micro-batch always holds whole files."""
-    return _with_origin(spark.readStream.options(**_LINE_OPTIONS, **options).text(folder))
+    with tuned(spark):
+        return _with_origin(spark.readStream.options(**_LINE_OPTIONS, **options).text(folder))
 
 
 @contextmanager

@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 from ledgerspark import schemas
 from ledgerspark.learning.classifier import ModelShelf
 from ledgerspark.operators.reports import REPORT_COLUMNS
+from ledgerspark.sources.catalog import sql_text
 from ledgerspark.sources.stage_log import StageLog
-from ledgerspark.sources.table import Table, sql_text
+from ledgerspark.sources.table import Table
 
 
 class Store:

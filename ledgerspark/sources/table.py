@@ -1,10 +1,10 @@
 """Parquet tables whose changes show whole or not at all.
 
-Plain Parquet has no UPDATE, and an append or overwrite is visible while it happens. So every write
-goes to a new folder, and then a small numbered file says which folders make up the table:
+Plain Parquet has no UPDATE, and an append or overwrite is visible while it happens. So Spark writes
+every change to a new folder, and then a small numbered file names the folders that are current:
 
-    <table>/data/write_id=<number>-<random>/<partition>=<value>/part-*.parquet
-    <table>/contents/<number>.json
+    <table>/data/write_id=<id>/<partition>=<value>/part-*.parquet
+    <table>/versions/<number>.json
 
 An update rewrites only the partition folders that hold a changed row. Nothing is overwritten or
 deleted, so a running reader is never disturbed. A table has one writer at a time.
@@ -12,40 +12,24 @@ deleted, so a running reader is never disturbed. A table has one writer at a tim
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerspark.runtime import configured, small_frame
+from ledgerspark.runtime import small_frame, tuned
 from ledgerspark.schemas import FLAG, TEXT, columns
+from ledgerspark.sources.catalog import CatalogEntry
 from ledgerspark.sources.files import Editions, Folder
+from ledgerspark.sources.versions import ADOPTED, WRITE_ID, Marks, Version
 
 Change = Callable[[DataFrame], DataFrame]
-Marks = Mapping[str, int]
 
-_WRITE_ID = "write_id"
-_ADOPTED = "adopted"
-
-
-@dataclass(frozen=True)
-class Contents:
-    """One version of a table: its folders, and marks of progress that were published with them."""
-
-    version: int = 0
-    folders: Sequence[str] = ()
-    adopted_path: str | None = None
-    marks: Marks = field(default_factory=dict)
-
-    def written_after(self, version: int) -> list[str]:
-        """The folders that were not yet part of that version."""
-        return [folder for folder in self.folders if _version_of(folder) > version]
+# Opening a file for each partition is worth sharing out even when the shuffled bytes are few.
+_PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 @dataclass(frozen=True)
@@ -63,16 +47,20 @@ class Update:
 
     def read(self) -> DataFrame:
         """The whole table with the audit columns: false or null on rows that were not rewritten."""
-        rewritten = F.col(_WRITE_ID).isin(list(self.write_ids))
+        rewritten = F.col(WRITE_ID).isin(list(self.write_ids))
         notes = {
             note.name: F.when(rewritten, F.col(note.name)).otherwise(False if note.dataType == FLAG else None)
             for note in self.audit
         }
-        return self.table.scan(extra=self.audit).withColumns(notes).drop(_WRITE_ID)
+        return self.table.scan(extra=self.audit).withColumns(notes).drop(WRITE_ID)
 
 
 class Table:
-    """A table under `path`. With a `name` it is also kept in the catalog, for SQL users."""
+    """A table under `path`. With a `name`, `register` also keeps it in the catalog for SQL users.
+
+    `partition_by` names a date or integer column that is never null. A write with a null in any
+    `required` column fails.
+    """
 
     def __init__(
         self,
@@ -89,43 +77,46 @@ class Table:
         self.name = name
         self.data_path = f"{path}/data"
         self._partition = [partition_by] if partition_by else []
-        self._cluster_by = list(cluster_by)
+        self.order = [*self._partition, *cluster_by]
         self._required = required
-        self._editions = Editions(spark, f"{path}/contents", ".json")
+        self._versions = Editions(spark, f"{path}/versions", ".json")
+        self._catalog = CatalogEntry(spark, name, schema, self._partition, self.data_path) if name else None
 
-    def contents(self) -> Contents:
-        newest = self._editions.newest()
-        return Contents(**json.loads(self._editions.read(newest))) if newest else Contents()
+    def version(self) -> Version:
+        newest = self._versions.newest()
+        return Version.parse(self._versions.read(newest)) if newest else Version()
 
     def is_empty(self) -> bool:
         """Whether the table has no folder of rows. This costs no Spark job."""
-        return not self.contents().folders
+        return not self.version().folders
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, or those of some folders. Later writes do not change the result."""
-        return self.scan(folders).drop(_WRITE_ID)
+        return self.scan(folders).drop(WRITE_ID)
 
     def read_after(self, version: int) -> DataFrame:
         """The rows that were written after that version."""
-        return self.read(self.contents().written_after(version))
+        return self.read(self.version().written_after(version))
 
     def scan(self, folders: Collection[str] | None = None, extra: StructType | None = None) -> DataFrame:
         """Like `read`, with each row's `write_id` and any `extra` columns that its file holds."""
         schema = columns(self.schema, extra or columns(), write_id=TEXT)
-        contents = self.contents()
-        folders = contents.folders if folders is None else folders
+        version = self.version()
+        folders = version.folders if folders is None else folders
         parts = []
-        if paths := [f"{self.data_path}/{folder}" for folder in folders if folder != _ADOPTED]:
-            # By default Spark lists folders with one task each.
-            tasks = self.spark.sparkContext.defaultParallelism
-            with configured(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        with tuned(self.spark):
+            if paths := [f"{self.data_path}/{folder}" for folder in folders if folder != ADOPTED]:
                 parts.append(self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*paths))
-        if _ADOPTED in folders:
-            adopted = self.spark.read.schema(schema).parquet(contents.adopted_path)
-            parts.append(adopted.withColumn(_WRITE_ID, F.lit(_ADOPTED)))
+            if ADOPTED in folders:
+                adopted = self.spark.read.schema(schema).parquet(version.adopted_path)
+                parts.append(adopted.withColumn(WRITE_ID, F.lit(ADOPTED)))
         if not parts:
             return small_frame(self.spark, [], schema)
-        return reduce(DataFrame.unionByName, parts).select(*schema.names)
+        return reduce(DataFrame.unionByName, parts).selectExpr(*schema.names)
+
+    def register(self) -> None:
+        """Enter the table in the catalog if it is absent. From then on every write keeps the entry current."""
+        self._catalog.show(self.version())
 
     def adopt(self, path: str) -> None:
         """Start the table from existing Parquet data, unless it has been written to already.
@@ -133,23 +124,25 @@ class Table:
         The data is read where it lies and never touched; the first update of any of its rows copies
         it into the table's own layout.
         """
-        contents = self.contents()
-        if not contents.version:
-            self._publish(replace(contents, adopted_path=path), [_ADOPTED])
-
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
-        """Add rows, bound by column name; absent columns are null. Returns how many."""
-        contents = self.contents()
-        _, folders, written = self._write(self._arranged(self._conformed(rows)), contents)
+        if not self.version().number:
+            self._publish(Version(adopted_path=path).followed_by([ADOPTED]))
+
+    def append(self, rows: DataFrame, marks: Marks | None = None, shuffle: bool = True) -> int:
+        """Add rows, bound by column name; absent columns are null. Returns how many.
+
+        Without `shuffle` the rows are written from the tasks they are in.
+        """
+        version = self.version()
+        folders, written = self._write(self._conformed(rows), version.new_write_id(), shuffle)
         if folders or marks:
-            self._publish(contents, [*contents.folders, *folders], marks)
+            self._publish(version.followed_by([*version.folders, *folders], marks))
         return written
 
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole table. Returns how many they are."""
-        contents = self.contents()
-        _, folders, written = self._write(self._arranged(self._conformed(rows)), contents)
-        self._publish(contents, folders)
+        version = self.version()
+        folders, written = self._write(self._conformed(rows), version.new_write_id(), shuffle=True)
+        self._publish(version.followed_by(folders))
         return written
 
     def update(self, change: Change, changed: Column) -> Update:
@@ -159,135 +152,67 @@ class Table:
     def locate(self, select: Change, after_version: int = 0) -> dict[str, int]:
         """How many of the selected rows each folder holds, among the folders written `after_version`.
 
-        Only the columns that `select` uses are read.
+        Only the columns that `select` uses are read, and one row per folder is collected.
         """
-        folders = self.contents().written_after(after_version)
+        folders = self.version().written_after(after_version)
         if not folders:
             return {}
-        names = [_WRITE_ID, *self._partition]
-        found = select(self.scan(folders)).groupBy(*names).count()
-        return {_folder_name(names, values): count for *values, count in found.collect()}
+        levels = [WRITE_ID, *self._partition]
+        own_folder = F.concat_ws("/", *[F.concat_ws("=", F.lit(name), name) for name in levels])
+        folder = F.when(F.col(WRITE_ID) == ADOPTED, ADOPTED).otherwise(own_folder)
+        with tuned(self.spark):
+            return dict(select(self.scan(folders)).groupBy(*levels).count().select(folder, "count").collect())
 
     def rewrite(
-        self, located: Mapping[str, int], change: Change, row_by_row: bool = False, marks: Marks | None = None
+        self, located: Mapping[str, int], change: Change, marks: Marks | None = None, shuffle: bool = True
     ) -> Update:
-        """Replace the `located` folders by `change` of their rows.
-
-        A change that works `row_by_row` leaves rows in their tasks, so it is written without a shuffle.
-        """
-        contents = self.contents()
-        if not row_by_row:
-            rows = self._arranged(change(self.read(located)))
-        elif _ADOPTED in located:
-            own = self.read([folder for folder in located if folder != _ADOPTED])
-            rows = change(self._arranged(self.read([_ADOPTED])).unionByName(own))
-        else:
-            rows = change(self.read(located))
+        """Replace the `located` folders by `change` of their rows. `shuffle` is as for `append`."""
+        version = self.version()
+        if stale := set(located) - set(version.folders):
+            raise FileNotFoundError(f"Another writer has replaced {self.data_path}/{min(stale)}.")
+        rows = change(self.read(located))
         audit = StructType([note for note in rows.schema if note.name not in self.schema.names])
         if not located:
             return Update(self, audit)
-        write_id, folders, _ = self._write(rows, contents)
-        self._publish(contents, [folder for folder in contents.folders if folder not in located] + folders, marks)
+        write_id = version.new_write_id()
+        folders, _ = self._write(rows, write_id, shuffle)
+        kept = [folder for folder in version.folders if folder not in located]
+        self._publish(version.followed_by(kept + folders, marks))
         return Update(self, audit, [write_id], sum(located.values()))
 
-    def register(self) -> None:
-        """Create the catalog table `<name>_files` if absent, and point the view `<name>` at the live folders."""
-        contents = self.contents()
-        files = f"{self.name}_files"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {files} ({columns(self.schema, write_id=TEXT).toDDL()}) USING parquet "
-            f"PARTITIONED BY ({', '.join([_WRITE_ID, *self._partition])}) LOCATION {sql_text(self.data_path)}"
-        )
-        own = [_partition_values(folder) for folder in contents.folders if folder != _ADOPTED]
-        if own:
-            specs = (", ".join(f"{name} = '{value}'" for name, value in spec.items()) for spec in own)
-            added = " ".join(f"PARTITION ({spec})" for spec in specs)
-            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {added}")
-        listed = ", ".join(self.schema.names)
-        query = f"SELECT {listed} FROM {files} WHERE {self._is_live(own)}"
-        if _ADOPTED in contents.folders:
-            query += f" UNION ALL SELECT {listed} FROM parquet.`{contents.adopted_path.replace('`', '``')}`"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
-
-    def unused_paths(self) -> list[str]:
-        """Folders that were replaced or never published, for the storage's own clean-up to expire."""
-        live = set(self.contents().folders)
-        writes = Folder(self.spark, self.data_path).names()
-        found = (folder for write in writes for folder in self._folders_of(write))
-        return [f"{self.data_path}/{folder}" for folder in found if folder not in live]
+    def folders_on_storage(self) -> list[str]:
+        """All folders ever written, including those that were replaced or never published."""
+        return [folder for write in Folder(self.spark, self.data_path).names() for folder in self._folders_of(write)]
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
-        return rows.selectExpr(
-            *[
-                f"CAST({name if name in given else 'NULL'} AS {kind.dataType.simpleString()}) AS {name}"
-                for name, kind in zip(self.schema.names, self.schema)
-            ]
-        )
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together; adaptive execution splits a large one among tasks."""
-        return rows.hint("rebalance", *self._partition) if self._partition else rows
-
-    def _write(self, rows: DataFrame, contents: Contents) -> tuple[str, list[str], int]:
-        """Write an unpublished folder; return its id, its partition folders and its row count."""
+        values = (name if name in given else "NULL" for name in self.schema.names)
+        casts = (f"CAST({value} AS {to.dataType.simpleString()}) AS {to.name}" for value, to in zip(values, self.schema))
+        return rows.selectExpr(*casts)
+
+    def _write(self, rows: DataFrame, write_id: str, shuffle: bool) -> tuple[list[str], int]:
+        """Write without publishing; return the new folders and their row count."""
+        if shuffle and self._partition:
+            # Brings each partition's rows together, except that a large one is split among tasks.
+            rows = rows.hint("rebalance", *self._partition)
         # Parquet does not enforce NOT NULL.
-        refusals = {
-            name: F.coalesce(name, F.raise_error(F.lit(f"Column {name} must not be null.")))
-            for name in self._required
-        }
+        refusals = {name: F.expr(f"nvl({name}, raise_error('{name} must not be null'))") for name in self._required}
         counter = Observation()
-        rows = rows.withColumns(refusals).observe(counter, F.count(F.lit(1)).alias("rows"))
-        if self._partition or self._cluster_by:
-            rows = rows.sortWithinPartitions(*self._partition, *self._cluster_by)
-        write_id = f"{contents.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        write = f"{_WRITE_ID}={write_id}"
-        # Opening files and encoding vectors is worth sharing out even when the shuffled bytes are few.
-        eager = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"} if self._partition else {}
-        with configured(rows.sparkSession, eager):
+        rows = rows.withColumns(refusals).observe(counter, F.count("*").alias("rows"))
+        if self.order:
+            rows = rows.sortWithinPartitions(*self.order)
+        write = f"{WRITE_ID}={write_id}"
+        with tuned(rows.sparkSession, _PARTITIONED_WRITE if self._partition else None):
             rows.write.partitionBy(*self._partition).parquet(f"{self.data_path}/{write}")
         written = counter.get["rows"]
-        return write_id, self._folders_of(write) if written else [], written
+        return self._folders_of(write) if written else [], written
 
     def _folders_of(self, write: str) -> list[str]:
         if not self._partition:
             return [write]
         return [f"{write}/{name}" for name in Folder(self.spark, f"{self.data_path}/{write}").names()]
 
-    def _publish(self, contents: Contents, folders: Sequence[str], marks: Marks | None = None) -> None:
-        marks = {**contents.marks, **(marks or {})}
-        following = replace(contents, version=contents.version + 1, folders=folders, marks=marks)
-        self._editions.publish(following.version, json.dumps(asdict(following)).encode())
-        if self.name and self.spark.catalog.tableExists(self.name):
-            self.register()
-
-    def _is_live(self, specs: Sequence[Mapping[str, str]]) -> str:
-        """A filter on the partition columns that keeps exactly the given folders."""
-        by_write = defaultdict(list)
-        for spec in specs:
-            by_write[spec[_WRITE_ID]] += [f"'{spec[name]}'" for name in self._partition]
-        tests = [
-            f"{_WRITE_ID} = '{write_id}'"
-            + "".join(f" AND string({name}) IN ({', '.join(values)})" for name in self._partition)
-            for write_id, values in by_write.items()
-        ]
-        return " OR ".join(tests) or "false"
-
-
-def sql_text(text: str) -> str:
-    """`text` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _folder_name(names: Sequence[str], values: Sequence[object]) -> str:
-    if values[0] == _ADOPTED:
-        return _ADOPTED
-    return "/".join(f"{name}={value}" for name, value in zip(names, values))
-
-
-def _partition_values(folder: str) -> dict[str, str]:
-    return dict(level.split("=", 1) for level in folder.split("/"))
-
-
-def _version_of(folder: str) -> int:
-    return 1 if folder == _ADOPTED else int(_partition_values(folder)[_WRITE_ID].split("-")[0])
+    def _publish(self, version: Version) -> None:
+        self._versions.publish(version.number, version.content())
+        if self._catalog and self._catalog.exists():
+            self._catalog.show(version)

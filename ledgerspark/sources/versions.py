@@ -1,0 +1,52 @@
+"""The small record that says which Parquet folders a table consists of."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+
+WRITE_ID = "write_id"
+
+# Stands in the list of folders for existing data that is read where it lies.
+ADOPTED = "adopted"
+
+Marks = Mapping[str, int]
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table: its folders, and the jobs' marks of progress that were published with them."""
+
+    number: int = 0
+    folders: Sequence[str] = ()
+    adopted_path: str | None = None
+    marks: Marks = field(default_factory=dict)
+
+    @classmethod
+    def parse(cls, content: bytes) -> Version:
+        return cls(**json.loads(content))
+
+    def content(self) -> bytes:
+        return json.dumps(asdict(self)).encode()
+
+    def followed_by(self, folders: Sequence[str], marks: Marks | None = None) -> Version:
+        return Version(self.number + 1, folders, self.adopted_path, {**self.marks, **(marks or {})})
+
+    def new_write_id(self) -> str:
+        """A name for the next version's files. The random part keeps a retry clear of a failed try's leftovers."""
+        return f"{self.number + 1:010d}-{uuid.uuid4().hex[:8]}"
+
+    def written_after(self, number: int) -> list[str]:
+        """The folders that were not yet part of the version with that number."""
+        return [folder for folder in self.folders if _first_version_of(folder) > number]
+
+
+def partition_values(folder: str) -> dict[str, str]:
+    """{'a': '1', 'b': '2'} for the folder 'a=1/b=2'."""
+    return dict(level.split("=", 1) for level in folder.split("/"))
+
+
+def _first_version_of(folder: str) -> int:
+    return 1 if folder == ADOPTED else int(partition_values(folder)[WRITE_ID].split("-")[0])

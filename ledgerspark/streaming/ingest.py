@@ -15,16 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerspark.embedding.embedder import Embedder, embedded
 from ledgerspark.embedding.service import EmbeddingService
 from ledgerspark.embedding.trigrams import trigram_vectors
-from ledgerspark.functions.rows import REVIEW_THRESHOLD
+from ledgerspark.functions.rows import REVIEW_THRESHOLD, is_scorable
 from ledgerspark.functions.text import normalized_description
-from ledgerspark.jobs.embedding import embed_pending
-from ledgerspark.jobs.inserting import insert_new, insert_staged
+from ledgerspark.jobs.embedding import with_vectors
+from ledgerspark.jobs.inserting import insert_new, quarantine, unseen_staging
 from ledgerspark.jobs.loading import load_lines
-from ledgerspark.jobs.modelling import score_stored
+from ledgerspark.jobs.modelling import with_scores
 from ledgerspark.jobs.writes import append_missing
 from ledgerspark.learning.evaluation import prediction_columns
-from ledgerspark.runtime import spread
-from ledgerspark.schemas import DOUBLE, FLAG, INT, LINE, LONG, TEXT, columns
+from ledgerspark.operators.cleaning import new_transactions
+from ledgerspark.runtime import spread, temporary_table
+from ledgerspark.schemas import ANALYTICS, DOUBLE, FLAG, INT, LINE, LONG, TEXT, columns
 from ledgerspark.sources.store import Store
 from ledgerspark.sources.table import Table
 from ledgerspark.streaming.sink import start_stream
@@ -59,13 +60,20 @@ def categorize_on_arrival(
     run_time: datetime | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Load, insert, embed and score arriving CSV files. Each batch uses the model in force at its time."""
+    """Load arriving CSV files and insert their new transactions, already embedded and scored.
+
+    Each batch uses the model in force at its time, and writes its vectors only once.
+    """
 
     def categorize_batch(batch: DataFrame) -> None:
         load_lines(store, batch, run_time)
-        insert_staged(store, _or_now(run_time))
-        embed_pending(store, embedder)
-        score_stored(store)
+        staged, marks = unseen_staging(store)
+        if staged is None:
+            return
+        quarantine(store, staged)
+        with temporary_table(new_transactions(staged, store.analytics.read(), _or_now(run_time))) as new:
+            vectors = with_vectors(store, new.to(ANALYTICS), embedder, new.count())
+            store.analytics.append(with_scores(vectors, store.models.load(), is_scorable()), marks, shuffle=False)
 
     return start_stream(lines, store, "categorize", categorize_batch, every)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerspark.runtime import scratch_folder
+from ledgerspark.runtime import scratch_folder, tuned
 from ledgerspark.sources.deliveries import restore_files, stream_lines
 
 DELIVERIES = 3
@@ -47,14 +47,21 @@ def file_feed(files: DataFrame, deliveries: int = DELIVERIES) -> Feed:
 
 
 def replay(start: Callable[..., StreamingQuery], *feeds: Feed) -> None:
-    """After each delivery, `start` the job on the feeds' streams and let it catch up and stop.
+    """Make the feeds' deliveries one by one, and after each let the job `catch_up` and stop.
 
     Every delivery but the first is therefore taken up by a restart from saved progress.
     """
     for portions in zip(*[feed.portions for feed in feeds], strict=True):
         for feed, portion in zip(feeds, portions):
             feed.deliver(portion)
-        start(*[feed.stream() for feed in feeds]).awaitTermination()
+        catch_up(start, *feeds)
+
+
+def catch_up(start: Callable[..., StreamingQuery], *feeds: Feed) -> None:
+    """`start` the job on the feeds' streams, and wait until it has worked off what has been delivered."""
+    streams = [feed.stream() for feed in feeds]
+    with tuned(streams[0].sparkSession):
+        start(*streams).awaitTermination()
 
 
 def _portions(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:

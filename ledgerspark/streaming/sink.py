@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerspark.runtime import tuned
 from ledgerspark.sources.store import Store
 
 
@@ -19,10 +20,12 @@ def start_stream(
     keeps running. After a crash Spark replays the last batch, so `write` must tolerate a repeat.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", store.path(f"checkpoints/{name}"))
         .foreachBatch(lambda batch, batch_id: write(batch))
         .trigger(**trigger)
-        .start()
     )
+    # A stream keeps the settings that it was started with.
+    with tuned(stream.sparkSession):
+        return writer.start()
