@@ -48,7 +48,7 @@ def embed_pending(
             break
         marks = {_EMBEDDED_MARK: version.number + number} if number == len(steps) else None
         fill = partial(with_vectors, store, embedder=embedder, waiting=sum(step.values()))
-        updates.append(table.rewrite(step, fill, marks, shuffle=False))
+        updates.append(table.rewrite(step, fill, marks, gathered=True))
     return reduce(operator.add, updates)
 
 

@@ -1,4 +1,7 @@
-"""From staging to the analytics table: clean, set bad rows aside, and insert what is new."""
+"""From staging to the analytics table: clean, set bad rows aside, and insert what is new.
+
+New rows go to a plain folder. Embedding rewrites them next, and that is when they are split by day.
+"""
 
 from __future__ import annotations
 
@@ -40,8 +43,8 @@ def insert_staged(store: Store, run_time: datetime, strict: bool = False) -> Cou
 def insert_new(store: Store, staged: DataFrame, run_time: datetime, marks: Marks | None = None) -> Counts:
     """Quarantine the bad rows and insert each id that is not stored yet, once."""
     rejected = quarantine(store, staged)
-    inserted = store.analytics.append(cleaning.new_transactions(staged, store.analytics.read(), run_time), marks)
-    return Counts(staged.count(), inserted, rejected)
+    new = cleaning.new_transactions(staged, store.analytics.read(), run_time)
+    return Counts(staged.count(), store.analytics.append(new, marks, plain=True), rejected)
 
 
 def insert_whole_loads(store: Store, staged: DataFrame, run_time: datetime, marks: Marks | None = None) -> Counts:
@@ -54,7 +57,7 @@ def insert_whole_loads(store: Store, staged: DataFrame, run_time: datetime, mark
         refused = F.when(~F.col("accepted"), F.col("staged_rows"))
         rows_in, rows_refused = verdicts.agg(F.sum("staged_rows"), F.sum(refused)).first()
         due = lookup(marked.where("NOT known"), verdicts.where("accepted").select("load_id"), ["load_id"], "left_semi")
-        inserted = store.analytics.append(cleaning.cleaned(due, run_time), marks)
+        inserted = store.analytics.append(cleaning.cleaned(due, run_time), marks, plain=True)
     return Counts(rows_in or 0, inserted, rows_refused or 0)
 
 

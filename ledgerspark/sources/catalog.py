@@ -17,7 +17,7 @@ _SHOWS = "Version "
 
 @dataclass(frozen=True)
 class CatalogEntry:
-    """A partitioned external table `<name>_files` over all folders, and a view `<name>` of the current ones."""
+    """External tables over all folders, `<name>_files` and `<name>_plain_files`, and a view of the current ones."""
 
     spark: SparkSession
     name: str
@@ -29,35 +29,36 @@ class CatalogEntry:
         return self.spark.catalog.tableExists(self.name)
 
     def show(self, version: Version) -> None:
-        """Create what is absent, then switch the view to `version` in one statement."""
-        files = f"{self.name}_files"
+        """Create what is absent, then switch the view `<name>` to `version` in one statement."""
         shown = int(self.spark.catalog.getTable(self.name).description.removeprefix(_SHOWS)) if self.exists() else None
         if shown == version.number:
             return
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {files} ({columns(self.schema, write_id=TEXT).toDDL()}) USING parquet "
-            f"PARTITIONED BY ({', '.join([WRITE_ID, *self.partition])}) LOCATION {sql_text(self.data_path)}"
-        )
-        if added := _specs(version.written_after(shown or 0)):
-            listed = (", ".join(f"{name} = {value}" for name, value in spec.items()) for spec in added)
-            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS " + " ".join(f"PARTITION ({p})" for p in listed))
-        names = ", ".join(self.schema.names)
-        query = f"SELECT {names} FROM {files} WHERE {self._is_among(version.folders)}"
+        added = version.written_after(shown or 0)
+        sources = [self._source(f"{self.name}_files", self.partition, version.folders, added)]
+        if self.partition and _specs(version.folders, []):
+            sources.append(self._source(f"{self.name}_plain_files", [], version.folders, added))
         if ADOPTED in version.folders:
-            query += f" UNION ALL SELECT {names} FROM parquet.`{version.adopted_path.replace('`', '``')}`"
+            sources.append(f"parquet.`{version.adopted_path.replace('`', '``')}`")
+        query = " UNION ALL ".join(f"SELECT {', '.join(self.schema.names)} FROM {source}" for source in sources)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT '{_SHOWS}{version.number}' AS {query}")
 
-    def _is_among(self, folders: Iterable[str]) -> str:
-        """A filter on the partition columns that keeps exactly the given folders."""
+    def _source(self, table: str, partition: Sequence[str], current: Iterable[str], added: Iterable[str]) -> str:
+        """Enter the `added` folders of one layout in its table; return a FROM clause for the `current` ones."""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({columns(self.schema, write_id=TEXT).toDDL()}) USING parquet "
+            f"PARTITIONED BY ({', '.join([WRITE_ID, *partition])}) LOCATION {sql_text(self.data_path)}"
+        )
+        if specs := _specs(added, partition):
+            listed = (", ".join(f"{name} = {value}" for name, value in spec.items()) for spec in specs)
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(f"PARTITION ({p})" for p in listed))
         by_write = defaultdict(list)
-        for spec in _specs(folders):
-            by_write[spec[WRITE_ID]] += [spec[name] for name in self.partition]
+        for spec in _specs(current, partition):
+            by_write[spec[WRITE_ID]] += [spec[name] for name in partition]
         tests = [
-            f"{WRITE_ID} = {write_id}"
-            + "".join(f" AND string({name}) IN ({', '.join(values)})" for name in self.partition)
+            f"{WRITE_ID} = {write_id}" + "".join(f" AND string({name}) IN ({', '.join(values)})" for name in partition)
             for write_id, values in by_write.items()
         ]
-        return " OR ".join(tests) or "false"
+        return f"{table} WHERE {' OR '.join(tests) or 'false'}"
 
 
 def sql_text(text: str) -> str:
@@ -65,6 +66,8 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _specs(folders: Iterable[str]) -> list[dict[str, str]]:
+def _specs(folders: Iterable[str], partition: Sequence[str]) -> list[dict[str, str]]:
+    """The partition values, as SQL literals, of those folders that are split by `partition`."""
     own = (partition_values(folder) for folder in folders if folder != ADOPTED)
-    return [{name: sql_text(value) for name, value in values.items()} for values in own]
+    alike = (values for values in own if list(values) == [WRITE_ID, *partition])
+    return [{name: sql_text(value) for name, value in values.items()} for values in alike]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -12,16 +13,18 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._as_path(self.path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
 
-    def names(self) -> list[str]:
-        """The visible files and folders directly inside, sorted; none if the folder is absent."""
+    def names(self, pattern: str = "[!_.]*") -> list[str]:
+        """The visible files and folders directly inside, or those that match a glob; none if the folder is absent."""
         if not self._files.exists(self._root):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._root))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        listed = self._files.listStatus(self._root, self._hadoop("GlobFilter")(pattern))
+        return sorted(status.getPath().getName() for status in listed)
+
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._files.getContentSummary(self._root).getLength()
 
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
@@ -44,8 +47,19 @@ class Folder:
         if self.holds(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"Another writer published {self.path}/{name} first.")
 
+    @cached_property
+    def _root(self):
+        return self._hadoop("Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._root.getFileSystem(self._spark._jsc.hadoopConfiguration())
+
     def _child(self, name: str):
-        return self._as_path(f"{self.path}/{name}")
+        return self._root.suffix(f"/{name}")
+
+    def _hadoop(self, class_name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{class_name}")
 
 
 class ScratchFolder(Folder):

@@ -10,13 +10,15 @@ from ledgerspark.learning.classifier import ModelShelf
 from ledgerspark.operators.reports import REPORT_COLUMNS
 from ledgerspark.sources.catalog import sql_text
 from ledgerspark.sources.stage_log import StageLog
-from ledgerspark.sources.table import Table
+from ledgerspark.sources.table import BYTES_WORTH_PARTITIONING, Table
 
 
 class Store:
     """Everything under `root`. Staging, analytics and the view also appear in a catalog `namespace` of their own."""
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str):
+    def __init__(
+        self, spark: SparkSession, root: str, namespace: str, partition_from_bytes: int = BYTES_WORTH_PARTITIONING
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
@@ -30,6 +32,7 @@ class Store:
             cluster_by=["user_feedback_cat", "transaction_amount"],
             required=["transaction_id", "posting_date", "transaction_amount", "ingestion_timestamp"],
             name=f"{namespace}.transaction_analytics",
+            partition_from_bytes=partition_from_bytes,
         )
         self.file_verdicts = self.table("file_verdicts", schemas.FILE_VERDICTS)
         self.malformed_lines = self.table("malformed_lines", schemas.MALFORMED_LINES)

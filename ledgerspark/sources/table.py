@@ -4,10 +4,11 @@ Plain Parquet has no UPDATE, and an append or overwrite is visible while it happ
 every change to a new folder, and then a small numbered file names the folders that are current:
 
     <table>/data/write_id=<id>/<partition>=<value>/part-*.parquet
+    <table>/data/write_id=<id>/part-*.parquet        (a plain folder, not split by partition)
     <table>/versions/<number>.json
 
-An update rewrites only the partition folders that hold a changed row. Nothing is overwritten or
-deleted, so a running reader is never disturbed. A table has one writer at a time.
+An update rewrites only the folders that hold a changed row. Nothing is overwritten or deleted, so a
+running reader is never disturbed. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,22 +16,28 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerspark.runtime import small_frame, tuned
-from ledgerspark.schemas import FLAG, TEXT, columns
+from ledgerspark.schemas import TEXT, columns
 from ledgerspark.sources.catalog import CatalogEntry
 from ledgerspark.sources.files import Editions, Folder
-from ledgerspark.sources.versions import ADOPTED, WRITE_ID, Marks, Version
+from ledgerspark.sources.versions import ADOPTED, WRITE_ID, Marks, Version, is_plain
 
 Change = Callable[[DataFrame], DataFrame]
 
+# Less than this would be scattered into hundreds of tiny files, which cost more than pruning saves.
+BYTES_WORTH_PARTITIONING = 64 * 2**20
+
 # Opening a file for each partition is worth sharing out even when the shuffled bytes are few.
 _PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+_FOLDER = "_folder"
+
 
 @dataclass(frozen=True)
 class Update:
@@ -38,21 +45,18 @@ class Update:
 
     table: Table
     audit: StructType
-    write_ids: Sequence[str] = ()
+    folders: frozenset[str] = frozenset()
     changed_rows: int = 0
 
     def __add__(self, later: Update) -> Update:
-        write_ids = [*self.write_ids, *later.write_ids]
-        return replace(self, write_ids=write_ids, changed_rows=self.changed_rows + later.changed_rows)
+        return replace(self, folders=self.folders | later.folders, changed_rows=self.changed_rows + later.changed_rows)
 
     def read(self) -> DataFrame:
         """The whole table with the audit columns: false or null on rows that were not rewritten."""
-        rewritten = F.col(WRITE_ID).isin(list(self.write_ids))
-        notes = {
-            note.name: F.when(rewritten, F.col(note.name)).otherwise(False if note.dataType == FLAG else None)
-            for note in self.audit
-        }
-        return self.table.scan(extra=self.audit).withColumns(notes).drop(WRITE_ID)
+        current = set(self.table.version().folders)
+        rewritten = self.table.read(current & self.folders, self.audit)
+        rows = rewritten.unionByName(self.table.read(current - self.folders), allowMissingColumns=True)
+        return rows.fillna(False, self.audit.names)
 
 
 class Table:
@@ -71,6 +75,7 @@ class Table:
         cluster_by: Sequence[str] = (),
         required: Sequence[str] = (),
         name: str | None = None,
+        partition_from_bytes: int = BYTES_WORTH_PARTITIONING,
     ):
         self.spark = spark
         self.schema = schema
@@ -79,6 +84,7 @@ class Table:
         self._partition = [partition_by] if partition_by else []
         self.order = [*self._partition, *cluster_by]
         self._required = required
+        self._partition_from_bytes = partition_from_bytes
         self._versions = Editions(spark, f"{path}/versions", ".json")
         self._catalog = CatalogEntry(spark, name, schema, self._partition, self.data_path) if name else None
 
@@ -90,30 +96,17 @@ class Table:
         """Whether the table has no folder of rows. This costs no Spark job."""
         return not self.version().folders
 
-    def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """The rows as of now, or those of some folders. Later writes do not change the result."""
-        return self.scan(folders).drop(WRITE_ID)
+    def read(self, folders: Collection[str] | None = None, extra: StructType | None = None) -> DataFrame:
+        """The rows as of now, or those of some folders with any `extra` columns that their files hold.
+
+        Later writes do not change the result.
+        """
+        return self._scan(self.version().folders if folders is None else folders, extra).drop(_FOLDER)
 
     def read_after(self, version: int) -> DataFrame:
         """The rows that were written after that version."""
         return self.read(self.version().written_after(version))
 
-    def scan(self, folders: Collection[str] | None = None, extra: StructType | None = None) -> DataFrame:
-        """Like `read`, with each row's `write_id` and any `extra` columns that its file holds."""
-        schema = columns(self.schema, extra or columns(), write_id=TEXT)
-        version = self.version()
-        folders = version.folders if folders is None else folders
-        parts = []
-        with tuned(self.spark):
-            if paths := [f"{self.data_path}/{folder}" for folder in folders if folder != ADOPTED]:
-                parts.append(self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*paths))
-            if ADOPTED in folders:
-                adopted = self.spark.read.schema(schema).parquet(version.adopted_path)
-                parts.append(adopted.withColumn(WRITE_ID, F.lit(ADOPTED)))
-        if not parts:
-            return small_frame(self.spark, [], schema)
-        return reduce(DataFrame.unionByName, parts).selectExpr(*schema.names)
-
     def register(self) -> None:
         """Enter the table in the catalog if it is absent. From then on every write keeps the entry current."""
         self._catalog.show(self.version())
@@ -121,19 +114,19 @@ class Table:
     def adopt(self, path: str) -> None:
         """Start the table from existing Parquet data, unless it has been written to already.
 
-        The data is read where it lies and never touched; the first update of any of its rows copies
-        it into the table's own layout.
+        The data is read where it lies and never touched; the first update of any of its rows copies it.
         """
         if not self.version().number:
             self._publish(Version(adopted_path=path).followed_by([ADOPTED]))
 
-    def append(self, rows: DataFrame, marks: Marks | None = None, shuffle: bool = True) -> int:
+    def append(self, rows: DataFrame, marks: Marks | None = None, plain: bool = False) -> int:
         """Add rows, bound by column name; absent columns are null. Returns how many.
 
-        Without `shuffle` the rows are written from the tasks they are in.
+        A `plain` append needs no shuffle. It suits rows that are few or will soon be rewritten.
         """
         version = self.version()
-        folders, written = self._write(self._conformed(rows), version.new_write_id(), shuffle)
+        rows, partition = self._conformed(rows), [] if plain else self._partition
+        folders, written = self._write(_gathered(rows, partition), version, partition)
         if folders or marks:
             self._publish(version.followed_by([*version.folders, *folders], marks))
         return written
@@ -141,7 +134,7 @@ class Table:
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole table. Returns how many they are."""
         version = self.version()
-        folders, written = self._write(self._conformed(rows), version.new_write_id(), shuffle=True)
+        folders, written = self._write(_gathered(self._conformed(rows), self._partition), version, self._partition)
         self._publish(version.followed_by(folders))
         return written
 
@@ -157,16 +150,17 @@ class Table:
         folders = self.version().written_after(after_version)
         if not folders:
             return {}
-        levels = [WRITE_ID, *self._partition]
-        own_folder = F.concat_ws("/", *[F.concat_ws("=", F.lit(name), name) for name in levels])
-        folder = F.when(F.col(WRITE_ID) == ADOPTED, ADOPTED).otherwise(own_folder)
         with tuned(self.spark):
-            return dict(select(self.scan(folders)).groupBy(*levels).count().select(folder, "count").collect())
+            return dict(select(self._scan(folders)).groupBy(_FOLDER).count().collect())
 
     def rewrite(
-        self, located: Mapping[str, int], change: Change, marks: Marks | None = None, shuffle: bool = True
+        self, located: Mapping[str, int], change: Change, marks: Marks | None = None, gathered: bool = False
     ) -> Update:
-        """Replace the `located` folders by `change` of their rows. `shuffle` is as for `append`."""
+        """Replace the `located` folders by `change` of their rows.
+
+        The result is split by partition unless it comes from a small amount of plain folders. With
+        `gathered`, each partition's rows are known to be together already, which saves the shuffle.
+        """
         version = self.version()
         if stale := set(located) - set(version.folders):
             raise FileNotFoundError(f"Another writer has replaced {self.data_path}/{min(stale)}.")
@@ -174,45 +168,70 @@ class Table:
         audit = StructType([note for note in rows.schema if note.name not in self.schema.names])
         if not located:
             return Update(self, audit)
-        write_id = version.new_write_id()
-        folders, _ = self._write(rows, write_id, shuffle)
+        partition = [] if self._is_small_and_plain(located, version) else self._partition
+        folders, _ = self._write(rows if gathered else _gathered(rows, partition), version, partition)
         kept = [folder for folder in version.folders if folder not in located]
         self._publish(version.followed_by(kept + folders, marks))
-        return Update(self, audit, [write_id], sum(located.values()))
+        return Update(self, audit, frozenset(folders), sum(located.values()))
 
     def folders_on_storage(self) -> list[str]:
         """All folders ever written, including those that were replaced or never published."""
         return [folder for write in Folder(self.spark, self.data_path).names() for folder in self._folders_of(write)]
 
+    def _scan(self, folders: Collection[str], extra: StructType | None = None) -> DataFrame:
+        """The rows of `folders`, each with the name of its folder. Every layout needs a scan of its own."""
+        schema = columns(self.schema, extra or columns())
+        own = sorted(set(folders) - {ADOPTED})
+        parts = []
+        with tuned(self.spark):
+            for plain, levels in ((True, [WRITE_ID]), (False, [WRITE_ID, *self._partition])):
+                if paths := [f"{self.data_path}/{folder}" for folder in own if is_plain(folder) == plain]:
+                    reader = self.spark.read.schema(columns(schema, write_id=TEXT)).option("basePath", self.data_path)
+                    parts.append((reader.parquet(*paths), " || '/' || ".join(f"'{at}=' || {at}" for at in levels)))
+            if ADOPTED in folders:
+                parts.append((self.spark.read.schema(schema).parquet(self.version().adopted_path), f"'{ADOPTED}'"))
+        parts = parts or [(small_frame(self.spark, [], schema), "''")]
+        named = (rows.selectExpr(*schema.names, f"{folder} AS {_FOLDER}") for rows, folder in parts)
+        return reduce(DataFrame.union, named)
+
+    def _is_small_and_plain(self, folders: Collection[str], version: Version) -> bool:
+        paths = (version.adopted_path if folder == ADOPTED else f"{self.data_path}/{folder}" for folder in folders)
+        totals = accumulate(Folder(self.spark, path).size() for path in paths)
+        return all(map(is_plain, folders)) and all(total < self._partition_from_bytes for total in totals)
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
-        values = (name if name in given else "NULL" for name in self.schema.names)
-        casts = (f"CAST({value} AS {to.dataType.simpleString()}) AS {to.name}" for value, to in zip(values, self.schema))
+        casts = (
+            f"CAST({to.name if to.name in given else 'NULL'} AS {to.dataType.simpleString()}) AS {to.name}"
+            for to in self.schema
+        )
         return rows.selectExpr(*casts)
 
-    def _write(self, rows: DataFrame, write_id: str, shuffle: bool) -> tuple[list[str], int]:
+    def _write(self, rows: DataFrame, after: Version, partition: Sequence[str]) -> tuple[list[str], int]:
         """Write without publishing; return the new folders and their row count."""
-        if shuffle and self._partition:
-            # Brings each partition's rows together, except that a large one is split among tasks.
-            rows = rows.hint("rebalance", *self._partition)
         # Parquet does not enforce NOT NULL.
         refusals = {name: F.expr(f"nvl({name}, raise_error('{name} must not be null'))") for name in self._required}
         counter = Observation()
-        rows = rows.withColumns(refusals).observe(counter, F.count("*").alias("rows"))
-        if self.order:
+        rows = rows.withColumns(refusals).observe(counter, F.expr("count(*) AS rows"))
+        if self.order and partition == self._partition:
             rows = rows.sortWithinPartitions(*self.order)
-        write = f"{WRITE_ID}={write_id}"
-        with tuned(rows.sparkSession, _PARTITIONED_WRITE if self._partition else None):
-            rows.write.partitionBy(*self._partition).parquet(f"{self.data_path}/{write}")
+        write = f"{WRITE_ID}={after.new_write_id()}"
+        with tuned(rows.sparkSession, _PARTITIONED_WRITE if partition else None):
+            rows.write.partitionBy(*partition).parquet(f"{self.data_path}/{write}")
         written = counter.get["rows"]
         return self._folders_of(write) if written else [], written
 
     def _folders_of(self, write: str) -> list[str]:
-        if not self._partition:
-            return [write]
-        return [f"{write}/{name}" for name in Folder(self.spark, f"{self.data_path}/{write}").names()]
+        inside = Folder(self.spark, f"{self.data_path}/{write}")
+        partitions = [name for column in self._partition for name in inside.names(f"{column}=*")]
+        return [f"{write}/{name}" for name in partitions] or [write]
 
     def _publish(self, version: Version) -> None:
         self._versions.publish(version.number, version.content())
         if self._catalog and self._catalog.exists():
             self._catalog.show(version)
+
+
+def _gathered(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together, except that a large one is split among tasks."""
+    return rows.hint("rebalance", *partition) if partition else rows

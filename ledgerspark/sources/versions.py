@@ -43,6 +43,11 @@ class Version:
         return [folder for folder in self.folders if _first_version_of(folder) > number]
 
 
+def is_plain(folder: str) -> bool:
+    """Whether the folder holds a whole write, rather than one partition of it."""
+    return "/" not in folder
+
+
 def partition_values(folder: str) -> dict[str, str]:
     """{'a': '1', 'b': '2'} for the folder 'a=1/b=2'."""
     return dict(level.split("=", 1) for level in folder.split("/"))

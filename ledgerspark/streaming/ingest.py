@@ -73,7 +73,7 @@ def categorize_on_arrival(
         quarantine(store, staged)
         with temporary_table(new_transactions(staged, store.analytics.read(), _or_now(run_time))) as new:
             vectors = with_vectors(store, new.to(ANALYTICS), embedder, new.count())
-            store.analytics.append(with_scores(vectors, store.models.load(), is_scorable()), marks, shuffle=False)
+            store.analytics.append(with_scores(vectors, store.models.load(), is_scorable()), marks, plain=True)
 
     return start_stream(lines, store, "categorize", categorize_batch, every)
 

@@ -33,6 +33,17 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"), f"test_{uuid.uuid4().hex}")
 
 
+@pytest.fixture
+def partitioned_store(spark, tmp_path):
+    """A store that treats even a few rows as it would a large table."""
+    return Store(spark, str(tmp_path / "partitioned"), f"test_{uuid.uuid4().hex}", partition_from_bytes=0)
+
+
+@pytest.fixture
+def landing(tmp_path):
+    return str(tmp_path / "landing")
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -1,6 +1,7 @@
 """Comparing results with each other and with SQL run by DuckDB."""
 
 import math
+from statistics import fmean
 
 import duckdb
 import pyarrow as pa
@@ -25,6 +26,11 @@ def records(rows):
     return rows.toArrow().to_pylist()
 
 
+def accuracy(rows, label="label"):
+    """The share of the labelled records whose prediction equals their label."""
+    return fmean(row["predicted_category"] == row[label] for row in rows if row[label] is not None)
+
+
 def assert_same_rows(actual, expected):
     """Two Arrow tables have the same columns and the same rows in any order, up to float noise."""
     assert actual.column_names == expected.column_names

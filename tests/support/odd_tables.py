@@ -152,7 +152,7 @@ class _Draw(random.Random):
     def files(self):
         def delivery(header, line_end):
             text = io.StringIO()
-            rows = ([self.staged_row(0)[name] for name in CSV_FIELDS.names] for _ in range(40))
+            rows = ([row[name] for name in CSV_FIELDS.names] for row in map(self.staged_row, range(40)))
             csv.writer(text, lineterminator=line_end).writerows(row for row in rows if "\\n" not in repr(row))
             return header + line_end + text.getvalue()
 

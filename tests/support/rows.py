@@ -1,5 +1,6 @@
 """Rows for tests, with defaults for every field that a test does not care about. All are made up."""
 
+import math
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerspark.schemas import CSV_FIELDS, VECTOR_SIZE
+from ledgerspark.schemas import CSV_FIELDS, INT, VECTOR_SIZE, columns
 from ledgerspark.sources.datasets import SCHEMAS
 
 HEADER = ",".join(CSV_FIELDS.names)
@@ -100,3 +101,14 @@ def write_tables(folder, **tables):
 
 def read_rows(folder, name):
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
+
+
+def evaluate(spark, kind, inputs, function):
+    """`function` of a column, applied to each of `inputs`, which are of the type `kind`."""
+    rows = frame(spark, columns(place=INT, value=kind), ({"place": n, "value": v} for n, v in enumerate(inputs)))
+    return [result for _, result in sorted(rows.select("place", function(rows.value)).collect())]
+
+
+def is_full_and_finite(row):
+    vector = row["text_embedding"] or []
+    return len(vector) == VECTOR_SIZE and all(value is not None and math.isfinite(value) for value in vector)
