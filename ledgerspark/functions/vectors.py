@@ -63,6 +63,6 @@ def euclidean_length(vector: Column) -> Column:
 
 def checksum(vector: Column) -> Column:
     """The sum of value times position (from 1): one number to compare vectors by. 0 without values."""
-    terms = F.transform(vector, lambda value, index: value * (index + 1))
-    total = F.aggregate(terms, F.lit(0.0), lambda total, term: F.coalesce(total + term, total))
-    return F.coalesce(total, F.lit(0.0))
+    positions = F.sequence(F.lit(1), F.array_size(vector))
+    total = F.aggregate(positions, F.lit(0.0), lambda total, at: F.coalesce(total + vector[at - 1] * at, total))
+    return F.when(has_values(vector), total).otherwise(0.0)

@@ -14,8 +14,9 @@ from ledgerspark.embedding.embedder import Embedder, embedded
 from ledgerspark.embedding.service import EmbeddingService
 from ledgerspark.embedding.trigrams import trigram_vectors
 from ledgerspark.functions.rows import needs_vector
+from ledgerspark.functions.vectors import has_direction
 from ledgerspark.operators.joins import absent_from, set_where
-from ledgerspark.operators.updates import with_text_vectors
+from ledgerspark.operators.updates import with_text_vectors, without_vectors
 from ledgerspark.runtime import task_count, temporary_table
 from ledgerspark.sources.store import Store
 from ledgerspark.sources.table import Update
@@ -52,6 +53,17 @@ def embed_pending(
     return reduce(operator.add, updates)
 
 
+def requeue_vectors(store: Store, everything: bool = False) -> Update:
+    """Let the next run embed and score again the rows whose vector is the fallback, of the wrong size or broken.
+
+    Such a vector otherwise stays for good. Before changing the embedder, requeue `everything`.
+    """
+    answers = store.text_vectors
+    answers.rewrite(answers.locate(lambda rows: rows.where("is_fallback")), lambda rows: rows.where("NOT is_fallback"))
+    unfit = F.lit(True) if everything else ~has_direction(F.col("text_embedding"))
+    return store.analytics.update(partial(without_vectors, unfit=unfit), F.col("requeued"), shuffles=False)
+
+
 def with_vectors(store: Store, rows: DataFrame, embedder: Embedder | EmbeddingService, waiting: int) -> DataFrame:
     """Transactions read from files, of which `waiting` get a vector, in tasks that suit the analytics table.
 

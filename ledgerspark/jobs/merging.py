@@ -1,7 +1,8 @@
 """Merging labels, predictions, vectors and taxonomy changes into the analytics table.
 
 Each source is reduced to one row per key and cached. A first pass over narrow columns finds the
-folders it touches, and a second rewrites those. Nothing is inserted or deleted.
+folders it touches, and a second rewrites those: without any shuffle if the source is measured to be
+small enough for a broadcast. Nothing is inserted or deleted.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerspark.jobs.writes import append_missing
 from ledgerspark.operators import taxonomy, updates
 from ledgerspark.operators.feedback import deciding_events
-from ledgerspark.operators.joins import broadcast_if_small, lookup, narrowed_to
+from ledgerspark.operators.joins import fits_broadcast, lookup, narrowed_to
 from ledgerspark.operators.scores import newest_predictions
 from ledgerspark.runtime import cached
 from ledgerspark.schemas import ID
@@ -52,8 +53,9 @@ def apply_vector_batch(store: Store, batch: DataFrame) -> Update:
     """Set vectors by id. Ids with several rows in the batch change nothing; those rows are set aside."""
     with cached(updates.vector_offers(batch)) as offers:
         conflicts = offers.where(F.col("outcome") == "conflict").select(ID)
-        earlier = store.conflicting_vectors.read()
-        store.conflicting_vectors.append(lookup(batch, conflicts, [ID], "left_semi").exceptAll(earlier))
+        refused = lookup(batch, conflicts, [ID], "left_semi").groupBy(ID, "text_embedding")
+        counted = refused.agg(F.count("*").alias("copies"))
+        store.conflicting_vectors.append(counted.subtract(store.conflicting_vectors.read()))
         return _merge(store, offers, updates.with_offered_vectors, F.col("outcome").isNotNull())
 
 
@@ -66,13 +68,13 @@ def reuse_vectors(store: Store) -> Update:
 def migrate_to_taxonomy(store: Store, versions: DataFrame) -> Update:
     """Rename labels and predictions to the current taxonomy. Without a valid version nothing changes."""
     applies = F.lit(not valid_versions(versions).isEmpty())
-    with cached(taxonomy.aliases(current_terms(versions))) as aliases:
-        known = broadcast_if_small(aliases)
-        return store.analytics.update(lambda rows: taxonomy.migrated(rows, known), F.col("migrated") & applies)
+    return _merge(store, taxonomy.aliases(current_terms(versions)), taxonomy.migrated, F.col("migrated") & applies)
 
 
 def _merge(
     store: Store, source: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame], changed: Column
 ) -> Update:
     with cached(source):
+        if fits_broadcast(source):
+            return store.analytics.update(lambda rows: apply(rows, F.broadcast(source)), changed, shuffles=False)
         return store.analytics.update(lambda rows: apply(rows, source), changed)

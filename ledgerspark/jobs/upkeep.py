@@ -5,19 +5,25 @@ from __future__ import annotations
 from collections import Counter
 
 from ledgerspark.sources.table import Table
-from ledgerspark.sources.versions import ADOPTED
+from ledgerspark.sources.versions import ADOPTED, is_plain
 
 SMALL_FOLDER_ROWS = 100_000
 
 
 def compact(table: Table, small: int = SMALL_FOLDER_ROWS) -> int:
-    """Merge each partition's folders of fewer than `small` rows into one. Returns how many were merged."""
+    """Merge each partition's folders of fewer than `small` rows, and split plain ones that have grown large enough.
+
+    Returns how many folders were replaced. Adopted data stays where it is.
+    """
     sizes = table.locate(lambda rows: rows)
-    crumbs = {folder: rows for folder, rows in sizes.items() if rows < small and folder != ADOPTED}
+    sizes.pop(ADOPTED, None)
+    crumbs = [folder for folder, rows in sizes.items() if rows < small]
     per_partition = Counter(map(_partition_of, crumbs))
-    mergeable = {folder: rows for folder, rows in crumbs.items() if per_partition[_partition_of(folder)] > 1}
-    table.rewrite(mergeable, lambda rows: rows.hint("rebalance"))
-    return len(mergeable)
+    due = {folder for folder in crumbs if per_partition[_partition_of(folder)] > 1}
+    if table.is_worth_partitioning(plain := list(filter(is_plain, sizes))):
+        due.update(plain)
+    table.rewrite({folder: sizes[folder] for folder in due}, lambda rows: rows.hint("rebalance"))
+    return len(due)
 
 
 def unused_paths(table: Table) -> list[str]:

@@ -15,16 +15,8 @@ from ledgerspark.functions.rows import REVIEW_THRESHOLD
 from ledgerspark.functions.scores import probability_of, top_entry
 from ledgerspark.functions.text import stable_bucket
 from ledgerspark.learning.classifier import Classifier, NetworkSettings
-from ledgerspark.learning.training import (
-    PLAIN_NETWORK,
-    Fit,
-    Trial,
-    held_back,
-    text_examples,
-    train,
-    train_together,
-    vector_examples,
-)
+from ledgerspark.learning.examples import held_back, text_examples, vector_examples
+from ledgerspark.learning.training import PLAIN_NETWORK, Fit, Trial, train, train_together
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.quality import averaged_metrics
 from ledgerspark.operators.training_sets import is_held_out

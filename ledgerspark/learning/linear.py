@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.learning.examples import collect_classes
 from ledgerspark.learning.shards import shard_count, sharded
-from ledgerspark.learning.training import collect_classes
 from ledgerspark.runtime import cached
 
 

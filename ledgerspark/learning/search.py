@@ -8,23 +8,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.arrays import unit_rows, unpack
 from ledgerspark.learning.shards import shard_count, sharded
-from ledgerspark.operators.joins import top_per_key
+from ledgerspark.learning.tiles import MATCHES, TILE_SIZE, best_matches, matches_within_cells, ranked
+from ledgerspark.operators.joins import lookup
 from ledgerspark.runtime import materialize, small_frame
-from ledgerspark.schemas import DOUBLE, INT, TEXT, columns
-
-MATCHES = columns(name=TEXT, match=TEXT, similarity=DOUBLE)
+from ledgerspark.schemas import INT, columns
 
 CELL_SIZE = 1_000
-TILE_SIZE = 4_000
 
 # With these bounds the centres take 12 MB and the trial queries 1.5 MB, whatever the data.
 _MOST_CELLS = 4_096
@@ -32,7 +30,7 @@ _TRIAL_QUERIES = 500
 
 _ROWS_PER_CENTRE = 256
 _CENTRE_PASSES = 3
-_QUERY_BLOCK = 512
+_CONFIRMING_CELLS_PER_CELL = 10
 
 
 def approximate_search(
@@ -45,68 +43,45 @@ def approximate_search(
 ) -> DataFrame:
     """Each query name's `count` most similar candidate names, of which about the share `recall` are the true ones.
 
-    A name may have several directions; its best one counts. Both inputs are read several times.
+    The similarity of a returned pair is always exact: the best over all directions of the two names.
+    Both inputs are read several times.
     """
     size = candidates.count()
     if not size:
         return small_frame(queries.sparkSession, [], columns(MATCHES, rank=INT))
-    centres = _centres(candidates, size, min(math.ceil(size / cell_size), _MOST_CELLS))
+    cells = math.ceil(size / cell_size)
+    centres = _centres(candidates, size, min(cells, _MOST_CELLS))
     filed = materialize(candidates.withColumn("cell", _nearest_cell(centres)))
     # Every query also visits a cell with enough names to fill its list, or all cells if there is none.
     names = dict(filed.groupBy("cell").agg(F.count_distinct("name")).collect())
     ample = np.array([names.get(cell, 0) >= count for cell in range(len(centres))])
-    cells = _cells_to_visit(centres, _margin(queries, filed, centres, count, recall), ample)
-    routed = materialize(queries.withColumn("cells", cells)).select("name", "features", F.explode("cells").alias("cell"))
-    return search_within_cells(routed, filed, count, tile_size)
-
-
-def search_within_cells(queries: DataFrame, candidates: DataFrame, count: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """(name, match, similarity, rank): each query name's best candidates among those that share a `cell` with it.
-
-    A crowded cell is cut into tiles on both sides, so no task holds much more than `tile_size` rows of either.
-    """
-    query_tiles, candidate_tiles = _tiles_per_cell(queries, tile_size), _tiles_per_cell(candidates, tile_size)
-
-    def tiled(rows: DataFrame, own: str, own_tiles: Column, other: str, other_tiles: Column):
-        placed = rows.select("name", "features", F.col("cell").alias(f"{own}_cell"), own_tiles.alias("tiles"), other_tiles.alias("others"))
-        placed = placed.withColumn(own, F.pmod(F.xxhash64("name", "features"), "tiles").cast("int"))
-        placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
-        return placed.groupBy(f"{own}_cell", "query_tile", "candidate_tile")
+    visits = _cells_to_visit(centres, _margin(queries, filed, centres, count, recall), ample)
+    routed = materialize(queries.withColumn("cells", visits)).withColumn("cell", F.explode("cells"))
+    found = ranked(matches_within_cells(routed, filed, count, tile_size), count)
+    if cells == 1:
+        return found
+    return _confirmed(found, queries, candidates, count, cells * _CONFIRMING_CELLS_PER_CELL, tile_size)
 
-    def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        which, found, similarity = _best_matches(unpack(asked["features"]), offered, count)
-        return pa.table([asked["name"].take(which), offered["name"].take(found), similarity], MATCHES.names)
 
-    asking = tiled(queries, "query_tile", query_tiles, "candidate_tile", candidate_tiles)
-    offering = tiled(candidates, "candidate_tile", candidate_tiles, "query_tile", query_tiles)
-    return _ranked(asking.cogroup(offering).applyInArrow(search_tile, MATCHES), count)
-
-
-def _ranked(matches: DataFrame, count: int, *extra: Column) -> DataFrame:
-    pairs = matches.groupBy("name", "match").agg(F.max("similarity").alias("similarity"), *extra)
-    return top_per_key(pairs, ["name"], [F.desc("similarity"), "match"], count)
-
-
-def _best_matches(queries: np.ndarray, offered: pa.Table, count: int) -> tuple[np.ndarray, ...]:
-    """(query row, offered row, cosine) for each query's best rows of `count` different names; ties by name."""
-    order = pc.sort_indices(offered["name"]).to_numpy()
-    names = offered["name"].take(order).combine_chunks().dictionary_encode()
-    matrix, owners = unpack(offered["features"])[order].astype(np.float64), names.indices.to_numpy()
-    results = [(np.zeros(0, int), np.zeros(0, order.dtype), np.zeros(0))]
-    for start in range(0, len(queries), _QUERY_BLOCK):
-        cosines = np.round(queries[start : start + _QUERY_BLOCK] @ matrix.T, 12)
-        rows = np.arange(len(cosines))
-        for _ in range(min(count, len(names.dictionary))):
-            best = cosines.argmax(axis=1)
-            results.append((start + rows, order[best], cosines[rows, best].clip(-1, 1)))
-            cosines[owners[best, None] == owners] = -np.inf
-    return tuple(np.concatenate(part) for part in zip(*results))
+def _confirmed(
+    found: DataFrame, queries: DataFrame, candidates: DataFrame, count: int, cells: int, tile_size: int
+) -> DataFrame:
+    """Compare found pairs again with all their directions, of which the best may have been in different cells."""
+    several = _names_with_several(queries).union(_names_with_several(candidates))
+    if several.isEmpty():
+        return found
+    found = materialize(found)
+    by_name, by_match = (lookup(found, several.toDF(end), [end], "left_semi") for end in ("name", "match"))
+    doubtful = materialize(by_name.union(by_match))
+    visits = doubtful.select("name", F.pmod(F.xxhash64("match"), F.lit(cells)).alias("cell")).distinct()
+    offered = lookup(candidates, doubtful.select(F.col("match").alias("name")).distinct(), ["name"], "left_semi")
+    filed = offered.withColumn("cell", F.pmod(F.xxhash64("name"), F.lit(cells)))
+    again = matches_within_cells(lookup(queries, visits, ["name"], "inner"), filed, count, tile_size)
+    return ranked(found.drop("rank").union(again), count)
 
 
-def _tiles_per_cell(rows: DataFrame, tile_size: int) -> Column:
-    sizes = dict(rows.groupBy("cell").count().collect())
-    tiles = [str(math.ceil(sizes.get(cell, 1) / tile_size)) for cell in range(1 + max(sizes, default=0))]
-    return F.coalesce(F.get(F.expr(f"array({', '.join(tiles)})"), "cell"), F.lit(1))
+def _names_with_several(directions: DataFrame) -> DataFrame:
+    return directions.groupBy("name").count().where(F.col("count") > 1).select("name")
 
 
 def _some_directions(rows: DataFrame, count: int) -> np.ndarray:
@@ -121,13 +96,14 @@ def _centres(candidates: DataFrame, size: int, cells: int) -> np.ndarray:
     share = min(1.0, cells * _ROWS_PER_CENTRE / size)
     with sharded(candidates.select("features").sample(share, seed=0), shard_count(int(size * share))) as shards:
         for _ in range(_CENTRE_PASSES if cells > 1 else 0):
-            sums = shards.total(lambda shard, centres=centres: _sums_by_cell(unpack(shard["features"]), centres))
-            centres = unit_rows(sums.reshape(centres.shape) + 1e-6 * centres).astype(np.float32)
+            sums = shards.total(partial(_sums_by_cell, centres=centres)).reshape(centres.shape)
+            # The small share of the old centre keeps one that no row chose in its place.
+            centres = unit_rows(sums + 1e-6 * centres).astype(np.float32)
     return centres
 
 
-def _sums_by_cell(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    sums = np.zeros(centres.shape, matrix.dtype)
+def _sums_by_cell(shard: pa.Table, centres: np.ndarray) -> np.ndarray:
+    matrix, sums = unpack(shard["features"]), np.zeros_like(centres)
     np.add.at(sums, (matrix @ centres.T).argmax(axis=1), matrix)
     return sums
 
@@ -142,18 +118,17 @@ def _nearest_cell(centres: np.ndarray) -> Column:
 
 def _margin(queries: DataFrame, filed: DataFrame, centres: np.ndarray, count: int, recall: float) -> float:
     """How far behind a query's closest centre a cell may lie and still be needed, from an exact search for a few."""
-    trial = _some_directions(queries, _TRIAL_QUERIES)
-    if len(centres) == 1 or not len(trial):
+    if len(centres) == 1 or not len(trial := _some_directions(queries, _TRIAL_QUERIES)):
         return 0.0
 
     def search_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            which, found, similarity = _best_matches(trial, pa.table(batch), count)
-            fields = [which, batch["name"].take(found), similarity, batch["cell"].take(found)]
+            trial_rows, batch_rows, cosines = best_matches(trial, pa.table(batch), count)
+            fields = [trial_rows, batch["name"].take(batch_rows), cosines, batch["cell"].take(batch_rows)]
             yield pa.record_batch(fields, [*MATCHES.names, "cell"])
 
     matches = filed.mapInArrow(search_exactly, "name long, match string, similarity double, cell int")
-    truth = _ranked(matches, count, F.max_by("cell", "similarity").alias("cell")).select("name", "cell").collect()
+    truth = ranked(matches, count, F.max_by("cell", "similarity").alias("cell")).select("name", "cell").collect()
     closeness = trial @ centres.T
     return float(np.quantile([closeness[query].max() - closeness[query, cell] for query, cell in truth], recall))
 

@@ -21,7 +21,8 @@ _FAN_IN = 16
 
 def shard_count(rows: int) -> int:
     """Enough shards that each fits a task's memory. The cluster's size plays no part, so results repeat."""
-    return max(math.ceil(rows / ROWS_PER_SHARD), min(_USUAL_SHARDS, rows // _FEWEST_ROWS), 1)
+    whole_sets = _USUAL_SHARDS * math.ceil(rows / (_USUAL_SHARDS * ROWS_PER_SHARD))
+    return max(min(whole_sets, rows // _FEWEST_ROWS), 1)
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class Shards:
     count: int
 
     def total(self, measure: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
-        """The flat sum of `measure` over the non-empty shards. It is added up in a tree, so few arrays are collected."""
+        """The flat sum of `measure` over the non-empty shards, added up in a tree so that few arrays are collected."""
 
         def measure_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if whole := list(batches):

@@ -1,8 +1,8 @@
 """Data-parallel training by iterative parameter mixing (McDonald, Hall and Mann, 2010).
 
-Equal examples are first counted together and the rest dealt out to cached shards. An epoch is one
-Spark job: every shard improves the current network on its own rows, and the results are averaged.
-Only parameters travel, and several networks can share each pass.
+The examples are dealt out to cached shards. An epoch is one Spark job: every shard improves the
+current network on its own rows, and the results are averaged. Only parameters travel, and several
+networks can share each pass.
 """
 
 from __future__ import annotations
@@ -10,31 +10,23 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ledgerspark.embedding.embedder import Embedder, embedded
-from ledgerspark.embedding.trigrams import trigram_vectors
-from ledgerspark.functions.arrays import packed_direction, unpack
 from ledgerspark.functions.scores import SMALLEST_PROBABILITY
 from ledgerspark.learning.classifier import Classifier, NetworkSettings
+from ledgerspark.learning.examples import Census, ShardExamples, shared_out
 from ledgerspark.learning.network import Network
 from ledgerspark.learning.shards import Shards, shard_count, sharded
-from ledgerspark.runtime import cached, spread, tuned
-from ledgerspark.schemas import ID, VECTOR_SIZE
-
-# Bounds the size of a model, which every task receives.
-MAX_CLASSES = 10_000
+from ledgerspark.runtime import cached, tuned
+from ledgerspark.schemas import VECTOR_SIZE
 
 # For checks that want plain likelihoods rather than balanced classes.
 PLAIN_NETWORK = NetworkSettings(hidden_layers=(64,), balance_classes=False)
 
-_ONE_HELD_BACK_IN = 10
-
 
 @dataclass(frozen=True)
 class Trial:
@@ -59,24 +51,6 @@ class Fit:
     losses: list[tuple[float, float | None]] = field(default_factory=list)
 
 
-def held_back() -> Column:
-    """1 for the tenth of ids that early stopping looks at, else 0. It is independent of the holdout split."""
-    return (F.pmod(F.xxhash64(ID), F.lit(_ONE_HELD_BACK_IN)) == 0).cast("int")
-
-
-def vector_examples(rows: DataFrame, part: Column | None = None) -> DataFrame:
-    """Examples (features, label, part, count) from rows with a `label` and a `text_embedding`."""
-    packed = rows.select(packed_direction(F.col("text_embedding")).alias("features"), "label", _part(part))
-    return packed.groupBy("features", "label", "part").count()
-
-
-def text_examples(rows: DataFrame, embedder: Embedder = trigram_vectors) -> DataFrame:
-    """Examples from rows with a `label` and a `normalized_desc`. Texts are counted before they are embedded."""
-    texts = spread(rows.groupBy("normalized_desc", "label", _part(None)).count())
-    features = packed_direction(embedded(F.col("normalized_desc"), embedder))
-    return texts.select(features.alias("features"), "label", "part", "count")
-
-
 def train(examples: DataFrame, settings: NetworkSettings = NetworkSettings()) -> Fit:
     """Train one network. Without any example the fit has no model."""
     return train_together(examples, [Trial(settings)])[0]
@@ -84,26 +58,33 @@ def train(examples: DataFrame, settings: NetworkSettings = NetworkSettings()) ->
 
 def train_together(examples: DataFrame, trials: Sequence[Trial]) -> list[Fit]:
     """Train the networks of several trials in the same passes over the examples."""
+    parts = 1 + max(part for trial in trials for part in (*trial.fit_parts, *trial.stop_parts))
     with tuned(examples.sparkSession), cached(examples):
-        labels, rows, copies = _census(examples, 1 + max(max(*t.fit_parts, *t.stop_parts) for t in trials))
-        learners = [_Learner(trial, labels, rows) for trial in trials]
-        with sharded(_split_heavy(examples), shard_count(copies), "order") as shards:
-            while active := [learner for learner in learners if not learner.done]:
-                _run_epoch(shards, labels, active)
+        census = Census.of(examples, parts)
+        learners = [_Learner(trial, census) for trial in trials]
+        with sharded(shared_out(examples), shard_count(census.pieces), "order") as shards:
+            while unfinished := [learner for learner in learners if learner.epoch]:
+                _run_epoch(shards, census.labels, unfinished)
     return [learner.fit for learner in learners]
 
 
-def collect_classes(per_label: DataFrame) -> list:
-    """Collect a frame with one row per `label`, sorted, refusing more labels than a model can hold."""
-    classes = per_label.orderBy("label").limit(MAX_CLASSES + 1).collect()
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"More than {MAX_CLASSES} different labels: map them to the taxonomy before training.")
-    return classes
+class _Sums(NamedTuple):
+    """What a shard reports ahead of its parameters. Every field adds up over the shards."""
+
+    fit_loss: float
+    fit_rows: float
+    stop_loss: float
+    stop_rows: float
+    weight: float
 
 
 @dataclass(frozen=True)
 class _Epoch:
-    """A learner's orders to the shards. The tables are indexed by (part, label)."""
+    """What the shards need for one pass of one network.
+
+    `classes` maps a label to its output, or to -1 if it is not learned. `fit_weights` and `stops_on`
+    are indexed by (part, label).
+    """
 
     number: int
     network: Network
@@ -112,102 +93,86 @@ class _Epoch:
     fit_weights: np.ndarray
     stops_on: np.ndarray
 
-    def run(self, inputs: np.ndarray, cells: tuple[np.ndarray, np.ndarray], rows: np.ndarray, seed: int) -> np.ndarray:
-        """Measure the network that came in, then improve it: losses, rows, weight, and weighted parameters."""
-        targets, weights = self.classes[cells[1]], rows * self.fit_weights[cells]
-        fitted = weights > 0
-        sides = np.array([fitted, self.stops_on[cells]]) * rows
-        losses = np.zeros(len(rows))
-        if self.number:
-            own = self.network.probabilities(inputs)[np.arange(len(rows)), targets] * (targets >= 0)
-            losses = -np.log(np.maximum(own, SMALLEST_PROBABILITY))
-        network, settings = self.network, self.settings
-        if fitted.any() and self.number < settings.max_epochs:
-            rate = settings.learning_rate * settings.learning_rate_decay**self.number
-            chance = np.random.default_rng([settings.seed, self.number, seed])
-            network = network.trained(inputs[fitted], targets[fitted], weights[fitted], settings.dropout, rate, chance)
-        return np.concatenate([sides @ losses, sides.sum(axis=1), [weights.sum()], weights.sum() * network.parameters])
+    def report_size(self) -> int:
+        return len(_Sums._fields) + len(self.network.parameters)
+
+    def report(self, shard: ShardExamples) -> np.ndarray:
+        """The `_Sums` of the network that came in, then the improved parameters times the shard's weight."""
+        targets = self.classes[shard.labels]
+        weights = shard.counts * self.fit_weights[shard.parts, shard.labels]
+        fit_rows, stop_rows = shard.counts * (weights > 0), shard.counts * self.stops_on[shard.parts, shard.labels]
+        losses = self._losses(shard.inputs, targets) if self.number else np.zeros(len(targets))
+        sums = _Sums(fit_rows @ losses, fit_rows.sum(), stop_rows @ losses, stop_rows.sum(), weights.sum())
+        return np.concatenate([sums, sums.weight * self._improved(shard, targets, weights).parameters])
+
+    def _losses(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        own = self.network.probabilities(inputs)[np.arange(len(targets)), targets] * (targets >= 0)
+        return -np.log(np.maximum(own, SMALLEST_PROBABILITY))
+
+    def _improved(self, shard: ShardExamples, targets: np.ndarray, weights: np.ndarray) -> Network:
+        used, settings = weights > 0, self.settings
+        if not used.any() or self.number >= settings.max_epochs:
+            return self.network
+        rate = settings.learning_rate * settings.learning_rate_decay**self.number
+        chance = np.random.default_rng([settings.seed, self.number, shard.seed])
+        return self.network.trained(shard.inputs[used], targets[used], weights[used], settings.dropout, rate, chance)
 
 
 class _Learner:
-    """One trial's progress. A pass reports on the epoch before it, which saves a pass for measuring."""
+    """One trial's progress. `epoch` is its next pass, or None once it has finished.
+
+    A pass measures the network of the pass before it, which saves a pass for measuring.
+    """
 
-    def __init__(self, trial: Trial, labels: list[str], rows: np.ndarray):
-        parts = np.arange(len(rows))[:, None]
-        fits, stops = (np.isin(parts, list(chosen)) & (rows > 0) for chosen in (trial.fit_parts, trial.stop_parts))
+    def __init__(self, trial: Trial, census: Census):
+        def cells_of(parts: Collection[int]) -> np.ndarray:
+            return np.isin(np.arange(len(census.rows)), list(parts))[:, None] & (census.rows > 0)
+
+        fits, stops = cells_of(trial.fit_parts), cells_of(trial.stop_parts)
         if not trial.true_holdout:
             fits |= stops & ~fits.any(axis=0)
-        known = fits.any(axis=0)
-        class_rows = (rows * (fits if trial.true_holdout else fits | stops)).sum(axis=0)
-        self.fit = Fit({label: int(size) for label, size in zip(labels, class_rows) if size})
-        self.done = not known.any()
-        if not self.done:
-            settings = trial.settings
-            weights = class_rows[known].mean() / np.maximum(class_rows, 1) if settings.balance_classes else 1.0
-            network = Network.random((VECTOR_SIZE, *settings.hidden_layers, int(known.sum())), settings.seed)
-            classes = np.where(known, np.cumsum(known) - 1, -1)
-            self.epoch = _Epoch(0, network, settings, classes, fits * weights, stops & ~fits)
-            self._lowest_loss = math.inf
-
-    def report_size(self) -> int:
-        return 5 + len(self.epoch.network.parameters)
+        class_rows = (census.rows * (fits if trial.true_holdout else fits | stops)).sum(axis=0)
+        self.fit = Fit({label: int(size) for label, size in zip(census.labels, class_rows) if size})
+        self.epoch = _first_epoch(trial.settings, class_rows, fits, stops & ~fits) if fits.any() else None
+        self._lowest_loss = math.inf
 
     def absorb(self, report: np.ndarray) -> None:
-        (fit_loss, stop_loss, fit_rows, stop_rows, weight), parameters = report[:5].tolist(), report[5:]
-        if self.epoch.number:
-            self._judge(fit_loss / fit_rows, stop_loss / stop_rows if stop_rows else None)
-        averaged = Network(self.epoch.network.sizes, (parameters / weight).astype(np.float32))
-        self.epoch = replace(self.epoch, number=self.epoch.number + 1, network=averaged)
-
-    def _judge(self, fit_loss: float, stop_loss: float | None) -> None:
-        """Keep the network if it is the best so far. With nothing held back, the training loss decides."""
-        epoch, loss = self.epoch, fit_loss if stop_loss is None else stop_loss
-        self.fit.losses.append((fit_loss, stop_loss))
+        """Take in the sum of the shards' reports."""
+        head, parameters = np.split(report, [len(_Sums._fields)])
+        sums, epoch = _Sums(*head.tolist()), self.epoch
+        if epoch.number and not self._keep_going(sums):
+            self.epoch = None
+            return
+        averaged = Network(epoch.network.sizes, (parameters / sums.weight).astype(np.float32))
+        self.epoch = replace(epoch, number=epoch.number + 1, network=averaged)
+
+    def _keep_going(self, sums: _Sums) -> bool:
+        """Record the losses and keep the best network. With nothing held back, the training loss decides."""
+        epoch, fit_loss = self.epoch, sums.fit_loss / sums.fit_rows
+        loss = sums.stop_loss / sums.stop_rows if sums.stop_rows else fit_loss
+        self.fit.losses.append((fit_loss, loss if sums.stop_rows else None))
         gained = loss < self._lowest_loss * (1 - epoch.settings.min_gain)
-        self.done = not gained or epoch.number >= epoch.settings.max_epochs
         if loss < self._lowest_loss:
             self._lowest_loss = loss
             self.fit.model = Classifier(tuple(self.fit.class_rows), epoch.network, epoch.settings)
             self.fit.kept_epoch = epoch.number
+        return gained and epoch.number < epoch.settings.max_epochs
+
+
+def _first_epoch(settings: NetworkSettings, class_rows: np.ndarray, fits: np.ndarray, stops: np.ndarray) -> _Epoch:
+    learned = class_rows > 0
+    class_weights = class_rows[learned].mean() / np.maximum(class_rows, 1) if settings.balance_classes else 1.0
+    network = Network.random((VECTOR_SIZE, *settings.hidden_layers, int(learned.sum())), settings.seed)
+    return _Epoch(0, network, settings, np.where(learned, np.cumsum(learned) - 1, -1), fits * class_weights, stops)
 
 
 def _run_epoch(shards: Shards, labels: list[str], learners: Sequence[_Learner]) -> None:
     epochs = [learner.epoch for learner in learners]
 
     def run_shard(shard: pa.Table) -> np.ndarray:
-        # A shuffle delivers rows in any order; sorting makes a retried task repeat its result.
-        shard = shard.sort_by("order")
-        cells = shard["part"].to_numpy(), pc.index_in(shard["label"], pa.array(labels)).to_numpy()
-        inputs, rows, seed = unpack(shard["features"]), shard["count"].to_numpy(), abs(shard["order"][0].as_py())
-        return np.concatenate([epoch.run(inputs, cells, rows, seed) for epoch in epochs])
+        examples = ShardExamples.of(shard, labels)
+        return np.concatenate([epoch.report(examples) for epoch in epochs])
 
-    ends = np.cumsum([learner.report_size() for learner in learners])
+    ends = np.cumsum([epoch.report_size() for epoch in epochs])
     for learner, report in zip(learners, np.split(shards.total(run_shard), ends)):
         learner.absorb(report)
-
-
-def _part(part: Column | None) -> Column:
-    return (held_back() if part is None else part).alias("part")
-
-
-def _census(examples: DataFrame, parts: int) -> tuple[list[str], np.ndarray, int]:
-    """The sorted labels, the rows by (part, label), and how many examples the shards will hold."""
-    by_part = F.array(*[F.sum(F.when(F.col("part") == part, F.col("count")).otherwise(0)) for part in range(parts)])
-    classes = collect_classes(examples.groupBy("label").agg(by_part.alias("rows"), F.sum(_copies()).alias("copies")))
-    rows = np.array([row.rows for row in classes]).reshape(-1, parts).T
-    return [row.label for row in classes], rows, sum(row.copies for row in classes)
-
-
-def _copies() -> Column:
-    return F.ceil(F.sqrt("count") / 2)
-
-
-def _split_heavy(examples: DataFrame) -> DataFrame:
-    """Share out an example that stands for many rows, so that averaging does not drown it in one shard."""
-    return examples.withColumn("copy", F.explode(F.sequence(F.lit(1), _copies()))).select(
-        "features",
-        "label",
-        "part",
-        (F.col("count") / _copies()).alias("count"),
-        F.xxhash64("features", "label", "part", "count", "copy").alias("order"),
-    )

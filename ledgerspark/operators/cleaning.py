@@ -11,6 +11,7 @@ from ledgerspark.functions import dates
 from ledgerspark.functions.amounts import amount_size, is_debit, is_number
 from ledgerspark.functions.text import folded, is_filled, normalized_description
 from ledgerspark.operators.joins import absent_from, first_per_key, lookup, narrowed_to
+from ledgerspark.runtime import materialize
 from ledgerspark.schemas import CSV_FIELDS, ID, LINE, MONEY
 
 
@@ -38,6 +39,13 @@ def good_lines(staged: DataFrame) -> DataFrame:
     return staged.where(~is_bad()).distinct()
 
 
+def unrecovered_lines(staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `bad_lines` whose transaction is neither stored nor staged in a faultless row."""
+    bad = materialize(bad_lines(staged))
+    safe_ids = staged.where(~is_bad()).select(ID).union(stored.select(ID))
+    return lookup(bad, narrowed_to(safe_ids, bad, [ID]).distinct(), [ID], "left_anti")
+
+
 def first_good_rows(staged: DataFrame) -> DataFrame:
     """Each id's earliest row without a fault, so a bad delivery does not block a later good one."""
     return first_per_key(staged.where(~is_bad()), [ID], LINE)

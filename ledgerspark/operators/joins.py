@@ -6,11 +6,16 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StructType
+
+from ledgerspark.functions.vectors import dimensions
+from ledgerspark.schemas import TEXT, VECTOR
 
 BROADCAST_BYTES = 32 * 2**20
 BROADCAST_KEYS = 1_000_000
 
 _ROUTE = "_route"
+_WORD = 8
 
 
 def lookup(
@@ -33,10 +38,15 @@ def lookup(
     return rows.withColumn(_ROUTE, route).join(table, equal, how).drop(_ROUTE, *theirs.values())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure the uncompressed size of `table`. Its size on disk says little, as vectors compress very well."""
+    size = table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure `table` and mark it for broadcast if it fits; otherwise it joins by shuffle as usual."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
+    """Mark `table` for broadcast if it is measured to fit; otherwise it joins by shuffle as usual."""
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -83,6 +93,16 @@ def set_where(rows: DataFrame, flag: str, condition: Column, values: Mapping[str
     )
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(_WORD))
+    if kind == VECTOR:
+        return _WORD * (1 + dimensions(value))
+    if kind == TEXT:
+        return _WORD + F.zeroifnull(F.octet_length(value))
+    return F.lit(_WORD) if isinstance(kind, NumericType) else _bytes_of(value.cast(TEXT), TEXT)
+
+
 def _choose(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick: Callable) -> DataFrame:
     rest = [name for name in rows.columns if name not in keys]
     chosen = rows.groupBy(*keys).agg(pick(F.struct(*rest), F.struct(*order)).alias("_chosen"))

@@ -73,4 +73,4 @@ def oversampled(rows: DataFrame, factors: DataFrame) -> DataFrame:
     size = F.greatest(F.lit(_COPIES_PER_ROW), F.ceil(F.sqrt("copies")))
     portions = wanted.withColumn("start", F.explode(F.sequence(F.lit(1), F.col("copies"), size)))
     each_copy = F.explode(F.sequence("start", F.least(F.col("start") + size - 1, F.col("copies"))))
-    return spread(portions, ID, "start").withColumn("copy", each_copy).select(*rows.columns)
+    return spread(portions, *rows.columns, "start").withColumn("copy", each_copy).select(*rows.columns)

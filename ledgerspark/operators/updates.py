@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import vectors
-from ledgerspark.functions.rows import is_labelled, is_predicted, needs_vector
+from ledgerspark.functions.rows import is_embedded, is_labelled, is_predicted, needs_vector
 from ledgerspark.functions.text import is_filled
 from ledgerspark.operators.joins import first_per_key, last_per_key, lookup, set_where
 from ledgerspark.schemas import ID, LINE
@@ -102,6 +102,13 @@ def with_offered_vectors(analytics: DataFrame, offers: DataFrame) -> DataFrame:
     return lookup(analytics, offers, [ID]).withColumn("text_embedding", vector).drop("offered")
 
 
+def without_vectors(analytics: DataFrame, unfit: Column) -> DataFrame:
+    """Clear `unfit` vectors that can be computed anew, and the predictions made from them; `requeued` marks them."""
+    due = F.col("normalized_desc").isNotNull() & is_embedded() & unfit
+    cleared = dict.fromkeys(["text_embedding", "predicted_category", "confidence_score"], F.lit(None))
+    return set_where(analytics, "requeued", due, cleared)
+
+
 def vector_donors(analytics: DataFrame) -> DataFrame:
     """For each description that rows wait on: the newest usable `vector` stored for it, and its `donor_id`."""
     vector = F.col("text_embedding")

@@ -60,6 +60,12 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.quarantine.read().select(*LINE, ID, "posting_date", "amount_ccy", *cleaning.faults())
 
 
+def unrecovered_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the faulty lines that no other delivery has made good, so that the bank can be asked for them again."""
+    lost = cleaning.unrecovered_lines(read_staged(spark, data_dir), read_analytics(spark, data_dir))
+    return lost.select(*LINE, ID, "posting_date", "amount_ccy", *cleaning.faults())
+
+
 def dedupe_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce staging to each id's first delivery, and count what that drops."""
     return cleaning.first_deliveries(read_staged(spark, data_dir))

@@ -57,6 +57,11 @@ SELECT DISTINCT load_id, line_no, transaction_id, posting_date, amount_ccy, tran
 FROM checked WHERE bad
 """
 
+UNRECOVERED_BAD_ROWS = f"""{QUARANTINE_BAD_ROWS}
+    AND NOT EXISTS (FROM first_good WHERE transaction_id = checked.transaction_id)
+    AND NOT EXISTS (FROM transaction_analytics WHERE transaction_id = checked.transaction_id)
+"""
+
 DEDUPE_STAGED_ROWS = """
 SELECT * EXCLUDE (loaded_at), count(*) OVER id AS n_rows,
     count(DISTINCT [posting_date, txn_description, amount_ccy, currency_code, category_label]) OVER id AS n_versions

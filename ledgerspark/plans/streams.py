@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.jobs.modelling import check_gate
-from ledgerspark.learning.training import PLAIN_NETWORK, text_examples, train
+from ledgerspark.learning.examples import text_examples
+from ledgerspark.learning.training import PLAIN_NETWORK, train
 from ledgerspark.operators.reports import report
 from ledgerspark.operators.training_sets import labelled_texts
 from ledgerspark.plans.workspace import RUN_TIME, empty_store, store_with_history

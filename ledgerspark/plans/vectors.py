@@ -10,7 +10,7 @@ from ledgerspark.embedding.service import EmbeddingService
 from ledgerspark.embedding.trigrams import trigram_cells, trigram_vectors
 from ledgerspark.functions.rows import needs_vector
 from ledgerspark.functions.vectors import checksum, dimensions
-from ledgerspark.jobs.embedding import embed_pending
+from ledgerspark.jobs.embedding import embed_pending, requeue_vectors
 from ledgerspark.jobs.merging import apply_vector_batch, reuse_vectors
 from ledgerspark.operators import backlog
 from ledgerspark.plans.workspace import store_with_history
@@ -66,6 +66,13 @@ def vector_health_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.vector_health(read_analytics(spark, data_dir))
 
 
+def requeue_broken_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clear unusable vectors and their predictions, so that the next run redoes them; every row of the table."""
+    rows = requeue_vectors(store_with_history(spark, data_dir)).read()
+    dims = dimensions(F.col("text_embedding"))
+    return rows.select(ID, "requeued", dims.alias("dims"), "predicted_category", "confidence_score")
+
+
 def approx_distinct_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct texts per month and in total, to budget an embedding service."""
     return backlog.distinct_text_estimates(read_analytics(spark, data_dir))

@@ -95,6 +95,14 @@ SELECT {INGESTION_MONTH} AS month,
 FROM measured GROUP BY 1, 2
 """
 
+REQUEUE_BROKEN_VECTORS = f"""
+WITH {VECTOR_ROWS}
+SELECT transaction_id, normalized_desc IS NOT NULL AND dims > 0 AND NOT usable AS requeued,
+    if(requeued, 0, dims) AS dims, if(requeued, NULL, predicted_category) AS predicted_category,
+    if(requeued, NULL, confidence_score) AS confidence_score
+FROM vector_rows
+"""
+
 # The true counts that approx_distinct_descriptions estimates.
 EXACT_DISTINCT_DESCRIPTIONS = f"""
 WITH texts AS (

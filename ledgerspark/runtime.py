@@ -33,6 +33,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         builder = builder.master(master)
     spark = builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
     _set_if_unset(spark, _job_settings(spark))
+    if _is_local(spark):
+        _set_if_unset(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     return spark
 
 
@@ -52,7 +54,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerspark-"))
         shared = context.getCheckpointDir()
@@ -86,7 +88,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    with tuned(rows.sparkSession):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -114,14 +117,21 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _job_settings(spark: SparkSession) -> dict[str, str]:
     return {
         # By default every folder is listed by a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
         # The default of 4 MB makes small files look alike, and one task gets all the largest of them.
         "spark.sql.files.openCostInBytes": "16k",
+        # Otherwise a few cached rows are spread over all shuffle partitions, and later written to as many files.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # 6 MB of vectors at a time.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+        "spark.sql.parquet.columnarReaderBatchSize": "1000",
     }
 
 

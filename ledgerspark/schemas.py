@@ -75,6 +75,7 @@ FILE_VERDICTS = columns(file_id=LONG, path=TEXT, accepted=FLAG, data_lines=LONG,
 MALFORMED_LINES = columns(file_id=LONG, line_no=INT, line_text=TEXT, reason=TEXT)
 
 VECTOR_BATCH = columns(transaction_id=TEXT, text_embedding=VECTOR)
+CONFLICTING_VECTORS = columns(VECTOR_BATCH, copies=LONG)
 TEXT_VECTORS = columns(embedder=TEXT, normalized_desc=TEXT, vector=VECTOR, is_fallback=FLAG)
 EMBEDDING_CALLS = columns(
     run_id=LONG,
@@ -90,9 +91,7 @@ EMBEDDING_CALLS = columns(
 CLASS_SCORES = columns(
     transaction_id=TEXT, model_id=LONG, scored_at=INSTANT, probs=ArrayType(columns(label=TEXT, prob=DOUBLE))
 )
-LABEL_FEEDBACK = columns(
-    feedback_id=LONG, transaction_id=TEXT, category=TEXT, given_at=INSTANT, received_at=INSTANT
-)
+LABEL_FEEDBACK = columns(feedback_id=LONG, transaction_id=TEXT, category=TEXT, given_at=INSTANT, received_at=INSTANT)
 TAXONOMY_VERSIONS = columns(version_id=LONG, published_at=INSTANT, json_text=TEXT)
 
 STAGE_LOG = columns(

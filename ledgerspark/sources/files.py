@@ -22,6 +22,13 @@ class Folder:
         listed = self._files.listStatus(self._root, self._hadoop("GlobFilter")(pattern))
         return sorted(status.getPath().getName() for status in listed)
 
+    def full_path(self) -> str:
+        """The path with its file system and from the root, so that it means the same in every session."""
+        return self._files.makeQualified(self._root).toString()
+
+    def create(self) -> None:
+        self._files.mkdirs(self._root)
+
     def size(self) -> int:
         """The bytes of all files inside."""
         return self._files.getContentSummary(self._root).getLength()
@@ -72,6 +79,7 @@ class ScratchFolder(Folder):
         self._files.delete(self._root, True)
 
     def remove_on_exit(self) -> None:
+        self.create()
         self._files.deleteOnExit(self._root)
 
 

@@ -9,6 +9,7 @@ from ledgerspark import schemas
 from ledgerspark.learning.classifier import ModelShelf
 from ledgerspark.operators.reports import REPORT_COLUMNS
 from ledgerspark.sources.catalog import sql_text
+from ledgerspark.sources.files import Folder
 from ledgerspark.sources.stage_log import StageLog
 from ledgerspark.sources.table import BYTES_WORTH_PARTITIONING, Table
 
@@ -20,7 +21,7 @@ class Store:
         self, spark: SparkSession, root: str, namespace: str, partition_from_bytes: int = BYTES_WORTH_PARTITIONING
     ):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Folder(spark, root).full_path()
         self.namespace = namespace
         self.view_name = f"{namespace}.reporting_view"
 
@@ -39,11 +40,15 @@ class Store:
         self.quarantine = self.table("quarantine", schemas.QUARANTINE)
         self.load_verdicts = self.table("load_verdicts", schemas.LOAD_VERDICTS)
         self.unmatched_feedback = self.table("unmatched_feedback", schemas.LABEL_FEEDBACK)
-        self.conflicting_vectors = self.table("conflicting_vectors", schemas.VECTOR_BATCH)
+        self.conflicting_vectors = self.table("conflicting_vectors", schemas.CONFLICTING_VECTORS)
         self.text_vectors = self.table("text_vectors", schemas.TEXT_VECTORS)
         self.models = ModelShelf(spark, self.path("models"))
         self.log = StageLog(spark, self.path("stage_log"))
 
+    def exists(self) -> bool:
+        """Whether anything has been written to the store."""
+        return bool(Folder(self.spark, self.root).names())
+
     def path(self, folder: str) -> str:
         return f"{self.root}/{folder}"
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerspark.runtime import small_frame, tuned
-from ledgerspark.schemas import TEXT, columns
+from ledgerspark.schemas import TEXT, VECTOR, columns
 from ledgerspark.sources.catalog import CatalogEntry
 from ledgerspark.sources.files import Editions, Folder
 from ledgerspark.sources.versions import ADOPTED, WRITE_ID, Marks, Version, is_plain
@@ -109,6 +109,7 @@ class Table:
 
     def register(self) -> None:
         """Enter the table in the catalog if it is absent. From then on every write keeps the entry current."""
+        Folder(self.spark, self.data_path).create()
         self._catalog.show(self.version())
 
     def adopt(self, path: str) -> None:
@@ -117,7 +118,7 @@ class Table:
         The data is read where it lies and never touched; the first update of any of its rows copies it.
         """
         if not self.version().number:
-            self._publish(Version(adopted_path=path).followed_by([ADOPTED]))
+            self._publish(Version(adopted_path=Folder(self.spark, path).full_path()).followed_by([ADOPTED]))
 
     def append(self, rows: DataFrame, marks: Marks | None = None, plain: bool = False) -> int:
         """Add rows, bound by column name; absent columns are null. Returns how many.
@@ -138,9 +139,13 @@ class Table:
         self._publish(version.followed_by(folders))
         return written
 
-    def update(self, change: Change, changed: Column) -> Update:
-        """Apply `change` to the folders in which its result has a row that is `changed`."""
-        return self.rewrite(self.locate(lambda rows: change(rows).where(changed)), change)
+    def update(self, change: Change, changed: Column, shuffles: bool = True) -> Update:
+        """Apply `change` to the folders in which its result has a row that is `changed`.
+
+        Unless the change itself `shuffles` them, rows of partition folders stay in the tasks that read them.
+        """
+        located = self.locate(lambda rows: change(rows).where(changed))
+        return self.rewrite(located, change, gathered=not shuffles and not any(map(is_plain, located)))
 
     def locate(self, select: Change, after_version: int = 0) -> dict[str, int]:
         """How many of the selected rows each folder holds, among the folders written `after_version`.
@@ -158,8 +163,7 @@ class Table:
     ) -> Update:
         """Replace the `located` folders by `change` of their rows.
 
-        The result is split by partition unless it comes from a small amount of plain folders. With
-        `gathered`, each partition's rows are known to be together already, which saves the shuffle.
+        With `gathered`, each partition's rows are known to be together already, which saves the shuffle.
         """
         version = self.version()
         if stale := set(located) - set(version.folders):
@@ -168,12 +172,22 @@ class Table:
         audit = StructType([note for note in rows.schema if note.name not in self.schema.names])
         if not located:
             return Update(self, audit)
-        partition = [] if self._is_small_and_plain(located, version) else self._partition
+        partition = self._partition if self.is_worth_partitioning(located) else []
         folders, _ = self._write(rows if gathered else _gathered(rows, partition), version, partition)
         kept = [folder for folder in version.folders if folder not in located]
         self._publish(version.followed_by(kept + folders, marks))
         return Update(self, audit, frozenset(folders), sum(located.values()))
 
+    def is_worth_partitioning(self, folders: Collection[str]) -> bool:
+        """Whether a rewrite would split these folders by partition: they are large, or some are split already."""
+        if not self._partition:
+            return False
+        if not all(map(is_plain, folders)):
+            return True
+        paths = (self.version().adopted_path if name == ADOPTED else f"{self.data_path}/{name}" for name in folders)
+        sizes = (Folder(self.spark, path).size() for path in paths)
+        return any(total >= self._partition_from_bytes for total in accumulate(sizes))
+
     def folders_on_storage(self) -> list[str]:
         """All folders ever written, including those that were replaced or never published."""
         return [folder for write in Folder(self.spark, self.data_path).names() for folder in self._folders_of(write)]
@@ -194,11 +208,6 @@ class Table:
         named = (rows.selectExpr(*schema.names, f"{folder} AS {_FOLDER}") for rows, folder in parts)
         return reduce(DataFrame.union, named)
 
-    def _is_small_and_plain(self, folders: Collection[str], version: Version) -> bool:
-        paths = (version.adopted_path if folder == ADOPTED else f"{self.data_path}/{folder}" for folder in folders)
-        totals = accumulate(Folder(self.spark, path).size() for path in paths)
-        return all(map(is_plain, folders)) and all(total < self._partition_from_bytes for total in totals)
-
     def _conformed(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
         casts = (
@@ -216,8 +225,9 @@ class Table:
         if self.order and partition == self._partition:
             rows = rows.sortWithinPartitions(*self.order)
         write = f"{WRITE_ID}={after.new_write_id()}"
+        writer = rows.write.options(**_without_vector_statistics(self.schema)).partitionBy(*partition)
         with tuned(rows.sparkSession, _PARTITIONED_WRITE if partition else None):
-            rows.write.partitionBy(*partition).parquet(f"{self.data_path}/{write}")
+            writer.parquet(f"{self.data_path}/{write}")
         written = counter.get["rows"]
         return self._folders_of(write) if written else [], written
 
@@ -235,3 +245,9 @@ class Table:
 def _gathered(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together, except that a large one is split among tasks."""
     return rows.hint("rebalance", *partition) if partition else rows
+
+
+def _without_vector_statistics(schema: StructType) -> dict[str, str]:
+    """No filter can use statistics on the values of a vector, and keeping them slows down every write."""
+    leaves = [f"{field.name}.list.element" for field in schema if field.dataType == VECTOR]
+    return {f"parquet.{kind}.statistics.enabled#{leaf}": "false" for leaf in leaves for kind in ("column", "size")}

@@ -16,7 +16,7 @@ from ledgerspark.functions.dates import utc_day, utc_month
 from ledgerspark.functions.scores import top_entry
 from ledgerspark.jobs.writes import append_missing, upsert
 from ledgerspark.operators.feedback import DECISION_ORDER
-from ledgerspark.operators.joins import lookup
+from ledgerspark.operators.joins import lookup, narrowed_to
 from ledgerspark.runtime import cached
 from ledgerspark.schemas import DATE, FLAG, ID, INSTANT, LONG, TEXT, columns
 from ledgerspark.sources.store import Store
@@ -78,10 +78,17 @@ def match_feedback(store: Store, scores: DataFrame, feedback: DataFrame, every:
             earlier_decisions = all_decisions.read()
             all_spans.append(spans)
             all_decisions.append(decisions)
-            found = _matches(decisions, all_spans.read()).unionByName(_matches(earlier_decisions, spans))
-            feedback_matches(store).append(found)
-
-    predictions = scores.select(ID, "model_id", "scored_at", top_entry(F.col("probs")).label.alias("prediction"))
+            spans_so_far = _spans(narrowed_to(all_spans.read(), decisions, [ID]))
+            found = _matches(decisions, spans_so_far).unionByName(_matches(earlier_decisions, spans))
+            feedback_matches(store).append(_once_per_model(found))
+
+    predictions = scores.select(
+        ID,
+        "model_id",
+        top_entry(F.col("probs")).label.alias("prediction"),
+        F.col("scored_at").alias("first_at"),
+        F.col("scored_at").alias("last_at"),
+    )
     labelled = feedback.where(F.col(ID).isNotNull() & F.col("category").isNotNull()).select(*DECISIONS.names)
     both = predictions.unionByName(labelled, allowMissingColumns=True)
     return start_stream(both, store, "feedback_matches", match_batch, every)
@@ -89,10 +96,12 @@ def match_feedback(store: Store, scores: DataFrame, feedback: DataFrame, every:
 
 def live_accuracy(matches: DataFrame) -> DataFrame:
     """Per model and day of decision: the decisions that met a prediction, and those that agreed with one."""
-    events = matches.groupBy("model_id", "feedback_day", "feedback_id").agg(F.bool_or("agreed").alias("agreed"))
-    return events.groupBy("model_id", "feedback_day").agg(
-        F.count("*").alias("matched_events"), F.count_if("agreed").alias("agreed_events")
-    )
+    days = _once_per_model(matches).groupBy("model_id", "feedback_day")
+    return days.agg(F.count("*").alias("matched_events"), F.count_if("agreed").alias("agreed_events"))
+
+
+def _once_per_model(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("model_id", "feedback_day", "feedback_id").agg(F.bool_or("agreed").alias("agreed"))
 
 
 def _period(instant: str) -> Column:
@@ -106,13 +115,14 @@ def _spans(predictions: DataFrame) -> DataFrame:
     Their response windows overlap, so together they cover one unbroken span. However often an id is
     scored, a decision therefore meets only a few rows.
     """
-    by_period = predictions.groupBy(ID, "model_id", "prediction", _period("scored_at"))
-    spans = by_period.agg(F.min("scored_at").alias("first_at"), F.max("scored_at").alias("last_at"))
+    by_period = predictions.groupBy(ID, "model_id", "prediction", _period("first_at"))
+    spans = by_period.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
     return spans.where(F.col("prediction").isNotNull()).select(*PREDICTION_SPANS.names)
 
 
 def _matches(decisions: DataFrame, spans: DataFrame) -> DataFrame:
-    reached = spans.withColumn("period", F.explode(F.array(_period("first_at"), _period("first_at") + _RESPONSE_MICROS)))
+    own_period = _period("first_at")
+    reached = spans.withColumn("period", F.explode(F.array(own_period, own_period + _RESPONSE_MICROS)))
     in_time = F.unix_micros("given_at").between(F.unix_micros("first_at"), F.unix_micros("last_at") + _RESPONSE_MICROS)
     return (
         lookup(decisions.withColumn("period", _period("given_at")), reached, [ID, "period"], "inner")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,7 +27,7 @@ class Feed:
 def table_feed(rows: DataFrame, order: Column, deliveries: int = DELIVERIES) -> Feed:
     """Deliver rows as Parquet files in ascending `order`. Rows that tie arrive together."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "feed").path
+    folder = _delivery_folder(spark)
     return Feed(
         _portions(rows, order, deliveries),
         lambda portion: portion.write.mode("append").parquet(folder),
@@ -38,7 +38,7 @@ def table_feed(rows: DataFrame, order: Column, deliveries: int = DELIVERIES) ->
 def file_feed(files: DataFrame, deliveries: int = DELIVERIES) -> Feed:
     """Deliver archived CSV files to a landing folder in the order of their ids."""
     spark = files.sparkSession
-    folder = scratch_folder(spark, "landing").path
+    folder = _delivery_folder(spark)
     return Feed(
         _portions(files, F.col("file_id"), deliveries),
         lambda portion: restore_files(portion, folder),
@@ -64,6 +64,12 @@ def catch_up(start: Callable[..., StreamingQuery], *feeds: Feed) -> None:
         start(*streams).awaitTermination()
 
 
+def _delivery_folder(spark: SparkSession) -> str:
+    folder = scratch_folder(spark, "feed")
+    folder.remove_on_exit()
+    return folder.path
+
+
 def _portions(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
     position = order.cast("double")
     shares = [number / count for number in range(1, count + 1)]

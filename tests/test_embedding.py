@@ -13,7 +13,7 @@ from ledgerspark.embedding.embedder import checked_vectors
 from ledgerspark.embedding.hosted import HostedModel
 from ledgerspark.embedding.service import EmbeddingService
 from ledgerspark.embedding.trigrams import trigram_vectors
-from ledgerspark.jobs.embedding import embed_pending, fetch_vectors
+from ledgerspark.jobs.embedding import embed_pending, fetch_vectors, requeue_vectors
 from ledgerspark.schemas import ANALYTICS, ID, VECTOR_SIZE
 from tests.support.comparing import values
 from tests.support.odd_tables import ODD_TEXTS
@@ -142,6 +142,17 @@ def test_vectors_written_before_a_stop_are_not_computed_again(spark, store):
     assert first_values(store) == {"A": 1, "B": 2, "C": 3}
 
 
+def test_requeued_fallbacks_are_asked_for_again(spark, store):
+    store.analytics.append(frame(spark, ANALYTICS, [stored("A"), stored("B", text_embedding=axis(0))]))
+    embed_pending(store, instant_service("test", lambda texts: [None] * len(texts)))
+    assert first_values(store) == {"A": 0, "B": 1}
+    assert requeue_vectors(store).changed_rows == 1
+    embed_pending(store, instant_service("test", filled_with(2.0)))
+    assert first_values(store) == {"A": 2, "B": 1}
+    requeue_vectors(store, everything=True)
+    assert first_values(store) == {"A": None, "B": None}
+
+
 def test_a_wrong_number_of_vectors_writes_nothing(spark, store):
     store.analytics.append(frame(spark, ANALYTICS, [stored("A")]))
     with pytest.raises(Exception, match="0 vectors for 1 texts"):

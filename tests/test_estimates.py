@@ -6,7 +6,7 @@ import pytest
 
 from ledgerspark.operators.reports import QUANTILES
 from ledgerspark.operators.taxonomy import categories_by_terms
-from ledgerspark.plans import governance_sql, reporting, vectors
+from ledgerspark.plans import governance_sql, reporting, vectors, vectors_sql
 from ledgerspark.sources.datasets import read_analytics, read_table
 from ledgerspark.sources.taxonomy import current_terms
 from tests.support.comparing import assert_same_rows, records, run_sql
@@ -16,16 +16,12 @@ pytestmark = pytest.mark.parametrize("data", ["odd", "medium"], indirect=True)
 
 
 def test_distinct_descriptions_are_within_five_percent(spark, data):
-    months, so_far = defaultdict(list), set()
-    for row in read_rows(data, "transaction_analytics"):
-        if row["normalized_desc"] is not None:
-            months[row["ingestion_timestamp"].date().replace(day=1)].append(row["normalized_desc"])
-    rows = records(vectors.approx_distinct_descriptions(spark, data).orderBy("month"))
-    for row, (month, texts) in zip(rows, sorted(months.items()), strict=True):
-        so_far.update(texts)
-        assert (row["month"], row["n_rows"]) == (month, len(texts))
-        assert row["distinct_texts"] == pytest.approx(len(set(texts)), rel=0.05, abs=2)
-        assert row["distinct_texts_to_date"] == pytest.approx(len(so_far), rel=0.05, abs=2)
+    estimates = records(vectors.approx_distinct_descriptions(spark, data).orderBy("month"))
+    truths = run_sql(data, vectors_sql.EXACT_DISTINCT_DESCRIPTIONS).sort_by("month").to_pylist()
+    for estimate, truth in zip(estimates, truths, strict=True):
+        assert (estimate["month"], estimate["n_rows"]) == (truth["month"], truth["n_rows"])
+        for name in ("distinct_texts", "distinct_texts_to_date"):
+            assert estimate[name] == pytest.approx(truth[name], rel=0.05, abs=2)
 
 
 def test_quantiles_are_stored_amounts_near_their_rank(spark, data):

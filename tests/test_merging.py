@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.jobs import merging
+from ledgerspark.operators import joins
 from ledgerspark.schemas import ANALYTICS, ID, LABEL_FEEDBACK, VECTOR_BATCH
 from ledgerspark.sources.datasets import read_table, table_path
 from tests.support.comparing import values
 from tests.support.rows import axis, decision, frame, stored
+from tests.support.sessions import settings
 
 LABEL = ["user_feedback_cat"]
 PREDICTION = ["predicted_category", "confidence_score"]
@@ -42,6 +44,17 @@ def test_a_merge_changes_only_its_own_columns_and_can_be_repeated(spark, partiti
     assert fingerprints(once.drop(*own_columns)) == fingerprints(before.drop(*own_columns))
 
 
+def test_a_source_too_large_to_broadcast_gives_the_same_table(spark, store, partitioned_store, odd_data, monkeypatch):
+    def merged_into(target):
+        target.analytics.adopt(table_path(odd_data, "transaction_analytics"))
+        return fingerprints(merging.merge_scores(target, read_table(spark, odd_data, "class_scores")).read())
+
+    by_broadcast = merged_into(store)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert merged_into(partitioned_store) == by_broadcast
+
+
 def test_decisions_without_a_stored_id_are_set_aside_once(spark, store):
     store.analytics.append(frame(spark, ANALYTICS, [stored("A")]))
     events = [decision(1, "A", "Food"), decision(2, None, "Food"), decision(3, "a", "Food")]
@@ -56,4 +69,4 @@ def test_several_vectors_for_one_id_are_set_aside_once(spark, store):
     for _ in range(2):
         merging.apply_vector_batch(store, batch)
     assert values(store.analytics.read(), ID, "text_embedding") == [("A", axis(0)), ("B", None)]
-    assert values(store.conflicting_vectors.read(), ID) == ["B", "B"]
+    assert values(store.conflicting_vectors.read(), ID, "copies") == [("B", 2)]

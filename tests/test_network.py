@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.learning import training
 from ledgerspark.learning.classifier import NetworkSettings
+from ledgerspark.learning.examples import MAX_CLASSES, collect_classes, vector_examples
 from ledgerspark.learning.network import Network
 from ledgerspark.learning.shards import sharded
 from ledgerspark.operators.training_sets import trainable_rows
@@ -18,7 +19,7 @@ def examples(spark, labelled_positions, partitions=3):
         stored(f"T{n}", user_feedback_cat=label, text_embedding=axis(position))
         for n, (label, position) in enumerate(labelled_positions)
     ]
-    return training.vector_examples(trainable_rows(frame(spark, ANALYTICS, rows).repartition(partitions)))
+    return vector_examples(trainable_rows(frame(spark, ANALYTICS, rows).repartition(partitions)))
 
 
 def test_the_gradient_matches_finite_differences():
@@ -69,4 +70,4 @@ def test_training_repeats_however_the_rows_are_partitioned_and_survives_saving(s
 
 def test_more_labels_than_a_model_can_hold_are_refused(spark):
     with pytest.raises(ValueError, match="different labels"):
-        training.collect_classes(spark.range(training.MAX_CLASSES + 1).select(F.col("id").alias("label")))
+        collect_classes(spark.range(MAX_CLASSES + 1).select(F.col("id").alias("label")))

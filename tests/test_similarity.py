@@ -8,7 +8,7 @@ import pytest
 
 from ledgerspark.learning.similarity import closest_centroids, nearest_labelled
 from ledgerspark.plans import predictions
-from ledgerspark.schemas import ANALYTICS, ID
+from ledgerspark.schemas import ANALYTICS, ID, VECTOR_SIZE
 from ledgerspark.sources.datasets import read_analytics
 from tests.support.comparing import records, values
 from tests.support.rows import axis, frame, is_full_and_finite, read_rows, stored, write_tables
@@ -51,6 +51,19 @@ def test_neighbours_are_true_and_nearly_always_the_closest(spark, data, options)
     assert fmean(hits) >= 0.9
 
 
+def test_a_text_with_scattered_vectors_reports_its_best_one_however_little_is_searched(spark, tmp_path):
+    vectors = np.random.default_rng(0).normal(size=(300, VECTOR_SIZE)).tolist()
+    rows = [
+        stored("T", normalized_desc=f"SHOP {n % 31}", text_embedding=vector, user_feedback_cat="Food" if n % 4 else None)
+        for n, vector in enumerate(vectors)
+    ]
+    truth = all_similarities(write_tables(tmp_path, transaction_analytics=rows))
+    found = records(nearest_labelled(frame(spark, ANALYTICS, rows), recall=0.0, cell_size=15))
+    assert len(found) == 5 * len(truth)
+    for row in found:
+        assert row["similarity"] == pytest.approx(truth[row["normalized_desc"]][row["neighbour_desc"]], abs=1e-6)
+
+
 def test_with_few_candidates_all_are_neighbours(spark):
     rows = [
         stored("A", normalized_desc="SHOP", text_embedding=axis(0, 1e200)),

@@ -143,3 +143,9 @@ def test_compaction_merges_small_folders_and_keeps_every_row(spark, table):
     assert [compact(table), compact(table)] == [4, 0]
     assert len(table.version().folders) == 3
     assert values(table.read(), ID) == ["A", "A", "B", "C", "C"]
+
+
+def test_compaction_splits_a_large_plain_folder_by_day(spark, store, partitioned_store):
+    for table, replaced, left in ((store.analytics, 0, 1), (partitioned_store.analytics, 1, 2)):
+        table.append(frame(spark, ANALYTICS, TWO_DAYS), plain=True)
+        assert (compact(table, small=1), len(table.version().folders)) == (replaced, left)
