@@ -7,7 +7,7 @@ checked here and only then parsed.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerspark.schemas import CSV_FIELDS
+from ledgerspark.schemas import CSV_FIELDS, TEXT, columns
 
 LINE_END = r"\r?\n"
 
@@ -15,7 +15,8 @@ LINE_END = r"\r?\n"
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _COMMAS = len(CSV_FIELDS) - 1
 
-_PARSER_OPTIONS = {"escape": '"', "lineSep": "\n", "mode": "FAILFAST"}
+# The parser insists on a second escape character and would take NUL. A line never holds a line feed.
+_PARSER_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n", "lineSep": "\n", "mode": "FAILFAST"}
 
 
 def line_fault(line: Column) -> Column:
@@ -30,7 +31,9 @@ def line_fault(line: Column) -> Column:
 
 def line_fields(line: Column) -> Column:
     """The fields of a faultless line as a struct, bound by position; empty fields are null."""
-    return F.from_csv(line, CSV_FIELDS.simpleString(), _PARSER_OPTIONS)
+    # Without a field in front, the parser would drop a byte-order mark from the first line of each task.
+    schema = columns(columns(padding=TEXT), CSV_FIELDS)
+    return F.from_csv(F.concat(F.lit(","), line), schema.simpleString(), _PARSER_OPTIONS).dropFields("padding")
 
 
 def header_status(line: Column) -> Column:

@@ -1,4 +1,4 @@
-"""A table of totals per posting day, refreshed for late rows without recomputing the other days."""
+"""A table of totals per posting day, kept up to date for late rows without recomputing the other days."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,44 +8,34 @@ from ledgerspark.schemas import DATE, LONG, MONEY, columns
 from ledgerspark.sources.store import Store
 from ledgerspark.sources.table import Table
 
-DAILY_TOTALS = columns(posting_date=DATE, stored_rows=LONG, stored_amount=MONEY, added_rows=LONG, total_amount=MONEY)
+DAILY_TOTALS = columns(posting_date=DATE, stored_rows=LONG, added_rows=LONG, total_amount=MONEY)
 
+_COUNTED_MARK = "analytics_version"
 
-def start_daily_totals(store: Store) -> Table:
-    """The totals table, filled from the stored transactions if it is new."""
-    totals = store.table("daily_totals", DAILY_TOTALS, partition_by="posting_date")
-    if totals.is_empty():
-        days = _by_day(store.analytics.read(), "stored_rows")
-        totals.append(days.withColumns({"stored_amount": F.col("total_amount"), "added_rows": F.lit(0)}))
-    return totals
 
+def refresh_daily_totals(store: Store) -> Table:
+    """Bring the totals up to the analytics table, replacing only the days that gained rows.
 
-def refresh_daily_totals(totals: Table, added: DataFrame) -> None:
-    """Account for all transactions `added` since the table was started, replacing only the days that differ.
-
-    A day is set to its starting totals plus the additions, not increased, so a repeat changes nothing.
+    `stored_rows` is what a day had at the first refresh, and `added_rows` what it has gained since.
+    Days are counted anew rather than increased, so a repeat changes nothing.
     """
-    current = totals.read()
-    start = current.select(
-        "posting_date",
-        "stored_rows",
-        "stored_amount",
-        F.col("stored_amount").alias("total_amount"),
-        F.struct("added_rows", "total_amount").alias("before"),
-    )
-    sums = [
-        F.coalesce(F.sum(field.name), F.lit(0).cast(field.dataType)).alias(field.name) for field in DAILY_TOTALS[1:]
-    ]
-    days = (
-        start.unionByName(_by_day(added, "added_rows"), allowMissingColumns=True)
-        .groupBy("posting_date")
-        .agg(*sums, F.max("before").alias("before"))
-    )
-    differs = ~F.struct("added_rows", "total_amount").eqNullSafe(F.col("before"))
-    upsert(totals, days.where((F.col("added_rows") > 0) & differs).drop("before"), ["posting_date"])
+    totals = store.table("daily_totals", DAILY_TOTALS, partition_by="posting_date")
+    version, counted = store.analytics.version(), totals.version().marks.get(_COUNTED_MARK)
+    rows, marks = store.analytics.read(version.folders), {_COUNTED_MARK: version.number}
+    if counted is None:
+        totals.append(_by_day(rows).withColumns({"stored_rows": F.col("n_rows"), "added_rows": F.lit(0)}), marks)
+    elif written := version.written_after(counted):
+        # The calendar bounds this broadcast, and Spark uses it to skip the folders of all other days.
+        touched = F.broadcast(store.analytics.read(written).select("posting_date").distinct())
+        days = _by_day(rows.join(touched, "posting_date", "left_semi"))
+        before = days.join(totals.read().drop("total_amount"), "posting_date", "left").fillna(0)
+        added = F.col("n_rows") - F.col("stored_rows")
+        gained = before.where(added != F.col("added_rows")).withColumn("added_rows", added)
+        upsert(totals, gained.drop("n_rows"), ["posting_date"], marks)
+    return totals
 
 
-def _by_day(transactions: DataFrame, count: str) -> DataFrame:
+def _by_day(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("posting_date").agg(
-        F.count("*").alias(count), F.sum("transaction_amount").alias("total_amount")
+        F.count("*").alias("n_rows"), F.sum("transaction_amount").alias("total_amount")
     )

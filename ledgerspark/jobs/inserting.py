@@ -1,7 +1,4 @@
-"""From staging to the analytics table: clean, set bad rows aside, and insert what is new.
-
-New rows go to a plain folder. Embedding rewrites them next, and that is when they are split by day.
-"""
+"""From staging to the analytics table: clean, set bad rows aside, and insert what is new."""
 
 from __future__ import annotations
 
@@ -18,6 +15,9 @@ from ledgerspark.schemas import LINE
 from ledgerspark.sources.store import Store
 from ledgerspark.sources.versions import Marks
 
+# Fewer rows than this are not shuffled by day on their way in, since embedding rewrites them next.
+ROWS_WORTH_PARTITIONING = 5_000_000
+
 _STAGING_MARK = "staging_version"
 
 
@@ -42,9 +42,9 @@ def insert_staged(store: Store, run_time: datetime, strict: bool = False) -> Cou
 
 def insert_new(store: Store, staged: DataFrame, run_time: datetime, marks: Marks | None = None) -> Counts:
     """Quarantine the bad rows and insert each id that is not stored yet, once."""
-    rejected = quarantine(store, staged)
+    rows_in, rejected = staged.count(), quarantine(store, staged)
     new = cleaning.new_transactions(staged, store.analytics.read(), run_time)
-    return Counts(staged.count(), store.analytics.append(new, marks, plain=True), rejected)
+    return Counts(rows_in, store.analytics.append(new, marks, plain=rows_in < ROWS_WORTH_PARTITIONING), rejected)
 
 
 def insert_whole_loads(store: Store, staged: DataFrame, run_time: datetime, marks: Marks | None = None) -> Counts:
@@ -55,10 +55,11 @@ def insert_whole_loads(store: Store, staged: DataFrame, run_time: datetime, mark
     ):
         append_missing(store.load_verdicts, verdicts, ["load_id"])
         refused = F.when(~F.col("accepted"), F.col("staged_rows"))
-        rows_in, rows_refused = verdicts.agg(F.sum("staged_rows"), F.sum(refused)).first()
+        rows_in, rows_refused = (total or 0 for total in verdicts.agg(F.sum("staged_rows"), F.sum(refused)).first())
         due = lookup(marked.where("NOT known"), verdicts.where("accepted").select("load_id"), ["load_id"], "left_semi")
-        inserted = store.analytics.append(cleaning.cleaned(due, run_time), marks, plain=True)
-    return Counts(rows_in or 0, inserted, rows_refused or 0)
+        new = cleaning.cleaned(due, run_time)
+        inserted = store.analytics.append(new, marks, plain=rows_in < ROWS_WORTH_PARTITIONING)
+    return Counts(rows_in, inserted, rows_refused)
 
 
 def quarantine(store: Store, staged: DataFrame) -> int:

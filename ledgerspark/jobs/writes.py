@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from ledgerspark.operators.joins import absent_from, narrowed_to
 from ledgerspark.runtime import cached
 from ledgerspark.sources.table import Table
+from ledgerspark.sources.versions import Marks
 
 
 @dataclass(frozen=True)
@@ -34,14 +35,14 @@ def append_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
         return table.append(absent_from(rows, narrowed_to(table.read(), rows, keys), keys))
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> None:
     """Insert `rows`, one per key, in place of any stored rows with their keys. Other folders stay untouched."""
     if table.is_empty():
-        table.append(rows)
+        table.append(rows, marks)
         return
     with cached(rows):
         located = table.locate(lambda stored: stored.join(rows, list(keys), "left_semi"))
         if located:
-            table.rewrite(located, lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows))
+            table.rewrite(located, lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows), marks)
         else:
-            table.append(rows)
+            table.append(rows, marks)

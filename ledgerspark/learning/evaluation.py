@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from ledgerspark.learning.training import PLAIN_NETWORK, Fit, Trial, train, trai
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.quality import averaged_metrics
 from ledgerspark.operators.training_sets import is_held_out
-from ledgerspark.runtime import materialize, spread
+from ledgerspark.runtime import spread
 from ledgerspark.schemas import CLASS_SCORES, ID
 
 
@@ -51,17 +50,14 @@ def holdout_curve(rows: DataFrame, settings: NetworkSettings) -> Fit:
 
 
 def compare_on_holdout(rows: DataFrame, candidates: Sequence[NetworkSettings]) -> tuple[list[Fit], DataFrame]:
-    """Train all candidates in shared passes. The frame has each one's weighted metrics by `candidate` number."""
+    """Train all candidates in shared passes. The frame has each one's weighted metrics by `candidate` number.
+
+    It is empty if no row is held out.
+    """
     fits = train_together(vector_examples(rows.where(~is_held_out())), [Trial(settings) for settings in candidates])
     guesses = F.array(*[top_or_null(fit.model, F.col("text_embedding")).label for fit in fits])
-    scored = materialize(rows.where(is_held_out()).select("label", guesses.alias("guesses")))
-    metrics = [
-        averaged_metrics(scored.withColumn("predicted_category", F.col("guesses")[number])).withColumn(
-            "candidate", F.lit(number)
-        )
-        for number in range(len(fits))
-    ]
-    return fits, reduce(DataFrame.unionByName, metrics).where(F.col("averaging") == "weighted")
+    scored = rows.where(is_held_out()).select("label", F.posexplode(guesses).alias("candidate", "predicted_category"))
+    return fits, averaged_metrics(scored, "candidate").where(F.col("averaging") == "weighted")
 
 
 def out_of_fold_verdicts(

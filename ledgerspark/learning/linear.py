@@ -13,6 +13,9 @@ from ledgerspark.learning.examples import collect_classes
 from ledgerspark.learning.shards import shard_count, sharded
 from ledgerspark.runtime import cached
 
+# The optimizer makes about a hundred light passes, so a smaller task costs more to start than to run.
+_FEWEST_ROWS = 1_000
+
 
 def fit_linear(rows: DataFrame, penalty: float = 0.0005) -> PipelineModel | None:
     """Minimize the class-balanced mean log loss plus `penalty` times the squared coefficients.
@@ -38,7 +41,7 @@ def fit_linear(rows: DataFrame, penalty: float = 0.0005) -> PipelineModel | None
             tol=1e-10,
             maxIter=1_000,
         )
-        with sharded(weighted, shard_count(sum(row.examples for row in classes))) as shards:
+        with sharded(weighted, shard_count(sum(row.examples for row in classes), _FEWEST_ROWS)) as shards:
             return PipelineModel([indexer, regression.fit(shards.rows)])
 
 

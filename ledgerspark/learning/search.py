@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.arrays import unit_rows, unpack
 from ledgerspark.learning.shards import shard_count, sharded
 from ledgerspark.learning.tiles import MATCHES, TILE_SIZE, best_matches, matches_within_cells, ranked
-from ledgerspark.operators.joins import lookup
-from ledgerspark.runtime import materialize, small_frame
-from ledgerspark.schemas import INT, columns
+from ledgerspark.operators.joins import lookup, top_per_key
+from ledgerspark.runtime import materialize
 
 CELL_SIZE = 1_000
 
@@ -33,6 +32,12 @@ _CENTRE_PASSES = 3
 _CONFIRMING_CELLS_PER_CELL = 10
 
 
+def exact_search(queries: DataFrame, candidates: DataFrame, count: int, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Each query name's `count` most similar candidate names, for candidates that fill one tile or a few."""
+    in_one_cell = (rows.withColumn("cell", F.lit(0)) for rows in (queries, candidates))
+    return ranked(matches_within_cells(*in_one_cell, count, tile_size), count)
+
+
 def approximate_search(
     queries: DataFrame,
     candidates: DataFrame,
@@ -41,25 +46,25 @@ def approximate_search(
     cell_size: int = CELL_SIZE,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """Each query name's `count` most similar candidate names, of which about the share `recall` are the true ones.
+    """Like `exact_search` for any number of candidates, but only about the share `recall` are the true best.
 
     The similarity of a returned pair is always exact: the best over all directions of the two names.
     Both inputs are read several times.
     """
     size = candidates.count()
-    if not size:
-        return small_frame(queries.sparkSession, [], columns(MATCHES, rank=INT))
+    if size < tile_size:
+        return exact_search(queries, candidates, count, tile_size)
     cells = math.ceil(size / cell_size)
     centres = _centres(candidates, size, min(cells, _MOST_CELLS))
-    filed = materialize(candidates.withColumn("cell", _nearest_cell(centres)))
+    # Names with the very same direction tie for every query, so only the first few can ever be returned.
+    contenders = top_per_key(candidates, ["features"], ["name"], count).drop("rank")
+    filed = materialize(contenders.withColumn("cell", _nearest_cell(centres)))
     # Every query also visits a cell with enough names to fill its list, or all cells if there is none.
     names = dict(filed.groupBy("cell").agg(F.count_distinct("name")).collect())
     ample = np.array([names.get(cell, 0) >= count for cell in range(len(centres))])
     visits = _cells_to_visit(centres, _margin(queries, filed, centres, count, recall), ample)
     routed = materialize(queries.withColumn("cells", visits)).withColumn("cell", F.explode("cells"))
     found = ranked(matches_within_cells(routed, filed, count, tile_size), count)
-    if cells == 1:
-        return found
     return _confirmed(found, queries, candidates, count, cells * _CONFIRMING_CELLS_PER_CELL, tile_size)
 
 
@@ -95,7 +100,7 @@ def _centres(candidates: DataFrame, size: int, cells: int) -> np.ndarray:
     centres = _some_directions(candidates, cells)
     share = min(1.0, cells * _ROWS_PER_CENTRE / size)
     with sharded(candidates.select("features").sample(share, seed=0), shard_count(int(size * share))) as shards:
-        for _ in range(_CENTRE_PASSES if cells > 1 else 0):
+        for _ in range(_CENTRE_PASSES):
             sums = shards.total(partial(_sums_by_cell, centres=centres)).reshape(centres.shape)
             # The small share of the old centre keeps one that no row chose in its place.
             centres = unit_rows(sums + 1e-6 * centres).astype(np.float32)
@@ -118,7 +123,8 @@ def _nearest_cell(centres: np.ndarray) -> Column:
 
 def _margin(queries: DataFrame, filed: DataFrame, centres: np.ndarray, count: int, recall: float) -> float:
     """How far behind a query's closest centre a cell may lie and still be needed, from an exact search for a few."""
-    if len(centres) == 1 or not len(trial := _some_directions(queries, _TRIAL_QUERIES)):
+    trial = _some_directions(queries, _TRIAL_QUERIES)
+    if not len(trial):
         return 0.0
 
     def search_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,10 +19,10 @@ _FEWEST_ROWS = 32
 _FAN_IN = 16
 
 
-def shard_count(rows: int) -> int:
+def shard_count(rows: int, fewest_rows: int = _FEWEST_ROWS) -> int:
     """Enough shards that each fits a task's memory. The cluster's size plays no part, so results repeat."""
     whole_sets = _USUAL_SHARDS * math.ceil(rows / (_USUAL_SHARDS * ROWS_PER_SHARD))
-    return max(min(whole_sets, rows // _FEWEST_ROWS), 1)
+    return max(min(whole_sets, rows // fewest_rows), 1)
 
 
 @dataclass(frozen=True)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.arrays import first_of_best, packed_direction, to_matrix, unit_rows
 from ledgerspark.functions.rows import is_labelled
 from ledgerspark.functions.vectors import has_direction, is_zero
-from ledgerspark.learning.search import approximate_search
-from ledgerspark.learning.tiles import matches_within_cells, ranked
+from ledgerspark.learning.search import approximate_search, exact_search
 from ledgerspark.operators.joins import lookup
 from ledgerspark.runtime import materialize
 from ledgerspark.schemas import ID
@@ -65,12 +64,10 @@ def closest_centroids(analytics: DataFrame, centroids_to_send: int = CENTROIDS_T
     few = centroids.orderBy("category").limit(centroids_to_send + 1).collect()
     if len(few) <= centroids_to_send:
         return rows.select(ID, _closest(vector, few).alias("closest")).select(ID, "closest.*")
-    one_cell = F.lit(0).alias("cell")
     packed = rows.select(ID, packed_direction(vector).alias("features"))
     named = materialize(packed.withColumn("name", F.sha2("features", 256)))
     offered = centroids.select(F.col("category").alias("name"), packed_direction(F.col("centroid")).alias("features"))
-    asking = named.select("name", "features", one_cell).distinct()
-    best = ranked(matches_within_cells(asking, materialize(offered.select("*", one_cell)), count=1), count=1)
+    best = exact_search(named.select("name", "features").distinct(), materialize(offered), count=1)
     return lookup(named, best, ["name"]).select(ID, F.col("match").alias("category"), "similarity")
 
 

@@ -12,6 +12,8 @@ from ledgerspark.schemas import ID
 
 SHORTEST_LINKED_KEY = 8
 
+_HASHES = ("high_bits", "low_bits")
+
 
 def categories_by_history(analytics: DataFrame) -> DataFrame:
     """Each unlabelled row with the label that people gave its merchant most often, where they gave any."""
@@ -56,16 +58,29 @@ def _one_edit_links(keys: DataFrame) -> DataFrame:
     keys are one edit apart exactly if they share a cut, that is the same head and tail. Each key is
     linked only to the lowest one with that cut, so the links grow with the text and not with pairs.
     """
-    key = F.col("merchant_key")
-    long_keys = spread(keys.where(F.length(key) >= SHORTEST_LINKED_KEY), "node")
-    cuts = long_keys.select("node", key, F.explode(F.sequence(F.lit(0), 2 * F.length(key))).alias("cut"))
-    halves = cuts.select(
-        "node",
-        F.left(key, F.shiftright("cut", 1)).alias("head"),
-        F.substr(key, F.shiftright(F.col("cut") + 3, 1)).alias("tail"),
-    )
-    # A 128-bit hash stands for the cut, or long keys would shuffle the square of their length.
-    hashed = halves.select("node", F.xxhash64("head", "tail").alias("h1"), F.xxhash64("tail", "head").alias("h2"))
+    long_keys = keys.where(F.length("merchant_key") >= SHORTEST_LINKED_KEY)
     # Keys that share a cut differ in one character, so the alphabet bounds the size of this window.
-    lowest = F.min("node").over(Window.partitionBy("h1", "h2"))
-    return hashed.select(lowest.alias("a"), F.col("node").alias("b")).where(F.col("a") != F.col("b"))
+    lowest = F.min("node").over(Window.partitionBy(*_HASHES))
+    return _cuts(long_keys).select(lowest.alias("a"), F.col("node").alias("b")).where(F.col("a") != F.col("b"))
+
+
+def _cuts(keys: DataFrame) -> DataFrame:
+    """Every cut of every key as a 128-bit hash, in time that is linear in the key's length (Zobrist, 1970).
+
+    The hash is the XOR of one code for each character, by its place from the start if it lies in the
+    head and from the end if it lies in the tail. Moving the cut on by one character swaps one code.
+    """
+    with_end = F.array_append(F.split("merchant_key", ""), "")
+    sized = spread(keys, "node").withColumn("size", F.length("merchant_key"))
+    chars = sized.select("node", "size", F.posexplode(with_end).alias("at", "char"))
+    in_key = Window.partitionBy("node").orderBy("at")
+    earlier = in_key.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    keeping, dropping = {}, []
+    for seed, name in enumerate(_HASHES):
+        in_head = F.xxhash64(F.lit(seed), "at", "char")
+        in_tail = F.when(F.col("char") != "", F.xxhash64(F.lit(seed), F.col("at") - F.col("size"), "char")).otherwise(0)
+        swapped = F.zeroifnull(F.bit_xor(in_head.bitwiseXOR(in_tail)).over(earlier))
+        keeping[name] = F.bit_xor(in_tail).over(whole).bitwiseXOR(swapped)
+        dropping.append(F.col(name).bitwiseXOR(in_tail).alias(name))
+    return chars.withColumns(keeping).select("node", F.inline(F.array(F.struct(*_HASHES), F.struct(*dropping))))

@@ -35,8 +35,8 @@ def confusion(judged: DataFrame) -> DataFrame:
     return _pairs(judged).withColumn("label_share", F.col("n_rows") / of_label)
 
 
-def class_metrics(judged: DataFrame) -> DataFrame:
-    """Precision, recall and F1 of every category that occurs as a label or a prediction."""
+def class_metrics(judged: DataFrame, *by: str) -> DataFrame:
+    """Precision, recall and F1 of every category that occurs as a label or a prediction, in each group `by`."""
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n_rows")).otherwise(0))
@@ -45,9 +45,9 @@ def class_metrics(judged: DataFrame) -> DataFrame:
     is_label = F.col("label") == F.col("category")
     is_prediction = F.col("predicted_category") == F.col("category")
     classes = (
-        _pairs(judged)
+        _pairs(judged, *by)
         .withColumn("category", involved)
-        .groupBy("category")
+        .groupBy(*by, "category")
         .agg(
             rows_where(is_label).alias("labelled_rows"),
             rows_where(is_prediction).alias("predicted_rows"),
@@ -64,7 +64,7 @@ def class_metrics(judged: DataFrame) -> DataFrame:
     )
 
 
-def averaged_metrics(judged: DataFrame) -> DataFrame:
+def averaged_metrics(judged: DataFrame, *by: str) -> DataFrame:
     """`class_metrics` under 'macro', 'weighted' and 'micro' averaging."""
     rows = F.sum("labelled_rows")
     averages = {
@@ -80,7 +80,8 @@ def averaged_metrics(judged: DataFrame) -> DataFrame:
         )
         for name, average in averages.items()
     ]
-    return class_metrics(judged).agg(F.array(*results).alias("results")).select(F.inline("results"))
+    groups = class_metrics(judged, *by).groupBy(*by).agg(F.array(*results).alias("results"))
+    return groups.select(*by, F.inline("results"))
 
 
 def calibration(judged: DataFrame, bands: int = 10) -> DataFrame:
@@ -181,5 +182,5 @@ def prediction_drift(analytics: DataFrame) -> DataFrame:
     return grid.select("month", "predicted_category", "n_rows", share, previous, psi.alias("month_psi"))
 
 
-def _pairs(judged: DataFrame) -> DataFrame:
-    return judged.groupBy("label", "predicted_category").agg(F.count("*").alias("n_rows"))
+def _pairs(judged: DataFrame, *by: str) -> DataFrame:
+    return judged.groupBy(*by, "label", "predicted_category").agg(F.count("*").alias("n_rows"))

@@ -132,11 +132,12 @@ def categories_by_terms(analytics: DataFrame, terms: DataFrame, terms_to_scan: i
     )
     rows = analytics.where(~is_labelled() & F.col("predicted_category").isNull())
     rows = rows.select(ID, "normalized_desc", F.upper("normalized_desc").alias("text"))
-    count, shortest = candidates.agg(F.count("*"), F.min(F.length("match.term"))).first()
+    size = F.length("match.term")
+    count, shortest, longest = candidates.agg(F.count("*"), F.min(size), F.max(size)).first()
     if count <= terms_to_scan:
         matched = _scan_for_terms(rows, [row.match for row in candidates.collect()])
     else:
-        matched = _join_on_openings(rows, candidates, min(shortest, _LONGEST_OPENING))
+        matched = _join_on_openings(rows, candidates, shortest, longest)
     return matched.select(ID, "normalized_desc", "category", "term")
 
 
@@ -149,12 +150,15 @@ def _scan_for_terms(rows: DataFrame, candidates: list) -> DataFrame:
     return found.withColumns({"category": F.col("found")[0], "term": F.col("found")[1]})
 
 
-def _join_on_openings(rows: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
-    text = F.col("text")
-    starts = F.sequence(F.lit(1), F.length(text) - width + 1)
-    openings = F.array_distinct(F.transform(starts, lambda start: text.substr(start, F.lit(width))))
-    texts = rows.select(text).where(F.length(text) >= width).distinct().withColumn("opening", F.explode(openings))
+def _join_on_openings(rows: DataFrame, candidates: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """A text's place meets the terms that open there. It carries a digest and one term's length of the text."""
+    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    texts = rows.select("digest", "text").distinct().withColumn("chars", F.split("text", ""))
+    onward = F.transform("chars", lambda char, at: F.array_join(F.slice("chars", at + 1, longest), ""))
+    width = min(shortest, _LONGEST_OPENING)
+    places = texts.select("digest", F.explode(F.array_distinct(onward)).alias("onward"))
     by_opening = candidates.withColumn("opening", F.col("match.term").substr(1, width))
-    found = lookup(texts, by_opening, ["opening"], "inner").where(text.contains(F.col("match.term")))
-    best = found.groupBy(text).agg(F.min("match").alias("match"))
-    return lookup(rows, best.select(text, "match.category", "match.term"), ["text"])
+    met = lookup(places.withColumn("opening", F.col("onward").substr(1, width)), by_opening, ["opening"], "inner")
+    found = met.where(F.col("onward").startswith(F.col("match.term")))
+    best = found.groupBy("digest").agg(F.min("match").alias("match"))
+    return lookup(rows, best.select("digest", "match.category", "match.term"), ["digest"])

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.jobs.daily_totals import refresh_daily_totals, start_daily_totals
+from ledgerspark.jobs.daily_totals import refresh_daily_totals
 from ledgerspark.jobs.inserting import insert_staged, quarantine
 from ledgerspark.jobs.loading import load_folder
 from ledgerspark.jobs.merging import backfill_labels
@@ -99,12 +99,11 @@ def backfill_late_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_days_with_late_rows(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Write daily totals, then replace the days on which new and late transactions fall."""
-    store = store_with_history(spark, data_dir)
-    totals = start_daily_totals(store)
-    added = cleaning.new_transactions(read_staged(spark, data_dir), store.analytics.read(), run_time)
-    refresh_daily_totals(totals, added)
-    return totals.read().drop("stored_amount")
+    """Write daily totals, insert the staged transactions, and replace the days on which those fall."""
+    store = with_staging(store_with_history(spark, data_dir), data_dir)
+    refresh_daily_totals(store)
+    insert_staged(store, run_time)
+    return refresh_daily_totals(store).read()
 
 
 def signed_totals_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:

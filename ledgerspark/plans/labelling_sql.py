@@ -86,6 +86,7 @@ WITH {SCORE_ENTRIES}
 SELECT feedback_id, model_id, label AS predicted_category, prob AS confidence_score,
     CASE WHEN category IS NULL THEN 'withdrawn' WHEN label IS NULL THEN 'unscored'
         WHEN label = category THEN 'confirmed' ELSE 'corrected' END AS verdict
-FROM label_feedback LEFT JOIN entries ON entries.transaction_id = label_feedback.transaction_id AND scored_at <= given_at
+FROM label_feedback
+LEFT JOIN entries ON entries.transaction_id = label_feedback.transaction_id AND scored_at <= given_at
 QUALIFY row_number() OVER (PARTITION BY feedback_id ORDER BY scored_at DESC, model_id DESC, prob DESC, label) = 1
 """

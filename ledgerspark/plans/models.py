@@ -136,22 +136,20 @@ def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_network_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare network shapes and dropout rates on the holdout, and save the best model."""
     fits, metrics = evaluation.compare_on_holdout(_trainable(spark, data_dir), CANDIDATE_NETWORKS)
-    scores = sorted(metrics.collect(), key=lambda score: score.candidate)
-    best = max(scores, key=lambda score: score.f1 or 0.0)
-    if fits[best.candidate].model:
-        empty_store(spark).models.save(fits[best.candidate].model)
-    # Recall weighted by true rows is the accuracy.
+    # Recall weighted by true rows is the accuracy. Twelve digits keep float noise from deciding a tie.
+    scores = {row.candidate: (row.n_rows, row.recall, round(row.f1, 12)) for row in metrics.collect()}
+    best = max(sorted(scores), key=lambda number: scores[number][-1], default=0)
+    if fits[best].model:
+        empty_store(spark).models.save(fits[best].model)
     comparison = [
         (
             ",".join(map(str, settings.hidden_layers)),
             round(100 * settings.dropout),
             sum(fit.class_rows.values()),
-            score.n_rows,
-            score.recall,
-            score.f1,
-            score is best,
+            *scores.get(number, (0, None, None)),
+            number == best,
         )
-        for settings, fit, score in zip(CANDIDATE_NETWORKS, fits, scores)
+        for number, (settings, fit) in enumerate(zip(CANDIDATE_NETWORKS, fits))
     ]
     return small_frame(spark, comparison, _COMPARISON)
 

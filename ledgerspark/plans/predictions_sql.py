@@ -94,15 +94,3 @@ SELECT transaction_id, category, list_cosine_similarity(text_embedding, centroid
 FROM unlabelled LEFT JOIN centroids ON true
 QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY round(similarity, 12) DESC, category) = 1
 """
-
-# Every pair that nearest_labelled_descriptions may choose from.
-ALL_DESCRIPTION_SIMILARITIES = f"""
-WITH {VECTOR_ROWS},
-points AS MATERIALIZED (
-    SELECT DISTINCT normalized_desc, text_embedding, user_feedback_cat IS NOT NULL AS labelled
-    FROM vector_rows WHERE usable AND normalized_desc IS NOT NULL
-)
-SELECT asking.normalized_desc, offered.normalized_desc AS neighbour_desc,
-    max(list_cosine_similarity(asking.text_embedding, offered.text_embedding)) AS similarity
-FROM points AS asking JOIN points AS offered ON offered.labelled AND NOT asking.labelled GROUP BY ALL
-"""

@@ -25,10 +25,14 @@ def valid_versions(versions: DataFrame) -> DataFrame:
 
 
 def terms_of(valid: DataFrame) -> DataFrame:
-    """The distinct (version_id, category, term) of valid versions; an empty category has a null term."""
+    """The distinct (version_id, category, term) of valid versions; an empty category has a null term.
+
+    A category that a document names twice has the terms of both mentions.
+    """
     document = F.from_json("json_text", "map<string,array<string>>")
-    categories = valid.select("version_id", F.explode(document).alias("category", "terms"))
-    return categories.select("version_id", "category", F.explode_outer("terms").alias("term")).distinct()
+    mentions = valid.select("version_id", F.explode(document).alias("category", "terms"))
+    categories = mentions.groupBy("version_id", "category").agg(F.flatten(F.collect_list("terms")).alias("terms"))
+    return categories.select("version_id", "category", F.explode_outer(F.array_distinct("terms")).alias("term"))
 
 
 def current_terms(versions: DataFrame) -> DataFrame:

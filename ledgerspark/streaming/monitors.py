@@ -28,7 +28,9 @@ def load_quality(store: Store) -> Table:
     return store.table("load_quality", LOAD_QUALITY)
 
 
-def monitor_loads(store: Store, staged: DataFrame, late_after_days: int = 7, every: str | None = None) -> StreamingQuery:
+def monitor_loads(
+    store: Store, staged: DataFrame, late_after_days: int = 7, every: str | None = None
+) -> StreamingQuery:
     """Keep `load_quality` up to date: lines per load day, and how many are bad, undated or posted late.
 
     A line must count once however often and late it is repeated. So each count is kept as one bit

@@ -41,6 +41,10 @@ TAXONOMIES = [
     json.dumps({"Food": [], "Petrol": ["pump"], "Gone": ["x"]}),
     '["Food"]',
     '{"Food": [1]}',
+    '{"Food": [], "Caf\\u00e9": [], "Food": ["deli"], "Café": [], "Food": ["deli", "a\\/b"]}',
+    '{"Food": [null]}',
+    "{}",
+    '{"Food": []} {}',
     json.dumps({"Food": ["grocer"], "Fuel": ["pump"]}),
     json.dumps(
         {
@@ -108,7 +112,7 @@ class _Draw(random.Random):
             load_id,
             number,
             posting_date=self.mostly(self.choice(["31-01-2025", "22-02-2025", "23-02-2025"]), ODD_DATES, dirt),
-            txn_description=self.mostly(text.lower(), [*ODD_TEXTS, f"\t{text}　", "​straße ", " \n"]),
+            txn_description=self.mostly(text.lower(), [*ODD_TEXTS, f"\t{text}\u3000", "\u200bstraße\u00a0", " \n"]),
             amount_ccy=self.mostly(f"{self.randint(-9, 9) / 2}", ODD_AMOUNTS, dirt),
             currency_code=self.mostly("EUR", [None, "", " ", "eur ", "USD"]),
             category_label=self.label(category),
@@ -156,7 +160,7 @@ class _Draw(random.Random):
             csv.writer(text, lineterminator=line_end).writerows(row for row in rows if "\\n" not in repr(row))
             return header + line_end + text.getvalue()
 
-        headers = [HEADER, "﻿" + HEADER.upper(), ",".join(reversed(CSV_FIELDS.names)), "", 'not,"a header']
+        headers = [HEADER, "\ufeff" + HEADER.upper(), ",".join(reversed(CSV_FIELDS.names)), "", 'not,"a header']
         texts = [delivery(header, self.choice(["\n", "\r\n"])) for header in headers]
         faults = ["a,b", "a,b,c,d,e,f,g", 'a,b,"c,d,e,f', 'a,b,c"c,d,e,f', 'a,b,"c"c,d,e,f', 'a,b,"c\nc",d,e,f', " "]
         texts += [f"{HEADER}\nT1,,,1,,\n{fault}\n" for fault in faults]

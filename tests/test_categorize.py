@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.jobs.categorize import STAGES, RunSettings, TrainingDataError, categorize
-from ledgerspark.jobs.modelling import check_gate
+from ledgerspark.jobs.modelling import check_gate, score_stored, train_model
 from ledgerspark.learning.classifier import NetworkSettings
 from ledgerspark.operators.run_logs import restart_points
 from ledgerspark.plans import ingestion_sql, whole_runs
@@ -106,6 +106,13 @@ def test_a_closed_gate_leaves_the_old_model_and_scores_nothing(spark, store):
         categorize(store, settings=RunSettings(require_model=True))
 
 
+def test_rows_predicted_as_the_empty_label_go_to_the_next_model_only(spark, store):
+    store.analytics.append(frame(spark, ANALYTICS, [stored("A", user_feedback_cat="", text_embedding=axis(0))]))
+    for _ in range(2):
+        train_model(store, QUICK.network)
+        assert [score_stored(store).changed_rows for _ in range(2)] == [1, 0]
+
+
 def test_a_failed_stage_is_retried_once(store, monkeypatch):
     monkeypatch.setattr(store, "create_tables", failing(1, store.create_tables))
     assert categorize(store).finished

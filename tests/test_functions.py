@@ -1,6 +1,7 @@
 """The row-level rules against hand-written answers. The garbled values are made up for the tests."""
 
 import math
+import random
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
@@ -33,12 +34,13 @@ def test_days_and_months_are_those_of_utc_in_any_session(spark):
 def test_amounts_are_exact_and_positive_or_null(spark):
     read = {"-12.50": "12.5", " +.75 ": "0.75", "12.": "12", "1E3": "1000", "5e-10": "1e-9", "4e-10": "0"}
     read |= {"1e-999999999": "0", "9" * 29: "9" * 29, "123456789.123456789": "123456789.123456789"}
+    read |= {"0e999": "0", f"1{'0' * 60}e-59": "10", f"0.{'0' * 60}1e62": "10", f"1.{'3' * 50}": "1.333333333"}
     refused = dict.fromkeys([None, "", "1e29", "1e999999999", "NaN", "Infinity", "12.5D", "1,5", "(2)", "3-", "\t4"])
     assert_maps(spark, amounts.amount_size, {given: Decimal(size) for given, size in read.items()} | refused)
 
 
 def test_descriptions_lose_outer_white_space_and_become_upper_case(spark):
-    expected = {None: None, " \n": "", "\t a  b　": "A  B", "straße": "STRASSE", "​é": "​É"}
+    expected = {None: None, " \n": "", "\t\u00a0a  b\u3000": "A  B", "ßŉ": "SSʼN", "\u200bé": "\u200bÉ"}
     assert_maps(spark, text.normalized_description, expected)
 
 
@@ -65,7 +67,7 @@ def test_line_faults(spark):
 
 
 def test_fields_stay_untrimmed_and_empty_ones_are_null(spark):
-    expected = {'#1,"", a ,"b,""c""",\\,': ("#1", None, " a ", 'b,"c"', "\\", None), ",,,,,": (None,) * 6}
+    expected = {'\ufeff1,"", a ,"b,""c""",\\,': ("\ufeff1", None, " a ", 'b,"c"', "\\", None), ",,,,,": (None,) * 6}
     assert_maps(spark, csv_lines.line_fields, expected)
 
 
@@ -87,3 +89,17 @@ def test_the_top_entry_ignores_invalid_entries_and_breaks_ties_by_label(spark):
     given = [None, [], entries(("b", 0.5), ("a", 0.5)), entries((None, 0.9), ("a", 1.1), ("b", math.nan), ("c", 0.0))]
     tops = evaluate(spark, CLASS_SCORES["probs"].dataType, given, lambda probs: scores.top_entry(probs).label)
     assert tops == [None, None, "a", "c"]
+
+
+def test_any_fields_survive_quoting_and_parsing(spark):
+    draw = random.Random(0)
+
+    def written(field):
+        return '"' + field.replace('"', '""') + '"' if {'"', ","} & set(field) or draw.random() < 0.3 else field
+
+    alphabet = ['"', '"', ",", " ", "\\", "\t", "\r", "\0", "#", "'", "\ufeff", "\x85", "a", "😀"]
+    rows = [["".join(draw.choices(alphabet, k=draw.randrange(4))) for _ in range(6)] for _ in range(3_000)]
+    lines = [",".join(map(written, row)) for row in rows]
+    assert not any(evaluate(spark, TEXT, lines, csv_lines.line_fault))
+    for line, row, parsed in zip(lines, rows, evaluate(spark, TEXT, lines, csv_lines.line_fields), strict=True):
+        assert list(parsed) == [field or None for field in row], repr(line)

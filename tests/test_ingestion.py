@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerspark.jobs.daily_totals import refresh_daily_totals, start_daily_totals
+from ledgerspark.jobs.daily_totals import refresh_daily_totals
 from ledgerspark.jobs.inserting import insert_new, insert_staged
 from ledgerspark.jobs.loading import load_folder, wait_for_files
 from ledgerspark.jobs.writes import Counts
@@ -101,12 +101,11 @@ def test_the_order_and_partitioning_of_staging_do_not_matter(spark, odd_data):
 def test_late_rows_replace_only_their_own_days(spark, store):
     quiet_day = DAY - timedelta(days=1)
     store.analytics.append(frame(spark, ANALYTICS, [stored("A", posting_date=quiet_day), stored("B")]))
-    totals = start_daily_totals(store)
+    totals = refresh_daily_totals(store)
     quiet_folder, _ = totals.version().folders
-    late = frame(spark, ANALYTICS, [stored("C")])
-    refresh_daily_totals(totals, late)
-    refreshed = totals.version()
-    refresh_daily_totals(totals, late)
-    assert totals.version() == refreshed
+    for late_id in "CD":
+        store.analytics.append(frame(spark, ANALYTICS, [stored(late_id)]), plain=True)
+        refreshed = refresh_daily_totals(store).version()
+    assert refresh_daily_totals(store).version() == refreshed
     assert quiet_folder in refreshed.folders
-    assert values(totals.read(), "posting_date", "added_rows", "total_amount") == [(quiet_day, 0, 1.5), (DAY, 1, 3)]
+    assert values(totals.read(), "posting_date", "added_rows", "total_amount") == [(quiet_day, 0, 1.5), (DAY, 2, 4.5)]

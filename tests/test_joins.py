@@ -87,7 +87,8 @@ def test_exact_median(spark):
 
 @pytest.mark.parametrize("finish_at", [0, 50])
 def test_components_of_a_long_chain_a_star_and_a_ring(spark, finish_at):
-    links = [(n, n + 1) for n in range(200)] + [(1_000, n) for n in range(1_001, 1_100)] + [(-1, -2), (-2, -3), (-3, -1)]
+    chain, star = [(n, n + 1) for n in range(200)], [(1_000, n) for n in range(1_001, 1_100)]
+    links = [*chain, *star, (-1, -2), (-2, -3), (-3, -1)]
     found = connected_components(small_frame(spark, links * 2, columns(a=LONG, b=LONG)), finish_at)
     members = values(found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes")), "nodes")
     assert members == [[-3, -2, -1], list(range(201)), list(range(1_000, 1_100))]

@@ -84,7 +84,8 @@ def test_retraining_uses_the_new_labels_and_replaces_all_it_can(spark, odd_data)
     labels = [ID, "user_feedback_cat"]
     assert_same_rows(result.select(labels), run_sql(odd_data, labelling_sql.MERGE_LABEL_FEEDBACK).select(labels))
     history = [row | {"due": is_full_and_finite(row)} for row in read_rows(odd_data, "transaction_analytics")]
-    assert tally(result.to_pylist(), ID, "old_prediction", "rescored") == tally(history, ID, "predicted_category", "due")
+    expected = tally(history, ID, "predicted_category", "due")
+    assert tally(result.to_pylist(), ID, "old_prediction", "rescored") == expected
 
 
 def test_nothing_is_learned_from_too_little(spark, too_little_data):

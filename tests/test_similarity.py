@@ -54,27 +54,34 @@ def test_neighbours_are_true_and_nearly_always_the_closest(spark, data, options)
 def test_a_text_with_scattered_vectors_reports_its_best_one_however_little_is_searched(spark, tmp_path):
     vectors = np.random.default_rng(0).normal(size=(300, VECTOR_SIZE)).tolist()
     rows = [
-        stored("T", normalized_desc=f"SHOP {n % 31}", text_embedding=vector, user_feedback_cat="Food" if n % 4 else None)
+        stored("T", normalized_desc=f"SHOP {n % 31}", text_embedding=vector, user_feedback_cat="" if n % 4 else None)
         for n, vector in enumerate(vectors)
     ]
     truth = all_similarities(write_tables(tmp_path, transaction_analytics=rows))
-    found = records(nearest_labelled(frame(spark, ANALYTICS, rows), recall=0.0, cell_size=15))
+    found = records(nearest_labelled(frame(spark, ANALYTICS, rows), recall=0.0, cell_size=15, tile_size=40))
     assert len(found) == 5 * len(truth)
     for row in found:
         assert row["similarity"] == pytest.approx(truth[row["normalized_desc"]][row["neighbour_desc"]], abs=1e-6)
 
 
-def test_with_few_candidates_all_are_neighbours(spark):
+@pytest.mark.parametrize("tile_size", [2, 100])
+def test_with_few_candidates_all_are_neighbours(spark, tile_size):
     rows = [
         stored("A", normalized_desc="SHOP", text_embedding=axis(0, 1e200)),
         stored("B", normalized_desc="SHOP", text_embedding=axis(0, 1e-200), user_feedback_cat=""),
         stored("C", normalized_desc="SHOP", text_embedding=axis(1), user_feedback_cat=""),
         stored("D", normalized_desc="", text_embedding=axis(0, -1.0), user_feedback_cat="Food"),
     ]
-    found = nearest_labelled(frame(spark, ANALYTICS, rows), cell_size=1)
+    found = nearest_labelled(frame(spark, ANALYTICS, rows), cell_size=1, tile_size=tile_size)
     assert values(found, "rank", "neighbour_desc", "similarity") == [(1, "SHOP", 1), (2, "", -1)]
 
 
+def test_many_texts_with_one_vector_tie_by_name(spark):
+    twins = [stored("T", normalized_desc=f"{n:03d}", text_embedding=axis(0), user_feedback_cat="") for n in range(200)]
+    found = nearest_labelled(frame(spark, ANALYTICS, [*twins, stored("T", text_embedding=axis(0))]), tile_size=50)
+    assert values(found, "neighbour_desc") == ["000", "001", "002", "003", "004"]
+
+
 def test_centroids_that_are_too_many_to_send_give_the_same_answers(spark, odd_data):
     analytics = read_analytics(spark, odd_data)
     sent, tiled = (values(closest_centroids(analytics, most), ID, "category", "similarity") for most in (1_000, 2))
