@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -15,11 +15,12 @@ from ledgerspark.embedding.service import EmbeddingService
 from ledgerspark.embedding.trigrams import trigram_vectors
 from ledgerspark.functions.rows import needs_vector
 from ledgerspark.functions.vectors import has_direction
-from ledgerspark.operators.joins import absent_from, set_where
+from ledgerspark.operators.joins import absent_from, narrowed_to, set_where
 from ledgerspark.operators.updates import with_text_vectors, without_vectors
 from ledgerspark.runtime import task_count, temporary_table
 from ledgerspark.sources.store import Store
-from ledgerspark.sources.table import Update
+from ledgerspark.sources.table import Located, Update
+from ledgerspark.sources.versions import Marks
 
 # 300 MB of vectors.
 ROWS_PER_TASK = 50_000
@@ -48,8 +49,7 @@ def embed_pending(
         if updates and should_stop():
             break
         marks = {_EMBEDDED_MARK: version.number + number} if number == len(steps) else None
-        fill = partial(with_vectors, store, embedder=embedder, waiting=sum(step.values()))
-        updates.append(table.rewrite(step, fill, marks, gathered=True))
+        updates.append(_embed_folders(store, step, embedder, marks))
     return reduce(operator.add, updates)
 
 
@@ -61,24 +61,22 @@ def requeue_vectors(store: Store, everything: bool = False) -> Update:
     answers = store.text_vectors
     answers.rewrite(answers.locate(lambda rows: rows.where("is_fallback")), lambda rows: rows.where("NOT is_fallback"))
     unfit = F.lit(True) if everything else ~has_direction(F.col("text_embedding"))
-    return store.analytics.update(partial(without_vectors, unfit=unfit), F.col("requeued"), shuffles=False)
+    clear = partial(without_vectors, unfit=unfit)
+    return store.analytics.update(store.analytics.locate(lambda rows: clear(rows).where("requeued")), clear)
 
 
-def with_vectors(store: Store, rows: DataFrame, embedder: Embedder | EmbeddingService, waiting: int) -> DataFrame:
-    """Transactions read from files, of which `waiting` get a vector, in tasks that suit the analytics table.
+def with_vectors(store: Store, rows: DataFrame, embedder: Embedder | EmbeddingService, count: int) -> DataFrame:
+    """Give a vector to the waiting ones among `count` transactions that are read from files.
 
-    A plain function runs after the rows have been put in place, so no new vector is shuffled. A
+    A plain function runs after the rows have been gathered by day, so no new vector is shuffled. A
     service is asked once for each text, and its answers are kept in the store for later runs.
     """
     if isinstance(embedder, EmbeddingService):
-        if waiting:
-            fetch_vectors(store, rows.where(needs_vector()), embedder)
-        return _with_fetched_vectors(rows, _fetched(store, embedder)).hint("rebalance", "posting_date")
+        return _with_fetched_vectors(store, rows, embedder)
     # The hash scatters days with few rows; the row's place lets a cut fall inside a large group of copies.
     order = [F.xxhash64("posting_date"), *store.analytics.order, F.monotonically_increasing_id()]
-    placed = rows.repartitionByRange(task_count(store.spark, waiting, ROWS_PER_TASK), *order)
-    vector = embedded(F.when(F.col("embedded_now"), F.col("normalized_desc")), embedder)
-    return set_where(placed, "embedded_now", needs_vector(), {"text_embedding": vector})
+    placed = rows.repartitionByRange(task_count(store.spark, count, ROWS_PER_TASK), *order)
+    return _with_computed_vectors(placed, embedder)
 
 
 def fetch_vectors(
@@ -99,18 +97,39 @@ def fetch_vectors(
     return answered
 
 
-def _fetched(store: Store, service: EmbeddingService) -> DataFrame:
-    return store.text_vectors.read().where(F.col("embedder") == service.name).select("normalized_desc", "vector")
+def _embed_folders(
+    store: Store, pending: Located, embedder: Embedder | EmbeddingService, marks: Marks | None
+) -> Update:
+    table, is_service = store.analytics, isinstance(embedder, EmbeddingService)
+    count = table.read(pending).count()
+    if not is_service and 2 * sum(pending.values()) < count:
+        # Evening out a minority's work is not worth shuffling the vectors of all the others.
+        return table.update(pending, lambda rows: _with_computed_vectors(rows, embedder), marks)
+    return table.rewrite(pending, lambda rows: with_vectors(store, rows, embedder, count), marks, gather=is_service)
+
 
+def _with_computed_vectors(rows: DataFrame, embedder: Embedder) -> DataFrame:
+    vector = embedded(F.when(F.col("embedded_now"), F.col("normalized_desc")), embedder)
+    return set_where(rows, "embedded_now", needs_vector(), {"text_embedding": vector})
 
-def _with_fetched_vectors(rows: DataFrame, fetched: DataFrame) -> DataFrame:
+
+def _with_fetched_vectors(store: Store, rows: DataFrame, service: EmbeddingService) -> DataFrame:
+    """Only the waiting rows and the answers to their texts take part in the join."""
+    waiting = rows.where(needs_vector())
+    fetch_vectors(store, waiting, service)
     # Vectors compress so well that their size on disk would tempt Spark into a broadcast.
-    filled = with_text_vectors(rows, fetched.hint("merge"))
+    answers = narrowed_to(_fetched(store, service), waiting, ["normalized_desc"]).hint("merge")
     unanswered = F.raise_error(F.lit("Fewer vectors came back than rows were waiting for one."))
-    return filled.withColumn("text_embedding", F.when(needs_vector(), unanswered).otherwise(F.col("text_embedding")))
+    checked = F.when(F.col("embedded_now"), F.col("text_embedding")).otherwise(unanswered)
+    filled = with_text_vectors(waiting, answers).withColumn("text_embedding", checked)
+    return filled.unionByName(rows.where(~needs_vector()).withColumn("embedded_now", F.lit(False)))
+
+
+def _fetched(store: Store, service: EmbeddingService) -> DataFrame:
+    return store.text_vectors.read().where(F.col("embedder") == service.name).select("normalized_desc", "vector")
 
 
-def _steps(pending: Mapping[str, int], least: int) -> list[dict[str, int]]:
+def _steps(pending: Located, least: int) -> list[Located]:
     """The folders dealt out to as many steps as their waiting rows call for."""
     folders = sorted(pending)
     count = max(1, min(len(folders), max(least, math.ceil(sum(pending.values()) / ROWS_PER_WRITE))))

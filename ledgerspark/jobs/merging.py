@@ -75,6 +75,10 @@ def _merge(
     store: Store, source: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame], changed: Column
 ) -> Update:
     with cached(source):
-        if fits_broadcast(source):
-            return store.analytics.update(lambda rows: apply(rows, F.broadcast(source)), changed, shuffles=False)
-        return store.analytics.update(lambda rows: apply(rows, source), changed)
+        is_small = fits_broadcast(source)
+
+        def change(rows: DataFrame) -> DataFrame:
+            return apply(rows, F.broadcast(source) if is_small else source)
+
+        located = store.analytics.locate(lambda rows: change(rows).where(changed))
+        return store.analytics.update(located, change, shuffles=not is_small)

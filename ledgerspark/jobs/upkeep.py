@@ -4,19 +4,30 @@ from __future__ import annotations
 
 from collections import Counter
 
+from ledgerspark.sources.store import Store
 from ledgerspark.sources.table import Table
-from ledgerspark.sources.versions import ADOPTED, is_plain
+from ledgerspark.sources.versions import is_plain
 
 SMALL_FOLDER_ROWS = 100_000
 
 
+def compact_store(store: Store) -> list[str]:
+    """Compact the store's tables and return their `unused_paths`.
+
+    Staging is left as it is, because inserts tell its new rows by the age of their folder.
+    """
+    for table in store.tables():
+        if table is not store.staging:
+            compact(table)
+    return [path for table in store.tables() for path in unused_paths(table)]
+
+
 def compact(table: Table, small: int = SMALL_FOLDER_ROWS) -> int:
     """Merge each partition's folders of fewer than `small` rows, and split plain ones that have grown large enough.
 
-    Returns how many folders were replaced. Adopted data stays where it is.
+    Returns how many folders were replaced. Adopted data counts as a plain folder, and is only ever copied.
     """
     sizes = table.locate(lambda rows: rows)
-    sizes.pop(ADOPTED, None)
     crumbs = [folder for folder, rows in sizes.items() if rows < small]
     per_partition = Counter(map(_partition_of, crumbs))
     due = {folder for folder in crumbs if per_partition[_partition_of(folder)] > 1}

@@ -182,5 +182,5 @@ def _holdout_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     store = empty_store(spark)
     scored = store.save("holdout_scores", evaluation.holdout_scores(_trainable(spark, data_dir)))
     metrics = store.save("holdout_metrics", headline_metrics(scored))
-    logger.info("Holdout scores and metrics are saved in %s.", store.root)
+    logger.info("Holdout metrics, saved with the scores in %s: %s", store.root, metrics.collect())
     return scored, metrics

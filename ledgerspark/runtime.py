@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from ledgerspark.sources.files import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -32,21 +33,31 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
-    _set_if_unset(spark, _job_settings(spark))
-    if _is_local(spark):
-        _set_if_unset(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    one_task_per_core = {SHUFFLE_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)} if _is_local(spark) else {}
+    for key, value in _not_chosen(spark, _job_settings(spark) | one_task_per_core).items():
+        spark.conf.set(key, value)
     return spark
 
 
-@contextmanager
-def tuned(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
+def tuned(spark: SparkSession, more: Mapping[str, str] | None = None) -> AbstractContextManager[None]:
     """Inside the block, use settings that suit many small files and wide rows, unless the user has chosen others."""
-    changed = _set_if_unset(spark, {**_job_settings(spark), **(more or {})})
+    return configured(spark, _not_chosen(spark, {**_job_settings(spark), **(more or {})}))
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use `settings` inside the block, and then put back what the session had."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in changed:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
@@ -102,7 +113,7 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     Adaptive execution sizes tasks by bytes and would leave such work to a few of them.
     """
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_TASKS_SETTING)))
     return rows.repartition(tasks, *keys)
 
 
@@ -127,6 +138,8 @@ def _job_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
         # The default of 4 MB makes small files look alike, and one task gets all the largest of them.
         "spark.sql.files.openCostInBytes": "16k",
+        # Spark judges skew by compressed bytes, and the rows of one hot key compress far better than others.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         # Otherwise a few cached rows are spread over all shuffle partitions, and later written to as many files.
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # 6 MB of vectors at a time.
@@ -135,11 +148,8 @@ def _job_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
+def _not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:

@@ -56,6 +56,10 @@ class Store:
         """A table of this store; `layout` is passed on to `Table`."""
         return Table(self.spark, self.path(folder), schema, **layout)
 
+    def tables(self) -> list[Table]:
+        """The tables that every store has."""
+        return [member for member in vars(self).values() if isinstance(member, Table)]
+
     def save(self, folder: str, rows: DataFrame) -> DataFrame:
         """Replace a derived table by `rows`, and return it as read back."""
         table = self.table(folder, rows.schema)

@@ -18,7 +18,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,9 @@ from ledgerspark.sources.versions import ADOPTED, WRITE_ID, Marks, Version, is_p
 
 Change = Callable[[DataFrame], DataFrame]
 
+# Folders, each with the number of its rows that are to change.
+Located = Mapping[str, int]
+
 # Less than this would be scattered into hundreds of tiny files, which cost more than pruning saves.
 BYTES_WORTH_PARTITIONING = 64 * 2**20
 
@@ -139,14 +142,6 @@ class Table:
         self._publish(version.followed_by(folders))
         return written
 
-    def update(self, change: Change, changed: Column, shuffles: bool = True) -> Update:
-        """Apply `change` to the folders in which its result has a row that is `changed`.
-
-        Unless the change itself `shuffles` them, rows of partition folders stay in the tasks that read them.
-        """
-        located = self.locate(lambda rows: change(rows).where(changed))
-        return self.rewrite(located, change, gathered=not shuffles and not any(map(is_plain, located)))
-
     def locate(self, select: Change, after_version: int = 0) -> dict[str, int]:
         """How many of the selected rows each folder holds, among the folders written `after_version`.
 
@@ -158,25 +153,22 @@ class Table:
         with tuned(self.spark):
             return dict(select(self._scan(folders)).groupBy(_FOLDER).count().collect())
 
-    def rewrite(
-        self, located: Mapping[str, int], change: Change, marks: Marks | None = None, gathered: bool = False
-    ) -> Update:
-        """Replace the `located` folders by `change` of their rows.
+    def update(self, located: Located, change: Change, marks: Marks | None = None, shuffles: bool = False) -> Update:
+        """Apply a `change` that keeps every row once to the `located` folders, in the layout that they have.
 
-        With `gathered`, each partition's rows are known to be together already, which saves the shuffle.
+        Rows are written from the tasks that read them, unless the change itself `shuffles` them.
+        """
+        plain = set(filter(is_plain, located))
+        layouts = [(plain, []), (set(located) - plain, self._partition)]
+        return self._replace(located, layouts, change, marks, gather=shuffles)
+
+    def rewrite(self, located: Located, change: Change, marks: Marks | None = None, gather: bool = True) -> Update:
+        """Replace the `located` folders by any `change` of all their rows, split by partition if that is worth it.
+
+        There is no need to `gather` each partition's rows if the change has done so.
         """
-        version = self.version()
-        if stale := set(located) - set(version.folders):
-            raise FileNotFoundError(f"Another writer has replaced {self.data_path}/{min(stale)}.")
-        rows = change(self.read(located))
-        audit = StructType([note for note in rows.schema if note.name not in self.schema.names])
-        if not located:
-            return Update(self, audit)
         partition = self._partition if self.is_worth_partitioning(located) else []
-        folders, _ = self._write(rows if gathered else _gathered(rows, partition), version, partition)
-        kept = [folder for folder in version.folders if folder not in located]
-        self._publish(version.followed_by(kept + folders, marks))
-        return Update(self, audit, frozenset(folders), sum(located.values()))
+        return self._replace(located, [(set(located), partition)], change, marks, gather)
 
     def is_worth_partitioning(self, folders: Collection[str]) -> bool:
         """Whether a rewrite would split these folders by partition: they are large, or some are split already."""
@@ -208,6 +200,29 @@ class Table:
         named = (rows.selectExpr(*schema.names, f"{folder} AS {_FOLDER}") for rows, folder in parts)
         return reduce(DataFrame.union, named)
 
+    def _replace(
+        self,
+        located: Located,
+        layouts: Sequence[tuple[set[str], Sequence[str]]],
+        change: Change,
+        marks: Marks | None,
+        gather: bool,
+    ) -> Update:
+        """Make one write for each (folders, partition columns) of `layouts`, and publish them together."""
+        version = self.version()
+        if stale := set(located) - set(version.folders):
+            raise FileNotFoundError(f"Another writer has replaced {self.data_path}/{min(stale)}.")
+        writes = [(change(self.read(folders)), partition) for folders, partition in layouts if folders]
+        shape = writes[0][0] if writes else change(self.read([]))
+        audit = StructType([note for note in shape.schema if note.name not in self.schema.names])
+        written = []
+        for rows, partition in writes:
+            written += self._write(_gathered(rows, partition) if gather else rows, version, partition)[0]
+        if located:
+            kept = [folder for folder in version.folders if folder not in located]
+            self._publish(version.followed_by(kept + written, marks))
+        return Update(self, audit, frozenset(written), sum(located.values()))
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
         casts = (

@@ -24,7 +24,8 @@ from ledgerspark.jobs.modelling import with_scores
 from ledgerspark.jobs.writes import append_missing
 from ledgerspark.learning.evaluation import prediction_columns
 from ledgerspark.operators.cleaning import new_transactions
-from ledgerspark.runtime import spread, temporary_table
+from ledgerspark.operators.joins import lookup
+from ledgerspark.runtime import task_count, temporary_table
 from ledgerspark.schemas import ANALYTICS, DOUBLE, FLAG, INT, LINE, LONG, TEXT, columns
 from ledgerspark.sources.store import Store
 from ledgerspark.sources.table import Table
@@ -40,6 +41,8 @@ SCORED_LINES = columns(
     needs_review=FLAG,
 )
 
+_LINES_PER_TASK = 500_000
+
 
 def load_on_arrival(store: Store, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Stage each CSV file of a `stream_lines` stream exactly once."""
@@ -89,13 +92,19 @@ def score_on_arrival(
     threshold: float = REVIEW_THRESHOLD,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Categorize each described line of a stream of staged rows with the saved model, into `scored_lines`."""
+    """Categorize each described line of a stream of staged rows with the saved model, into `scored_lines`.
+
+    Each distinct text of a batch is embedded and scored only once.
+    """
     model = store.models.load()
     if model is None:
         raise FileNotFoundError(f"No model has been saved in {store.root}.")
 
     def score_batch(batch: DataFrame) -> None:
-        scored = spread(batch.distinct()).withColumn("top", model.top(embedded(F.col("normalized_desc"), embedder)))
+        tasks = task_count(store.spark, batch.count(), _LINES_PER_TASK)
+        texts = batch.select("normalized_desc").distinct().repartition(tasks)
+        tops = texts.withColumn("top", model.top(embedded(F.col("normalized_desc"), embedder)))
+        scored = lookup(batch.distinct(), tops, ["normalized_desc"])
         verdicts = scored.select("*", *prediction_columns(), (F.col("top.prob") < threshold).alias("needs_review"))
         append_missing(scored_lines(store), verdicts.drop("top"), LINE)
 

@@ -11,7 +11,7 @@ from ledgerspark.functions.rows import REVIEW_THRESHOLD
 from ledgerspark.functions.scores import valid_entries
 from ledgerspark.jobs.writes import upsert
 from ledgerspark.operators.cleaning import is_bad
-from ledgerspark.runtime import cached
+from ledgerspark.runtime import SHUFFLE_TASKS_SETTING, cached, configured
 from ledgerspark.schemas import DATE, FLAG, INT, LONG, columns
 from ledgerspark.sources.store import Store
 from ledgerspark.sources.table import Table
@@ -20,6 +20,9 @@ from ledgerspark.streaming.sink import start_stream
 _COUNTS = columns(n_rows=LONG, bad_rows=LONG, defaulted_rows=LONG, late_rows=LONG)
 _BLOCK = columns(load_day=DATE, load_id=LONG, block=INT)
 
+# Counts are combined before the shuffle, and every further partition of state would only add files to each batch.
+_SMALL_STATE = {SHUFFLE_TASKS_SETTING: "4"}
+
 LOAD_QUALITY = columns(columns(load_day=DATE), _COUNTS)
 CONFIDENCE_WINDOWS = columns(model_id=LONG, window_start=DATE, n_rows=LONG, low_rows=LONG, alert=FLAG)
 
@@ -95,4 +98,5 @@ def monitor_confidence(
     def upsert_batch(changed: DataFrame) -> None:
         upsert(confidence_windows(store), changed, ["model_id", "window_start"])
 
-    return start_stream(windows, store, "confidence_windows", upsert_batch, every)
+    with configured(scores.sparkSession, _SMALL_STATE):
+        return start_stream(windows, store, "confidence_windows", upsert_batch, every)

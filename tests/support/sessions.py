@@ -1,25 +1,25 @@
-"""Looking at plans, and changing the session for the length of a test."""
+"""Looking at what a session plans and writes."""
 
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
+from urllib.parse import urlparse
 
 
-@contextmanager
-def settings(spark, changes):
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def plan_of(rows, mode="formatted"):
+def plan_of(rows):
     with redirect_stdout(StringIO()) as printed:
-        rows.explain(mode)
+        rows.explain("formatted")
     return printed.getvalue()
+
+
+def local_path(uri):
+    return Path(urlparse(uri).path)
+
+
+def lose_cached_blocks(spark):
+    """Drop all cached data behind Spark's back, as the loss of every executor would. Returns how many sets."""
+    context = spark.sparkContext._jsc
+    cached_ids = list(context.getPersistentRDDs())
+    for cached_id in cached_ids:
+        context.env().blockManager().master().removeRdd(cached_id, True)
+    return len(cached_ids)

@@ -15,6 +15,7 @@ from ledgerspark.embedding.service import EmbeddingService
 from ledgerspark.embedding.trigrams import trigram_vectors
 from ledgerspark.jobs.embedding import embed_pending, fetch_vectors, requeue_vectors
 from ledgerspark.schemas import ANALYTICS, ID, VECTOR_SIZE
+from ledgerspark.sources.versions import is_plain
 from tests.support.comparing import values
 from tests.support.odd_tables import ODD_TEXTS
 from tests.support.rows import DAY, axis, frame, stored
@@ -132,6 +133,14 @@ def test_only_waiting_rows_get_a_vector(spark, store, embedder):
     assert store.analytics.version() == finished
 
 
+def test_a_few_waiting_rows_are_embedded_where_they_lie(spark, partitioned_store):
+    rows = [stored("A"), *[stored(key, text_embedding=axis(0)) for key in "BC"]]
+    partitioned_store.analytics.append(frame(spark, ANALYTICS, rows), plain=True)
+    assert values(embed_pending(partitioned_store, filled_with(7.0)).read(), "embedded_now") == [False, False, True]
+    assert first_values(partitioned_store) == {"A": 7, "B": 1, "C": 1}
+    assert all(map(is_plain, partitioned_store.analytics.version().folders))
+
+
 def test_vectors_written_before_a_stop_are_not_computed_again(spark, store):
     store.analytics.append(frame(spark, ANALYTICS, [stored("A"), stored("B", posting_date=DAY + timedelta(days=1))]))
     embed_pending(store, filled_with(1.0), least_writes=2, should_stop=lambda: True)

@@ -6,9 +6,9 @@ from datetime import date, datetime, timezone
 from decimal import Decimal
 
 from ledgerspark.functions import amounts, csv_lines, dates, scores, text, vectors
+from ledgerspark.runtime import configured
 from ledgerspark.schemas import CLASS_SCORES, INSTANT, TEXT, VECTOR, VECTOR_SIZE
 from tests.support.rows import axis, evaluate
-from tests.support.sessions import settings
 
 RUN_DATE = date(2025, 10, 1)
 
@@ -26,7 +26,7 @@ def test_only_the_exact_shape_is_read_as_a_date(spark):
 
 def test_days_and_months_are_those_of_utc_in_any_session(spark):
     instants = [datetime(2025, 1, 31, 23, 59, tzinfo=timezone.utc), datetime(1969, 12, 31, 23, tzinfo=timezone.utc)]
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+    with configured(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         assert evaluate(spark, INSTANT, instants, dates.utc_day) == [date(2025, 1, 31), date(1969, 12, 31)]
         assert evaluate(spark, INSTANT, instants, dates.utc_month) == [date(2025, 1, 1), date(1969, 12, 1)]
 

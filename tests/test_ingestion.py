@@ -11,10 +11,12 @@ from ledgerspark.jobs.inserting import insert_new, insert_staged
 from ledgerspark.jobs.loading import load_folder, wait_for_files
 from ledgerspark.jobs.writes import Counts
 from ledgerspark.operators.cleaning import new_transactions
+from ledgerspark.runtime import configured
 from ledgerspark.schemas import ANALYTICS, ID, STAGING
+from ledgerspark.sources.deliveries import numbered, read_lines
 from tests.support.comparing import assert_same_rows, records, values
 from tests.support.rows import DAY, NOON, deliver, frame, read_rows, shop_lines, staged, stored
-from tests.support.sessions import settings
+from tests.support.sessions import lose_cached_blocks
 
 
 def test_one_faulty_line_keeps_its_whole_file_out(store, landing):
@@ -30,11 +32,19 @@ def test_one_faulty_line_keeps_its_whole_file_out(store, landing):
 
 def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, store, landing):
     deliver(landing, "large.csv", shop_lines(600))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         load_folder(store, landing)
     assert values(store.staging.read(), "line_no", ID) == [(n + 2, f"T{n}") for n in range(600)]
 
 
+def test_lines_keep_their_numbers_when_they_must_be_read_again(spark, landing):
+    deliver(landing, "large.csv", shop_lines(200))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        with numbered(read_lines(spark, landing)) as lines:
+            assert lose_cached_blocks(spark)
+            assert values(lines, "line_no", "line_text")[1:] == list(enumerate(shop_lines(200), 2))
+
+
 def test_every_file_is_loaded_when_they_take_several_writes(store, landing):
     for prefix in "ABC":
         deliver(f"{landing}/bank {prefix}", "day.csv", shop_lines(1, prefix))

@@ -10,10 +10,10 @@ from ledgerspark.operators import joins
 from ledgerspark.operators.components import connected_components
 from ledgerspark.operators.ordered import OrderedRows, exact_median, max_before, min_after, sum_before
 from ledgerspark.operators.updates import update_matched
-from ledgerspark.runtime import small_frame
+from ledgerspark.runtime import configured, small_frame
 from ledgerspark.schemas import LONG, TEXT, columns
 from tests.support.comparing import values
-from tests.support.sessions import plan_of, settings
+from tests.support.sessions import plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -27,7 +27,7 @@ TINY_PARTITIONS = {
 def test_a_hot_key_is_split_among_tasks_even_next_to_an_aggregation(spark):
     rows = spark.range(0, 90_000, 1, 12).withColumn("key", F.expr("if(id % 3 = 0, 0, id % 997)"))
     rows = rows.withColumn("payload", F.md5(F.col("id").cast("string")))
-    with settings(spark, NO_BROADCAST | NO_COALESCING | TINY_PARTITIONS):
+    with configured(spark, NO_BROADCAST | NO_COALESCING | TINY_PARTITIONS):
         joined = joins.lookup(rows, rows.groupBy("key").agg(F.count("*").alias("size")), ["key"])
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("size").alias("rows"), F.max("payload")).collect()
     assert sum(task.rows for task in tasks) == 90_000
@@ -36,7 +36,7 @@ def test_a_hot_key_is_split_among_tasks_even_next_to_an_aggregation(spark):
 
 def test_only_a_measured_small_table_is_broadcast(spark, monkeypatch):
     rows = spark.range(100)
-    with settings(spark, NO_BROADCAST):
+    with configured(spark, NO_BROADCAST):
         assert "Broadcast" in plan_of(joins.lookup(rows, joins.broadcast_if_small(rows), ["id"]))
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
         assert "Broadcast" not in plan_of(joins.lookup(rows, joins.broadcast_if_small(rows), ["id"]))
@@ -69,7 +69,7 @@ def test_running_measures_carry_over_the_cuts_of_a_hot_group(spark):
         expected.append((group, at, sum(before), max(before, default=None), min(after, default=None)))
 
     value = F.col("value")
-    with settings(spark, NO_COALESCING):
+    with configured(spark, NO_COALESCING):
         ordered = OrderedRows.of(small_frame(spark, rows, columns(key=LONG, at=LONG, value=LONG)), ["key"], ["at"])
         measured = ordered.running(total=sum_before(value), high=max_before(value), low=min_after(value)).frame()
     assert ordered.rows.where("key = 5").select("_range").distinct().count() > 3
@@ -80,7 +80,7 @@ def test_exact_median(spark):
     draw = random.Random(1)
     groups = {size: [draw.randrange(size + 1) for _ in range(size)] for size in (1, 2, 3, 4, 10, 301)}
     rows = [(key, value) for key, members in groups.items() for value in members]
-    with settings(spark, NO_COALESCING):
+    with configured(spark, NO_COALESCING):
         medians = exact_median(small_frame(spark, rows, columns(key=LONG, value=LONG)), ["key"], "value")
     assert dict(values(medians, "key", "median")) == {key: statistics.median(groups[key]) for key in groups}
 

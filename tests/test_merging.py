@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from ledgerspark.jobs import merging
 from ledgerspark.operators import joins
+from ledgerspark.runtime import configured
 from ledgerspark.schemas import ANALYTICS, ID, LABEL_FEEDBACK, VECTOR_BATCH
-from ledgerspark.sources.datasets import read_table, table_path
+from ledgerspark.sources.datasets import read_analytics, read_table
 from tests.support.comparing import values
 from tests.support.rows import axis, decision, frame, stored
-from tests.support.sessions import settings
 
 LABEL = ["user_feedback_cat"]
 PREDICTION = ["predicted_category", "confidence_score"]
@@ -31,27 +31,26 @@ def fingerprints(rows):
 
 
 @pytest.mark.parametrize("name", MERGES)
-def test_a_merge_changes_only_its_own_columns_and_can_be_repeated(spark, partitioned_store, odd_data, name):
+def test_a_merge_changes_only_its_own_columns_and_can_be_repeated(spark, store, odd_data, name):
     merge, source_names, own_columns = MERGES[name]
     sources = [read_table(spark, odd_data, source) for source in source_names]
-    table = partitioned_store.analytics
-    table.adopt(table_path(odd_data, "transaction_analytics"))
-    before = table.read()
-    merge(partitioned_store, *sources)
+    table, before = store.analytics, read_analytics(spark, odd_data)
+    table.append(before)
+    merge(store, *sources)
     once = table.read()
-    merge(partitioned_store, *sources)
+    merge(store, *sources)
     assert fingerprints(table.read()) == fingerprints(once) != fingerprints(before)
     assert fingerprints(once.drop(*own_columns)) == fingerprints(before.drop(*own_columns))
 
 
 def test_a_source_too_large_to_broadcast_gives_the_same_table(spark, store, partitioned_store, odd_data, monkeypatch):
     def merged_into(target):
-        target.analytics.adopt(table_path(odd_data, "transaction_analytics"))
+        target.analytics.append(read_analytics(spark, odd_data))
         return fingerprints(merging.merge_scores(target, read_table(spark, odd_data, "class_scores")).read())
 
     by_broadcast = merged_into(store)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert merged_into(partitioned_store) == by_broadcast
 
 

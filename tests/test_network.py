@@ -8,10 +8,11 @@ from ledgerspark.learning import training
 from ledgerspark.learning.classifier import NetworkSettings
 from ledgerspark.learning.examples import MAX_CLASSES, collect_classes, vector_examples
 from ledgerspark.learning.network import Network
-from ledgerspark.learning.shards import sharded
+from ledgerspark.learning.shards import Shards, sharded
 from ledgerspark.operators.training_sets import trainable_rows
 from ledgerspark.schemas import ANALYTICS, VECTOR
 from tests.support.rows import axis, evaluate, frame, stored
+from tests.support.sessions import lose_cached_blocks
 
 
 def examples(spark, labelled_positions, partitions=3):
@@ -68,6 +69,18 @@ def test_training_repeats_however_the_rows_are_partitioned_and_survives_saving(s
     assert np.array_equal(loaded.network.parameters, first.network.parameters)
 
 
+def test_losing_the_cached_shards_between_epochs_gives_the_same_model(spark, monkeypatch):
+    def after_a_loss(shards, measure):
+        lost.append(lose_cached_blocks(spark))
+        return total(shards, measure)
+
+    rows, settings = examples(spark, [(f"C{n % 3}", n % 90) for n in range(300)]), NetworkSettings(max_epochs=2)
+    undisturbed, total, lost = training.train(rows, settings).model, Shards.total, []
+    monkeypatch.setattr(Shards, "total", after_a_loss)
+    assert np.array_equal(training.train(rows, settings).model.network.parameters, undisturbed.network.parameters)
+    assert lost[-1]
+
+
 def test_more_labels_than_a_model_can_hold_are_refused(spark):
     with pytest.raises(ValueError, match="different labels"):
         collect_classes(spark.range(MAX_CLASSES + 1).select(F.col("id").alias("label")))

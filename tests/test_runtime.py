@@ -1,10 +1,9 @@
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from ledgerspark.runtime import SHARED_FOLDER_SETTING, materialize, scratch_folder, temporary_table, tuned
-from tests.support.sessions import settings
+from ledgerspark.runtime import SHARED_FOLDER_SETTING, configured, materialize, scratch_folder, temporary_table, tuned
+from tests.support.sessions import local_path
 
 
 def cluster_session(**conf):
@@ -13,7 +12,7 @@ def cluster_session(**conf):
 
 
 def local_files(rows):
-    return [Path.from_uri(uri) for uri in rows.inputFiles()]
+    return [local_path(uri) for uri in rows.inputFiles()]
 
 
 def test_scratch_space_lies_in_the_folder_that_the_cluster_names():
@@ -42,7 +41,7 @@ def test_a_temporary_table_is_removed_even_after_an_error(spark):
 
 def test_tuning_respects_and_restores_the_settings_of_the_user(spark):
     chosen, free = "spark.sql.files.maxPartitionBytes", "spark.sql.files.minPartitionNum"
-    with settings(spark, {chosen: "1000"}):
+    with configured(spark, {chosen: "1000"}):
         with tuned(spark, {chosen: "2000", free: "3"}):
             assert (spark.conf.get(chosen), spark.conf.get(free)) == ("1000", "3")
         assert (spark.conf.get(chosen), spark.conf.get(free, None)) == ("1000", None)

@@ -1,7 +1,6 @@
 """Streams after a crash, and those whose result SQL cannot state."""
 
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,6 +15,7 @@ from ledgerspark.streaming.ingest import insert_on_arrival, score_on_arrival
 from ledgerspark.streaming.sink import start_stream
 from tests.support.comparing import accuracy, assert_same_rows, records, run_sql, values
 from tests.support.rows import frame, staged, write_tables
+from tests.support.sessions import local_path
 
 
 @pytest.fixture
@@ -58,15 +58,14 @@ def test_a_bad_delivery_is_quarantined_once_and_does_not_block_a_later_one(spark
 
 
 def test_skewed_joins_can_be_split_inside_a_micro_batch(spark, store):
-    adaptive = []
+    setting, adaptive = "spark.sql.adaptive.enabled", []
 
     def start(stream):
         return start_stream(stream, store, "probe", lambda batch: adaptive.append(batch.sparkSession.conf.get(setting)))
 
-    setting = "spark.sql.adaptive.enabled"
     replay.replay(start, replay.table_feed(spark.range(1), F.col("id"), deliveries=1))
     assert adaptive == ["true"]
-    assert Path(store.path("checkpoints/probe/commits/0")).exists()
+    assert local_path(store.path("checkpoints/probe/commits/0")).exists()
 
 
 def test_scoring_needs_a_saved_model(spark, store):

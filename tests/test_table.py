@@ -16,7 +16,7 @@ from ledgerspark.sources.store import Store
 from ledgerspark.sources.versions import is_plain
 from tests.support.comparing import values
 from tests.support.rows import frame, stored, write_tables
-from tests.support.sessions import plan_of
+from tests.support.sessions import local_path, plan_of
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
 TWO_DAYS = [stored("A", posting_date=MONDAY), stored("B", posting_date=TUESDAY)]
@@ -26,7 +26,7 @@ def label(table, transaction_id, category):
     def change(rows):
         return set_where(rows, "hit", F.col(ID) == transaction_id, {"user_feedback_cat": category})
 
-    return table.update(change, F.col("hit"))
+    return table.update(table.locate(lambda rows: change(rows).where("hit")), change)
 
 
 @pytest.fixture
@@ -44,6 +44,14 @@ def test_an_update_rewrites_only_the_days_it_touches(table):
     assert unused_paths(table) == [f"{table.data_path}/{tuesday}"]
 
 
+def test_an_update_of_plain_and_partition_folders_shows_at_once(spark, table):
+    table.append(frame(spark, ANALYTICS, TWO_DAYS), plain=True)
+    before = table.version()
+    assert values(label(table, "A", F.lit("Food")).read(), "hit") == [False, False, True, True]
+    assert table.version().number == before.number + 1
+    assert sorted(map(is_plain, table.version().folders)) == [False, False, True]
+
+
 def test_an_update_that_matches_nothing_writes_nothing(table):
     before = table.version()
     assert values(label(table, "absent", F.lit("Food")).read(), "hit") == [False, False]
@@ -90,15 +98,17 @@ def test_rows_are_clustered_by_label_and_amount(spark, store):
     pairs = [("b", 1), ("a", 9), ("a", 2)]
     rows = [stored("A", user_feedback_cat=name, transaction_amount=Decimal(size)) for name, size in pairs]
     store.analytics.append(frame(spark, ANALYTICS, rows))
-    (file,) = Path(store.analytics.data_path).glob("*/posting_date=*/*.parquet")
+    (file,) = local_path(store.analytics.data_path).glob("*/posting_date=*/*.parquet")
     written = pq.ParquetFile(file).read().to_pylist()
     assert [(row["user_feedback_cat"], row["transaction_amount"]) for row in written] == sorted(pairs)
 
 
-def test_plain_folders_are_split_by_day_only_when_they_are_large_enough(spark, store, partitioned_store):
+def test_plain_folders_are_split_by_day_only_by_a_large_enough_rewrite(spark, store, partitioned_store):
     for each, plain in ((store, [True]), (partitioned_store, [False, False])):
         each.analytics.append(frame(spark, ANALYTICS, TWO_DAYS), plain=True)
         label(each.analytics, "A", F.lit("Food"))
+        assert [is_plain(folder) for folder in each.analytics.version().folders] == [True]
+        each.analytics.rewrite(each.analytics.locate(lambda rows: rows), lambda rows: rows)
         assert [is_plain(folder) for folder in each.analytics.version().folders] == plain
         assert values(each.analytics.read(), ID, "posting_date") == [("A", MONDAY), ("B", TUESDAY)]
 
