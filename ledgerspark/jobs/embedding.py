@@ -15,7 +15,7 @@ from ledgerspark.embedding.service import EmbeddingService
 from ledgerspark.embedding.trigrams import trigram_vectors
 from ledgerspark.functions.rows import needs_vector
 from ledgerspark.functions.vectors import has_direction
-from ledgerspark.operators.joins import absent_from, narrowed_to, set_where
+from ledgerspark.operators.joins import absent_from, narrowed_to, salted_lookup, set_where
 from ledgerspark.operators.updates import with_text_vectors, without_vectors
 from ledgerspark.runtime import task_count, temporary_table
 from ledgerspark.sources.store import Store
@@ -121,7 +121,7 @@ def _with_fetched_vectors(store: Store, rows: DataFrame, service: EmbeddingServi
     answers = narrowed_to(_fetched(store, service), waiting, ["normalized_desc"]).hint("merge")
     unanswered = F.raise_error(F.lit("Fewer vectors came back than rows were waiting for one."))
     checked = F.when(F.col("embedded_now"), F.col("text_embedding")).otherwise(unanswered)
-    filled = with_text_vectors(waiting, answers).withColumn("text_embedding", checked)
+    filled = with_text_vectors(waiting, answers, salted_lookup).withColumn("text_embedding", checked)
     return filled.unionByName(rows.where(~needs_vector()).withColumn("embedded_now", F.lit(False)))
 
 

@@ -2,7 +2,7 @@
 
 Each source is reduced to one row per key and cached. A first pass over narrow columns finds the
 folders it touches, and a second rewrites those: without any shuffle if the source is measured to be
-small enough for a broadcast. Nothing is inserted or deleted.
+small enough for a broadcast, and otherwise with hot keys salted. Nothing is inserted or deleted.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerspark.jobs.writes import append_missing
 from ledgerspark.operators import taxonomy, updates
 from ledgerspark.operators.feedback import deciding_events
-from ledgerspark.operators.joins import fits_broadcast, lookup, narrowed_to
+from ledgerspark.operators.joins import Join, broadcast_lookup, fits_broadcast, lookup, narrowed_to, salted_lookup
 from ledgerspark.operators.scores import newest_predictions
 from ledgerspark.runtime import cached
 from ledgerspark.schemas import ID
@@ -72,13 +72,13 @@ def migrate_to_taxonomy(store: Store, versions: DataFrame) -> Update:
 
 
 def _merge(
-    store: Store, source: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame], changed: Column
+    store: Store, source: DataFrame, apply: Callable[[DataFrame, DataFrame, Join], DataFrame], changed: Column
 ) -> Update:
     with cached(source):
         is_small = fits_broadcast(source)
 
         def change(rows: DataFrame) -> DataFrame:
-            return apply(rows, F.broadcast(source) if is_small else source)
+            return apply(rows, source, broadcast_lookup if is_small else salted_lookup)
 
         located = store.analytics.locate(lambda rows: change(rows).where(changed))
         return store.analytics.update(located, change, shuffles=not is_small)

@@ -14,7 +14,7 @@ from ledgerspark.learning.shards import shard_count, sharded
 from ledgerspark.runtime import cached
 
 # The optimizer makes about a hundred light passes, so a smaller task costs more to start than to run.
-_FEWEST_ROWS = 1_000
+_FEWEST_ROWS = 2_000
 
 
 def fit_linear(rows: DataFrame, penalty: float = 0.0005) -> PipelineModel | None:

@@ -11,8 +11,14 @@ from pyspark.sql.types import DataType, NumericType, StructType
 from ledgerspark.functions.vectors import dimensions
 from ledgerspark.schemas import TEXT, VECTOR
 
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 BROADCAST_BYTES = 32 * 2**20
 BROADCAST_KEYS = 1_000_000
+ROWS_PER_SALT = 10_000
+
+# Salts grow with a large table so that no more keys than this are hot, which bounds their broadcast.
+_MOST_HOT_KEYS = 100_000
 
 _ROUTE = "_route"
 _WORD = 8
@@ -38,6 +44,32 @@ def lookup(
     return rows.withColumn(_ROUTE, route).join(table, equal, how).drop(_ROUTE, *theirs.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `lookup` that first counts the keys of `rows`, which are read from files, and salts the hot ones.
+
+    Adaptive execution goes by shuffled bytes. It overlooks a hot key whose rows compress to almost
+    nothing, or become wide only through the join.
+    """
+    route = F.xxhash64(*keys)
+    per_salt = F.greatest(F.lit(ROWS_PER_SALT), rows.agg(F.count("*")).scalar() / _MOST_HOT_KEYS)
+    counted = rows.groupBy(route.alias(_ROUTE)).count()
+    needed = counted.select(_ROUTE, F.ceil(F.col("count") / per_salt).alias("_salts"))
+    hot, salts = F.broadcast(needed.where("_salts > 1")), F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, route == F.col(_ROUTE), "left").withColumn("_salt", salt).drop(_ROUTE, "_salts")
+
+    # Going by the row's place also parts exact copies.
+    one_salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return lookup(salted(rows, one_salt), salted(table, every_salt), [*keys, "_salt"]).drop("_salt")
+
+
+def broadcast_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `lookup` that leaves `rows` where they are, for a `table` that `fits_broadcast`."""
+    return lookup(rows, F.broadcast(table), keys)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the uncompressed size of `table`. Its size on disk says little, as vectors compress very well."""
     size = table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.rows import final_category, is_labelled
 from ledgerspark.functions.text import folded
-from ledgerspark.operators.joins import lookup, set_where
+from ledgerspark.operators.joins import Join, lookup, set_where
 from ledgerspark.schemas import ID
 from ledgerspark.sources.taxonomy import terms_of, valid_versions
 
@@ -73,11 +73,11 @@ def resolved_labels(analytics: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def migrated(analytics: DataFrame, known: DataFrame) -> DataFrame:
+def migrated(analytics: DataFrame, known: DataFrame, join: Join = lookup) -> DataFrame:
     """Rename labels and predictions by the `aliases` in `known`; clear predictions that resolve to nothing."""
     for column, name in (("user_feedback_cat", "_label"), ("predicted_category", "_prediction")):
         targets = known.select("spelling", F.col("category").alias(name))
-        analytics = lookup(analytics.withColumn("spelling", folded(F.col(column))), targets, ["spelling"])
+        analytics = join(analytics.withColumn("spelling", folded(F.col(column))), targets, ["spelling"])
     label, prediction = F.coalesce("_label", "user_feedback_cat"), F.col("_prediction")
     old_label, old_prediction = F.col("user_feedback_cat"), F.col("predicted_category")
     cleared = set_where(

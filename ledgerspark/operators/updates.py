@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgerspark.functions import vectors
 from ledgerspark.functions.rows import is_embedded, is_labelled, is_predicted, needs_vector
 from ledgerspark.functions.text import is_filled
-from ledgerspark.operators.joins import first_per_key, last_per_key, lookup, set_where
+from ledgerspark.operators.joins import Join, first_per_key, last_per_key, lookup, narrowed_to, set_where
+from ledgerspark.runtime import materialize
 from ledgerspark.schemas import ID, LINE
 
 
@@ -37,25 +38,27 @@ def late_labels(staged: DataFrame) -> DataFrame:
     return latest.select(ID, F.col("category_label").alias("late_label"))
 
 
-def with_late_labels(analytics: DataFrame, late: DataFrame) -> DataFrame:
+def with_late_labels(analytics: DataFrame, late: DataFrame, join: Join = lookup) -> DataFrame:
     """Give unlabelled rows their id's late label; `backfilled` marks them."""
     label = F.col("late_label")
     fits = ~is_labelled() & label.isNotNull()
-    return set_where(lookup(analytics, late, [ID]), "backfilled", fits, {"user_feedback_cat": label}).drop(label)
+    return set_where(join(analytics, late, [ID]), "backfilled", fits, {"user_feedback_cat": label}).drop(label)
 
 
-def with_decisions(analytics: DataFrame, decisions: DataFrame) -> DataFrame:
+def with_decisions(analytics: DataFrame, decisions: DataFrame, join: Join = lookup) -> DataFrame:
     """Set or clear labels by each id's deciding event; adds its `feedback_id` and whether the label `changed`."""
     label = F.col("category")
-    joined = lookup(analytics, decisions.select(ID, "feedback_id", label), [ID])
+    joined = join(analytics, decisions.select(ID, "feedback_id", label), [ID])
     differs = F.col("feedback_id").isNotNull() & ~label.eqNullSafe(F.col("user_feedback_cat"))
     return set_where(joined, "changed", differs, {"user_feedback_cat": label}).drop(label)
 
 
-def with_predictions(analytics: DataFrame, predictions: DataFrame, replace: bool = False) -> DataFrame:
+def with_predictions(
+    analytics: DataFrame, predictions: DataFrame, join: Join = lookup, replace: bool = False
+) -> DataFrame:
     """Give rows their id's `top` entry where they lack a prediction, or always with `replace`."""
     wanted = F.lit(True) if replace else ~is_predicted()
-    return set_prediction(lookup(analytics, predictions, [ID]), "merged", wanted & F.col("top").isNotNull())
+    return set_prediction(join(analytics, predictions, [ID]), "merged", wanted & F.col("top").isNotNull())
 
 
 def set_prediction(rows: DataFrame, flag: str, condition: Column) -> DataFrame:
@@ -91,7 +94,7 @@ def vector_offers(batch: DataFrame) -> DataFrame:
     return ids.select(ID, outcome.alias("outcome"), F.when(is_single, F.col("vector")).alias("offered"))
 
 
-def with_offered_vectors(analytics: DataFrame, offers: DataFrame) -> DataFrame:
+def with_offered_vectors(analytics: DataFrame, offers: DataFrame, join: Join = lookup) -> DataFrame:
     """Apply `vector_offers`; `outcome` is null on rows without an offer."""
     outcome = F.col("outcome")
     vector = (
@@ -99,7 +102,7 @@ def with_offered_vectors(analytics: DataFrame, offers: DataFrame) -> DataFrame:
         .when(outcome == "fallback", vectors.zero_vector())
         .otherwise(F.col("text_embedding"))
     )
-    return lookup(analytics, offers, [ID]).withColumn("text_embedding", vector).drop("offered")
+    return join(analytics, offers, [ID]).withColumn("text_embedding", vector).drop("offered")
 
 
 def without_vectors(analytics: DataFrame, unfit: Column) -> DataFrame:
@@ -112,8 +115,9 @@ def without_vectors(analytics: DataFrame, unfit: Column) -> DataFrame:
 def vector_donors(analytics: DataFrame) -> DataFrame:
     """For each description that rows wait on: the newest usable `vector` stored for it, and its `donor_id`."""
     vector = F.col("text_embedding")
-    wanted = analytics.where(needs_vector()).select("normalized_desc").distinct()
-    usable = analytics.where(F.col("normalized_desc").isNotNull() & vectors.has_direction(vector)).select(
+    wanted = materialize(analytics.where(needs_vector()).select("normalized_desc").distinct())
+    sound = analytics.where(F.col("normalized_desc").isNotNull() & vectors.has_direction(vector))
+    usable = narrowed_to(sound, wanted, ["normalized_desc"]).select(
         "normalized_desc",
         (-F.unix_micros("ingestion_timestamp")).alias("age"),
         F.col(ID).alias("donor_id"),
@@ -124,8 +128,8 @@ def vector_donors(analytics: DataFrame) -> DataFrame:
     return donors.drop("age").join(wanted, "normalized_desc", "left_semi")
 
 
-def with_text_vectors(analytics: DataFrame, by_text: DataFrame) -> DataFrame:
+def with_text_vectors(analytics: DataFrame, by_text: DataFrame, join: Join = lookup) -> DataFrame:
     """Give waiting rows the `vector` that `by_text` has for their description; `embedded_now` marks them."""
-    joined = lookup(analytics, by_text.withColumn("_offered", F.lit(True)), ["normalized_desc"])
+    joined = join(analytics, by_text.withColumn("_offered", F.lit(True)), ["normalized_desc"])
     fits = needs_vector() & F.col("_offered")
     return set_where(joined, "embedded_now", fits, {"text_embedding": F.col("vector")}).drop("vector", "_offered")

@@ -1,6 +1,7 @@
 """The building blocks for skewed data, against brute force and by the shape of their plans."""
 
 import random
+import re
 import statistics
 
 import pytest
@@ -10,7 +11,7 @@ from ledgerspark.operators import joins
 from ledgerspark.operators.components import connected_components
 from ledgerspark.operators.ordered import OrderedRows, exact_median, max_before, min_after, sum_before
 from ledgerspark.operators.updates import update_matched
-from ledgerspark.runtime import configured, small_frame
+from ledgerspark.runtime import configured, materialize, small_frame
 from ledgerspark.schemas import LONG, TEXT, columns
 from tests.support.comparing import values
 from tests.support.sessions import plan_of
@@ -34,6 +35,21 @@ def test_a_hot_key_is_split_among_tasks_even_next_to_an_aggregation(spark):
     assert max(task.rows for task in tasks) < 10_000
 
 
+def test_salting_parts_exact_copies_and_null_keys_without_adaptive_execution(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
+    key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 997 END")
+    rows = materialize(spark.range(90_000).select(key.alias("key"), F.lit("wide").alias("unread")))
+    table = spark.range(997).selectExpr("id AS key", "-id AS answer")
+    with configured(spark, NO_BROADCAST | TINY_PARTITIONS | {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.salted_lookup(rows, table, ["key"])
+        tasks = joined.where("answer <=> -key").groupBy(F.spark_partition_id()).count()
+        assert joined.columns == ["key", "unread", "answer"]
+        assert not re.search("ReadSchema.*unread", plan_of(tasks))
+        sizes = values(tasks, "count")
+    assert sum(sizes) == 90_000
+    assert max(sizes) < 10_000
+
+
 def test_only_a_measured_small_table_is_broadcast(spark, monkeypatch):
     rows = spark.range(100)
     with configured(spark, NO_BROADCAST):

@@ -50,6 +50,7 @@ def test_a_source_too_large_to_broadcast_gives_the_same_table(spark, store, part
 
     by_broadcast = merged_into(store)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert merged_into(partitioned_store) == by_broadcast
 
