@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.arrays import unit_rows, unpack
 from ledgerspark.learning.shards import shard_count, sharded
-from ledgerspark.learning.tiles import MATCHES, TILE_SIZE, best_matches, matches_within_cells, ranked
+from ledgerspark.learning.tiles import MATCHES, TILE_SIZE, best_matches, exact_search, matches_within_cells, ranked
 from ledgerspark.operators.joins import lookup, top_per_key
 from ledgerspark.runtime import materialize
 
@@ -32,12 +32,6 @@ _CENTRE_PASSES = 3
 _CONFIRMING_CELLS_PER_CELL = 10
 
 
-def exact_search(queries: DataFrame, candidates: DataFrame, count: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Each query name's `count` most similar candidate names, for candidates that fill one tile or a few."""
-    in_one_cell = (rows.withColumn("cell", F.lit(0)) for rows in (queries, candidates))
-    return ranked(matches_within_cells(*in_one_cell, count, tile_size), count)
-
-
 def approximate_search(
     queries: DataFrame,
     candidates: DataFrame,

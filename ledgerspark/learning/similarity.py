@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.arrays import first_of_best, packed_direction, to_matrix, unit_rows
 from ledgerspark.functions.rows import is_labelled
 from ledgerspark.functions.vectors import has_direction, is_zero
-from ledgerspark.learning.search import approximate_search, exact_search
+from ledgerspark.learning.search import approximate_search
+from ledgerspark.learning.tiles import exact_search
 from ledgerspark.operators.joins import lookup
 from ledgerspark.runtime import materialize
 from ledgerspark.schemas import ID

@@ -39,14 +39,18 @@ def matches_within_cells(
             (F.floor(F.count_if(~F.col("asks")) / tile_size) + 1).alias("candidate_tiles"),
         )
     )
+    queries, candidates = (lookup(rows, tile_counts, ["cell"], "inner") for rows in (queries, candidates))
+    return _search_tiles(queries, candidates, count)
 
-    def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        query_rows, offered_rows, cosines = best_matches(unpack(asked["features"]), offered, count)
-        return pa.table([asked["name"].take(query_rows), offered["name"].take(offered_rows), cosines], MATCHES.names)
 
-    asking = _tiled(queries, tile_counts, "query", "candidate")
-    offering = _tiled(candidates, tile_counts, "candidate", "query")
-    return asking.cogroup(offering).applyInArrow(search_tile, MATCHES)
+def exact_search(queries: DataFrame, candidates: DataFrame, count: int, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Each query name's `count` most similar candidate names, for candidates few enough to be one cell."""
+    one_cell = {
+        "cell": F.lit(0),
+        "query_tiles": F.lit(queries.count() // tile_size + 1).cast("long"),
+        "candidate_tiles": F.lit(candidates.count() // tile_size + 1).cast("long"),
+    }
+    return ranked(_search_tiles(queries.withColumns(one_cell), candidates.withColumns(one_cell), count), count)
 
 
 def ranked(matches: DataFrame, count: int, *extra: Column) -> DataFrame:
@@ -71,13 +75,22 @@ def best_matches(queries: np.ndarray, offered: pa.Table, count: int) -> tuple[np
     return tuple(np.concatenate(part) for part in zip(*results))
 
 
-def _tiled(rows: DataFrame, tile_counts: DataFrame, side: str, other_side: str) -> GroupedData:
+def _search_tiles(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        query_rows, offered_rows, cosines = best_matches(unpack(asked["features"]), offered, count)
+        return pa.table([asked["name"].take(query_rows), offered["name"].take(offered_rows), cosines], MATCHES.names)
+
+    asking, offering = _tiled(queries, "query", "candidate"), _tiled(candidates, "candidate", "query")
+    return asking.cogroup(offering).applyInArrow(search_tile, MATCHES)
+
+
+def _tiled(rows: DataFrame, side: str, other_side: str) -> GroupedData:
     """Put each row in one tile of its own side, and send it to every tile of the other."""
     tiles = {
         f"{side}_tile": F.pmod(F.xxhash64("name", "features"), F.col(f"{side}_tiles")),
         f"{other_side}_tile": F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_tiles") - 1)),
     }
-    placed = lookup(rows, tile_counts, ["cell"], "inner").withColumns(tiles)
+    placed = rows.withColumns(tiles)
     # Fresh aliases let Spark tell the two sides apart when they come from the same table.
     own = placed.select(*[F.col(name).alias(name) for name in (*_TILE, "name", "features")])
     return spread(own, *_TILE).groupBy(*_TILE)
