@@ -27,10 +27,12 @@ def enclosed(rows: DataFrame, **working: Column) -> DataFrame:
 
 def reopened(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns that were `enclosed`, with `results` added or put in place of their namesakes."""
-    replaced = {name.lower() for name in results}
     theirs = rows.schema["row"].dataType.names
-    columns = {name.lower() if name.lower() in replaced else name: F.col("row")[name] for name in theirs} | results
-    return rows.select(*(value.alias(name) for name, value in columns.items()))
+    columns = {name.lower() if name.lower() in results else name: F.col("row")[name] for name in theirs}
+    columns |= {name: F.col(name) for name in results}
+    # In a single select, a name inside a lambda would refer to the caller's column instead of the working one.
+    computed = rows.select("row", *(value.alias(name) for name, value in results.items()))
+    return computed.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
