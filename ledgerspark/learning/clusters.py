@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.arrays import first_of_best, to_matrix
 from ledgerspark.functions.rows import is_labelled
 from ledgerspark.functions.vectors import has_direction
-from ledgerspark.learning.shards import Shards, shard_count, sharded
+from ledgerspark.learning.shards import ConvergenceError, Shards, shard_count, sharded
 from ledgerspark.schemas import ID, VECTOR_SIZE
 
-_MOST_REFINEMENTS = 200
 
-
-def unlabelled_clusters(analytics: DataFrame, clusters: int = 20, unsettled: float = 0.01, seed: int = 0) -> DataFrame:
+def unlabelled_clusters(
+    analytics: DataFrame, clusters: int = 20, unsettled: float = 0.01, seed: int = 0, max_passes: int = 200
+) -> DataFrame:
     """Each unlabelled row's `cluster` and its `sq_distance` to the true mean of that cluster.
 
     MLlib's k-means gives the start. It is refined until at most the share `unsettled` of the rows
-    lies nearer to another cluster's mean.
+    lies nearer to another cluster's mean; if `max_passes` do not get there, the fit fails.
     """
     rows = analytics.where(~is_labelled() & has_direction(F.col("text_embedding")))
     centres = means = np.zeros((1, VECTOR_SIZE))
@@ -31,11 +31,13 @@ def unlabelled_clusters(analytics: DataFrame, clusters: int = 20, unsettled: flo
             features = shards.rows.select(array_to_vector("text_embedding").alias("features"))
             centres = np.array(KMeans(k=clusters, maxIter=10, seed=seed).fit(features).clusterCenters())
             means, _ = _move_to_means(shards, centres, centres)
-            for _ in range(_MOST_REFINEMENTS):
+            for _ in range(max_passes):
                 following, moved = _move_to_means(shards, means, centres)
                 if moved <= unsettled * size:
                     break
                 centres, means = means, following
+            else:
+                raise ConvergenceError(f"The clusters have not settled in {max_passes} passes.")
 
     @F.arrow_udf("struct<cluster: int, sq_distance: double>")
     def place(vectors: pa.Array) -> pa.Array:

@@ -9,22 +9,22 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.learning.examples import collect_classes
-from ledgerspark.learning.shards import shard_count, sharded
+from ledgerspark.learning.shards import ConvergenceError, shard_count, sharded
 from ledgerspark.runtime import cached
 
 # The optimizer makes about a hundred light passes, so a smaller task costs more to start than to run.
 _FEWEST_ROWS = 2_000
 
 
-def fit_linear(rows: DataFrame, penalty: float = 0.0005) -> PipelineModel | None:
+def fit_linear(rows: DataFrame, penalty: float = 0.0005, max_iterations: int = 1_000) -> PipelineModel | None:
     """Minimize the class-balanced mean log loss plus `penalty` times the squared coefficients.
 
-    Equal rows are counted together first. Returns None for fewer than two classes.
+    Equal rows are counted together first. Returns None for fewer than two classes, and fails if
+    `max_iterations` do not reach the minimum.
     """
     with cached(rows.groupBy("label", "text_embedding").count()) as examples:
         sizes = examples.groupBy("label").agg(F.sum("count").alias("rows"), F.count("*").alias("examples"))
-        classes = collect_classes(sizes)
+        classes = sorted(sizes.collect())
         if len(classes) < 2:
             return None
         indexer = StringIndexerModel.from_labels([row.label for row in classes], "label", "class")
@@ -39,10 +39,13 @@ def fit_linear(rows: DataFrame, penalty: float = 0.0005) -> PipelineModel | None
             standardization=False,
             regParam=2 * penalty,
             tol=1e-10,
-            maxIter=1_000,
+            maxIter=max_iterations,
         )
         with sharded(weighted, shard_count(sum(row.examples for row in classes), _FEWEST_ROWS)) as shards:
-            return PipelineModel([indexer, regression.fit(shards.rows)])
+            fitted = regression.fit(shards.rows)
+    if fitted.summary.totalIterations >= max_iterations:
+        raise ConvergenceError(f"The regression has not converged in {max_iterations} iterations.")
+    return PipelineModel([indexer, fitted])
 
 
 def own_class_probabilities(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -2,64 +2,84 @@
 
 Candidates are filed under the nearest of some centres, and a query is sent only to the cells whose
 centres are nearly as close as its closest. How near that must be is measured on the data itself.
+The cells grow in number with the square root of the candidates, so the share of pairs compared falls.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.arrays import unit_rows, unpack
 from ledgerspark.learning.shards import shard_count, sharded
-from ledgerspark.learning.tiles import MATCHES, TILE_SIZE, best_matches, exact_search, matches_within_cells, ranked
+from ledgerspark.learning.tiles import MATCHES, TILE_SIZE, best_matches, matches_within_cells, ranked
 from ledgerspark.operators.joins import lookup, top_per_key
 from ledgerspark.runtime import materialize
+from ledgerspark.schemas import VECTOR_SIZE
 
-CELL_SIZE = 1_000
+# Enough for 500 billion distinct candidates, and checked before the centres are broadcast.
+CENTRE_BYTES = 2**29
 
-# With these bounds the centres take 12 MB and the trial queries 1.5 MB, whatever the data.
-_MOST_CELLS = 4_096
-_TRIAL_QUERIES = 500
-
-_ROWS_PER_CENTRE = 256
 _CENTRE_PASSES = 3
+_CLOSENESSES_AT_ONCE = 2**24
 _CONFIRMING_CELLS_PER_CELL = 10
 
 
+@dataclass(frozen=True)
+class SearchSettings:
+    """About the share `recall` of the returned pairs are the true best.
+
+    Two samples steer the search, though every row takes part in it: the centres are fitted on
+    `rows_per_centre` candidates each, and `trial_queries` are searched exactly to learn how many
+    cells that recall takes. A task compares about `tile_size` rows of each side.
+    """
+
+    recall: float = 0.97
+    rows_per_centre: int = 256
+    trial_queries: int = 500
+    tile_size: int = TILE_SIZE
+
+
 def approximate_search(
-    queries: DataFrame,
-    candidates: DataFrame,
-    count: int,
-    recall: float = 0.97,
-    cell_size: int = CELL_SIZE,
-    tile_size: int = TILE_SIZE,
+    queries: DataFrame, candidates: DataFrame, count: int, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
-    """Like `exact_search` for any number of candidates, but only about the share `recall` are the true best.
+    """Each query name's `count` most similar candidate names, with their `rank`.
 
     The similarity of a returned pair is always exact: the best over all directions of the two names.
     Both inputs are read several times.
     """
+    routed, filed, cells = in_cells(queries, candidates, count, settings)
+    found = ranked(matches_within_cells(routed, filed, count, settings.tile_size), count)
+    return _confirmed(found, queries, candidates, count, cells * _CONFIRMING_CELLS_PER_CELL, settings.tile_size)
+
+
+def in_cells(
+    queries: DataFrame, candidates: DataFrame, count: int, settings: SearchSettings = SearchSettings()
+) -> tuple[DataFrame, DataFrame, int]:
+    """The queries once for each `cell` that they visit, the candidates in their `cell`, and the number of cells."""
     size = candidates.count()
-    if size < tile_size:
-        return exact_search(queries, candidates, count, tile_size)
-    cells = math.ceil(size / cell_size)
-    centres = _centres(candidates, size, min(cells, _MOST_CELLS))
+    if not size:
+        return queries.limit(0).withColumn("cell", F.lit(0)), candidates.withColumn("cell", F.lit(0)), 1
+    cells = math.ceil(math.sqrt(size / 20))
+    if cells * VECTOR_SIZE * 4 > CENTRE_BYTES:
+        raise ValueError(f"The centres for {size} candidates are too large to broadcast.")
+    centres = _centres(candidates, min(1.0, cells * settings.rows_per_centre / size), size, cells)
     # Names with the very same direction tie for every query, so only the first few can ever be returned.
     contenders = top_per_key(candidates, ["features"], ["name"], count).drop("rank")
     filed = materialize(contenders.withColumn("cell", _nearest_cell(centres)))
     # Every query also visits a cell with enough names to fill its list, or all cells if there is none.
     names = dict(filed.groupBy("cell").agg(F.count_distinct("name")).collect())
-    ample = np.array([names.get(cell, 0) >= count for cell in range(len(centres))])
-    visits = _cells_to_visit(centres, _margin(queries, filed, centres, count, recall), ample)
-    routed = materialize(queries.withColumn("cells", visits)).withColumn("cell", F.explode("cells"))
-    found = ranked(matches_within_cells(routed, filed, count, tile_size), count)
-    return _confirmed(found, queries, candidates, count, cells * _CONFIRMING_CELLS_PER_CELL, tile_size)
+    ample = np.array([names.get(cell, 0) >= count for cell in range(cells)])
+    visits = _cells_to_visit(centres, _margin(queries, filed, centres.value, count, settings), ample)
+    return materialize(queries.withColumn("cells", visits)).withColumn("cell", F.explode("cells")), filed, cells
 
 
 def _confirmed(
@@ -89,35 +109,45 @@ def _some_directions(rows: DataFrame, count: int) -> np.ndarray:
     return unpack(pa.array([row.features for row in picked.collect()], pa.binary()))
 
 
-def _centres(candidates: DataFrame, size: int, cells: int) -> np.ndarray:
-    """A few passes of spherical k-means. The centres only route the search, so some rows for each suffice."""
-    centres = _some_directions(candidates, cells)
-    share = min(1.0, cells * _ROWS_PER_CENTRE / size)
+def _centres(candidates: DataFrame, share: float, size: int, cells: int) -> Broadcast:
+    """A few passes of spherical k-means. The centres only route the search, so a `share` of the rows suffices."""
+    broadcast = candidates.sparkSession.sparkContext.broadcast
+    centres = broadcast(_some_directions(candidates, cells))
     with sharded(candidates.select("features").sample(share, seed=0), shard_count(int(size * share))) as shards:
         for _ in range(_CENTRE_PASSES):
-            sums = shards.total(partial(_sums_by_cell, centres=centres)).reshape(centres.shape)
+            sums = shards.total(partial(_sums_by_cell, centres=centres)).reshape(cells, -1)
             # The small share of the old centre keeps one that no row chose in its place.
-            centres = unit_rows(sums + 1e-6 * centres).astype(np.float32)
+            centres = broadcast(unit_rows(sums + 1e-6 * centres.value).astype(np.float32))
     return centres
 
 
-def _sums_by_cell(shard: pa.Table, centres: np.ndarray) -> np.ndarray:
-    matrix, sums = unpack(shard["features"]), np.zeros_like(centres)
-    np.add.at(sums, (matrix @ centres.T).argmax(axis=1), matrix)
+def _closeness(matrix: np.ndarray, centres: Broadcast) -> Iterator[np.ndarray]:
+    """The cosines of some rows at a time with all centres."""
+    blocks = math.ceil(len(matrix) * len(centres.value) / _CLOSENESSES_AT_ONCE)
+    return (rows @ centres.value.T for rows in np.array_split(matrix, max(blocks, 1)))
+
+
+def _nearest(matrix: np.ndarray, centres: Broadcast) -> np.ndarray:
+    return np.concatenate([closeness.argmax(axis=1) for closeness in _closeness(matrix, centres)])
+
+
+def _sums_by_cell(shard: pa.Table, centres: Broadcast) -> np.ndarray:
+    matrix, sums = unpack(shard["features"]), np.zeros_like(centres.value)
+    np.add.at(sums, _nearest(matrix, centres), matrix)
     return sums
 
 
-def _nearest_cell(centres: np.ndarray) -> Column:
+def _nearest_cell(centres: Broadcast) -> Column:
     @F.arrow_udf("int")
     def nearest_cell(features: pa.Array) -> pa.Array:
-        return pa.array((unpack(features) @ centres.T).argmax(axis=1), pa.int32())
+        return pa.array(_nearest(unpack(features), centres), pa.int32())
 
     return nearest_cell("features")
 
 
-def _margin(queries: DataFrame, filed: DataFrame, centres: np.ndarray, count: int, recall: float) -> float:
+def _margin(queries: DataFrame, filed: DataFrame, centres: np.ndarray, count: int, settings: SearchSettings) -> float:
     """How far behind a query's closest centre a cell may lie and still be needed, from an exact search for a few."""
-    trial = _some_directions(queries, _TRIAL_QUERIES)
+    trial = _some_directions(queries, settings.trial_queries)
     if not len(trial):
         return 0.0
 
@@ -130,16 +160,19 @@ def _margin(queries: DataFrame, filed: DataFrame, centres: np.ndarray, count: in
     matches = filed.mapInArrow(search_exactly, "name long, match string, similarity double, cell int")
     truth = ranked(matches, count, F.max_by("cell", "similarity").alias("cell")).select("name", "cell").collect()
     closeness = trial @ centres.T
-    return float(np.quantile([closeness[query].max() - closeness[query, cell] for query, cell in truth], recall))
+    lags = [closeness[query].max() - closeness[query, cell] for query, cell in truth]
+    return float(np.quantile(lags, settings.recall, method="higher"))
 
 
-def _cells_to_visit(centres: np.ndarray, margin: float, ample: np.ndarray) -> Column:
-    @F.arrow_udf("array<int>")
-    def cells_to_visit(features: pa.Array) -> pa.Array:
-        closeness = unpack(features) @ centres.T
+def _cells_to_visit(centres: Broadcast, margin: float, ample: np.ndarray) -> Column:
+    def visits(closeness: np.ndarray) -> pa.Array:
         reach = np.minimum(closeness.max(axis=1) - margin, closeness.max(axis=1, where=ample, initial=-np.inf))
         visited = closeness >= reach[:, None] - 1e-6
         offsets = np.concatenate([[0], np.cumsum(visited.sum(axis=1))])
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.nonzero(visited)[1].astype(np.int32))
 
+    @F.arrow_udf("array<int>")
+    def cells_to_visit(features: pa.Array) -> pa.Array:
+        return pa.concat_arrays([visits(closeness) for closeness in _closeness(unpack(features), centres)])
+
     return cells_to_visit("features")

@@ -19,6 +19,10 @@ _FEWEST_ROWS = 32
 _FAN_IN = 16
 
 
+class ConvergenceError(RuntimeError):
+    """A fit has used up its passes without settling."""
+
+
 def shard_count(rows: int, fewest_rows: int = _FEWEST_ROWS) -> int:
     """Enough shards that each fits a task's memory. The cluster's size plays no part, so results repeat."""
     whole_sets = _USUAL_SHARDS * math.ceil(rows / (_USUAL_SHARDS * ROWS_PER_SHARD))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,9 +12,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.arrays import first_of_best, packed_direction, to_matrix, unit_rows
 from ledgerspark.functions.rows import is_labelled
 from ledgerspark.functions.vectors import has_direction, is_zero
-from ledgerspark.learning.search import approximate_search
-from ledgerspark.learning.tiles import exact_search
-from ledgerspark.operators.joins import lookup
+from ledgerspark.learning.search import SearchSettings, approximate_search
 from ledgerspark.runtime import materialize
 from ledgerspark.schemas import ID
 
@@ -22,7 +22,7 @@ CENTROIDS_TO_SEND = 1_000
 _CLOSEST = "struct<category: string, similarity: double>"
 
 
-def nearest_labelled(analytics: DataFrame, count: int = 5, **search_options) -> DataFrame:
+def nearest_labelled(analytics: DataFrame, count: int = 5, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """For each description of an unlabelled row: the labelled descriptions closest to it in meaning."""
     vector = F.col("text_embedding")
     points = materialize(
@@ -35,7 +35,7 @@ def nearest_labelled(analytics: DataFrame, count: int = 5, **search_options) ->
         .distinct()
     )
     queries, candidates = (points.where(side).drop("labelled") for side in ("NOT labelled", "labelled"))
-    return approximate_search(queries, candidates, count, **search_options).select(
+    return approximate_search(queries, candidates, count, settings).select(
         F.col("name").alias("normalized_desc"), "rank", F.col("match").alias("neighbour_desc"), "similarity"
     )
 
@@ -57,24 +57,22 @@ def label_centroids(analytics: DataFrame) -> DataFrame:
 def closest_centroids(analytics: DataFrame, centroids_to_send: int = CENTROIDS_TO_SEND) -> DataFrame:
     """Each unlabelled row with the `category` whose centroid has the highest cosine `similarity` to it.
 
-    Up to `centroids_to_send` centroids go to the rows. With more, both sides meet in bounded tiles.
+    The centroids go to the rows, `centroids_to_send` in each pass, and the rows keep their best so far.
     """
     vector = F.col("text_embedding")
-    rows = analytics.where(~is_labelled() & has_direction(vector))
-    centroids = label_centroids(analytics)
-    few = centroids.orderBy("category").limit(centroids_to_send + 1).collect()
-    if len(few) <= centroids_to_send:
-        return rows.select(ID, _closest(vector, few).alias("closest")).select(ID, "closest.*")
-    packed = rows.select(ID, packed_direction(vector).alias("features"))
-    named = materialize(packed.withColumn("name", F.sha2("features", 256)))
-    offered = centroids.select(F.col("category").alias("name"), packed_direction(F.col("centroid")).alias("features"))
-    best = exact_search(named.select("name", "features").distinct(), materialize(offered), count=1)
-    return lookup(named, best, ["name"]).select(ID, F.col("match").alias("category"), "similarity")
+    unlabelled = analytics.where(~is_labelled() & has_direction(vector))
+    rows = unlabelled.select(ID, vector, F.lit(None).cast(_CLOSEST).alias("closest"))
+    centroids = label_centroids(analytics).orderBy("category").toLocalIterator()
+    while some := list(islice(centroids, centroids_to_send)):
+        stays = F.col("closest.similarity") >= F.col("rival.similarity") - 1e-12
+        better = F.when(stays, F.col("closest")).otherwise(F.col("rival"))
+        rows = rows.withColumn("rival", _closest(vector, some)).withColumn("closest", better).drop("rival")
+        if len(some) == centroids_to_send:
+            rows = materialize(rows)
+    return rows.select(ID, "closest.*")
 
 
 def _closest(vector: Column, centroids: list) -> Column:
-    if not centroids:
-        return F.lit(None).cast(_CLOSEST)
     categories = [row.category for row in centroids]
     directions = unit_rows(np.array([row.centroid for row in centroids]))
 

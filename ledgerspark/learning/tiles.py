@@ -43,16 +43,6 @@ def matches_within_cells(
     return _search_tiles(queries, candidates, count)
 
 
-def exact_search(queries: DataFrame, candidates: DataFrame, count: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Each query name's `count` most similar candidate names, for candidates few enough to be one cell."""
-    one_cell = {
-        "cell": F.lit(0),
-        "query_tiles": F.lit(queries.count() // tile_size + 1).cast("long"),
-        "candidate_tiles": F.lit(candidates.count() // tile_size + 1).cast("long"),
-    }
-    return ranked(_search_tiles(queries.withColumns(one_cell), candidates.withColumns(one_cell), count), count)
-
-
 def ranked(matches: DataFrame, count: int, *extra: Column) -> DataFrame:
     """Each name's `count` best matches with their `rank`. A pair that was found twice keeps its best similarity."""
     pairs = matches.groupBy("name", "match").agg(F.max("similarity").alias("similarity"), *extra)

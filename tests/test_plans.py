@@ -37,8 +37,9 @@ def test_filters_reach_the_scan(spark, odd_data, name):
     assert PUSHED_FILTERS[name] in plan_of(all_queries()[name](spark, odd_data))
 
 
-def test_a_search_among_few_candidates_needs_no_join(spark, odd_data):
-    assert not re.search("Join|Cartesian", plan_of(all_queries()["nearest_labelled_descriptions"](spark, odd_data)))
+def test_the_neighbour_search_joins_by_keys_only(spark, odd_data):
+    plan = plan_of(all_queries()["nearest_labelled_descriptions"](spark, odd_data))
+    assert not re.search("NestedLoop|Cartesian", plan)
 
 
 def test_the_reporting_view_reads_no_vectors_and_does_not_shuffle(spark, odd_data):

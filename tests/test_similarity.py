@@ -4,8 +4,13 @@ from collections import defaultdict
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from ledgerspark.functions.arrays import unit_rows
+from ledgerspark.learning.clusters import unlabelled_clusters
+from ledgerspark.learning.search import SearchSettings, in_cells
+from ledgerspark.learning.shards import ConvergenceError
 from ledgerspark.learning.similarity import closest_centroids, nearest_labelled
 from ledgerspark.plans import predictions
 from ledgerspark.schemas import ANALYTICS, ID, VECTOR_SIZE
@@ -34,10 +39,10 @@ def all_similarities(data):
 
 
 @pytest.mark.parametrize("data", ["odd", "medium"], indirect=True)
-@pytest.mark.parametrize("options", [{}, {"cell_size": 25, "tile_size": 40}], ids=["usual", "many_cells"])
-def test_neighbours_are_true_and_nearly_always_the_closest(spark, data, options):
+@pytest.mark.parametrize("settings", [SearchSettings(), SearchSettings(tile_size=40)], ids=["usual", "many_tiles"])
+def test_neighbours_are_true_and_nearly_always_the_closest(spark, data, settings):
     truth, found = all_similarities(data), defaultdict(list)
-    for row in records(nearest_labelled(read_analytics(spark, data), **options).orderBy("rank")):
+    for row in records(nearest_labelled(read_analytics(spark, data), settings=settings).orderBy("rank")):
         found[row["normalized_desc"]].append(row)
     assert found.keys() == truth.keys()
     hits = []
@@ -58,7 +63,7 @@ def test_a_text_with_scattered_vectors_reports_its_best_one_however_little_is_se
         for n, vector in enumerate(vectors)
     ]
     truth = all_similarities(write_tables(tmp_path, transaction_analytics=rows))
-    found = records(nearest_labelled(frame(spark, ANALYTICS, rows), recall=0.0, cell_size=15, tile_size=40))
+    found = records(nearest_labelled(frame(spark, ANALYTICS, rows), settings=SearchSettings(recall=0.0, tile_size=40)))
     assert len(found) == 5 * len(truth)
     for row in found:
         assert row["similarity"] == pytest.approx(truth[row["normalized_desc"]][row["neighbour_desc"]], abs=1e-6)
@@ -72,21 +77,42 @@ def test_with_few_candidates_all_are_neighbours(spark, tile_size):
         stored("C", normalized_desc="SHOP", text_embedding=axis(1), user_feedback_cat=""),
         stored("D", normalized_desc="", text_embedding=axis(0, -1.0), user_feedback_cat="Food"),
     ]
-    found = nearest_labelled(frame(spark, ANALYTICS, rows), cell_size=1, tile_size=tile_size)
+    found = nearest_labelled(frame(spark, ANALYTICS, rows), settings=SearchSettings(tile_size=tile_size))
     assert values(found, "rank", "neighbour_desc", "similarity") == [(1, "SHOP", 1), (2, "", -1)]
 
 
 def test_many_texts_with_one_vector_tie_by_name(spark):
     twins = [stored("T", normalized_desc=f"{n:03d}", text_embedding=axis(0), user_feedback_cat="") for n in range(200)]
-    found = nearest_labelled(frame(spark, ANALYTICS, [*twins, stored("T", text_embedding=axis(0))]), tile_size=50)
+    rows = frame(spark, ANALYTICS, [*twins, stored("T", text_embedding=axis(0))])
+    found = nearest_labelled(rows, settings=SearchSettings(tile_size=50))
     assert values(found, "neighbour_desc") == ["000", "001", "002", "003", "004"]
 
 
-def test_centroids_that_are_too_many_to_send_give_the_same_answers(spark, odd_data):
+def test_the_share_of_pairs_compared_falls_as_the_data_grows(spark):
+    draw = np.random.default_rng(0)
+    space = draw.normal(size=(6, VECTOR_SIZE))
+
+    def directions(size):
+        units = unit_rows(draw.normal(size=(size, 6)) @ space).astype(np.float32)
+        return spark.createDataFrame(pa.table({"name": map(str, range(size)), "features": map(bytes, units)}))
+
+    def share(size):
+        routed, filed, _ = in_cells(directions(200), directions(size), 5)
+        return routed.select("cell").join(filed.select("cell"), "cell").count() / (200 * size)
+
+    assert share(8_000) < 0.4 * share(250)
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, odd_data):
+    with pytest.raises(ConvergenceError):
+        unlabelled_clusters(read_analytics(spark, odd_data), unsettled=-1.0, max_passes=1)
+
+
+def test_centroids_that_take_several_passes_give_the_same_answers(spark, odd_data):
     analytics = read_analytics(spark, odd_data)
     sent, tiled = (values(closest_centroids(analytics, most), ID, "category", "similarity") for most in (1_000, 2))
     assert [row[:2] for row in tiled] == [row[:2] for row in sent]
-    assert [row[2] for row in tiled] == pytest.approx([row[2] for row in sent], abs=1e-6)
+    assert [row[2] for row in tiled] == pytest.approx([row[2] for row in sent], abs=1e-12)
 
 
 @pytest.mark.parametrize("data", ["odd", "medium"], indirect=True)
