@@ -16,7 +16,7 @@ from ledgerspark.functions.text import stable_bucket
 from ledgerspark.learning.classifier import Classifier, NetworkSettings
 from ledgerspark.learning.examples import held_back, text_examples, vector_examples
 from ledgerspark.learning.training import PLAIN_NETWORK, Fit, Trial, train, train_together
-from ledgerspark.operators.joins import lookup
+from ledgerspark.operators.joins import salted_lookup
 from ledgerspark.operators.quality import averaged_metrics
 from ledgerspark.operators.training_sets import is_held_out
 from ledgerspark.runtime import spread
@@ -90,5 +90,5 @@ def latest_month_backtest(
     verdicts = spread(distinct.where("tested")).withColumn(
         "top", top_or_null(model, embedded(F.col("normalized_desc"), embedder))
     )
-    tested = lookup(texts.where(is_test & F.lit(model is not None)), verdicts, ["normalized_desc"])
+    tested = salted_lookup(texts.where(is_test & F.lit(model is not None)), verdicts, ["normalized_desc"])
     return tested.select(ID, "normalized_desc", "label", "text_seen", *prediction_columns())

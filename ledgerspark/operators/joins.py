@@ -44,11 +44,13 @@ def lookup(
     return rows.withColumn(_ROUTE, route).join(table, equal, how).drop(_ROUTE, *theirs.values())
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left `lookup` that first counts the keys of `rows`, which are read from files, and salts the hot ones.
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", strategy: str | None = None
+) -> DataFrame:
+    """A `lookup` that first counts the keys of `rows`, which are read from files, and salts the hot ones.
 
     Adaptive execution goes by shuffled bytes. It overlooks a hot key whose rows compress to almost
-    nothing, or become wide only through the join.
+    nothing, or become wide only through the join. `strategy` is a join hint for `table`.
     """
     route = F.xxhash64(*keys)
     per_salt = F.greatest(F.lit(ROWS_PER_SALT), rows.agg(F.count("*")).scalar() / _MOST_HOT_KEYS)
@@ -62,7 +64,8 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     # Going by the row's place also parts exact copies.
     one_salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return lookup(salted(rows, one_salt), salted(table, every_salt), [*keys, "_salt"]).drop("_salt")
+    copies = salted(table, every_salt).hint(strategy) if strategy else salted(table, every_salt)
+    return lookup(salted(rows, one_salt), copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def broadcast_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,6 +73,11 @@ def broadcast_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) ->
     return lookup(rows, F.broadcast(table), keys)
 
 
+def lookup_for(table: DataFrame) -> Join:
+    """The left lookup that suits the measured size of `table`. Both give the same rows."""
+    return broadcast_lookup if fits_broadcast(table) else salted_lookup
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the uncompressed size of `table`. Its size on disk says little, as vectors compress very well."""
     size = table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0]

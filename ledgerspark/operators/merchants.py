@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.rows import is_labelled
 from ledgerspark.functions.text import is_filled, merchant_key
 from ledgerspark.operators.components import connected_components
-from ledgerspark.operators.joins import lookup
+from ledgerspark.operators.joins import lookup, salted_lookup
 from ledgerspark.runtime import materialize, spread
 from ledgerspark.schemas import ID
 
@@ -28,7 +28,7 @@ def categories_by_history(analytics: DataFrame) -> DataFrame:
         F.max("votes").alias("votes"),
         (F.max("votes") / F.sum("votes")).alias("vote_share"),
     )
-    return lookup(keyed.where(~is_labelled()).select(ID, "merchant_key"), winners, ["merchant_key"], "inner")
+    return salted_lookup(keyed.where(~is_labelled()).select(ID, "merchant_key"), winners, ["merchant_key"], "inner")
 
 
 def spelling_groups(analytics: DataFrame) -> DataFrame:

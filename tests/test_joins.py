@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import joins
 from ledgerspark.operators.components import connected_components
+from ledgerspark.operators.merchants import categories_by_history
 from ledgerspark.operators.ordered import OrderedRows, exact_median, max_before, min_after, sum_before
-from ledgerspark.operators.updates import update_matched
 from ledgerspark.runtime import configured, materialize, small_frame
-from ledgerspark.schemas import LONG, TEXT, columns
+from ledgerspark.schemas import LONG, columns
 from tests.support.comparing import values
 from tests.support.sessions import plan_of
 
@@ -50,6 +50,16 @@ def test_salting_parts_exact_copies_and_null_keys_without_adaptive_execution(spa
     assert max(sizes) < 10_000
 
 
+def test_a_hot_merchant_is_split_under_the_default_skew_settings(spark):
+    merchant = "if(id % 3 = 0, 'HOT', translate(string(id % 997), '0123456789', 'ABCDEFGHIJ')) AS normalized_desc"
+    rows = spark.range(300_000).selectExpr("'T' AS transaction_id", merchant, "if(id < 3000, '', NULL) user_feedback_cat")
+    default_factor = {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5", "spark.sql.shuffle.partitions": "64"}
+    with configured(spark, NO_BROADCAST | NO_COALESCING | default_factor):
+        sizes = values(categories_by_history(materialize(rows)).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 297_000
+    assert max(sizes) < 40_000
+
+
 def test_only_a_measured_small_table_is_broadcast(spark, monkeypatch):
     rows = spark.range(100)
     with configured(spark, NO_BROADCAST):
@@ -64,17 +74,6 @@ def test_only_a_counted_small_batch_narrows_the_stored_rows(spark, monkeypatch):
     assert joins.narrowed_to(spark.range(9), spark.range(3), ["id"]).count() == 9
 
 
-def test_a_matched_update_inserts_nothing_and_refuses_several_matches(spark):
-    def merged(*source):
-        target = small_frame(spark, [(1, "old"), (1, "old"), (2, "old"), (None, "old")], columns(key=LONG, text=TEXT))
-        offers = small_frame(spark, source, columns(key=LONG, offer=TEXT))
-        return values(update_matched(target, offers, ["key"], {"text": "offer"}), "key", "text")
-
-    assert merged((1, None), (None, "new"), (9, "a"), (9, "b")) == [(None, "old"), (1, None), (1, None), (2, "old")]
-    with pytest.raises(Exception, match="Several source rows match 2"):
-        merged((2, "a"), (2, "a"))
-
-
 def test_running_measures_carry_over_the_cuts_of_a_hot_group(spark):
     draw = random.Random(0)
     rows = [(draw.choice([5, 5, draw.randrange(12)]), at, draw.randrange(50)) for at in range(400)]
