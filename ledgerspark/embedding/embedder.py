@@ -17,6 +17,11 @@ Answers = Sequence[Sequence[float] | None] | np.ndarray
 Embedder = Callable[[list[str]], Answers]
 
 
+def name_of(embedder: object) -> str:
+    """What a store records with the embedder's vectors: its `name`, or else that of its function or class."""
+    return getattr(embedder, "name", None) or getattr(embedder, "__name__", type(embedder).__name__)
+
+
 def checked_vectors(answers: Answers, requested: int) -> tuple[np.ndarray, np.ndarray]:
     """An embedder's answers as a matrix, and which rows are the zero fallback for an answer without values."""
     if len(answers) != requested:
@@ -27,7 +32,10 @@ def checked_vectors(answers: Answers, requested: int) -> tuple[np.ndarray, np.nd
     is_fallback = sizes == 0
     if is_fallback.any():
         answers = [np.zeros(VECTOR_SIZE) if empty else answer for answer, empty in zip(answers, is_fallback)]
-    return np.asarray(answers, dtype=np.float64).reshape(requested, VECTOR_SIZE), is_fallback
+    vectors = np.asarray(answers, dtype=np.float64).reshape(requested, VECTOR_SIZE)
+    if not np.isfinite(vectors).all():
+        raise ValueError("The embedder returned a value that is missing or not finite.")
+    return vectors, is_fallback
 
 
 def embedded(text: Column, embedder: Embedder = trigram_vectors) -> Column:

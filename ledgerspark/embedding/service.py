@@ -2,26 +2,70 @@
 
 from __future__ import annotations
 
-import logging
 import random
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from itertools import count
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
-from ledgerspark.embedding.embedder import Answers, Embedder, checked_vectors
+from ledgerspark.embedding.embedder import Embedder, checked_vectors
 from ledgerspark.functions.arrays import from_matrix
-from ledgerspark.schemas import DOUBLE, FLAG, INT, TEXT, VECTOR, columns
+from ledgerspark.operators.ordered import OrderedRows, sum_before
+from ledgerspark.runtime import materialize
+from ledgerspark.schemas import DOUBLE, FLAG, INSTANT, INT, LONG, TEXT, VECTOR, columns
 
 # Texts by which an error is known to be a quota refusal.
 QUOTA_MARKERS = ("429", "RESOURCE_EXHAUSTED", "Quota exceeded")
 
-ANSWERS = columns(
-    normalized_desc=TEXT, vector=VECTOR, is_fallback=FLAG, batch_size=INT, calls=INT, waited_seconds=DOUBLE
+_CALL = columns(
+    call_no=INT, called_at=INSTANT, vectors_returned=INT, error_text=TEXT, outcome=TEXT, waited_seconds=DOUBLE
 )
+REPLIES = columns(
+    normalized_desc=TEXT,
+    rows=LONG,
+    text_embedding=VECTOR,
+    is_fallback=FLAG,
+    batch_no=LONG,
+    batch_size=INT,
+    calls=ArrayType(_CALL),
+)
+
+
+class Batch(list):
+    """The texts of one request. A client that wants a request id finds `batch_no` and `try_no` here."""
+
+    def __init__(self, texts: Iterable[str], batch_no: int = 1, try_no: int = 1):
+        super().__init__(texts)
+        self.batch_no = batch_no
+        self.try_no = try_no
+
+
+class Call(NamedTuple):
+    """One call for a batch. Its outcome is 'answered', 'retried' or 'failed', and the wait came after it."""
+
+    call_no: int
+    called_at: datetime
+    vectors_returned: int | None
+    error_text: str | None
+    outcome: str
+    waited_seconds: float
+
+
+class Reply(NamedTuple):
+    """The calls for a batch and, unless the last one failed, its `checked_vectors`."""
+
+    calls: list[Call]
+    vectors: np.ndarray | None = None
+    is_fallback: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
@@ -38,10 +82,6 @@ class RetryRules:
         """Seconds to wait after that many refusals in a row, given as a number or as a column."""
         return self.pause + self.wait_per_refusal * refusals
 
-    def waits(self) -> Iterator[float]:
-        """The wait before each retry that one batch is allowed."""
-        return (self.least_wait(n) + random.uniform(0, self.jitter) for n in range(1, self.max_retries + 1))
-
 
 @dataclass(frozen=True)
 class EmbeddingService:
@@ -68,41 +108,61 @@ class EmbeddingService:
         """The least gap that each lane leaves after a call, refused or not."""
         return 60 / (self.calls_per_minute // self.open_lanes) if self.calls_per_minute else 0.0
 
-    def embed(self, texts: DataFrame) -> DataFrame:
-        """For each of the distinct `normalized_desc` in `texts`: its vector, and what its batch took."""
-        schema = to_arrow_schema(ANSWERS)
+    def embed(self, batched: DataFrame, try_no: int = 1, fail_fast: bool = False) -> DataFrame:
+        """The `REPLIES` to texts that are `in_batches`.
 
-        def run_lane(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks:
-                for batch in pa.table(chunk).to_batches(max_chunksize=self.rules.batch_size):
-                    yield pa.record_batch(self._embed_batch(batch.column(0).to_pylist()), schema=schema)
+        A batch that fails leaves its texts without a vector and stops no other, unless `fail_fast` is set.
+        """
+        schema = to_arrow_schema(REPLIES)
 
-        lanes = texts.select("normalized_desc").repartition(self.open_lanes)
-        return lanes.mapInArrow(run_lane, ANSWERS)
-
-    def request(self, texts: list[str]) -> tuple[Answers, list[float]]:
-        """The answers to one batch and the wait after each call. Only quota refusals are retried."""
-        waited = []
-        for wait in self.rules.waits():
+        def run_lane(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in (batch for chunk in chunks for batch in chunk.to_pylist()):
+                texts, size = batch["normalized_desc"], len(batch["rows"])
+                calls, vectors, is_fallback = self.request(Batch(texts, batch["batch_no"], try_no))
+                if vectors is None and fail_fast:
+                    raise RuntimeError(calls[-1].error_text)
+                answers = [[None] * size] * 2 if vectors is None else [from_matrix(vectors), is_fallback]
+                about_batch = [[value] * size for value in (batch["batch_no"], size, list(map(tuple, calls)))]
+                yield pa.record_batch([texts, batch["rows"], *answers, *about_batch], schema=schema)
+
+        members = F.sort_array(F.collect_list(F.struct("normalized_desc", "rows"))).alias("members")
+        batches = batched.groupBy("batch_no").agg(members).select("batch_no", "members.normalized_desc", "members.rows")
+        return batches.repartition(self.open_lanes).mapInArrow(run_lane, REPLIES)
+
+    def request(self, texts: list[str]) -> Reply:
+        """Call until the batch is answered. Only quota refusals are retried, with growing waits."""
+        calls = []
+        for call_no in count(1):
+            called_at = datetime.now(timezone.utc)
             try:
-                return self._call_and_pause(texts, waited)
+                answer = checked_vectors(self.call(texts), len(texts))
             except Exception as error:
-                if not any(marker in str(error) for marker in QUOTA_MARKERS):
-                    raise
-                logging.getLogger(__name__).info("%s refused a batch: %s", self.name, error)
-                waited.append(self._wait(wait))
-        return self._call_and_pause(texts, waited)
-
-    def _call_and_pause(self, texts: list[str], waited: list[float]) -> tuple[Answers, list[float]]:
-        return self.call(texts), [*waited, self._wait(self.rules.pause)]
+                if call_no > self.rules.max_retries or not any(marker in str(error) for marker in QUOTA_MARKERS):
+                    return Reply([*calls, Call(call_no, called_at, None, str(error), "failed", self._wait(0.0))])
+                wait = self.rules.least_wait(call_no) + random.uniform(0, self.rules.jitter)
+                calls.append(Call(call_no, called_at, None, str(error), "retried", self._wait(wait)))
+            else:
+                calls.append(Call(call_no, called_at, len(texts), None, "answered", self._wait(self.rules.pause)))
+                return Reply(calls, *answer)
 
     def _wait(self, seconds: float) -> float:
         seconds = max(seconds, self.seconds_between_calls)
-        self.sleep(seconds)
+        if seconds:
+            self.sleep(seconds)
         return seconds
 
-    def _embed_batch(self, texts: list[str]) -> list:
-        answers, waited = self.request(texts)
-        vectors, is_fallback = checked_vectors(answers, len(texts))
-        about_batch = [[value] * len(texts) for value in (len(texts), len(waited), sum(waited))]
-        return [texts, from_matrix(vectors), is_fallback, *about_batch]
+
+def in_batches(texts: DataFrame, batch_size: int) -> DataFrame:
+    """Give distinct `texts` (normalized_desc, rows) a `batch_no` from 1, so that only the last batch is short."""
+    placed = OrderedRows.of(texts, [], ["normalized_desc"]).running(place=sum_before(F.lit(1))).frame()
+    batch_no = F.floor(F.col("place") / batch_size) + 1
+    return materialize(placed.select("normalized_desc", "rows", batch_no.alias("batch_no")))
+
+
+def logged_calls(replies: DataFrame) -> DataFrame:
+    """One row for each call behind the `replies`, with `texts_sent` and the `rows_filled` by its vectors."""
+    batches = replies.groupBy("batch_no").agg(
+        F.count("*").alias("texts_sent"), F.sum("rows").alias("rows"), F.first("calls").alias("calls")
+    )
+    calls = batches.select("batch_no", "texts_sent", "rows", F.inline("calls"))
+    return calls.withColumn("rows_filled", F.when(F.col("outcome") == "answered", F.col("rows")).otherwise(0))

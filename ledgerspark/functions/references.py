@@ -1,0 +1,45 @@
+"""The `vector` column of a stored transaction: where its vector lies, how healthy it is and who made it.
+
+That is enough to tell what work a row waits for, so none of these tests reads a vector. They are never null.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ledgerspark.schemas import VECTOR_REFERENCE
+
+REFERENCE_KEY = ("batch_no", "vector_key")
+
+# The embedder of vectors that came from outside the store.
+IMPORTED = "imported"
+
+
+def reference() -> Column:
+    """The reference to a row of the vectors table."""
+    return F.struct(*VECTOR_REFERENCE.names)
+
+
+def reference_key() -> list[Column]:
+    return [F.col("vector")[name].alias(name) for name in REFERENCE_KEY]
+
+
+def has_vector() -> Column:
+    return _has_health("wrong_size", "not_finite", "zero", "ok")
+
+
+def has_model_input() -> Column:
+    """Whether a classifier can take the vector: full size and finite."""
+    return _has_health("zero", "ok")
+
+
+def has_sound_vector() -> Column:
+    """Whether the vector is a model input and not the all-zero fallback."""
+    return _has_health("ok")
+
+
+def awaits_vector() -> Column:
+    return F.col("normalized_desc").isNotNull() & ~has_vector()
+
+
+def _has_health(*states: str) -> Column:
+    return F.coalesce(F.col("vector.health").isin(*states), F.lit(False))

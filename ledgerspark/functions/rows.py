@@ -46,10 +46,5 @@ def needs_prediction() -> Column:
     return ~is_predicted() & is_embedded()
 
 
-def is_scorable() -> Column:
-    """Whether the row needs a prediction and has a vector that a model can take."""
-    return ~is_predicted() & is_model_input(F.col("text_embedding"))
-
-
 def is_trainable() -> Column:
     return is_labelled() & is_model_input(F.col("text_embedding"))

@@ -52,6 +52,12 @@ def health(vector: Column) -> Column:
     )
 
 
+def content_key(vector: Column) -> Column:
+    """128 bits that stand for the vector. Spark's hash passes over null values, so such vectors are spelled out."""
+    spelled = F.when(F.array_contains(vector, math.nan).isNull() | F.isnan(F.array_max(vector)), vector.cast("string"))
+    return F.md5(F.concat_ws(" ", F.xxhash64(vector), F.xxhash64(F.lit(1), vector), spelled))
+
+
 def zero_vector() -> Column:
     """What a text gets when the embedder answered without values."""
     return F.array_repeat(F.lit(0.0), VECTOR_SIZE)

@@ -1,18 +1,54 @@
-"""A dry run: how many rows each stage would take in and let through, without changing a table."""
+"""Accounting for rows: what each stage would take in and let through, and what a finished run did."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.references import has_vector
 from ledgerspark.functions.rows import is_embedded, is_labelled
+from ledgerspark.jobs.categorize import STAGES
 from ledgerspark.operators.cleaning import is_bad
 from ledgerspark.operators.joins import absent_from
-from ledgerspark.runtime import cached
-from ledgerspark.schemas import ID, LINE
+from ledgerspark.runtime import cached, tuned
+from ledgerspark.schemas import FLAG, ID, INT, LINE, LONG, columns
 from ledgerspark.sources.stage_log import StageLog
+from ledgerspark.sources.store import Store
+
+RUN_SUMMARY = columns(
+    run_no=INT,
+    loaded_files=LONG,
+    rejected_files=LONG,
+    staged_rows=LONG,
+    bad_rows=LONG,
+    inserted_rows=LONG,
+    embedded_rows=LONG,
+    first_scored_rows=LONG,
+    table_rows=LONG,
+    gate_rows=LONG,
+    gate_passed=FLAG,
+    correct_rows=LONG,
+)
+
+
+def store_totals(store: Store) -> Row:
+    """How many files the store has loaded and rejected, and how many rows it has, has scored and has right."""
+    is_right = has_vector() & (F.col("predicted_category") == F.col("user_feedback_cat"))
+    with tuned(store.spark):
+        files = store.file_verdicts.read().agg(F.count_if("accepted"), F.count_if(~F.col("accepted"))).first()
+        rows = store.transactions.read().agg(F.count("*"), F.count("scored_by"), F.count_if(is_right)).first()
+    return Row("loaded", "rejected", "rows", "scored", "correct")(*files, *rows)
+
+
+def summarize_run(log: StageLog, run_id: int, before: Row, after: Row) -> tuple:
+    """A finished run's `RUN_SUMMARY`, from its log and the `store_totals` before and after it."""
+    stages = ("load_staging", "insert_new", "embed", "gate")
+    load, insert, embed, gate = (log.last_try(run_id, STAGES.index(stage) + 1) for stage in stages)
+    files = after.loaded - before.loaded, after.rejected - before.rejected
+    work = load.rows_out, insert.rows_rejected, insert.rows_out, embed.rows_out, after.scored - before.scored
+    return run_id, *files, *work, after.rows, gate.rows_in, gate.outcome == "success", after.correct
 
 
 def log_row_counts(log: StageLog, staged: DataFrame, stored: DataFrame) -> int:
-    """Log the stages validate, dedupe, insert, embed and gate with their counts. Returns the run's id."""
+    """A dry run: log the stages validate, dedupe, insert, embed and gate with their counts. Returns the run's id."""
     traits = F.struct(
         F.col("txn_description").isNotNull().alias("embeddable"), F.col("category_label").isNotNull().alias("labelled")
     )

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import astuple, dataclass, field
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from ledgerspark.embedding.embedder import Embedder
 from ledgerspark.embedding.service import EmbeddingService
 from ledgerspark.embedding.trigrams import trigram_vectors
-from ledgerspark.jobs.embedding import embed_pending
+from ledgerspark.jobs.embedding import Attempt, embed_pending
 from ledgerspark.jobs.inserting import insert_staged
 from ledgerspark.jobs.loading import load_folder, wait_for_files
 from ledgerspark.jobs.modelling import check_gate, score_stored, train_model
-from ledgerspark.jobs.writes import Counts
 from ledgerspark.learning.classifier import NetworkSettings
 from ledgerspark.operators.backlog import MIN_TRAINING_ROWS
-from ledgerspark.sources.stage_log import StageTry
+from ledgerspark.sources.stage_log import Counts, StageTry
 from ledgerspark.sources.store import Store
 from ledgerspark.sources.table import Update
 
@@ -58,7 +57,6 @@ class RunSettings:
     min_training_rows: int = MIN_TRAINING_ROWS
     require_model: bool = False
     network: NetworkSettings = NetworkSettings()
-    learn_empty_label: bool = True
     rescore: bool = False
     retries: int = 1
 
@@ -78,20 +76,22 @@ def categorize(
     settings: RunSettings | None = None,
     run_id: int | None = None,
     should_stop: Callable[[str], bool] = lambda stage: False,
+    last_stage: str = STAGES[-1],
 ) -> RunReport:
     """Run the stages in order, logging every try. A stage that fails is retried, and then its error is raised.
 
     Without a `landing` folder the run starts from what is staged. To resume a stopped or failed run,
     pass its `run_id`: finished stages are skipped, going by the log alone. `should_stop` is asked with
-    the stage's name after each stage and between the writes of the embedding stage.
+    the stage's name after each stage and between the writes of the embedding stage. A run also ends,
+    ready to be resumed, after `last_stage`.
     """
     run = _Run(store, landing, settings or RunSettings(), run_id or store.log.next_run_id(), should_stop)
-    for stage in STAGES:
+    for stage in STAGES[: STAGES.index(last_stage) + 1]:
         if run.succeeded(stage) and stage not in _CATALOG_STAGES:
             continue
         if run.attempt(stage).outcome == "stopped" or should_stop(stage):
-            return RunReport(run.run_id, stage == STAGES[-1], run.scoring)
-    return RunReport(run.run_id, True, run.scoring)
+            break
+    return RunReport(run.run_id, stage == STAGES[-1], run.scoring)
 
 
 @dataclass
@@ -130,10 +130,10 @@ class _Run:
         self.store.create_tables()
 
     def load_staging(self, entry: StageTry) -> None:
-        _note(entry, load_folder(self.store, self.landing, self.settings.run_time) if self.landing else Counts())
+        entry.note(load_folder(self.store, self.landing, self.settings.run_time) if self.landing else Counts())
 
     def insert_new(self, entry: StageTry) -> None:
-        _note(entry, insert_staged(self.store, self.settings.run_time, self.settings.strict_loads))
+        entry.note(insert_staged(self.store, self.settings.run_time, self.settings.strict_loads))
 
     def embed(self, entry: StageTry) -> None:
         def should_stop() -> bool:
@@ -141,12 +141,13 @@ class _Run:
                 entry.outcome = "stopped"
             return entry.outcome == "stopped"
 
-        update = embed_pending(self.store, self.settings.embedder, self.settings.embedding_writes, should_stop)
-        _note(entry, Counts(update.changed_rows, update.changed_rows))
+        attempt = Attempt(self.run_id, entry.try_no, self.settings.embedding_writes, should_stop)
+        update = embed_pending(self.store, self.settings.embedder, attempt)
+        entry.note(Counts(update.changed_rows, update.changed_rows))
 
     def gate(self, entry: StageTry) -> None:
-        gate = check_gate(self.store, self.settings.min_training_rows)
-        _note(entry, Counts(gate.rows, gate.rows if gate.passed else 0))
+        gate = check_gate(self.store.transactions.read(), self.settings.min_training_rows)
+        entry.note(Counts(gate.rows, gate.rows if gate.passed else 0))
         if not gate.passed:
             if self.settings.require_model:
                 raise TrainingDataError(str(gate))
@@ -154,22 +155,17 @@ class _Run:
 
     def train(self, entry: StageTry) -> None:
         if self.succeeded("gate"):
-            fit = train_model(self.store, self.settings.network, self.settings.learn_empty_label)
-            rows = sum(fit.class_rows.values())
-            _note(entry, Counts(rows, rows))
+            rows = train_model(self.store, self.settings.network)
+            entry.note(Counts(rows, rows))
         else:
             entry.outcome = "skipped"
 
     def score_merge(self, entry: StageTry) -> None:
         model_id = self.store.models.model_id() if self.succeeded("train") else 0
         self.scoring = score_stored(self.store, self.settings.rescore, model_id)
-        _note(entry, Counts(self.scoring.changed_rows, self.scoring.changed_rows))
+        entry.note(Counts(self.scoring.changed_rows, self.scoring.changed_rows))
         if not model_id:
             entry.outcome = "skipped"
 
     def publish_view(self, entry: StageTry) -> None:
         self.store.publish_view()
-
-
-def _note(entry: StageTry, counts: Counts) -> None:
-    entry.rows_in, entry.rows_out, entry.rows_rejected = astuple(counts)

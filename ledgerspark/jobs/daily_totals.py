@@ -1,41 +1,37 @@
 """A table of totals per posting day, kept up to date for late rows without recomputing the other days."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.jobs.writes import upsert
+from ledgerspark.runtime import tuned
 from ledgerspark.schemas import DATE, LONG, MONEY, columns
 from ledgerspark.sources.store import Store
 from ledgerspark.sources.table import Table
 
 DAILY_TOTALS = columns(posting_date=DATE, stored_rows=LONG, added_rows=LONG, total_amount=MONEY)
 
-_COUNTED_MARK = "analytics_version"
-
 
 def refresh_daily_totals(store: Store) -> Table:
     """Bring the totals up to the analytics table, replacing only the days that gained rows.
 
     `stored_rows` is what a day had at the first refresh, and `added_rows` what it has gained since.
-    Days are counted anew rather than increased, so a repeat changes nothing.
+    Row counts come from the files' footers, so only the partitions of those days are read.
     """
-    totals = store.table("daily_totals", DAILY_TOTALS, partition_by="posting_date")
-    version, counted = store.analytics.version(), totals.version().marks.get(_COUNTED_MARK)
-    rows, marks = store.analytics.read(version.folders), {_COUNTED_MARK: version.number}
-    if counted is None:
-        totals.append(_by_day(rows).withColumns({"stored_rows": F.col("n_rows"), "added_rows": F.lit(0)}), marks)
-    elif written := version.written_after(counted):
-        # The calendar bounds this broadcast, and Spark uses it to skip the folders of all other days.
-        touched = F.broadcast(store.analytics.read(written).select("posting_date").distinct())
-        days = _by_day(rows.join(touched, "posting_date", "left_semi"))
-        before = days.join(totals.read().drop("total_amount"), "posting_date", "left").fillna(0)
-        added = F.col("n_rows") - F.col("stored_rows")
-        gained = before.where(added != F.col("added_rows")).withColumn("added_rows", added)
-        upsert(totals, gained.drop("n_rows"), ["posting_date"], marks)
+    totals, rows = store.table("daily_totals", DAILY_TOTALS), store.transactions.read()
+    before = totals.read()
+    sizes = rows.groupBy("posting_date").count().join(before, "posting_date", "left")
+    gained = sizes.where("NOT count <=> stored_rows + added_rows")
+    with tuned(store.spark):
+        # The calendar bounds this list.
+        days = [day for (day,) in gained.select(F.col("posting_date").cast("string")).collect()]
+    if days:
+        is_touched = F.expr(f"posting_date IN ({', '.join(f'DATE {day!r}' for day in days)})")
+        stored = F.zeroifnull("stored_rows") if totals.is_written() else F.col("n_rows")
+        recounted = (
+            rows.where(is_touched)
+            .groupBy("posting_date")
+            .agg(F.count("*").alias("n_rows"), F.sum("transaction_amount").alias("total_amount"))
+            .join(before.select("posting_date", "stored_rows"), "posting_date", "left")
+            .withColumns({"stored_rows": stored, "added_rows": F.col("n_rows") - stored})
+        )
+        totals.replace(before.where(~is_touched).unionByName(recounted.drop("n_rows")))
     return totals
-
-
-def _by_day(transactions: DataFrame) -> DataFrame:
-    return transactions.groupBy("posting_date").agg(
-        F.count("*").alias("n_rows"), F.sum("transaction_amount").alias("total_amount")
-    )

@@ -1,136 +1,157 @@
-"""Giving a vector to every described transaction that has none."""
+"""Giving a vector to every described transaction that has none.
+
+Each distinct text is embedded once, and the vectors are appended in portions as they come. Only then
+are the waiting rows pointed at them, so a stop at any moment loses one portion's work at most.
+"""
 
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Callable
-from functools import partial, reduce
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.embedding.embedder import Embedder, embedded
-from ledgerspark.embedding.service import EmbeddingService
+from ledgerspark.embedding.embedder import Embedder, embedded, name_of
+from ledgerspark.embedding.service import EmbeddingService, in_batches, logged_calls
 from ledgerspark.embedding.trigrams import trigram_vectors
-from ledgerspark.functions.rows import needs_vector
-from ledgerspark.functions.vectors import has_direction
-from ledgerspark.operators.joins import absent_from, narrowed_to, salted_lookup, set_where
-from ledgerspark.operators.updates import with_text_vectors, without_vectors
-from ledgerspark.runtime import task_count, temporary_table
+from ledgerspark.functions.references import IMPORTED, awaits_vector, reference
+from ledgerspark.functions.vectors import health
+from ledgerspark.jobs.merging import merge
+from ledgerspark.operators.joins import absent_from, narrowed_to
+from ledgerspark.operators.updates import embedders_of, with_text_vectors, without_unfit_vectors
+from ledgerspark.runtime import materialize, task_count, temporary_table, tuned
 from ledgerspark.sources.store import Store
-from ledgerspark.sources.table import Located, Update
-from ledgerspark.sources.versions import Marks
+from ledgerspark.sources.table import Update
 
 # 300 MB of vectors.
-ROWS_PER_TASK = 50_000
-ROWS_PER_WRITE = 1_000_000_000
-TEXTS_PER_WRITE = 150_000
+TEXTS_PER_TASK = 50_000
+TEXTS_PER_WRITE = 100_000_000
+BATCHES_PER_WRITE = 10_000
 
-_EMBEDDED_MARK = "embedded_version"
 
+class EmbeddingError(RuntimeError):
+    """A service left some texts unanswered. The vectors that it did give are stored."""
 
-def embed_pending(
-    store: Store,
-    embedder: Embedder | EmbeddingService = trigram_vectors,
-    least_writes: int = 1,
-    should_stop: Callable[[], bool] = lambda: False,
-) -> Update:
-    """Embed the waiting rows; `embedded_now` marks them. Stored vectors stay as they are.
 
-    The work is published in at least `least_writes` steps, and `should_stop` is asked between them.
-    What is published is no longer waiting, so a restart goes on from there. Folders that a finished
-    run has been through are not searched again.
-    """
-    table, version = store.analytics, store.analytics.version()
-    pending = table.locate(lambda rows: rows.where(needs_vector()), version.marks.get(_EMBEDDED_MARK, 0))
-    steps, updates = _steps(pending, least_writes), []
-    for number, step in enumerate(steps, 1):
-        if updates and should_stop():
-            break
-        marks = {_EMBEDDED_MARK: version.number + number} if number == len(steps) else None
-        updates.append(_embed_folders(store, step, embedder, marks))
-    return reduce(operator.add, updates)
+class EmbedderMismatch(RuntimeError):
+    """Vectors of different embedders cannot be compared, and a model only understands those it learned from."""
 
 
-def requeue_vectors(store: Store, everything: bool = False) -> Update:
-    """Let the next run embed and score again the rows whose vector is the fallback, of the wrong size or broken.
+@dataclass(frozen=True)
+class Attempt:
+    """How one call goes about it: its name in the log of service calls, and when it may stop.
 
-    Such a vector otherwise stays for good. Before changing the embedder, requeue `everything`.
+    The vectors are appended in at least `least_writes` portions, and `should_stop` is asked between them.
     """
-    answers = store.text_vectors
-    answers.rewrite(answers.locate(lambda rows: rows.where("is_fallback")), lambda rows: rows.where("NOT is_fallback"))
-    unfit = F.lit(True) if everything else ~has_direction(F.col("text_embedding"))
-    clear = partial(without_vectors, unfit=unfit)
-    return store.analytics.update(store.analytics.locate(lambda rows: clear(rows).where("requeued")), clear)
 
+    run_id: int = 0
+    try_no: int = 1
+    least_writes: int = 1
+    should_stop: Callable[[], bool] = lambda: False
 
-def with_vectors(store: Store, rows: DataFrame, embedder: Embedder | EmbeddingService, count: int) -> DataFrame:
-    """Give a vector to the waiting ones among `count` transactions that are read from files.
 
-    A plain function runs after the rows have been gathered by day, so no new vector is shuffled. A
-    service is asked once for each text, and its answers are kept in the store for later runs.
-    """
-    if isinstance(embedder, EmbeddingService):
-        return _with_fetched_vectors(store, rows, embedder)
-    # The hash scatters days with few rows; the row's place lets a cut fall inside a large group of copies.
-    order = [F.xxhash64("posting_date"), *store.analytics.order, F.monotonically_increasing_id()]
-    placed = rows.repartitionByRange(task_count(store.spark, count, ROWS_PER_TASK), *order)
-    return _with_computed_vectors(placed, embedder)
+@dataclass(frozen=True)
+class Answers:
+    """The `vector` reference of each answered `normalized_desc`, and why others have none."""
 
+    references: DataFrame
+    failure: str | None
 
-def fetch_vectors(
-    store: Store, rows: DataFrame, service: EmbeddingService, texts_per_write: int = TEXTS_PER_WRITE
-) -> int:
-    """Ask the service for the descriptions of `rows` that it has not answered before. Returns how many.
+    def check(self) -> None:
+        if self.failure:
+            raise EmbeddingError(self.failure)
 
-    Answers are written in portions, so a failure wastes the calls of one portion at most.
+
+def embed_pending(
+    store: Store, embedder: Embedder | EmbeddingService = trigram_vectors, attempt: Attempt = Attempt()
+) -> Update:
+    """Embed the waiting rows; `embedded_now` marks them. Stored vectors stay as they are.
+
+    If a service fails on some batches, the other rows are filled before the error is raised.
     """
-    texts = absent_from(rows.select("normalized_desc").distinct(), _fetched(store, service), ["normalized_desc"])
-    # Sorted by a hash, so that the statistics of the files let each portion skip the rest.
-    hashed = texts.withColumn("share", F.pmod(F.xxhash64("normalized_desc"), F.lit(2**32)) / 2**32)
-    with temporary_table(hashed.sortWithinPartitions("share")) as unknown:
-        portions, answered = math.ceil(unknown.count() / texts_per_write), 0
-        for number in range(portions):
-            portion = unknown.where((F.col("share") >= number / portions) & (F.col("share") < (number + 1) / portions))
-            answered += store.text_vectors.append(service.embed(portion).withColumn("embedder", F.lit(service.name)))
-    return answered
+    refuse_other_embedders(store, embedder)
+    with tuned(store.spark):
+        answers = embed_texts(store, store.transactions.read().where(awaits_vector()), embedder, attempt)
+        update = merge(store, answers.references, with_text_vectors, F.col("embedded_now"))
+    answers.check()
+    return update
 
 
-def _embed_folders(
-    store: Store, pending: Located, embedder: Embedder | EmbeddingService, marks: Marks | None
-) -> Update:
-    table, is_service = store.analytics, isinstance(embedder, EmbeddingService)
-    count = table.read(pending).count()
-    if not is_service and 2 * sum(pending.values()) < count:
-        # Evening out a minority's work is not worth shuffling the vectors of all the others.
-        return table.update(pending, lambda rows: _with_computed_vectors(rows, embedder), marks)
-    return table.rewrite(pending, lambda rows: with_vectors(store, rows, embedder, count), marks, gather=is_service)
+def refuse_other_embedders(store: Store, embedder: Embedder | EmbeddingService) -> None:
+    """Fail if the transactions have vectors of another embedder. That of imported vectors is not known."""
+    with tuned(store.spark):
+        if others := embedders_of(store.transactions.read()) - {IMPORTED, name_of(embedder)}:
+            raise EmbedderMismatch(f"The store has vectors of {min(others)}; switch it to {name_of(embedder)} first.")
+
 
+def requeue_vectors(store: Store) -> Update:
+    """Let the next run embed and score again the rows whose vector is all zero, of the wrong size or not finite.
 
-def _with_computed_vectors(rows: DataFrame, embedder: Embedder) -> DataFrame:
-    vector = embedded(F.when(F.col("embedded_now"), F.col("normalized_desc")), embedder)
-    return set_where(rows, "embedded_now", needs_vector(), {"text_embedding": vector})
+    Such a vector otherwise stays for good.
+    """
+    return store.transactions.update(without_unfit_vectors(store.transactions.read()), F.col("requeued"))
 
 
-def _with_fetched_vectors(store: Store, rows: DataFrame, service: EmbeddingService) -> DataFrame:
-    """Only the waiting rows and the answers to their texts take part in the join."""
-    waiting = rows.where(needs_vector())
-    fetch_vectors(store, waiting, service)
-    # Vectors compress so well that their size on disk would tempt Spark into a broadcast.
-    answers = narrowed_to(_fetched(store, service), waiting, ["normalized_desc"]).hint("merge")
-    unanswered = F.raise_error(F.lit("Fewer vectors came back than rows were waiting for one."))
-    checked = F.when(F.col("embedded_now"), F.col("text_embedding")).otherwise(unanswered)
-    filled = with_text_vectors(waiting, answers, salted_lookup).withColumn("text_embedding", checked)
-    return filled.unionByName(rows.where(~needs_vector()).withColumn("embedded_now", F.lit(False)))
+def embed_texts(
+    store: Store,
+    rows: DataFrame,
+    embedder: Embedder | EmbeddingService,
+    attempt: Attempt = Attempt(),
+    reuse: bool = True,
+) -> Answers:
+    """Make sure that the vectors table has the descriptions of `rows`.
+
+    With `reuse`, the embedder is spared the texts for which it gave a sound vector before.
+    """
+    first_batch = store.vectors.last_batch() + 1
 
+    def answered(texts: DataFrame) -> DataFrame:
+        own = store.vectors.read_from(1 if reuse else first_batch).where(F.col("embedder") == name_of(embedder))
+        usable = own.where((F.col("health") == "ok") | (F.col("batch_no") >= first_batch))
+        return narrowed_to(usable, texts, ["normalized_desc"])
 
-def _fetched(store: Store, service: EmbeddingService) -> DataFrame:
-    return store.text_vectors.read().where(F.col("embedder") == service.name).select("normalized_desc", "vector")
+    with temporary_table(rows.groupBy("normalized_desc").agg(F.count("*").alias("rows"))) as texts:
+        unknown = absent_from(texts, answered(texts), ["normalized_desc"])
+        fetch = _fetch if isinstance(embedder, EmbeddingService) else _compute
+        failure = fetch(store, unknown, embedder, attempt)
+        references = answered(texts).groupBy("normalized_desc").agg(F.max(reference()).alias("vector"))
+        return Answers(materialize(references), failure)
 
 
-def _steps(pending: Located, least: int) -> list[Located]:
-    """The folders dealt out to as many steps as their waiting rows call for."""
-    folders = sorted(pending)
-    count = max(1, min(len(folders), max(least, math.ceil(sum(pending.values()) / ROWS_PER_WRITE))))
-    return [{folder: pending[folder] for folder in folders[start::count]} for start in range(count)]
+def _compute(store: Store, texts: DataFrame, embedder: Embedder, attempt: Attempt) -> None:
+    # Sorted by a hash, so that the statistics of the files let each portion skip the rest.
+    hashed = texts.withColumn("share", F.pmod(F.xxhash64("normalized_desc"), F.lit(2**32)) / 2**32)
+    with temporary_table(hashed.sortWithinPartitions("share")) as unknown:
+        count = unknown.count()
+        portions = min(max(math.ceil(count / TEXTS_PER_WRITE), attempt.least_writes), count)
+        for number in range(portions):
+            if number and attempt.should_stop():
+                break
+            portion = unknown.where((F.col("share") >= number / portions) & (F.col("share") < (number + 1) / portions))
+            dealt = portion.repartition(task_count(store.spark, count // portions, TEXTS_PER_TASK))
+            _keep(store, dealt.withColumn("text_embedding", embedded(F.col("normalized_desc"), embedder)), embedder)
+
+
+def _fetch(store: Store, texts: DataFrame, service: EmbeddingService, attempt: Attempt) -> str | None:
+    """Ask the service, and log every call. Returns what went wrong, if any batch failed."""
+    batched = in_batches(texts, service.rules.batch_size)
+    batches = math.ceil(batched.count() / service.rules.batch_size)
+    step, failure = max(min(BATCHES_PER_WRITE, batches // attempt.least_writes), 1), None
+    for first in range(1, batches + 1, step):
+        if first > 1 and attempt.should_stop():
+            break
+        portion = batched.where(F.col("batch_no").between(first, first + step - 1))
+        with temporary_table(service.embed(portion, attempt.try_no)) as replies:
+            _keep(store, replies.where(F.isnotnull("text_embedding")), service)
+            stamps = {"run_id": F.lit(attempt.run_id), "try_no": F.lit(attempt.try_no)}
+            store.embedding_calls.append(logged_calls(replies).withColumns(stamps))
+            if unanswered := replies.where(F.isnull("text_embedding")).select("calls.error_text").first():
+                failure = f"{service.name} failed on some batches, among others with: {unanswered.error_text[-1]}"
+    return failure
+
+
+def _keep(store: Store, vectors: DataFrame, embedder: Embedder | EmbeddingService) -> None:
+    about = {"vector_key": F.md5("normalized_desc"), "health": health(F.col("text_embedding"))}
+    store.vectors.append(vectors.withColumns(about | {"embedder": F.lit(name_of(embedder))}))

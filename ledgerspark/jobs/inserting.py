@@ -2,66 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.jobs.writes import Counts, append_missing
 from ledgerspark.operators import cleaning
 from ledgerspark.operators.joins import lookup
-from ledgerspark.runtime import cached
-from ledgerspark.schemas import LINE
+from ledgerspark.runtime import cached, small_frame, temporary_table
+from ledgerspark.schemas import INSERTED_BATCHES, STAGING
+from ledgerspark.sources.stage_log import Counts
 from ledgerspark.sources.store import Store
-from ledgerspark.sources.versions import Marks
 
-# Fewer rows than this are not shuffled by day on their way in, since embedding rewrites them next.
-ROWS_WORTH_PARTITIONING = 5_000_000
 
-_STAGING_MARK = "staging_version"
+def insert_staged(store: Store, run_time: datetime, strict: bool = False) -> Counts:
+    """Insert from the part of staging that no earlier insert has seen."""
+    insert = insert_whole_loads if strict else insert_new
+    return work_off_staging(store, lambda staged: insert(store, staged, run_time))
 
 
-def unseen_staging(store: Store) -> tuple[DataFrame | None, Marks]:
-    """The part of staging that no insert has seen, if any, and the marks that record it as seen.
+def work_off_staging(store: Store, insert: Callable[[DataFrame], Counts]) -> Counts:
+    """Hand the unseen batches of staging to `insert`, and then note them as seen.
 
-    The marks are to be published together with the inserted rows, so that the two cannot disagree.
+    After a stop in between they are handed over again, which is harmless since stored ids are skipped.
     """
-    staging = store.staging.version()
-    folders = staging.written_after(store.analytics.version().marks.get(_STAGING_MARK, 0))
-    return store.staging.read(folders) if folders else None, {_STAGING_MARK: staging.number}
-
-
-def insert_staged(store: Store, run_time: datetime, strict: bool = False) -> Counts:
-    """Insert from the part of staging that no earlier insert has seen."""
-    staged, marks = unseen_staging(store)
-    if staged is None:
+    progress, newest = store.inserted_batches, store.staging.last_batch()
+    seen = progress.read().agg(F.max("batch_no")).first()[0] if progress.is_written() else 0
+    if newest <= seen:
         return Counts()
-    insert = insert_whole_loads if strict else insert_new
-    return insert(store, staged, run_time, marks)
+    counts = insert(store.staging.read_from(seen + 1).drop("batch_no"))
+    progress.append(small_frame(store.spark, [(newest,)], INSERTED_BATCHES))
+    return counts
 
 
-def insert_new(store: Store, staged: DataFrame, run_time: datetime, marks: Marks | None = None) -> Counts:
+def insert_new(store: Store, staged: DataFrame, run_time: datetime) -> Counts:
     """Quarantine the bad rows and insert each id that is not stored yet, once."""
     rows_in, rejected = staged.count(), quarantine(store, staged)
-    new = cleaning.new_transactions(staged, store.analytics.read(), run_time)
-    return Counts(rows_in, store.analytics.append(new, marks, plain=rows_in < ROWS_WORTH_PARTITIONING), rejected)
+    new = cleaning.new_transactions(staged, store.transactions.read(), run_time)
+    return Counts(rows_in, store.transactions.append(new), rejected)
 
 
-def insert_whole_loads(store: Store, staged: DataFrame, run_time: datetime, marks: Marks | None = None) -> Counts:
+def insert_whole_loads(store: Store, staged: DataFrame, run_time: datetime) -> Counts:
     """Strict mode: one bad new row refuses its whole load, and the other loads go in with all their repeats."""
     with (
-        cached(cleaning.mark_known(staged, store.analytics.read())) as marked,
+        temporary_table(cleaning.mark_known(staged, store.transactions.read())) as marked,
         cached(cleaning.load_verdicts(marked)) as verdicts,
     ):
-        append_missing(store.load_verdicts, verdicts, ["load_id"])
+        store.load_verdicts.append_missing(verdicts)
         refused = F.when(~F.col("accepted"), F.col("staged_rows"))
         rows_in, rows_refused = (total or 0 for total in verdicts.agg(F.sum("staged_rows"), F.sum(refused)).first())
         due = lookup(marked.where("NOT known"), verdicts.where("accepted").select("load_id"), ["load_id"], "left_semi")
-        new = cleaning.cleaned(due, run_time)
-        inserted = store.analytics.append(new, marks, plain=rows_in < ROWS_WORTH_PARTITIONING)
+        inserted = store.transactions.append(cleaning.cleaned(due, run_time))
     return Counts(rows_in, inserted, rows_refused)
 
 
 def quarantine(store: Store, staged: DataFrame) -> int:
     """Add the faulty lines that the quarantine does not have yet. Returns how many."""
-    return append_missing(store.quarantine, cleaning.bad_lines(staged), LINE)
+    return store.quarantine.append_missing(cleaning.bad_lines(staged.select(*STAGING.names)))

@@ -3,24 +3,21 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
 from datetime import datetime
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.csv_lines import line_fields
-from ledgerspark.jobs.writes import Counts, append_missing
 from ledgerspark.operators.file_checks import file_verdicts, is_data_line, malformed_lines
-from ledgerspark.operators.joins import absent_from, lookup
-from ledgerspark.runtime import cached, tuned
-from ledgerspark.sources.deliveries import list_files, numbered, read_lines
+from ledgerspark.operators.joins import absent_from, broadcast_if_small, lookup
+from ledgerspark.runtime import cached, temporary_table, tuned
+from ledgerspark.schemas import LINE, SEEN_FILES
+from ledgerspark.sources.deliveries import blank_lines, file_id, list_files, numbered, read_lines
 from ledgerspark.sources.files import Folder
+from ledgerspark.sources.stage_log import Counts
 from ledgerspark.sources.store import Store
 
-FILES_PER_WRITE = 100_000
-
 
 def wait_for_files(spark: SparkSession, folder: str, timeout_seconds: float, poll_seconds: float = 30.0) -> None:
     """Return once the folder holds anything; fail if it stays empty for `timeout_seconds`."""
@@ -31,48 +28,46 @@ def wait_for_files(spark: SparkSession, folder: str, timeout_seconds: float, pol
         time.sleep(min(poll_seconds, timeout_seconds))
 
 
-def load_folder(
-    store: Store, folder: str, loaded_at: datetime | None = None, files_per_write: int = FILES_PER_WRITE
-) -> Counts:
-    """Load the files under `folder` that have no verdict yet. The others are not even opened."""
-    counts = Counts()
-    with tuned(store.spark):
-        unseen = absent_from(list_files(store.spark, folder), store.file_verdicts.read(), ["file_id"])
-        lines = cache(lambda: read_lines(store.spark, folder))
-        for file_ids in _pages(unseen, files_per_write):
-            # The id comes from file metadata, so this filter prunes files before they are read.
-            counts += load_lines(store, lines().where(f"file_id IN ({', '.join(map(str, file_ids))})"), loaded_at)
+def load_folder(store: Store, folder: str, loaded_at: datetime | None = None) -> Counts:
+    """Load the files under `folder` that are new or have changed. Files older than all of those are not opened."""
+    listed = list_files(store.spark, folder)
+    new = lookup(listed, store.seen_files.read(), SEEN_FILES.names, "left_anti", nulls_match=True)
+    with tuned(store.spark), temporary_table(new) as unseen:
+        files, oldest = unseen.agg(F.count("*"), F.min(F.unix_micros("modified_at"))).first()
+        if not files:
+            return Counts()
+        lines = read_lines(store.spark, folder, F.timestamp_micros(F.lit(oldest).cast("long")))
+        counts = load_lines(store, lines.unionByName(blank_lines(unseen)), loaded_at)
+        store.seen_files.append(unseen)
     return counts
 
 
 def load_lines(store: Store, raw_lines: DataFrame, loaded_at: datetime | None = None) -> Counts:
-    """Stage the accepted files among `raw_lines`, and record the faulty lines and a verdict for every file.
+    """Record a verdict and the faulty lines for every file among `raw_lines`, and stage the accepted ones.
 
-    Each of the three writes skips what its own table already has, so a stop between them is harmless.
+    A verdict names the batch of staging that its file is about to join. So when a file is read again,
+    after a stop or because it was touched, only the batches from there on need a search for its lines.
     """
-    with numbered(raw_lines) as lines, cached(file_verdicts(lines)) as verdicts:
-        refused = F.when(~F.col("accepted"), F.col("data_lines"))
-        lines_in, lines_refused = verdicts.agg(F.sum("data_lines"), F.sum(refused)).first()
-        staged_files = store.staging.read().select(F.col("load_id").alias("file_id"))
-        due = absent_from(verdicts.where("accepted").select("file_id"), staged_files, ["file_id"])
-        parsed = lookup(lines.where(is_data_line()), due, ["file_id"], "left_semi").select(
-            line_fields(F.col("line_text")).alias("fields"),
-            F.col("file_id").alias("load_id"),
-            "line_no",
-            (F.lit(loaded_at) if loaded_at else F.current_timestamp()).alias("loaded_at"),
+    with (
+        numbered(raw_lines) as lines,
+        cached(file_verdicts(lines).withColumn("file_id", file_id(F.col("digest")))) as verdicts,
+    ):
+        earlier = store.file_verdicts.near(verdicts).select("file_id", "staging_batch")
+        fresh = F.when(F.isnull("staging_batch"), F.col("data_lines"))
+        lines_in, lines_refused, oldest_batch, all_accepted = (
+            verdicts.join(earlier, "file_id", "left")
+            .agg(F.sum(fresh), F.sum(F.when(~F.col("accepted"), fresh)), F.min("staging_batch"), F.every("accepted"))
+            .first()
         )
-        staged = store.staging.append(parsed.select("fields.*", "load_id", "line_no", "loaded_at"))
-        if lines_refused:
-            append_missing(store.malformed_lines, malformed_lines(lines), ["file_id", "line_no"])
-        append_missing(store.file_verdicts, verdicts, ["file_id"])
-    return Counts(lines_in or 0, staged, lines_refused or 0)
+        store.file_verdicts.append_missing(verdicts.withColumn("staging_batch", F.lit(store.staging.last_batch() + 1)))
 
-
-def _pages(files: DataFrame, size: int) -> Iterator[list[int]]:
-    """All ids of `files` in ascending order, at most `size` at a time."""
-    rest = files
-    while page := [row.file_id for row in rest.orderBy("file_id").take(size)]:
-        yield page
-        if len(page) < size:
-            return
-        rest = files.where(F.col("file_id") > page[-1])
+        judged = lookup(lines, broadcast_if_small(verdicts.select("file", "file_id", "accepted")), ["file"], "inner")
+        if not all_accepted:
+            store.malformed_lines.append_missing(malformed_lines(judged))
+        due = judged.where(F.col("accepted") & is_data_line()).withColumnRenamed("file_id", "load_id")
+        if oldest_batch:
+            due = absent_from(due, store.staging.read_from(oldest_batch), LINE)
+        stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
+        parsed = due.withColumns({"fields": line_fields(F.col("line_text")), "loaded_at": stamp})
+        staged = store.staging.append(parsed.select("fields.*", *LINE, "loaded_at", "arrival"))
+    return Counts(lines_in or 0, staged, lines_refused or 0)

@@ -1,8 +1,8 @@
 """Merging labels, predictions, vectors and taxonomy changes into the analytics table.
 
-Each source is reduced to one row per key and cached. A first pass over narrow columns finds the
-folders it touches, and a second rewrites those: without any shuffle if the source is measured to be
-small enough for a broadcast, and otherwise with hot keys salted. Nothing is inserted or deleted.
+Each source is reduced to one narrow row per key and joined to the narrow transactions: by broadcast if
+it is measured to be small enough, and otherwise with hot keys salted. No merge rewrites a stored
+vector, inserts or deletes, and each shows whole or not at all.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.jobs.writes import append_missing
+from ledgerspark.functions.vectors import checksum
 from ledgerspark.operators import taxonomy, updates
 from ledgerspark.operators.feedback import deciding_events
-from ledgerspark.operators.joins import Join, broadcast_lookup, fits_broadcast, lookup, narrowed_to, salted_lookup
+from ledgerspark.operators.joins import Join, lookup, lookup_for, narrowed_to
 from ledgerspark.operators.scores import newest_predictions
 from ledgerspark.runtime import cached
 from ledgerspark.schemas import ID
@@ -27,26 +27,28 @@ from ledgerspark.sources.taxonomy import current_terms, valid_versions
 
 def backfill_labels(store: Store, staged: DataFrame) -> Update:
     """Give unlabelled rows the label that came with a later delivery of their id."""
-    return _merge(store, updates.late_labels(staged), updates.with_late_labels, F.col("backfilled"))
+    return merge(store, updates.late_labels(staged), updates.with_late_labels, F.col("backfilled"))
 
 
 def merge_feedback(store: Store, feedback: DataFrame) -> Update:
-    """Apply each id's latest decision. Events without a stored id are set aside."""
-    stored_ids = narrowed_to(store.analytics.read().select(ID), feedback, [ID]).distinct()
-    unmatched = lookup(feedback, stored_ids, [ID], "left_anti").distinct()
-    append_missing(store.unmatched_feedback, unmatched, ["feedback_id"])
-    return _merge(store, deciding_events(feedback), updates.with_decisions, F.col("feedback_id").isNotNull())
+    """Apply each id's latest decision, unless an earlier merge brought a later one.
+
+    Events without a stored id are set aside.
+    """
+    stored_ids = narrowed_to(store.transactions.read().select(ID), feedback, [ID]).distinct()
+    store.unmatched_feedback.append_missing(lookup(feedback, stored_ids, [ID], "left_anti").distinct())
+    return merge(store, deciding_events(feedback), updates.with_decisions, F.col("decided_now"))
 
 
 def merge_scores(store: Store, scores: DataFrame) -> Update:
     """Fill in missing predictions from raw classifier output; existing ones stay."""
-    return _merge(store, newest_predictions(scores), updates.with_predictions, F.col("merged"))
+    return merge(store, newest_predictions(scores), updates.with_predictions, F.col("merged"))
 
 
 def rescore_from_newest(store: Store, scores: DataFrame) -> Update:
     """Replace the predictions of all ids that the newest model in `scores` has scored."""
     newest = scores.where(F.col("model_id") == F.lit(scores.agg(F.max("model_id")).first()[0]))
-    return _merge(store, newest_predictions(newest), partial(updates.with_predictions, replace=True), F.col("merged"))
+    return merge(store, newest_predictions(newest), partial(updates.with_predictions, replace=True), F.col("merged"))
 
 
 def apply_vector_batch(store: Store, batch: DataFrame) -> Update:
@@ -56,29 +58,27 @@ def apply_vector_batch(store: Store, batch: DataFrame) -> Update:
         refused = lookup(batch, conflicts, [ID], "left_semi").groupBy(ID, "text_embedding")
         counted = refused.agg(F.count("*").alias("copies"))
         store.conflicting_vectors.append(counted.subtract(store.conflicting_vectors.read()))
-        return _merge(store, offers, updates.with_offered_vectors, F.col("outcome").isNotNull())
+        return merge(store, store.analytics.referenced(offers), updates.with_offered_vectors, F.isnotnull("outcome"))
 
 
 def reuse_vectors(store: Store) -> Update:
     """Fill waiting rows with a vector that is already stored for the same description."""
-    donors = updates.vector_donors(store.analytics.read())
-    return _merge(store, donors, updates.with_text_vectors, F.col("embedded_now"))
+    able = updates.possible_donors(store.transactions.read())
+    donors = updates.vector_donors(store.analytics.measured(able, checksum=checksum(F.col("text_embedding"))))
+    return merge(store, donors, updates.with_text_vectors, F.col("embedded_now"))
 
 
 def migrate_to_taxonomy(store: Store, versions: DataFrame) -> Update:
     """Rename labels and predictions to the current taxonomy. Without a valid version nothing changes."""
-    applies = F.lit(not valid_versions(versions).isEmpty())
-    return _merge(store, taxonomy.aliases(current_terms(versions)), taxonomy.migrated, F.col("migrated") & applies)
+    if valid_versions(versions).isEmpty():
+        unchanged = store.transactions.read().withColumn("prediction_cleared", F.lit(False))
+        return store.transactions.update(unchanged, F.lit(False))
+    return merge(store, taxonomy.aliases(current_terms(versions)), taxonomy.migrated, F.col("migrated"))
 
 
-def _merge(
+def merge(
     store: Store, source: DataFrame, apply: Callable[[DataFrame, DataFrame, Join], DataFrame], changed: Column
 ) -> Update:
+    """Update the transactions to `apply(transactions, source, join)`, if that has `changed` any."""
     with cached(source):
-        is_small = fits_broadcast(source)
-
-        def change(rows: DataFrame) -> DataFrame:
-            return apply(rows, source, broadcast_lookup if is_small else salted_lookup)
-
-        located = store.analytics.locate(lambda rows: change(rows).where(changed))
-        return store.analytics.update(located, change, shuffles=not is_small)
+        return store.transactions.update(apply(store.transactions.read(), source, lookup_for(source)), changed)

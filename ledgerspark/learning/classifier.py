@@ -12,8 +12,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.arrays import from_matrix, to_matrix, unit_rows, with_nulls_of
+from ledgerspark.functions.references import IMPORTED
 from ledgerspark.learning.network import Network
-from ledgerspark.sources.files import Editions
+from ledgerspark.sources.files import Folder
 
 
 @dataclass(frozen=True)
@@ -21,11 +22,13 @@ class NetworkSettings:
     """The classifier's shape and how it is trained.
 
     Training stops at the first epoch that does not lower the loss on held-back rows by the share `min_gain`.
+    The fit uses about `max_rows` labelled rows at most, and only the largest classes give up any.
     """
 
     hidden_layers: tuple[int, ...] = (128, 64, 32)
     dropout: float = 0.2
     balance_classes: bool = True
+    max_rows: int = 200_000
     max_epochs: int = 20
     min_gain: float = 0.01
     learning_rate: float = 0.008
@@ -35,11 +38,16 @@ class NetworkSettings:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A network from a vector's direction to `labels`, which are sorted so that ties go to the smallest."""
+    """A network from a vector's direction to `labels`, which are sorted so that ties go to the smallest.
+
+    It understands the vectors of the `embedders` named. `training_digest` stands for the rows it learned from.
+    """
 
     labels: tuple[str, ...]
     network: Network
     settings: NetworkSettings
+    embedders: tuple[str, ...] = (IMPORTED,)
+    training_digest: str | None = None
 
     def top(self, vector: Column) -> Column:
         """(label, prob) of the likeliest class of a full-size, finite vector; null for null."""
@@ -47,8 +55,9 @@ class Classifier:
 
         @F.arrow_udf("struct<label: string, prob: double>")
         def classify(vectors: pa.Array) -> pa.Array:
-            probs = network.probabilities(unit_rows(to_matrix(vectors)))
-            fields = [pa.array(labels).take(probs.argmax(axis=1)), probs.max(axis=1)]
+            blocks = network.probability_blocks(unit_rows(to_matrix(vectors)))
+            best, probs = map(np.concatenate, zip(*((block.argmax(axis=1), block.max(axis=1)) for _, block in blocks)))
+            fields = [pa.array(labels).take(best), probs]
             return with_nulls_of(vectors, pa.StructArray.from_arrays(fields, ["label", "prob"]))
 
         return classify(vector)
@@ -68,28 +77,35 @@ class ModelShelf:
     """A folder of saved classifiers. Saving replaces the one in force at once; older ones stay for audits."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._editions = Editions(spark, path, ".npz")
+        self._folder = Folder(spark, path)
 
     def save(self, model: Classifier) -> int:
-        """Save the model with its labels and settings, and return its id."""
-        about = {"labels": model.labels, "sizes": model.network.sizes, "settings": asdict(model.settings)}
+        """Save the model with its labels, settings and origin, and return its id."""
+        about = vars(model) | {"network": model.network.sizes, "settings": asdict(model.settings)}
         content = io.BytesIO()
         np.savez(content, about=json.dumps(about), parameters=model.network.parameters)
         model_id = self.model_id() + 1
-        self._editions.publish(model_id, content.getvalue())
+        self._folder.publish(_file_name(model_id), content.getvalue())
         return model_id
 
     def model_id(self) -> int:
         """The id of the model in force, or 0."""
-        return self._editions.newest()
+        return max((int(name.partition(".")[0]) for name in self._folder.names()), default=0)
 
     def load(self, model_id: int | None = None) -> Classifier | None:
         """The model in force, or an earlier one; None if none was ever saved."""
         model_id = model_id or self.model_id()
         if not model_id:
             return None
-        saved = np.load(io.BytesIO(self._editions.read(model_id)))
-        about = json.loads(saved["about"].item())
-        settings = {**about["settings"], "hidden_layers": tuple(about["settings"]["hidden_layers"])}
-        network = Network(tuple(about["sizes"]), saved["parameters"])
-        return Classifier(tuple(about["labels"]), network, NetworkSettings(**settings))
+        saved = np.load(io.BytesIO(self._folder.read(_file_name(model_id))))
+        about = json.loads(saved["about"].item(), object_hook=_with_tuples)
+        network = Network(about["network"], saved["parameters"])
+        return Classifier(**about | {"network": network, "settings": NetworkSettings(**about["settings"])})
+
+
+def _file_name(model_id: int) -> str:
+    return f"{model_id:010d}.npz"
+
+
+def _with_tuples(fields: dict) -> dict:
+    return {name: tuple(value) if isinstance(value, list) else value for name, value in fields.items()}

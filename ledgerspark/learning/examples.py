@@ -1,27 +1,26 @@
 """What a network learns from: examples (features, label, part, count).
 
-Equal rows are counted together, so a merchant with a billion rows costs little more than any other.
-The `part` is a small number by which training chooses the rows to fit on and the rows to stop on.
+All labelled rows are counted, but the fit uses a bounded sample of them, in which small classes keep
+every row. Equal rows are counted together, so a merchant with a billion rows costs little more than
+any other. The `part` is a small number by which training chooses the rows to fit on and to stop on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.embedding.embedder import Embedder, embedded
 from ledgerspark.embedding.trigrams import trigram_vectors
 from ledgerspark.functions.arrays import packed_direction, unpack
-from ledgerspark.runtime import spread
-from ledgerspark.schemas import ID
-
-# Bounds the size of a model, which every task receives.
-MAX_CLASSES = 10_000
+from ledgerspark.runtime import small_frame, spread
+from ledgerspark.schemas import DOUBLE, ID, TEXT, columns
 
 _ONE_HELD_BACK_IN = 10
 
@@ -31,57 +30,86 @@ def held_back() -> Column:
     return (F.pmod(F.xxhash64(ID), F.lit(_ONE_HELD_BACK_IN)) == 0).cast("int")
 
 
-def vector_examples(rows: DataFrame, part: Column | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Census:
+    """The sorted `labels`, and all their `rows` by (part, label)."""
+
+    labels: list[str]
+    rows: np.ndarray
+
+    def sampling_rates(self, max_rows: int) -> np.ndarray:
+        """Each class's share in a sample of `max_rows`: the largest classes are cut down to one common size."""
+        sizes = self.rows.sum(axis=0)
+        ascending = np.sort(sizes)
+        quotas = (max_rows - (np.cumsum(ascending) - ascending)) / np.arange(len(sizes), 0, -1)
+        return np.minimum(quotas.max(initial=0) / sizes, 1.0)
+
+
+@dataclass(frozen=True)
+class Examples:
+    """`rows` with a `label` and a `part`, whose features follow from their `source` columns.
+
+    `featured` turns a sample of the rows into `counted` examples with `features`.
+    """
+
+    rows: DataFrame
+    source: Sequence[str]
+    featured: Callable[[DataFrame], DataFrame]
+
+    def census(self, parts: int) -> Census:
+        by_part = F.array(*[F.count_if(F.col("part") == part) for part in range(parts)])
+        classes = sorted(self.rows.groupBy("label").agg(by_part).collect())
+        return Census([label for label, _ in classes], np.array([rows for _, rows in classes]).reshape(-1, parts).T)
+
+    def sample(self, census: Census, max_rows: int) -> DataFrame:
+        """The examples of about `max_rows` rows at most, chosen by a hash. Each row stands for `scale` rows."""
+        spark = self.rows.sparkSession
+        thinned = [pair for pair in zip(census.labels, census.sampling_rates(max_rows).tolist()) if pair[1] < 1]
+        rates = F.broadcast(small_frame(spark, thinned, columns(label=TEXT, rate=DOUBLE)))
+        lot = F.pmod(F.xxhash64(F.lit("sample"), ID, *self.source), F.lit(2**32)) / 2**32
+        chosen = self.rows.join(rates, "label", "left").fillna(1.0, "rate").where(lot < F.col("rate"))
+        return self.featured(chosen).select("features", "label", "part", "count", (1 / F.col("rate")).alias("scale"))
+
+
+def counted(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys, "label", "part", "rate").count()
+
+
+def vector_examples(rows: DataFrame, part: Column | None = None) -> Examples:
     """Examples from rows with a `label` and a `text_embedding`."""
-    features, part = packed_direction(F.col("text_embedding")), held_back() if part is None else part
-    packed = rows.select(features.alias("features"), "label", part.alias("part"))
-    return packed.groupBy(*packed.columns).count()
+
+    def featured(chosen: DataFrame) -> DataFrame:
+        return counted(chosen.withColumn("features", packed_direction(F.col("text_embedding"))), "features")
+
+    return Examples(rows.withColumn("part", held_back() if part is None else part), ["text_embedding"], featured)
 
 
-def text_examples(rows: DataFrame, embedder: Embedder = trigram_vectors) -> DataFrame:
+def text_examples(rows: DataFrame, embedder: Embedder = trigram_vectors) -> Examples:
     """Examples from rows with a `label` and a `normalized_desc`. Texts are counted before they are embedded."""
-    texts = spread(rows.groupBy("normalized_desc", "label", held_back().alias("part")).count())
-    features = packed_direction(embedded(F.col("normalized_desc"), embedder))
-    return texts.select(features.alias("features"), "label", "part", "count")
+
+    def featured(chosen: DataFrame) -> DataFrame:
+        texts = spread(counted(chosen, "normalized_desc"))
+        return texts.withColumn("features", packed_direction(embedded(F.col("normalized_desc"), embedder)))
+
+    return Examples(rows.withColumn("part", held_back()), ["normalized_desc"], featured)
 
 
-def shared_out(examples: DataFrame) -> DataFrame:
+def shared_out(sample: DataFrame) -> DataFrame:
     """The examples with a random but repeatable `order`, by which they are dealt to shards.
 
-    One that stands for many rows is cut into pieces, so that averaging does not drown it in one shard.
+    One that stands for many rows is cut into `pieces`, so that averaging does not drown it in one shard.
     """
-    return examples.withColumn("piece", F.explode(F.sequence(F.lit(1), _pieces()))).select(
+    return sample.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces()))).select(
         "features",
         "label",
         "part",
-        (F.col("count") / _pieces()).alias("count"),
+        (F.col("count") * F.col("scale") / pieces()).alias("count"),
         F.xxhash64("features", "label", "part", "count", "piece").alias("order"),
     )
 
 
-def collect_classes(per_label: DataFrame) -> list[Row]:
-    """Collect a frame with one row per `label`, sorted, refusing more labels than a model can hold."""
-    classes = per_label.orderBy("label").limit(MAX_CLASSES + 1).collect()
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"More than {MAX_CLASSES} different labels: map them to the taxonomy before training.")
-    return classes
-
-
-@dataclass(frozen=True)
-class Census:
-    """The sorted `labels`, the `rows` by (part, label), and how many `pieces` `shared_out` will make."""
-
-    labels: list[str]
-    rows: np.ndarray
-    pieces: int
-
-    @classmethod
-    def of(cls, examples: DataFrame, parts: int) -> Census:
-        by_part = [F.sum(F.when(F.col("part") == part, F.col("count")).otherwise(0)) for part in range(parts)]
-        per_label = examples.groupBy("label").agg(F.array(*by_part).alias("rows"), F.sum(_pieces()).alias("pieces"))
-        classes = collect_classes(per_label)
-        rows = np.array([row.rows for row in classes]).reshape(-1, parts).T
-        return cls([row.label for row in classes], rows, sum(row.pieces for row in classes))
+def pieces() -> Column:
+    return F.ceil(F.sqrt("count") / 2)
 
 
 @dataclass(frozen=True)
@@ -105,7 +133,3 @@ class ShardExamples:
             counts=shard["count"].to_numpy(),
             seed=abs(shard["order"][0].as_py()),
         )
-
-
-def _pieces() -> Column:
-    return F.ceil(F.sqrt("count") / 2)

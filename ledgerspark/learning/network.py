@@ -15,6 +15,7 @@ import numpy as np
 _LEAST_STEPS = 60
 _SMALLEST_BATCH = 64
 _LARGEST_BATCH = 256
+_SCORES_AT_ONCE = 2**22
 _ADAM_DECAYS = (0.9, 0.99)
 
 # Sums of products of multiples of this step are exact in double precision, in any order.
@@ -53,6 +54,12 @@ class Network:
             signal = np.maximum(scores, 0)
         return _softmax(scores)
 
+    def probability_blocks(self, inputs: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The `probabilities` of some rows at a time, so that memory stays bounded however many classes there are."""
+        step = max(_SCORES_AT_ONCE // self.sizes[-1], 1)
+        for start in range(0, max(len(inputs), 1), step):
+            yield slice(start, start + step), self.probabilities(inputs[start : start + step])
+
     def gradient(
         self, inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray, dropout: float, chance: np.random.Generator
     ) -> np.ndarray:

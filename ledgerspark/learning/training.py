@@ -14,14 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerspark.functions.scores import SMALLEST_PROBABILITY
 from ledgerspark.learning.classifier import Classifier, NetworkSettings
-from ledgerspark.learning.examples import Census, ShardExamples, shared_out
+from ledgerspark.learning.examples import Census, Examples, ShardExamples, pieces, shared_out
 from ledgerspark.learning.network import Network
 from ledgerspark.learning.shards import Shards, shard_count, sharded
-from ledgerspark.runtime import cached, tuned
+from ledgerspark.runtime import temporary_table, tuned
 from ledgerspark.schemas import VECTOR_SIZE
 
 # For checks that want plain likelihoods rather than balanced classes.
@@ -51,20 +51,22 @@ class Fit:
     losses: list[tuple[float, float | None]] = field(default_factory=list)
 
 
-def train(examples: DataFrame, settings: NetworkSettings = NetworkSettings()) -> Fit:
+def train(examples: Examples, settings: NetworkSettings = NetworkSettings()) -> Fit:
     """Train one network. Without any example the fit has no model."""
     return train_together(examples, [Trial(settings)])[0]
 
 
-def train_together(examples: DataFrame, trials: Sequence[Trial]) -> list[Fit]:
+def train_together(examples: Examples, trials: Sequence[Trial]) -> list[Fit]:
     """Train the networks of several trials in the same passes over the examples."""
     parts = 1 + max(part for trial in trials for part in (*trial.fit_parts, *trial.stop_parts))
-    with tuned(examples.sparkSession), cached(examples):
-        census = Census.of(examples, parts)
+    with tuned(examples.rows.sparkSession):
+        census = examples.census(parts)
         learners = [_Learner(trial, census) for trial in trials]
-        with sharded(shared_out(examples), shard_count(census.pieces), "order") as shards:
-            while unfinished := [learner for learner in learners if learner.epoch]:
-                _run_epoch(shards, census.labels, unfinished)
+        with temporary_table(examples.sample(census, max(trial.settings.max_rows for trial in trials))) as sample:
+            size = sample.agg(F.sum(pieces())).first()[0] or 0
+            with sharded(shared_out(sample), shard_count(size), "order") as shards:
+                while unfinished := [learner for learner in learners if learner.epoch]:
+                    _run_epoch(shards, census.labels, unfinished)
     return [learner.fit for learner in learners]
 
 
@@ -106,7 +108,8 @@ class _Epoch:
         return np.concatenate([sums, sums.weight * self._improved(shard, targets, weights).parameters])
 
     def _losses(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        own = self.network.probabilities(inputs)[np.arange(len(targets)), targets] * (targets >= 0)
+        blocks = self.network.probability_blocks(inputs)
+        own = np.concatenate([probs[np.arange(len(probs)), targets[rows]] for rows, probs in blocks]) * (targets >= 0)
         return -np.log(np.maximum(own, SMALLEST_PROBABILITY))
 
     def _improved(self, shard: ShardExamples, targets: np.ndarray, weights: np.ndarray) -> Network:

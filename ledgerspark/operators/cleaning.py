@@ -47,8 +47,11 @@ def unrecovered_lines(staged: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def first_good_rows(staged: DataFrame) -> DataFrame:
-    """Each id's earliest row without a fault, so a bad delivery does not block a later good one."""
-    return first_per_key(staged.where(~is_bad()), [ID], LINE)
+    """Each id's earliest row without a fault, so a bad delivery does not block a later good one.
+
+    Loads rank by their `arrival`, where staging records it, and then by id.
+    """
+    return first_per_key(staged.where(~is_bad()), [ID], [name for name in ("arrival", *LINE) if name in staged.columns])
 
 
 def cleaned(good: DataFrame, run_time: datetime) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.csv_lines import LINE_END, header_status, line_fault
+from ledgerspark.functions.csv_lines import LINE_END, header_status
 from ledgerspark.operators.joins import lookup
 from ledgerspark.runtime import materialize
 
@@ -15,22 +15,24 @@ def is_data_line() -> Column:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The numbered lines that keep their file from loading, each with its `reason`."""
-    judged = lines.where(is_data_line()).withColumn("reason", line_fault(F.col("line_text")))
-    return judged.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line_text", "reason")
+    faulty = lines.where(is_data_line() & F.isnotnull("fault"))
+    return faulty.select("file_id", "line_no", "line_text", F.col("fault").alias("reason"))
 
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
-    """Per file: whether it is `accepted`, and if not, its first faulty line and the reason."""
-    judged = lines.withColumn("reason", F.when(is_data_line(), line_fault(F.col("line_text"))))
-    faults = judged.groupBy("file_id", "path", "reason").agg(
-        F.count_if(is_data_line()).alias("data_lines"), F.min("line_no").alias("line_no")
+    """Per `file`: a `digest` of its lines, whether it is `accepted`, and if not, its first faulty line and why."""
+    faults = lines.groupBy("file", "path", F.when(is_data_line(), F.col("fault")).alias("reason")).agg(
+        F.count_if(is_data_line()).alias("data_lines"),
+        F.bit_xor(F.xxhash64("line_no", "line_text")).alias("digest"),
+        F.min("line_no").alias("line_no"),
     )
-    files = faults.groupBy("file_id").agg(
+    files = faults.groupBy("file").agg(
         F.min("path").alias("path"),
+        F.bit_xor("digest").alias("digest"),
         F.sum("data_lines").alias("data_lines"),
         F.min(F.when(F.col("reason").isNotNull(), F.struct("line_no", "reason"))).alias("fault"),
     )
-    return files.select("file_id", "path", F.col("fault").isNull().alias("accepted"), "data_lines", "fault.*")
+    return files.select("file", "path", "digest", F.col("fault").isNull().alias("accepted"), "data_lines", "fault.*")
 
 
 def delivery_audit(files: DataFrame) -> DataFrame:

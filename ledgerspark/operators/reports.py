@@ -1,20 +1,19 @@
 """What analysts read: the reporting view and summaries of it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.amounts import amount_difference
+from ledgerspark.functions.references import has_vector
 from ledgerspark.functions.rows import (
     CATEGORY_SOURCE,
     FINAL_CATEGORY,
     category_source,
     final_category,
-    is_embedded,
     is_labelled,
     is_predicted,
 )
 from ledgerspark.functions.text import merchant_key
-from ledgerspark.functions.vectors import dimensions
 from ledgerspark.operators.joins import broadcast_if_small, lookup, top_per_key
 from ledgerspark.runtime import materialize
 from ledgerspark.schemas import ID
@@ -104,16 +103,15 @@ def daily_coverage(analytics: DataFrame) -> DataFrame:
     )
 
 
-def daily_inventory(analytics: DataFrame) -> DataFrame:
-    """Control totals per posting day, to show that a move or a restart lost and doubled nothing."""
-    return analytics.groupBy("posting_date").agg(
+def daily_inventory(transactions: DataFrame, *more: Column) -> DataFrame:
+    """Control totals of a store per posting day, to show that a move or a restart lost and doubled nothing."""
+    return transactions.groupBy("posting_date").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct(ID).alias("n_ids"),
         F.count_if(is_labelled()).alias("labelled_rows"),
-        F.count_if(is_embedded()).alias("embedded_rows"),
-        F.count_if(is_predicted()).alias("predicted_rows"),
-        F.sum(dimensions(F.col("text_embedding"))).alias("vector_values"),
-        F.sum("transaction_amount").alias("total_amount"),
+        F.count_if(has_vector()).alias("embedded_rows"),
+        F.count_if(is_predicted() | F.isnotnull("scored_by")).alias("predicted_rows"),
+        *more,
     )
 
 

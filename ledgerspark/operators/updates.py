@@ -2,35 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import vectors
-from ledgerspark.functions.rows import is_embedded, is_labelled, is_predicted, needs_vector
+from ledgerspark.functions.references import awaits_vector, has_sound_vector, has_vector
+from ledgerspark.functions.rows import is_labelled, is_predicted
 from ledgerspark.functions.text import is_filled
-from ledgerspark.operators.joins import Join, first_per_key, last_per_key, lookup, narrowed_to, set_where
+from ledgerspark.operators.feedback import DECISION_ORDER
+from ledgerspark.operators.joins import Join, first_per_key, last_per_key, lookup, set_where
 from ledgerspark.runtime import materialize
 from ledgerspark.schemas import ID, LINE
 
 
-def update_matched(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], values: Mapping[str, str], flag: str = "updated"
-) -> DataFrame:
-    """SQL's MERGE with only WHEN MATCHED THEN UPDATE: `values` maps target columns to source columns.
-
-    Like MERGE, it fails when it runs if several source rows match one target row.
-    """
-    offers = source.groupBy(*keys).agg(
-        F.count("*").alias("_matches"), F.first(F.struct(*set(values.values()))).alias("_offer")
-    )
-    complaint = F.concat_ws(" ", F.lit("Several source rows match"), *keys)
-    matched = F.when(F.col("_matches") > 1, F.raise_error(complaint)).otherwise(F.col("_matches") == 1)
-    assigned = {name: F.col("_offer")[origin] for name, origin in values.items()}
-    return set_where(lookup(target, offers, keys), flag, matched, assigned).drop("_matches", "_offer")
-
-
 def late_labels(staged: DataFrame) -> DataFrame:
     """Each id's `late_label`: the last non-empty one delivered."""
     labelled = staged.where(F.col(ID).isNotNull() & is_filled(F.col("category_label")))
@@ -46,11 +30,16 @@ def with_late_labels(analytics: DataFrame, late: DataFrame, join: Join = lookup)
 
 
 def with_decisions(analytics: DataFrame, decisions: DataFrame, join: Join = lookup) -> DataFrame:
-    """Set or clear labels by each id's deciding event; adds its `feedback_id` and whether the label `changed`."""
-    label = F.col("category")
-    joined = join(analytics, decisions.select(ID, "feedback_id", label), [ID])
-    differs = F.col("feedback_id").isNotNull() & ~label.eqNullSafe(F.col("user_feedback_cat"))
-    return set_where(joined, "changed", differs, {"user_feedback_cat": label}).drop(label)
+    """Set or clear labels by each id's deciding event, if that is later than the `decision` which the row has.
+
+    `decided_now` marks those rows, and `changed` the ones whose label differs.
+    """
+    label, offered = F.col("category"), F.col("offered")
+    joined = join(analytics, decisions.select(ID, F.struct(*DECISION_ORDER).alias("offered"), label), [ID])
+    is_later = F.coalesce(offered > F.col("decision"), offered.isNotNull())
+    decided = set_where(joined, "decided_now", is_later, {"decision": offered})
+    differs = F.col("decided_now") & ~label.eqNullSafe(F.col("user_feedback_cat"))
+    return set_where(decided, "changed", differs, {"user_feedback_cat": label}).drop(label, offered)
 
 
 def with_predictions(
@@ -82,54 +71,51 @@ def category_moves(merged: DataFrame) -> DataFrame:
 
 
 def vector_offers(batch: DataFrame) -> DataFrame:
-    """Per id of a vector batch: its `offered` vector and the `outcome` of applying it.
+    """Per id of a vector batch: the `outcome` of applying it, and the `text_embedding` that its rows get.
 
-    Several rows for one id are a 'conflict'; a row without values calls for the 'fallback'.
+    Several rows for one id are a 'conflict'; a row without values calls for the all-zero 'fallback'.
     """
     ids = batch.groupBy(ID).agg(F.count("*").alias("rows"), F.first("text_embedding").alias("vector"))
-    is_single = F.col("rows") == 1
-    outcome = (
-        F.when(~is_single, "conflict").when(vectors.has_values(F.col("vector")), "updated").otherwise("fallback")
-    )
-    return ids.select(ID, outcome.alias("outcome"), F.when(is_single, F.col("vector")).alias("offered"))
+    is_conflict, has_values = F.col("rows") > 1, vectors.has_values(F.col("vector"))
+    outcome = F.when(is_conflict, "conflict").when(has_values, "updated").otherwise("fallback")
+    vector = F.when(is_conflict, None).when(has_values, F.col("vector")).otherwise(vectors.zero_vector())
+    return ids.select(ID, outcome.alias("outcome"), vector.alias("text_embedding"))
 
 
-def with_offered_vectors(analytics: DataFrame, offers: DataFrame, join: Join = lookup) -> DataFrame:
-    """Apply `vector_offers`; `outcome` is null on rows without an offer."""
-    outcome = F.col("outcome")
-    vector = (
-        F.when(outcome == "updated", F.col("offered"))
-        .when(outcome == "fallback", vectors.zero_vector())
-        .otherwise(F.col("text_embedding"))
-    )
-    return join(analytics, offers, [ID]).withColumn("text_embedding", vector).drop("offered")
-
-
-def without_vectors(analytics: DataFrame, unfit: Column) -> DataFrame:
-    """Clear `unfit` vectors that can be computed anew, and the predictions made from them; `requeued` marks them."""
-    due = F.col("normalized_desc").isNotNull() & is_embedded() & unfit
-    cleared = dict.fromkeys(["text_embedding", "predicted_category", "confidence_score"], F.lit(None))
-    return set_where(analytics, "requeued", due, cleared)
-
-
-def vector_donors(analytics: DataFrame) -> DataFrame:
-    """For each description that rows wait on: the newest usable `vector` stored for it, and its `donor_id`."""
-    vector = F.col("text_embedding")
-    wanted = materialize(analytics.where(needs_vector()).select("normalized_desc").distinct())
-    sound = analytics.where(F.col("normalized_desc").isNotNull() & vectors.has_direction(vector))
-    usable = narrowed_to(sound, wanted, ["normalized_desc"]).select(
-        "normalized_desc",
-        (-F.unix_micros("ingestion_timestamp")).alias("age"),
-        F.col(ID).alias("donor_id"),
-        vectors.checksum(vector).alias("checksum"),
-        vector.alias("vector"),
-    )
-    donors = first_per_key(usable, ["normalized_desc"], ["age", "donor_id", "checksum"])
-    return donors.drop("age").join(wanted, "normalized_desc", "left_semi")
+def with_offered_vectors(transactions: DataFrame, offers: DataFrame, join: Join = lookup) -> DataFrame:
+    """Apply `vector_offers` whose vectors have been stored; `outcome` is null on rows without an offer."""
+    joined = join(transactions, offers.withColumnRenamed("vector", "offered"), [ID])
+    return joined.withColumn("vector", F.coalesce("offered", "vector")).drop("offered")
+
+
+def without_unfit_vectors(transactions: DataFrame) -> DataFrame:
+    """Clear unsound vectors that can be computed anew, and the predictions made from them; `requeued` marks them."""
+    due = F.col("normalized_desc").isNotNull() & has_vector() & ~has_sound_vector()
+    cleared = dict.fromkeys(["vector", "predicted_category", "confidence_score", "scored_by"], F.lit(None))
+    return set_where(transactions, "requeued", due, cleared)
+
 
+def possible_donors(transactions: DataFrame) -> DataFrame:
+    """The rows with a sound vector for a description that other rows wait on."""
+    wanted = transactions.where(awaits_vector()).select("normalized_desc").distinct()
+    sound = transactions.where(has_sound_vector()).select(ID, "normalized_desc", "ingestion_timestamp", "vector")
+    return materialize(lookup(sound, wanted, ["normalized_desc"], "left_semi"))
 
-def with_text_vectors(analytics: DataFrame, by_text: DataFrame, join: Join = lookup) -> DataFrame:
+
+def vector_donors(possible: DataFrame) -> DataFrame:
+    """Of the `possible_donors` with their `checksum`, each description's newest `vector` and its `donor_id`."""
+    age = -F.unix_micros("ingestion_timestamp")
+    ranked = possible.select("normalized_desc", age.alias("age"), F.col(ID).alias("donor_id"), "checksum", "vector")
+    return first_per_key(ranked, ["normalized_desc"], ["age", "donor_id", "checksum"]).drop("age")
+
+
+def with_text_vectors(transactions: DataFrame, by_text: DataFrame, join: Join = lookup) -> DataFrame:
     """Give waiting rows the `vector` that `by_text` has for their description; `embedded_now` marks them."""
-    joined = join(analytics, by_text.withColumn("_offered", F.lit(True)), ["normalized_desc"])
-    fits = needs_vector() & F.col("_offered")
-    return set_where(joined, "embedded_now", fits, {"text_embedding": F.col("vector")}).drop("vector", "_offered")
+    joined = join(transactions, by_text.withColumnRenamed("vector", "offered"), ["normalized_desc"])
+    fits = awaits_vector() & F.isnotnull("offered")
+    return set_where(joined, "embedded_now", fits, {"vector": F.col("offered")}).drop("offered")
+
+
+def embedders_of(transactions: DataFrame) -> set[str]:
+    """The names of the embedders behind the rows' vectors."""
+    return set(transactions.agg(F.collect_set("vector.embedder")).first()[0])

@@ -10,7 +10,14 @@ from ledgerspark.jobs.inserting import insert_staged, quarantine
 from ledgerspark.jobs.loading import load_folder
 from ledgerspark.jobs.merging import backfill_labels
 from ledgerspark.operators import cleaning, file_checks
-from ledgerspark.plans.workspace import RUN_TIME, empty_store, restored_landing_folder, store_with_history, with_staging
+from ledgerspark.plans.workspace import (
+    RUN_TIME,
+    empty_store,
+    gained_rows,
+    restored_landing_folder,
+    store_with_history,
+    with_staging,
+)
 from ledgerspark.schemas import CSV_FIELDS, ID, LINE
 from ledgerspark.sources.datasets import read_analytics, read_staged, read_table
 from ledgerspark.sources.deliveries import archived_lines
@@ -74,10 +81,11 @@ def dedupe_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_insert_new(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Insert the staged transactions that are new, then run again; the rows that the table gained."""
     store = with_staging(store_with_history(spark, data_dir), data_dir)
-    before = store.analytics.version().number
     insert_staged(store, run_time)
     insert_staged(store, run_time)
-    return store.analytics.read_after(before).drop("predicted_category", "confidence_score", "text_embedding")
+    return gained_rows(store, data_dir).select(
+        ID, "posting_date", "normalized_desc", "transaction_amount", "user_feedback_cat", "ingestion_timestamp"
+    )
 
 
 def etl_strict_loads(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

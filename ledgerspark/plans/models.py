@@ -7,12 +7,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.rows import is_trainable
+from ledgerspark.functions.references import has_model_input
+from ledgerspark.functions.rows import is_embedded
 from ledgerspark.jobs.merging import merge_feedback
 from ledgerspark.jobs.modelling import check_gate, score_stored, train_model
 from ledgerspark.learning import evaluation
 from ledgerspark.learning.classifier import NetworkSettings
+from ledgerspark.learning.examples import vector_examples
 from ledgerspark.learning.linear import fit_linear, own_class_probabilities
+from ledgerspark.learning.training import train
 from ledgerspark.operators import training_sets
 from ledgerspark.operators.backlog import gate_counts
 from ledgerspark.operators.quality import headline_metrics
@@ -67,13 +70,12 @@ def balanced_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the classifier if the gate allows; how well the reloaded model knows each class."""
-    store = store_with_history(spark, data_dir)
-    passed = check_gate(store).passed
-    if passed:
-        train_model(store)
-    guess = evaluation.top_or_null(store.models.load(), F.col("text_embedding")).label
-    rows = training_sets.trainable_rows(store.analytics.read()).where(F.lit(passed))
-    classes = rows.groupBy("label").agg(
+    models, rows = empty_store(spark).models, _trainable(spark, data_dir)
+    passed = check_gate(read_analytics(spark, data_dir), usable=is_embedded()).passed
+    if passed and (model := train(vector_examples(rows)).model):
+        models.save(model)
+    guess = evaluation.top_or_null(models.load(), F.col("text_embedding")).label
+    classes = rows.where(F.lit(passed)).groupBy("label").agg(
         F.count("*").alias("training_rows"), F.count_if(guess == F.col("label")).alias("correct_rows")
     )
     weighted = training_sets.with_class_weights(materialize(classes))
@@ -83,9 +85,10 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, merge predictions into the rows without one, and run the merge again; every stored row."""
     store = store_with_history(spark, data_dir)
-    if check_gate(store).passed:
+    if check_gate(store.transactions.read()).passed:
         train_model(store)
-    update = score_stored(store) + score_stored(store)
+    update = score_stored(store)
+    score_stored(store)
     return update.read().select(ID, "user_feedback_cat", "scored_now", "predicted_category", "confidence_score")
 
 
@@ -93,7 +96,7 @@ def retrain_after_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply people's decisions, retrain, and replace every prediction that the new model can make."""
     store = store_with_history(spark, data_dir)
     merge_feedback(store, read_feedback(spark, data_dir))
-    if check_gate(store, usable=is_trainable()).passed:
+    if check_gate(store.transactions.read(), usable=has_model_input()).passed:
         train_model(store)
     rows = score_stored(store, replace=True).read()
     old_prediction = F.when(F.col("scored_now"), F.col("old_prediction")).otherwise(F.col("predicted_category"))

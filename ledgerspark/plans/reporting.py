@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import reports
-from ledgerspark.plans.workspace import store_with_history
-from ledgerspark.sources.datasets import read_analytics
+from ledgerspark.plans.workspace import empty_store
+from ledgerspark.schemas import ANALYTICS
+from ledgerspark.sources.datasets import read_analytics, table_path
+from ledgerspark.sources.files import Folder
 
 
 def reporting_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and read the view that trusts the human label first and the prediction second."""
-    store = store_with_history(spark, data_dir)
-    store.create()
-    store.publish_view()
+    store, export = empty_store(spark), Folder(spark, table_path(data_dir, "transaction_analytics"))
+    store.create_namespace()
+    spark.catalog.createTable(table := f"{store.namespace}.exported", export.full_path(), "parquet", ANALYTICS)
+    store.publish_view(table)
     return store.view()
 
 

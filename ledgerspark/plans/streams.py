@@ -1,19 +1,22 @@
 """The streaming jobs, fed from the exported tables in several deliveries with a restart between them."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.embedding.embedder import name_of
+from ledgerspark.embedding.trigrams import trigram_vectors
 from ledgerspark.jobs.modelling import check_gate
 from ledgerspark.learning.examples import text_examples
 from ledgerspark.learning.training import PLAIN_NETWORK, train
 from ledgerspark.operators.reports import report
 from ledgerspark.operators.training_sets import labelled_texts
-from ledgerspark.plans.workspace import RUN_TIME, empty_store, store_with_history
+from ledgerspark.plans.workspace import RUN_TIME, empty_store, gained_rows, store_with_history
 from ledgerspark.schemas import ID
-from ledgerspark.sources.datasets import read_feedback, read_scores, read_staged, read_table
+from ledgerspark.sources.datasets import read_analytics, read_feedback, read_scores, read_staged, read_table
 from ledgerspark.sources.store import Store
 from ledgerspark.streaming import feedback, ingest, monitors
 from ledgerspark.streaming.replay import Feed, catch_up, file_feed, replay, table_feed
@@ -32,9 +35,8 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_etl_insert(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Insert new transactions as their loads arrive; the rows that the analytics table gained."""
     store = store_with_history(spark, data_dir)
-    before = store.analytics.version().number
     replay(partial(ingest.insert_on_arrival, store, run_time=run_time), _load_feed(spark, data_dir))
-    inserted = store.analytics.read_after(before)
+    inserted = gained_rows(store, data_dir)
     return inserted.select(ID, "posting_date", "normalized_desc", "transaction_amount", "user_feedback_cat")
 
 
@@ -50,14 +52,14 @@ def stream_categorize_files(spark: SparkSession, data_dir: str, run_time: dateti
     """Take arriving CSV files all the way to categorized rows of a new store, with a model learned from history."""
     store = _store_with_text_model(spark, data_dir)
     replay(partial(ingest.categorize_on_arrival, store, run_time=run_time), _file_feed(spark, data_dir))
-    return report(store.analytics.read())
+    return report(store.transactions.read())
 
 
 def stream_feedback_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each transaction's current label through late, repeated and out-of-order decisions."""
     store = empty_store(spark)
     replay(partial(feedback.track_current_labels, store), _feedback_feed(spark, data_dir))
-    return feedback.current_labels(store).read().drop("month")
+    return feedback.current_labels(store)
 
 
 def stream_live_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +85,10 @@ def stream_low_confidence_alerts(spark: SparkSession, data_dir: str) -> DataFram
 
 def _store_with_text_model(spark: SparkSession, data_dir: str) -> Store:
     """An empty store with a model trained on the history's labelled descriptions, if the gate allows."""
-    history, store = store_with_history(spark, data_dir), empty_store(spark)
+    history, store = read_analytics(spark, data_dir), empty_store(spark)
     if check_gate(history, usable=F.col("normalized_desc").isNotNull()).passed:
-        store.models.save(train(text_examples(labelled_texts(history.analytics.read())), PLAIN_NETWORK).model)
+        model = train(text_examples(labelled_texts(history), trigram_vectors), PLAIN_NETWORK).model
+        store.models.save(replace(model, embedders=(name_of(trigram_vectors),)))
     return store
 
 

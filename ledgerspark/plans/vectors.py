@@ -2,40 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.embedding.embedder import Embedder
 from ledgerspark.embedding.service import EmbeddingService
 from ledgerspark.embedding.trigrams import trigram_cells, trigram_vectors
-from ledgerspark.functions.rows import needs_vector
+from ledgerspark.functions.references import awaits_vector
 from ledgerspark.functions.vectors import checksum, dimensions
 from ledgerspark.jobs.embedding import embed_pending, requeue_vectors
 from ledgerspark.jobs.merging import apply_vector_batch, reuse_vectors
+from ledgerspark.jobs.switching import switch_store
 from ledgerspark.operators import backlog
 from ledgerspark.plans.workspace import store_with_history
 from ledgerspark.schemas import ID
 from ledgerspark.sources.datasets import read_analytics, read_table
+from ledgerspark.sources.store import Store
+from ledgerspark.sources.table import Update
 
 
 def embed_pending_rows(
     spark: SparkSession, data_dir: str, embedder: Embedder | EmbeddingService = trigram_vectors
 ) -> DataFrame:
     """Write a vector to every described row that has none; size and checksum of every row's vector."""
-    update = embed_pending(store_with_history(spark, data_dir), embedder)
-    return update.read().select(ID, "normalized_desc", "embedded_now", *_fingerprint())
+    store = store_with_history(spark, data_dir)
+    rows = _with_fingerprints(store, embed_pending(store, embedder))
+    return rows.select(ID, "normalized_desc", "embedded_now", "dims", "checksum")
+
+
+def switch_embedder(
+    spark: SparkSession, data_dir: str, embedder: Embedder | EmbeddingService = trigram_vectors
+) -> DataFrame:
+    """Move the store to one new embedder, retrain and score; every row with its new vector's size and checksum."""
+    store = store_with_history(spark, data_dir)
+    gate, update = switch_store(store, embedder)
+    return _with_fingerprints(store, update).select(
+        ID,
+        "normalized_desc",
+        "user_feedback_cat",
+        F.lit(gate.passed).alias("switched"),
+        "dims",
+        "checksum",
+        "scored_now",
+        "predicted_category",
+        "confidence_score",
+    )
 
 
 def update_vectors_from_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a batch of returned vectors by id; what happened to every stored row."""
-    update = apply_vector_batch(store_with_history(spark, data_dir), read_table(spark, data_dir, "temp_embeddings"))
-    return update.read().select(ID, F.coalesce("outcome", F.lit("untouched")).alias("outcome"), *_fingerprint())
+    store = store_with_history(spark, data_dir)
+    rows = _with_fingerprints(store, apply_vector_batch(store, read_table(spark, data_dir, "temp_embeddings")))
+    return rows.select(ID, F.coalesce("outcome", F.lit("untouched")).alias("outcome"), "dims", "checksum")
 
 
 def reuse_stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill waiting rows from vectors stored for the same text; each waiting text with its donor, if any."""
     rows = reuse_vectors(store_with_history(spark, data_dir)).read()
-    waited = rows.where(F.col("embedded_now") | needs_vector())
+    waited = rows.where(F.col("embedded_now") | awaits_vector())
     texts = waited.groupBy("normalized_desc", "donor_id", "checksum").agg(F.count("*").alias("pending_rows"))
     return texts.select("normalized_desc", "pending_rows", "donor_id", "checksum")
 
@@ -68,9 +92,9 @@ def vector_health_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requeue_broken_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear unusable vectors and their predictions, so that the next run redoes them; every row of the table."""
-    rows = requeue_vectors(store_with_history(spark, data_dir)).read()
-    dims = dimensions(F.col("text_embedding"))
-    return rows.select(ID, "requeued", dims.alias("dims"), "predicted_category", "confidence_score")
+    store = store_with_history(spark, data_dir)
+    rows = _with_fingerprints(store, requeue_vectors(store))
+    return rows.select(ID, "requeued", "dims", "predicted_category", "confidence_score")
 
 
 def approx_distinct_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +102,7 @@ def approx_distinct_descriptions(spark: SparkSession, data_dir: str) -> DataFram
     return backlog.distinct_text_estimates(read_analytics(spark, data_dir))
 
 
-def _fingerprint() -> list[Column]:
+def _with_fingerprints(store: Store, update: Update) -> DataFrame:
     vector = F.col("text_embedding")
-    return [dimensions(vector).alias("dims"), checksum(vector).alias("checksum")]
+    measured = store.analytics.measured(update.read(), dims=dimensions(vector), checksum=checksum(vector))
+    return measured.fillna(0, ["dims"]).withColumn("checksum", F.zeroifnull("checksum"))

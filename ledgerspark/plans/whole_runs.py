@@ -1,15 +1,23 @@
 """The whole categorization job, from setting up a store to the published view."""
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerspark.functions.vectors import dimensions
+from ledgerspark.jobs.accounting import RUN_SUMMARY, store_totals, summarize_run
 from ledgerspark.jobs.categorize import RunSettings, categorize
 from ledgerspark.operators.reports import daily_inventory, report
 from ledgerspark.plans.workspace import RUN_TIME, empty_store, restored_landing_folder, store_with_history, with_staging
-from ledgerspark.sources.datasets import read_analytics
+from ledgerspark.runtime import small_frame
+from ledgerspark.sources.datasets import read_analytics, read_table
+from ledgerspark.sources.deliveries import restore_files
 from ledgerspark.sources.store import Store
 
+# Each run but the last sees the files that arrived before one of these.
+CUT_OFFS = tuple(datetime(2025, 9, day, tzinfo=timezone.utc) for day in (11, 21))
+
 
 def categorize_end_to_end(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Take landed CSV files through every stage; the view's rows, with `scored_now` on new predictions."""
@@ -25,18 +33,30 @@ def categorize_first_run(spark: SparkSession, data_dir: str, run_time: datetime
     return store.view().drop("final_category")
 
 
-def categorize_resume_after_stop(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Stop a run after the insert, amid embedding and after training; control totals once it has finished.
+def categorize_successive_runs(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Run the whole job three times while files keep arriving; what each run did, and the table after it."""
+    first, files = empty_store(spark), read_table(spark, data_dir, "landing_files")
+    landing, summaries = first.path("landing"), []
+    wave = sum((F.col("arrived_at") >= cut_off).cast("int") for cut_off in CUT_OFFS)
+    totals = store_totals(first)
+    for number in range(len(CUT_OFFS) + 1):
+        restore_files(files.where(wave == number), landing, by_arrival=True)
+        store = Store(spark, first.root, first.namespace)
+        run_id = categorize(store, landing, RunSettings(run_time)).run_id
+        before, totals = totals, store_totals(store)
+        summaries.append(summarize_run(store.log, run_id, before, totals))
+    return small_frame(spark, summaries, RUN_SUMMARY)
 
-    The empty label is not learned, so every scored row counts as predicted whatever the model guesses.
-    """
+
+def categorize_resume_after_stop(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Stop a run after the insert, amid embedding and after training; control totals once it has finished."""
     store = with_staging(store_with_history(spark, data_dir), data_dir)
-    settings = RunSettings(run_time, embedding_writes=2, learn_empty_label=False)
+    settings = RunSettings(run_time, embedding_writes=2)
     run_id = store.log.next_run_id()
     for stop_at in ("insert_new", "embed", "train", None):
         reopened = Store(spark, store.root, store.namespace)
         categorize(reopened, None, settings, run_id, lambda stage, stop_at=stop_at: stage == stop_at)
-    return daily_inventory(store.analytics.read()).drop("vector_values", "total_amount")
+    return daily_inventory(store.transactions.read())
 
 
 def create_analytics_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +65,6 @@ def create_analytics_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store.create()
     store.analytics.append(read_analytics(spark, data_dir))
     store.create()
-    return daily_inventory(store.analytics.read()).drop("embedded_rows", "predicted_rows")
+    rows = store.analytics.measured(store.transactions.read(), dims=dimensions(F.col("text_embedding")))
+    sums = F.sum(F.zeroifnull("dims")).alias("vector_values"), F.sum("transaction_amount").alias("total_amount")
+    return daily_inventory(rows, *sums).drop("embedded_rows", "predicted_rows")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from ledgerspark.operators.joins import absent_from
 from ledgerspark.runtime import scratch_folder
-from ledgerspark.sources.datasets import read_table, table_path
+from ledgerspark.schemas import ID
+from ledgerspark.sources.datasets import read_analytics, read_staged, read_table
 from ledgerspark.sources.deliveries import restore_files
 from ledgerspark.sources.store import Store
 
@@ -16,22 +18,30 @@ RUN_TIME = datetime(2025, 10, 1, tzinfo=timezone.utc)
 
 
 def empty_store(spark: SparkSession) -> Store:
-    return Store(spark, scratch_folder(spark, "store").path, f"ledger_{uuid.uuid4().hex[:12]}")
+    """A new store that goes away when the application ends."""
+    folder = scratch_folder(spark, "store")
+    folder.remove_on_exit()
+    return Store(spark, folder.path, f"ledger_{uuid.uuid4().hex[:12]}")
 
 
 def store_with_history(spark: SparkSession, data_dir: str) -> Store:
-    """A new store whose analytics table starts as the exported one, without copying it."""
+    """A new store whose analytics table starts as a copy of the exported one."""
     store = empty_store(spark)
-    store.analytics.adopt(table_path(data_dir, "transaction_analytics"))
+    store.analytics.start_from(read_analytics(spark, data_dir))
     return store
 
 
 def with_staging(store: Store, data_dir: str) -> Store:
-    """Let the store's staging table start as the exported one."""
-    store.staging.adopt(table_path(data_dir, "raw_transactions"))
+    """Append the exported staging rows to the store's."""
+    store.staging.append(read_staged(store.spark, data_dir))
     return store
 
 
+def gained_rows(store: Store, data_dir: str) -> DataFrame:
+    """The stored transactions whose id the exported analytics table does not have."""
+    return absent_from(store.transactions.read(), read_analytics(store.spark, data_dir), [ID])
+
+
 def restored_landing_folder(store: Store, data_dir: str) -> str:
     """A folder that holds the archived deliveries as files."""
     folder = store.path("landing")

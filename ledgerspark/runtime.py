@@ -6,6 +6,7 @@ import math
 import tempfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Any session with adaptive execution on will do as well."""
@@ -75,14 +78,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, which cuts their lineage and outlives any executor.
 
-    The files go away when the application ends.
+    The files go away with the enclosing `scratch_scope`, or else when the application ends.
     """
     folder = scratch_folder(rows.sparkSession, "step")
     written = _write_and_read(rows, folder.path)
-    folder.remove_on_exit()
+    if (scoped := _scope.get()) is None:
+        folder.remove_on_exit()
+    else:
+        scoped.append(folder)
     return written
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, remove what it has materialized. That keeps a long-running job from piling up files."""
+    token = _scope.set(folders := [])
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the files go away when the block ends."""

@@ -46,6 +46,8 @@ CSV_FIELDS = columns(
     category_label=TEXT,
 )
 STAGING = columns(CSV_FIELDS, load_id=LONG, line_no=INT, loaded_at=INSTANT)
+ARRIVED_LINES = columns(STAGING, arrival=TEXT)
+INSERTED_BATCHES = columns(batch_no=LONG)
 QUARANTINE = columns(STAGING, null_id=FLAG, impossible_date=FLAG, bad_amount=FLAG)
 LOAD_VERDICTS = columns(
     load_id=LONG,
@@ -70,13 +72,22 @@ ANALYTICS = columns(
     text_embedding=VECTOR,
 )
 
+# How a store keeps those nine columns. `decision` is the feedback behind the label, and `scored_by` a model's id.
+VECTOR_REFERENCE = columns(batch_no=LONG, vector_key=TEXT, health=TEXT, embedder=TEXT)
+TRANSACTIONS = columns(
+    ANALYTICS[:-1], vector=VECTOR_REFERENCE, decision=columns(given_at=INSTANT, feedback_id=LONG), scored_by=LONG
+)
+VECTORS = columns(vector_key=TEXT, health=TEXT, embedder=TEXT, normalized_desc=TEXT, text_embedding=VECTOR)
+
 LANDING_FILES = columns(file_id=LONG, file_name=TEXT, arrived_at=INSTANT, csv_text=TEXT)
-FILE_VERDICTS = columns(file_id=LONG, path=TEXT, accepted=FLAG, data_lines=LONG, line_no=INT, reason=TEXT)
+SEEN_FILES = columns(path=TEXT, modified_at=INSTANT)
+FILE_VERDICTS = columns(
+    file_id=LONG, path=TEXT, accepted=FLAG, data_lines=LONG, line_no=INT, reason=TEXT, staging_batch=LONG
+)
 MALFORMED_LINES = columns(file_id=LONG, line_no=INT, line_text=TEXT, reason=TEXT)
 
 VECTOR_BATCH = columns(transaction_id=TEXT, text_embedding=VECTOR)
 CONFLICTING_VECTORS = columns(VECTOR_BATCH, copies=LONG)
-TEXT_VECTORS = columns(embedder=TEXT, normalized_desc=TEXT, vector=VECTOR, is_fallback=FLAG)
 EMBEDDING_CALLS = columns(
     run_id=LONG,
     try_no=INT,
@@ -87,6 +98,7 @@ EMBEDDING_CALLS = columns(
     vectors_returned=INT,
     error_text=TEXT,
 )
+SERVICE_CALLS = columns(EMBEDDING_CALLS, outcome=TEXT, waited_seconds=DOUBLE, rows_filled=LONG)
 
 CLASS_SCORES = columns(
     transaction_id=TEXT, model_id=LONG, scored_at=INSTANT, probs=ArrayType(columns(label=TEXT, prob=DOUBLE))

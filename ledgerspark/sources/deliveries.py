@@ -1,4 +1,9 @@
-"""Delivered CSV files as numbered lines, from a landing folder or from an archive table."""
+"""Delivered CSV files as numbered lines, from a landing folder or from an archive table.
+
+A file is known by its path and its content, and files rank by the time they arrived and then by path.
+A sender may instead number a file, by putting it in a folder `file_id=<number>`. Numbered files come
+first, ranked by an enclosing folder `arrival=<time>` if there is one and then by number.
+"""
 
 from __future__ import annotations
 
@@ -8,77 +13,108 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.csv_lines import LINE_END
+from ledgerspark.functions.csv_lines import LINE_END, line_fault
 from ledgerspark.operators.joins import broadcast_if_small, lookup
 from ledgerspark.runtime import cached, spread, tuned
+from ledgerspark.sources.files import listed_paths
+
+FILES_PER_BATCH = 1_000
 
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_PIECE = ["file_id", "path", "piece_start"]
+_PIECE = ["file", "path", "piece_start"]
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_id` of every file under `folder`. No file is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.select(_file_id().alias("file_id"))
+    """The `path` of every file under `folder` and, unless it has no bytes, `modified_at`. No file is opened."""
+    with tuned(spark):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    filled = files.select(_plain(F.col("_metadata.file_path")), F.col("modificationTime").alias("modified_at"))
+    return listed_paths(files).select(_plain(F.col("value"))).join(filled, "path", "left")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files under `folder`, for `numbered`. A large file is read by many tasks."""
-    return _with_origin(spark.read.options(**_LINE_OPTIONS).text(folder))
+def read_lines(spark: SparkSession, folder: str, since: Column | None = None) -> DataFrame:
+    """The lines of the files under `folder`, for `numbered`. Files modified before `since` are not opened."""
+    with tuned(spark):
+        text = spark.read.options(**_LINE_OPTIONS).text(folder)
+    return _lines(text if since is None else text.where(F.col("_metadata.file_modification_time") >= since))
 
 
-def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """`read_lines` as a stream. A micro-batch always holds whole files."""
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """`read_lines` as a stream. A micro-batch holds whole files, the oldest first."""
     with tuned(spark):
-        return _with_origin(spark.readStream.options(**_LINE_OPTIONS, **options).text(folder))
+        return _lines(spark.readStream.options(**_LINE_OPTIONS, maxFilesPerTrigger=files_per_batch).text(folder))
+
+
+def blank_lines(files: DataFrame) -> DataFrame:
+    """One empty line for each of the listed `files` that has no bytes, since Spark's readers pass over those."""
+    empty = files.where(F.isnull("modified_at"))
+    return _with_origin(empty.withColumns({"piece_start": F.lit(0).cast("long"), "line_text": F.lit("")}))
 
 
 @contextmanager
 def numbered(lines: DataFrame) -> Iterator[DataFrame]:
-    """Freshly read lines as (file_id, path, line_no, line_text), valid inside the block.
+    """Freshly read lines with their `line_no` and their `fault`, if any; valid inside the block.
 
     A line's number is its place in the piece of the file that one task read, plus the lines of the
     pieces before. Only one row per piece is shuffled to find that.
     """
-    with cached(lines.withColumn("place", F.monotonically_increasing_id())) as placed:
+    judged = lines.withColumns({"fault": line_fault(F.col("line_text")), "place": F.monotonically_increasing_id()})
+    with cached(judged) as placed:
         pieces = placed.groupBy(*_PIECE).agg(F.max("place").alias("last"), F.count("*").alias("lines"))
-        lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("path", "piece_start"))
+        lines_so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("path", "piece_start"))
         with cached(pieces.select(*_PIECE, (lines_so_far - F.col("last")).alias("shift"))) as shifts:
-            yield lookup(placed, broadcast_if_small(shifts), _PIECE, "inner").select(
-                "file_id",
-                "path",
-                (F.col("place") + F.col("shift")).cast("int").alias("line_no"),
-                "line_text",
-            )
+            shifted = lookup(placed, broadcast_if_small(shifts), _PIECE, "inner")
+            yield shifted.withColumn("line_no", (F.col("place") + F.col("shift")).cast("int"))
+
+
+def file_id(content_digest: Column) -> Column:
+    """The sender's number for the file at `path`, or else a hash of that path and its content."""
+    return F.coalesce(_given_number(), F.xxhash64("path", content_digest))
 
 
 def archived_lines(files: DataFrame) -> DataFrame:
-    """(file_id, line_no, line_text) from a table that holds each file's whole `csv_text`."""
-    lines = F.posexplode_outer(F.split("csv_text", LINE_END)).alias("line_no", "line_text")
-    return files.select("file_id", lines).withColumn("line_no", F.col("line_no") + 1)
+    """(file_id, line_no, line_text, fault) from a table that holds each file's whole `csv_text`."""
+    lines = files.select("file_id", F.posexplode_outer(F.split("csv_text", LINE_END)).alias("line_no", "line_text"))
+    return lines.withColumns({"line_no": F.col("line_no") + 1, "fault": line_fault(F.col("line_text"))})
 
 
-def restore_files(files: DataFrame, folder: str) -> None:
-    """Write archived files back into a landing folder, each as `file_id=<id>/part-*`.
+def restore_files(files: DataFrame, folder: str, by_arrival: bool = False) -> None:
+    """Write archived files back into a landing folder under their numbers, and perhaps their times of arrival.
 
     The writer ends each file with one more CRLF, which at most adds an empty line.
     """
-    contents = spread(files.select("file_id", "csv_text"), "file_id")
-    contents.write.mode("append").partitionBy("file_id").text(folder, lineSep="\r\n")
+    levels = ["arrival", "file_id"] if by_arrival else ["file_id"]
+    contents = spread(files.withColumn("arrival", _sortable("arrived_at")).select(*levels, "csv_text"), "file_id")
+    contents.write.mode("append").partitionBy(*levels).text(folder, lineSep="\r\n")
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _lines(text: DataFrame) -> DataFrame:
     line = F.col("value")
-    return text.select(
-        _file_id().alias("file_id"),
-        F.col("_metadata.file_path").alias("path"),
+    read = text.select(
+        _plain(F.col("_metadata.file_path")),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("piece_start"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
     )
+    return _with_origin(read)
+
+
+def _with_origin(lines: DataFrame) -> DataFrame:
+    """Add `file`, which tells the files of one reading apart, and `arrival`, by which they rank."""
+    stated = F.regexp_extract("path", r"/arrival=([^/]+)/file_id=", 1)
+    arrival = F.when(_given_number().isNull(), F.concat(F.lit("at "), _sortable("modified_at"), "path"))
+    file = F.coalesce(_given_number(), F.xxhash64("path"))
+    return lines.withColumns({"file": file, "arrival": arrival.otherwise(stated)}).drop("modified_at")
+
+
+def _given_number() -> Column:
+    return F.regexp_extract("path", r"/file_id=(-?[0-9]+)/[^/]+$", 1).try_cast("long")
+
+
+def _sortable(instant: str) -> Column:
+    return F.lpad(F.unix_micros(instant).cast("string"), 19, "0")
 
 
-def _file_id() -> Column:
-    """The number of an enclosing `file_id=<id>` folder; else a hash that changes when the file is replaced."""
-    named = F.regexp_extract("_metadata.file_path", r"/file_id=(-?[0-9]+)/[^/]+$", 1).try_cast("long")
-    hashed = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    return F.coalesce(named, hashed)
+def _plain(path: Column) -> Column:
+    """Spark spells a path without a host in two ways."""
+    return F.replace(path, F.lit(":///"), F.lit(":/")).alias("path")

@@ -1,11 +1,11 @@
-"""Small files beside the tables (models, log entries, lists of folders) on any file system Spark reaches."""
+"""Small files beside the tables (models and log entries) on any file system Spark reaches."""
 
 from __future__ import annotations
 
 import uuid
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -17,7 +17,7 @@ class Folder:
 
     def names(self, pattern: str = "[!_.]*") -> list[str]:
         """The visible files and folders directly inside, or those that match a glob; none if the folder is absent."""
-        if not self._files.exists(self._root):
+        if not self.exists():
             return []
         listed = self._files.listStatus(self._root, self._hadoop("GlobFilter")(pattern))
         return sorted(status.getPath().getName() for status in listed)
@@ -29,9 +29,8 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
-    def size(self) -> int:
-        """The bytes of all files inside."""
-        return self._files.getContentSummary(self._root).getLength()
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
 
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
@@ -83,28 +82,9 @@ class ScratchFolder(Folder):
         self._files.deleteOnExit(self._root)
 
 
-class Editions:
-    """A small document kept as numbered files; the highest number is the one in force."""
-
-    def __init__(self, spark: SparkSession, path: str, suffix: str):
-        self._folder = Folder(spark, path)
-        self._suffix = suffix
-        self._known = 0
-
-    def newest(self) -> int:
-        """The number of the edition in force, or 0 before the first."""
-        if not self._known:
-            names = self._folder.names()
-            self._known = int(names[-1].removesuffix(self._suffix)) if names else 0
-        while self._folder.holds(self._name(self._known + 1)):
-            self._known += 1
-        return self._known
-
-    def read(self, number: int) -> bytes:
-        return self._folder.read(self._name(number))
-
-    def publish(self, number: int, content: bytes) -> None:
-        self._folder.publish(self._name(number), content)
-
-    def _name(self, number: int) -> str:
-        return f"{number:010d}{self._suffix}"
+def listed_paths(files: DataFrame) -> DataFrame:
+    """As the column `value`, the paths in a reader's own listing. Unlike its scan, that has the empty files too."""
+    spark = files.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    texts = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(texts.toDF(), spark)

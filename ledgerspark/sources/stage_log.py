@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,15 @@ from ledgerspark.sources.files import Folder
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Counts:
+    """What a job read, wrote and set aside."""
+
+    rows_in: int = 0
+    rows_out: int = 0
+    rows_rejected: int = 0
+
+
 @dataclass
 class StageTry:
     """One log entry. A stage fills in the counts, and may name an outcome of its own."""
@@ -35,6 +44,9 @@ class StageTry:
     rows_out: int | None = None
     rows_rejected: int | None = None
 
+    def note(self, counts: Counts) -> None:
+        self.rows_in, self.rows_out, self.rows_rejected = astuple(counts)
+
 
 class StageLog:
     """One JSON file when a try starts and one when it ends, so a killed try stays visible as 'running'."""

@@ -2,48 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerspark import schemas
 from ledgerspark.learning.classifier import ModelShelf
 from ledgerspark.operators.reports import REPORT_COLUMNS
-from ledgerspark.sources.catalog import sql_text
+from ledgerspark.runtime import tuned
+from ledgerspark.sources.analytics import Analytics
 from ledgerspark.sources.files import Folder
 from ledgerspark.sources.stage_log import StageLog
-from ledgerspark.sources.table import BYTES_WORTH_PARTITIONING, Table
+from ledgerspark.sources.table import BatchTable, KeyedTable, Table, sql_text
 
 
 class Store:
     """Everything under `root`. Staging, analytics and the view also appear in a catalog `namespace` of their own."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, namespace: str, partition_from_bytes: int = BYTES_WORTH_PARTITIONING
-    ):
+    def __init__(self, spark: SparkSession, root: str, namespace: str):
         self.spark = spark
         self.root = Folder(spark, root).full_path()
         self.namespace = namespace
         self.view_name = f"{namespace}.reporting_view"
 
-        self.staging = self.table("raw_transactions", schemas.STAGING, name=f"{namespace}.raw_transactions")
-        self.analytics = self.table(
-            "transaction_analytics",
-            schemas.ANALYTICS,
-            partition_by="posting_date",
-            cluster_by=["user_feedback_cat", "transaction_amount"],
-            required=["transaction_id", "posting_date", "transaction_amount", "ingestion_timestamp"],
-            name=f"{namespace}.transaction_analytics",
-            partition_from_bytes=partition_from_bytes,
-        )
-        self.file_verdicts = self.table("file_verdicts", schemas.FILE_VERDICTS)
-        self.malformed_lines = self.table("malformed_lines", schemas.MALFORMED_LINES)
-        self.quarantine = self.table("quarantine", schemas.QUARANTINE)
-        self.load_verdicts = self.table("load_verdicts", schemas.LOAD_VERDICTS)
-        self.unmatched_feedback = self.table("unmatched_feedback", schemas.LABEL_FEEDBACK)
+        staging = "raw_transactions"
+        self.staging = BatchTable(spark, self.path(staging), schemas.ARRIVED_LINES, f"{namespace}.{staging}")
+        self.analytics = Analytics(spark, self.root, namespace)
+        self.transactions, self.vectors = self.analytics.transactions, self.analytics.vectors
+        self.seen_files = self.table("seen_files", schemas.SEEN_FILES)
+        self.file_verdicts = self.keyed_table("file_verdicts", schemas.FILE_VERDICTS, ["file_id"])
+        self.malformed_lines = self.keyed_table("malformed_lines", schemas.MALFORMED_LINES, ["file_id", "line_no"])
+        self.inserted_batches = self.table("inserted_batches", schemas.INSERTED_BATCHES)
+        self.quarantine = self.keyed_table("quarantine", schemas.QUARANTINE, schemas.LINE)
+        self.load_verdicts = self.keyed_table("load_verdicts", schemas.LOAD_VERDICTS, ["load_id"])
+        self.unmatched_feedback = self.keyed_table("unmatched_feedback", schemas.LABEL_FEEDBACK, ["feedback_id"])
         self.conflicting_vectors = self.table("conflicting_vectors", schemas.CONFLICTING_VECTORS)
-        self.text_vectors = self.table("text_vectors", schemas.TEXT_VECTORS)
+        self.embedding_calls = self.table("embedding_calls", schemas.SERVICE_CALLS)
         self.models = ModelShelf(spark, self.path("models"))
         self.log = StageLog(spark, self.path("stage_log"))
+        self.switch_log = StageLog(spark, self.path("switch_log"))
 
     def exists(self) -> bool:
         """Whether anything has been written to the store."""
@@ -56,9 +54,8 @@ class Store:
         """A table of this store; `layout` is passed on to `Table`."""
         return Table(self.spark, self.path(folder), schema, **layout)
 
-    def tables(self) -> list[Table]:
-        """The tables that every store has."""
-        return [member for member in vars(self).values() if isinstance(member, Table)]
+    def keyed_table(self, folder: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(folder), schema, keys)
 
     def save(self, folder: str, rows: DataFrame) -> DataFrame:
         """Replace a derived table by `rows`, and return it as read back."""
@@ -78,10 +75,11 @@ class Store:
         self.staging.register()
         self.analytics.register()
 
-    def publish_view(self) -> None:
-        """Create or replace the analysts' view. It follows later changes of the analytics table."""
-        query = f"SELECT {', '.join(REPORT_COLUMNS)} FROM {self.analytics.name}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name} AS {query}")
+    def publish_view(self, source: str | None = None) -> None:
+        """Create or replace the analysts' view, which follows later changes of the transactions or another `source`."""
+        query = f"SELECT {', '.join(REPORT_COLUMNS)} FROM {source or self.transactions.name}"
+        with tuned(self.spark):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name} AS {query}")
 
     def view(self) -> DataFrame:
         return self.spark.table(self.view_name)

@@ -1,45 +1,31 @@
-"""Parquet tables whose changes show whole or not at all.
+"""The store's tables: plain Parquet folders that Spark's own reader and writer handle.
 
-Plain Parquet has no UPDATE, and an append or overwrite is visible while it happens. So Spark writes
-every change to a new folder, and then a small numbered file names the folders that are current:
-
-    <table>/data/write_id=<id>/<partition>=<value>/part-*.parquet
-    <table>/data/write_id=<id>/part-*.parquet        (a plain folder, not split by partition)
-    <table>/versions/<number>.json
-
-An update rewrites only the folders that hold a changed row. Nothing is overwritten or deleted, so a
-running reader is never disturbed. A table has one writer at a time.
+Rows are appended in place. Parquet has no UPDATE, so any other change writes the table to a new
+numbered folder, and one ALTER TABLE then points the catalog there. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
-from itertools import accumulate
+import secrets
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerspark.runtime import small_frame, tuned
-from ledgerspark.schemas import TEXT, VECTOR, columns
-from ledgerspark.sources.catalog import CatalogEntry
-from ledgerspark.sources.files import Editions, Folder
-from ledgerspark.sources.versions import ADOPTED, WRITE_ID, Marks, Version, is_plain
-
-Change = Callable[[DataFrame], DataFrame]
+from ledgerspark.operators.joins import absent_from, narrowed_to
+from ledgerspark.runtime import cached, configured, small_frame, tuned
+from ledgerspark.schemas import INT, LONG, VECTOR, columns
+from ledgerspark.sources.files import Folder
 
-# Folders, each with the number of its rows that are to change.
-Located = Mapping[str, int]
-
-# Less than this would be scattered into hundreds of tiny files, which cost more than pruning saves.
-BYTES_WORTH_PARTITIONING = 64 * 2**20
+KEY_BUCKETS = 16
 
 # Opening a file for each partition is worth sharing out even when the shuffled bytes are few.
 _PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
-_FOLDER = "_folder"
+# Partitions that the catalog does not list one by one move along with the table's location.
+_DISCOVER_PARTITIONS = {"spark.sql.hive.manageFilesourcePartitions": "false"}
 
 
 @dataclass(frozen=True)
@@ -47,26 +33,21 @@ class Update:
     """What an update did. Columns that it added beyond the table's own are kept as its audit trail."""
 
     table: Table
-    audit: StructType
-    folders: frozenset[str] = frozenset()
+    location: str
+    schema: StructType
     changed_rows: int = 0
-
-    def __add__(self, later: Update) -> Update:
-        return replace(self, folders=self.folders | later.folders, changed_rows=self.changed_rows + later.changed_rows)
+    unwritten: DataFrame | None = None
 
     def read(self) -> DataFrame:
-        """The whole table with the audit columns: false or null on rows that were not rewritten."""
-        current = set(self.table.version().folders)
-        rewritten = self.table.read(current & self.folders, self.audit)
-        rows = rewritten.unionByName(self.table.read(current - self.folders), allowMissingColumns=True)
-        return rows.fillna(False, self.audit.names)
+        """The whole table as the update left it, with the audit columns."""
+        return self.table.read_at(self.location, self.schema) if self.unwritten is None else self.unwritten
 
 
 class Table:
-    """A table under `path`. With a `name`, `register` also keeps it in the catalog for SQL users.
+    """A table under `path`, which `register` enters in the catalog as `name`.
 
-    `partition_by` names a date or integer column that is never null. A write with a null in any
-    `required` column fails.
+    Every write is split by `partition_by` and sorted by `cluster_by`, and fails on a null in a
+    `required` column.
     """
 
     def __init__(
@@ -74,195 +55,172 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        partition_by: str | None = None,
+        partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
         required: Sequence[str] = (),
         name: str | None = None,
-        partition_from_bytes: int = BYTES_WORTH_PARTITIONING,
     ):
         self.spark = spark
         self.schema = schema
         self.name = name
-        self.data_path = f"{path}/data"
-        self._partition = [partition_by] if partition_by else []
-        self.order = [*self._partition, *cluster_by]
+        self._folder = Folder(spark, path)
+        self._partition_by = partition_by
+        self._cluster_by = cluster_by
         self._required = required
-        self._partition_from_bytes = partition_from_bytes
-        self._versions = Editions(spark, f"{path}/versions", ".json")
-        self._catalog = CatalogEntry(spark, name, schema, self._partition, self.data_path) if name else None
 
-    def version(self) -> Version:
-        newest = self._versions.newest()
-        return Version.parse(self._versions.read(newest)) if newest else Version()
+    def location(self) -> str:
+        """The newest folder that Spark has finished writing."""
+        finished = (name for name in reversed(self._folder.names()) if self._folder.holds(f"{name}/_SUCCESS"))
+        return self._numbered(int(next(finished, 0)))
 
-    def is_empty(self) -> bool:
-        """Whether the table has no folder of rows. This costs no Spark job."""
-        return not self.version().folders
+    def unused_locations(self) -> list[str]:
+        """Folders that were replaced or never finished. It is for the storage's owner to expire them."""
+        return sorted({self._numbered(int(name)) for name in self._folder.names()} - {self.location()})
 
-    def read(self, folders: Collection[str] | None = None, extra: StructType | None = None) -> DataFrame:
-        """The rows as of now, or those of some folders with any `extra` columns that their files hold.
+    def is_written(self) -> bool:
+        return Folder(self.spark, self.location()).holds("_SUCCESS")
 
-        Later writes do not change the result.
-        """
-        return self._scan(self.version().folders if folders is None else folders, extra).drop(_FOLDER)
+    def register(self) -> None:
+        """Create the catalog's table if it is absent. From then on every write keeps it current."""
+        Folder(self.spark, self.location()).create()
+        partitioning = f"PARTITIONED BY ({', '.join(self._partition_by)})" if self._partition_by else ""
+        if self._is_registered():
+            self._point_catalog_at(self.location())
+            return
+        with configured(self.spark, _DISCOVER_PARTITIONS), tuned(self.spark):
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({self.schema.toDDL()}) USING parquet {partitioning} "
+                f"LOCATION {sql_text(self.location())}"
+            )
 
-    def read_after(self, version: int) -> DataFrame:
-        """The rows that were written after that version."""
-        return self.read(self.version().written_after(version))
+    def read(self) -> DataFrame:
+        """The rows as of now. Later writes do not change the result."""
+        return self.read_at(self.location(), self.schema)
 
-    def register(self) -> None:
-        """Enter the table in the catalog if it is absent. From then on every write keeps the entry current."""
-        Folder(self.spark, self.data_path).create()
-        self._catalog.show(self.version())
-
-    def adopt(self, path: str) -> None:
-        """Start the table from existing Parquet data, unless it has been written to already.
-
-        The data is read where it lies and never touched; the first update of any of its rows copies it.
-        """
-        if not self.version().number:
-            self._publish(Version(adopted_path=Folder(self.spark, path).full_path()).followed_by([ADOPTED]))
-
-    def append(self, rows: DataFrame, marks: Marks | None = None, plain: bool = False) -> int:
-        """Add rows, bound by column name; absent columns are null. Returns how many.
-
-        A `plain` append needs no shuffle. It suits rows that are few or will soon be rewritten.
-        """
-        version = self.version()
-        rows, partition = self._conformed(rows), [] if plain else self._partition
-        folders, written = self._write(_gathered(rows, partition), version, partition)
-        if folders or marks:
-            self._publish(version.followed_by([*version.folders, *folders], marks))
-        return written
+    def read_at(self, location: str, schema: StructType) -> DataFrame:
+        if not Folder(self.spark, location).exists():
+            return small_frame(self.spark, [], schema)
+        with tuned(self.spark):
+            return self.spark.read.schema(schema).parquet(location).select(*schema.names)
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make `rows` the whole table. Returns how many they are."""
-        version = self.version()
-        folders, written = self._write(_gathered(self._conformed(rows), self._partition), version, self._partition)
-        self._publish(version.followed_by(folders))
-        return written
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """`rows` in the table's columns, bound by name; absent ones are null."""
+        given = set(rows.columns)
+        values = {to: F.col(to.name) if to.name in given else F.lit(None) for to in self.schema}
+        return rows.select(*(value.cast(to.dataType).alias(to.name) for to, value in values.items()))
 
-    def locate(self, select: Change, after_version: int = 0) -> dict[str, int]:
-        """How many of the selected rows each folder holds, among the folders written `after_version`.
+    def append(self, rows: DataFrame) -> int:
+        """Add the `conformed` rows, and return how many they are."""
+        written = self._write(self.conformed(rows), self.location())
+        if self._is_registered():
+            with tuned(self.spark):
+                self.spark.catalog.refreshTable(self.name)
+        return written["rows"]
 
-        Only the columns that `select` uses are read, and one row per folder is collected.
-        """
-        folders = self.version().written_after(after_version)
-        if not folders:
-            return {}
-        with tuned(self.spark):
-            return dict(select(self._scan(folders)).groupBy(_FOLDER).count().collect())
-
-    def update(self, located: Located, change: Change, marks: Marks | None = None, shuffles: bool = False) -> Update:
-        """Apply a `change` that keeps every row once to the `located` folders, in the layout that they have.
-
-        Rows are written from the tasks that read them, unless the change itself `shuffles` them.
-        """
-        plain = set(filter(is_plain, located))
-        layouts = [(plain, []), (set(located) - plain, self._partition)]
-        return self._replace(located, layouts, change, marks, gather=shuffles)
-
-    def rewrite(self, located: Located, change: Change, marks: Marks | None = None, gather: bool = True) -> Update:
-        """Replace the `located` folders by any `change` of all their rows, split by partition if that is worth it.
-
-        There is no need to `gather` each partition's rows if the change has done so.
-        """
-        partition = self._partition if self.is_worth_partitioning(located) else []
-        return self._replace(located, [(set(located), partition)], change, marks, gather)
-
-    def is_worth_partitioning(self, folders: Collection[str]) -> bool:
-        """Whether a rewrite would split these folders by partition: they are large, or some are split already."""
-        if not self._partition:
-            return False
-        if not all(map(is_plain, folders)):
-            return True
-        paths = (self.version().adopted_path if name == ADOPTED else f"{self.data_path}/{name}" for name in folders)
-        sizes = (Folder(self.spark, path).size() for path in paths)
-        return any(total >= self._partition_from_bytes for total in accumulate(sizes))
-
-    def folders_on_storage(self) -> list[str]:
-        """All folders ever written, including those that were replaced or never published."""
-        return [folder for write in Folder(self.spark, self.data_path).names() for folder in self._folders_of(write)]
-
-    def _scan(self, folders: Collection[str], extra: StructType | None = None) -> DataFrame:
-        """The rows of `folders`, each with the name of its folder. Every layout needs a scan of its own."""
-        schema = columns(self.schema, extra or columns())
-        own = sorted(set(folders) - {ADOPTED})
-        parts = []
+    def replace(self, rows: DataFrame) -> int:
+        """Make the `conformed` rows the whole table at once, and return how many they are."""
+        return self._switch_to(self.conformed(rows))["rows"]
+
+    def update(self, rows: DataFrame, changed: Column) -> Update:
+        """Replace the table by `rows`, its own rows after a change, unless none of them has `changed`."""
         with tuned(self.spark):
-            for plain, levels in ((True, [WRITE_ID]), (False, [WRITE_ID, *self._partition])):
-                if paths := [f"{self.data_path}/{folder}" for folder in own if is_plain(folder) == plain]:
-                    reader = self.spark.read.schema(columns(schema, write_id=TEXT)).option("basePath", self.data_path)
-                    parts.append((reader.parquet(*paths), " || '/' || ".join(f"'{at}=' || {at}" for at in levels)))
-            if ADOPTED in folders:
-                parts.append((self.spark.read.schema(schema).parquet(self.version().adopted_path), f"'{ADOPTED}'"))
-        parts = parts or [(small_frame(self.spark, [], schema), "''")]
-        named = (rows.selectExpr(*schema.names, f"{folder} AS {_FOLDER}") for rows, folder in parts)
-        return reduce(DataFrame.union, named)
-
-    def _replace(
-        self,
-        located: Located,
-        layouts: Sequence[tuple[set[str], Sequence[str]]],
-        change: Change,
-        marks: Marks | None,
-        gather: bool,
-    ) -> Update:
-        """Make one write for each (folders, partition columns) of `layouts`, and publish them together."""
-        version = self.version()
-        if stale := set(located) - set(version.folders):
-            raise FileNotFoundError(f"Another writer has replaced {self.data_path}/{min(stale)}.")
-        writes = [(change(self.read(folders)), partition) for folders, partition in layouts if folders]
-        shape = writes[0][0] if writes else change(self.read([]))
-        audit = StructType([note for note in shape.schema if note.name not in self.schema.names])
-        written = []
-        for rows, partition in writes:
-            written += self._write(_gathered(rows, partition) if gather else rows, version, partition)[0]
-        if located:
-            kept = [folder for folder in version.folders if folder not in located]
-            self._publish(version.followed_by(kept + written, marks))
-        return Update(self, audit, frozenset(written), sum(located.values()))
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        given = set(rows.columns)
-        casts = (
-            f"CAST({to.name if to.name in given else 'NULL'} AS {to.dataType.simpleString()}) AS {to.name}"
-            for to in self.schema
-        )
-        return rows.selectExpr(*casts)
-
-    def _write(self, rows: DataFrame, after: Version, partition: Sequence[str]) -> tuple[list[str], int]:
-        """Write without publishing; return the new folders and their row count."""
+            if rows.where(changed).isEmpty():
+                return Update(self, self.location(), rows.schema, unwritten=rows)
+        written = self._switch_to(rows, F.count_if(changed).alias("changed"))
+        return Update(self, self.location(), rows.schema, written["changed"])
+
+    def _switch_to(self, rows: DataFrame, *counts: Column) -> dict[str, int]:
+        location = self._numbered(1 + max(map(int, self._folder.names()), default=0))
+        written = self._write(rows, location, *counts)
+        if self._is_registered():
+            self._point_catalog_at(location)
+        return written
+
+    def _write(self, rows: DataFrame, location: str, *counts: Column) -> dict[str, int]:
         # Parquet does not enforce NOT NULL.
         refusals = {name: F.expr(f"nvl({name}, raise_error('{name} must not be null'))") for name in self._required}
         counter = Observation()
-        rows = rows.withColumns(refusals).observe(counter, F.expr("count(*) AS rows"))
-        if self.order and partition == self._partition:
-            rows = rows.sortWithinPartitions(*self.order)
-        write = f"{WRITE_ID}={after.new_write_id()}"
-        writer = rows.write.options(**_without_vector_statistics(self.schema)).partitionBy(*partition)
-        with tuned(rows.sparkSession, _PARTITIONED_WRITE if partition else None):
-            writer.parquet(f"{self.data_path}/{write}")
-        written = counter.get["rows"]
-        return self._folders_of(write) if written else [], written
-
-    def _folders_of(self, write: str) -> list[str]:
-        inside = Folder(self.spark, f"{self.data_path}/{write}")
-        partitions = [name for column in self._partition for name in inside.names(f"{column}=*")]
-        return [f"{write}/{name}" for name in partitions] or [write]
-
-    def _publish(self, version: Version) -> None:
-        self._versions.publish(version.number, version.content())
-        if self._catalog and self._catalog.exists():
-            self._catalog.show(version)
-
-
-def _gathered(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together, except that a large one is split among tasks."""
-    return rows.hint("rebalance", *partition) if partition else rows
-
-
-def _without_vector_statistics(schema: StructType) -> dict[str, str]:
-    """No filter can use statistics on the values of a vector, and keeping them slows down every write."""
-    leaves = [f"{field.name}.list.element" for field in schema if field.dataType == VECTOR]
-    return {f"parquet.{kind}.statistics.enabled#{leaf}": "false" for leaf in leaves for kind in ("column", "size")}
+        rows = self._gathered(rows).withColumns(refusals).observe(counter, F.count("*").alias("rows"), *counts)
+        if self._cluster_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._cluster_by)
+        writer = rows.write.mode("append").options(**_write_options(self.schema)).partitionBy(*self._partition_by)
+        with tuned(rows.sparkSession, _PARTITIONED_WRITE if self._partition_by else None):
+            writer.parquet(location)
+        return counter.get
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, except that a large one is split among tasks."""
+        return rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+
+    def _is_registered(self) -> bool:
+        return bool(self.name) and self.spark.catalog.tableExists(self.name)
+
+    def _point_catalog_at(self, location: str) -> None:
+        with tuned(self.spark):
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location)}")
+
+    def _numbered(self, number: int) -> str:
+        return f"{self._folder.path}/{number:09d}"
+
+
+class BatchTable(Table):
+    """An append-only table with a partition for each append, numbered by `batch_no` from 1."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, name: str | None = None):
+        super().__init__(spark, path, columns(schema, batch_no=LONG), ["batch_no"], name=name)
+
+    def last_batch(self) -> int:
+        names = Folder(self.spark, self.location()).names("batch_no=*")
+        return max((int(name.removeprefix("batch_no=")) for name in names), default=0)
+
+    def read_from(self, batch_no: int) -> DataFrame:
+        return self.read().where(F.col("batch_no") >= batch_no)
+
+    def append(self, rows: DataFrame) -> int:
+        return super().append(rows.withColumn("batch_no", F.lit(self.last_batch() + 1)))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+class KeyedTable(Table):
+    """An append-only table partitioned by a hash of its first key, so that a lookup reads only the buckets it needs."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+        super().__init__(spark, path, columns(schema, bucket=INT), ["bucket"], keys)
+        self._keys = keys
+        self._bucket = F.pmod(F.xxhash64(keys[0]), F.lit(KEY_BUCKETS))
+
+    def read(self) -> DataFrame:
+        return super().read().drop("bucket")
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """A part of the table that holds at least the rows whose first key occurs in `rows`."""
+        (buckets,) = rows.agg(F.collect_set(self._bucket)).first()
+        return narrowed_to(super().read().where(F.col("bucket").isin(buckets)).drop("bucket"), rows, self._keys[:1])
+
+    def append(self, rows: DataFrame) -> int:
+        return super().append(rows.withColumn("bucket", self._bucket))
+
+    def append_missing(self, rows: DataFrame) -> int:
+        """Append those of `rows`, one per key, whose key the table lacks, so that a repeat adds nothing."""
+        if not Folder(self.spark, self.location()).names():
+            return self.append(rows)
+        with cached(rows):
+            return 0 if rows.isEmpty() else self.append(absent_from(rows, self.near(rows), self._keys))
+
+
+def sql_text(text: str) -> str:
+    """`text` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _write_options(schema: StructType) -> dict[str, str]:
+    vector_leaves = [f"{field.name}.list.element" for field in schema if field.dataType == VECTOR]
+    return {
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        # Under the usual attempt 0, a write would also commit the tasks that a killed one left behind.
+        "mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31)),
+        # No filter can use statistics on the values of a vector, and keeping them slows down every write.
+        **{f"parquet.{of}.statistics.enabled#{leaf}": "false" for leaf in vector_leaves for of in ("column", "size")},
+    }

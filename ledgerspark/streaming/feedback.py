@@ -12,19 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerspark.functions.dates import utc_day, utc_month
+from ledgerspark.functions.dates import utc_day
 from ledgerspark.functions.scores import top_entry
-from ledgerspark.jobs.writes import append_missing, upsert
 from ledgerspark.operators.feedback import DECISION_ORDER
-from ledgerspark.operators.joins import lookup, narrowed_to
+from ledgerspark.operators.joins import last_per_key, lookup
 from ledgerspark.runtime import cached
 from ledgerspark.schemas import DATE, FLAG, ID, INSTANT, LONG, TEXT, columns
 from ledgerspark.sources.store import Store
-from ledgerspark.sources.table import Table
+from ledgerspark.sources.table import KeyedTable, Table
 from ledgerspark.streaming.sink import start_stream
 
 DECISIONS = columns(transaction_id=TEXT, feedback_id=LONG, category=TEXT, given_at=INSTANT)
-CURRENT_LABELS = columns(DECISIONS, n_events=LONG, month=DATE)
+CURRENT_LABELS = columns(DECISIONS, n_events=LONG)
 PREDICTION_SPANS = columns(transaction_id=TEXT, model_id=LONG, prediction=TEXT, first_at=INSTANT, last_at=INSTANT)
 MATCHES = columns(model_id=LONG, feedback_id=LONG, feedback_day=DATE, agreed=FLAG)
 
@@ -33,24 +32,23 @@ RESPONSE_TIME = timedelta(days=30)
 _RESPONSE_MICROS = RESPONSE_TIME // timedelta(microseconds=1)
 
 
-def current_labels(store: Store) -> Table:
-    """Partitioned by the month of the deciding event, so an upsert mostly touches recent folders."""
-    return store.table("current_labels", CURRENT_LABELS, partition_by="month")
+def current_labels(store: Store) -> DataFrame:
+    """Each id's latest decision. An upsert appends the id's new state, and the one with the most events is in force."""
+    return last_per_key(_label_states(store).read(), [ID], ["n_events"])
 
 
 def track_current_labels(store: Store, feedback: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `current_labels` up to date. The ids of a batch are decided anew from all their events."""
-    events = store.table("label_events", DECISIONS)
+    events = store.keyed_table("label_events", DECISIONS, [ID, "feedback_id"])
 
     def upsert_batch(batch: DataFrame) -> None:
         with cached(batch.distinct()) as arrived:
-            append_missing(events, arrived, ["feedback_id"])
-            histories = lookup(events.read(), arrived.select(ID).distinct(), [ID], "left_semi").groupBy(ID)
+            events.append_missing(arrived)
+            histories = lookup(events.near(arrived), arrived.select(ID).distinct(), [ID], "left_semi").groupBy(ID)
             decided = histories.agg(
                 F.max(F.struct(*DECISION_ORDER, "category")).alias("last"), F.count("*").alias("n_events")
             )
-            labels = decided.select(ID, "last.*", "n_events", utc_month(F.col("last.given_at")).alias("month"))
-            upsert(current_labels(store), labels, [ID])
+            _label_states(store).append(decided.select(ID, "last.*", "n_events"))
 
     addressed = feedback.where(F.col(ID).isNotNull()).select(*DECISIONS.names)
     return start_stream(addressed, store, "current_labels", upsert_batch, every)
@@ -66,8 +64,8 @@ def match_feedback(store: Store, scores: DataFrame, feedback: DataFrame, every:
     Each batch's arrivals are joined with everything that the other side has brought so far. A match
     may be written more than once; `live_accuracy` counts it once.
     """
-    all_spans = store.table("prediction_spans", PREDICTION_SPANS)
-    all_decisions = store.table("awaited_decisions", DECISIONS)
+    all_spans = store.keyed_table("prediction_spans", PREDICTION_SPANS, [ID])
+    all_decisions = store.keyed_table("awaited_decisions", DECISIONS, [ID])
 
     def match_batch(batch: DataFrame) -> None:
         is_decision = F.col("feedback_id").isNotNull()
@@ -75,10 +73,10 @@ def match_feedback(store: Store, scores: DataFrame, feedback: DataFrame, every:
             cached(_spans(batch.where(~is_decision))) as spans,
             cached(batch.where(is_decision).select(*DECISIONS.names).distinct()) as decisions,
         ):
-            earlier_decisions = all_decisions.read()
+            earlier_decisions = all_decisions.near(spans)
             all_spans.append(spans)
             all_decisions.append(decisions)
-            spans_so_far = _spans(narrowed_to(all_spans.read(), decisions, [ID]))
+            spans_so_far = _spans(all_spans.near(decisions))
             found = _matches(decisions, spans_so_far).unionByName(_matches(earlier_decisions, spans))
             feedback_matches(store).append(_once_per_model(found))
 
@@ -100,6 +98,10 @@ def live_accuracy(matches: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("matched_events"), F.count_if("agreed").alias("agreed_events"))
 
 
+def _label_states(store: Store) -> KeyedTable:
+    return store.keyed_table("label_states", CURRENT_LABELS, [ID])
+
+
 def _once_per_model(matches: DataFrame) -> DataFrame:
     return matches.groupBy("model_id", "feedback_day", "feedback_id").agg(F.bool_or("agreed").alias("agreed"))
 

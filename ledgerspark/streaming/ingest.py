@@ -12,23 +12,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerspark.embedding.embedder import Embedder, embedded
+from ledgerspark.embedding.embedder import Embedder, embedded, name_of
 from ledgerspark.embedding.service import EmbeddingService
 from ledgerspark.embedding.trigrams import trigram_vectors
-from ledgerspark.functions.rows import REVIEW_THRESHOLD, is_scorable
+from ledgerspark.functions.references import awaits_vector
+from ledgerspark.functions.rows import REVIEW_THRESHOLD
 from ledgerspark.functions.text import normalized_description
-from ledgerspark.jobs.embedding import with_vectors
-from ledgerspark.jobs.inserting import insert_new, quarantine, unseen_staging
+from ledgerspark.jobs.embedding import EmbedderMismatch, embed_texts, refuse_other_embedders
+from ledgerspark.jobs.inserting import insert_new, quarantine, work_off_staging
 from ledgerspark.jobs.loading import load_lines
 from ledgerspark.jobs.modelling import with_scores
-from ledgerspark.jobs.writes import append_missing
+from ledgerspark.learning.classifier import Classifier
 from ledgerspark.learning.evaluation import prediction_columns
 from ledgerspark.operators.cleaning import new_transactions
-from ledgerspark.operators.joins import lookup
+from ledgerspark.operators.joins import lookup, lookup_for
+from ledgerspark.operators.updates import with_text_vectors
 from ledgerspark.runtime import task_count, temporary_table
-from ledgerspark.schemas import ANALYTICS, DOUBLE, FLAG, INT, LINE, LONG, TEXT, columns
+from ledgerspark.schemas import DOUBLE, FLAG, INT, LINE, LONG, TEXT, columns
+from ledgerspark.sources.deliveries import blank_lines, list_files, stream_lines
+from ledgerspark.sources.stage_log import Counts
 from ledgerspark.sources.store import Store
-from ledgerspark.sources.table import Table
+from ledgerspark.sources.table import KeyedTable
 from ledgerspark.streaming.sink import start_stream
 
 SCORED_LINES = columns(
@@ -44,9 +48,10 @@ SCORED_LINES = columns(
 _LINES_PER_TASK = 500_000
 
 
-def load_on_arrival(store: Store, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Stage each CSV file of a `stream_lines` stream exactly once."""
-    return start_stream(lines, store, "load", lambda batch: load_lines(store, batch), every)
+def load_on_arrival(store: Store, folder: str, every: str | None = None) -> StreamingQuery:
+    """Stage each CSV file that appears in `folder` exactly once."""
+    lines = stream_lines(store.spark, folder)
+    return start_stream(lines, store, "load", lambda batch: _load(store, folder, batch), every)
 
 
 def insert_on_arrival(
@@ -58,31 +63,39 @@ def insert_on_arrival(
 
 def categorize_on_arrival(
     store: Store,
-    lines: DataFrame,
+    folder: str,
     embedder: Embedder | EmbeddingService = trigram_vectors,
     run_time: datetime | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Load arriving CSV files and insert their new transactions, already embedded and scored.
 
-    Each batch uses the model in force at its time, and writes its vectors only once.
+    Each batch uses the model in force at its time, and only appends. The embedder must be the one
+    that the store's vectors and model have.
     """
+    refuse_other_embedders(store, embedder)
+    _check_model(store.models.load(), embedder)
 
-    def categorize_batch(batch: DataFrame) -> None:
-        load_lines(store, batch, run_time)
-        staged, marks = unseen_staging(store)
-        if staged is None:
-            return
+    def insert(staged: DataFrame) -> Counts:
         quarantine(store, staged)
-        with temporary_table(new_transactions(staged, store.analytics.read(), _or_now(run_time))) as new:
-            vectors = with_vectors(store, new.to(ANALYTICS), embedder, new.count())
-            store.analytics.append(with_scores(vectors, store.models.load(), is_scorable()), marks, plain=True)
+        new = new_transactions(staged, store.transactions.read(), _or_now(run_time))
+        with temporary_table(store.transactions.conformed(new)) as rows:
+            # A function computes a batch's vectors faster than they could be found among all earlier ones.
+            reuse = isinstance(embedder, EmbeddingService)
+            answers = embed_texts(store, rows.where(awaits_vector()), embedder, reuse=reuse)
+            answers.check()
+            linked = with_text_vectors(rows, answers.references, lookup_for(answers.references))
+            return Counts(rows_out=store.transactions.append(with_scores(store, linked)))
+
+    def categorize_batch(batch: DataFrame) -> None:
+        _load(store, folder, batch, run_time)
+        work_off_staging(store, insert)
 
-    return start_stream(lines, store, "categorize", categorize_batch, every)
+    return start_stream(stream_lines(store.spark, folder), store, "categorize", categorize_batch, every)
 
 
-def scored_lines(store: Store) -> Table:
-    return store.table("scored_lines", SCORED_LINES)
+def scored_lines(store: Store) -> KeyedTable:
+    return store.keyed_table("scored_lines", SCORED_LINES, LINE)
 
 
 def score_on_arrival(
@@ -99,6 +112,7 @@ def score_on_arrival(
     model = store.models.load()
     if model is None:
         raise FileNotFoundError(f"No model has been saved in {store.root}.")
+    _check_model(model, embedder)
 
     def score_batch(batch: DataFrame) -> None:
         tasks = task_count(store.spark, batch.count(), _LINES_PER_TASK)
@@ -106,7 +120,7 @@ def score_on_arrival(
         tops = texts.withColumn("top", model.top(embedded(F.col("normalized_desc"), embedder)))
         scored = lookup(batch.distinct(), tops, ["normalized_desc"])
         verdicts = scored.select("*", *prediction_columns(), (F.col("top.prob") < threshold).alias("needs_review"))
-        append_missing(scored_lines(store), verdicts.drop("top"), LINE)
+        scored_lines(store).append_missing(verdicts.drop("top"))
 
     text = F.col("txn_description")
     described = staged.where(text.isNotNull()).select(
@@ -115,5 +129,14 @@ def score_on_arrival(
     return start_stream(described, store, "score", score_batch, every)
 
 
+def _load(store: Store, folder: str, lines: DataFrame, loaded_at: datetime | None = None) -> None:
+    load_lines(store, lines.unionByName(blank_lines(list_files(lines.sparkSession, folder))), loaded_at)
+
+
+def _check_model(model: Classifier | None, embedder: Embedder | EmbeddingService) -> None:
+    if model and name_of(embedder) not in model.embedders:
+        raise EmbedderMismatch(f"The saved model has not learned from vectors of {name_of(embedder)}.")
+
+
 def _or_now(run_time: datetime | None) -> datetime:
     return run_time or datetime.now(timezone.utc)

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerspark.functions.dates import has_date_shape, utc_day, written_date
 from ledgerspark.functions.rows import REVIEW_THRESHOLD
 from ledgerspark.functions.scores import valid_entries
-from ledgerspark.jobs.writes import upsert
 from ledgerspark.operators.cleaning import is_bad
 from ledgerspark.runtime import SHUFFLE_TASKS_SETTING, cached, configured
 from ledgerspark.schemas import DATE, FLAG, INT, LONG, columns
@@ -39,7 +38,7 @@ def monitor_loads(
     A line must count once however often and late it is repeated. So each count is kept as one bit
     per line, 64 lines to a row; setting a bit again changes nothing.
     """
-    bitmaps = store.table("load_line_bitmaps", columns(_BLOCK, _COUNTS), cluster_by=["load_day"])
+    bitmaps = store.table("load_line_bitmaps", columns(_BLOCK, _COUNTS), partition_by=["load_day"])
     good, date_text = ~F.col("bad"), F.col("posting_date")
     counted = {
         "n_rows": F.lit(True),
@@ -58,7 +57,7 @@ def monitor_loads(
         blocks = bitmaps.read().where(F.col("load_day").between(first, last)).groupBy(*_BLOCK.names)
         lines = blocks.agg(*[F.bit_count(F.bit_or(name)).alias(name) for name in counted])
         days = lines.groupBy("load_day").agg(*[F.sum(name).alias(name) for name in counted])
-        upsert(load_quality(store), days, ["load_day"])
+        _upsert(load_quality(store), days, ["load_day"])
 
     judged = staged.withColumns(
         {"load_day": utc_day(F.col("loaded_at")), "block": F.shiftright("line_no", 6), "bad": is_bad()}
@@ -96,7 +95,13 @@ def monitor_confidence(
     )
 
     def upsert_batch(changed: DataFrame) -> None:
-        upsert(confidence_windows(store), changed, ["model_id", "window_start"])
+        _upsert(confidence_windows(store), changed, ["model_id", "window_start"])
 
     with configured(scores.sparkSession, _SMALL_STATE):
         return start_stream(windows, store, "confidence_windows", upsert_batch, every)
+
+
+def _upsert(table: Table, rows: DataFrame, keys: list[str]) -> None:
+    """Put `rows` in place of those with their keys, in a table that the calendar keeps small."""
+    with cached(rows):
+        table.replace(rows.unionByName(table.read().join(rows, keys, "left_anti")))

@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.runtime import scratch_folder, tuned
-from ledgerspark.sources.deliveries import restore_files, stream_lines
+from ledgerspark.sources.deliveries import restore_files
 
 DELIVERIES = 3
 
 
 @dataclass(frozen=True)
 class Feed:
-    """An archive cut into `portions`, which `deliver` puts where `stream` will find them."""
+    """An archive cut into `portions`, which `deliver` puts where a job will find them.
+
+    `source` gives what the job starts from: a stream of rows, or a landing folder.
+    """
 
     portions: Sequence[DataFrame]
     deliver: Callable[[DataFrame], None]
-    stream: Callable[[], DataFrame]
+    source: Callable[[], DataFrame | str]
 
 
 def table_feed(rows: DataFrame, order: Column, deliveries: int = DELIVERIES) -> Feed:
@@ -37,12 +40,11 @@ def table_feed(rows: DataFrame, order: Column, deliveries: int = DELIVERIES) ->
 
 def file_feed(files: DataFrame, deliveries: int = DELIVERIES) -> Feed:
     """Deliver archived CSV files to a landing folder in the order of their ids."""
-    spark = files.sparkSession
-    folder = _delivery_folder(spark)
+    folder = _delivery_folder(files.sparkSession)
     return Feed(
         _portions(files, F.col("file_id"), deliveries),
         lambda portion: restore_files(portion, folder),
-        lambda: stream_lines(spark, folder),
+        lambda: folder,
     )
 
 
@@ -58,10 +60,9 @@ def replay(start: Callable[..., StreamingQuery], *feeds: Feed) -> None:
 
 
 def catch_up(start: Callable[..., StreamingQuery], *feeds: Feed) -> None:
-    """`start` the job on the feeds' streams, and wait until it has worked off what has been delivered."""
-    streams = [feed.stream() for feed in feeds]
-    with tuned(streams[0].sparkSession):
-        start(*streams).awaitTermination()
+    """`start` the job on the feeds' sources, and wait until it has worked off what has been delivered."""
+    with tuned(feeds[0].portions[0].sparkSession):
+        start(*(feed.source() for feed in feeds)).awaitTermination()
 
 
 def _delivery_folder(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerspark.runtime import tuned
+from ledgerspark.runtime import scratch_scope, tuned
 from ledgerspark.sources.store import Store
 
 
@@ -19,11 +19,16 @@ def start_stream(
     The stream works off what has arrived and ends, or with an interval such as `every="1 minute"`
     keeps running. After a crash Spark replays the last batch, so `write` must tolerate a repeat.
     """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            write(batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", store.path(f"checkpoints/{name}"))
-        .foreachBatch(lambda batch, batch_id: write(batch))
+        .foreachBatch(write_batch)
         .trigger(**trigger)
     )
     # A stream keeps the settings that it was started with.

@@ -34,9 +34,8 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def partitioned_store(spark, tmp_path):
-    """A store that treats even a few rows as it would a large table."""
-    return Store(spark, str(tmp_path / "partitioned"), f"test_{uuid.uuid4().hex}", partition_from_bytes=0)
+def second_store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "second"), f"test_{uuid.uuid4().hex}")
 
 
 @pytest.fixture

@@ -32,13 +32,18 @@ def accuracy(rows, label="label"):
 
 
 def assert_same_rows(actual, expected):
-    """Two Arrow tables have the same columns and the same rows in any order, up to float noise."""
+    """Two Arrow tables have the same typed columns and the same rows in any order, up to float noise."""
     assert actual.column_names == expected.column_names
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_in_order(actual), _in_order(expected)):
         assert all(map(_is_close, got, wanted)), f"{got} differs from {wanted}"
 
 
+def _kind(kind):
+    return "timestamp" if pa.types.is_timestamp(kind) else str(kind)
+
+
 def _in_order(table):
     cells = [(c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c).to_pylist() for c in table.columns]
     return sorted(zip(*cells), key=_exact_values_first)

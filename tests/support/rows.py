@@ -1,6 +1,7 @@
 """Rows for tests, with defaults for every field that a test does not care about. All are made up."""
 
 import math
+import os
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -79,9 +80,11 @@ def shop_lines(count, prefix="T"):
     ]
 
 
-def deliver(folder, name, lines):
+def deliver(folder, name, lines, arrived_at=None):
     Path(folder).mkdir(parents=True, exist_ok=True)
     Path(folder, name).write_text("\n".join([HEADER, *lines]) + "\n", encoding="utf-8")
+    if arrived_at:
+        os.utime(Path(folder, name), (arrived_at.timestamp(),) * 2)
 
 
 def as_arrow(schema, rows):

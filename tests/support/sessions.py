@@ -1,10 +1,12 @@
 """Looking at what a session plans and writes."""
 
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
+
 
 def plan_of(rows):
     with redirect_stdout(StringIO()) as printed:
@@ -16,6 +18,33 @@ def local_path(uri):
     return Path(urlparse(uri).path)
 
 
+def data_files(table):
+    return sorted(local_path(table.location()).rglob("*.parquet"))
+
+
+def assert_partitioned_and_clustered(store):
+    assert data_files(store.transactions)
+    for file in data_files(store.transactions):
+        rows = pq.ParquetFile(file).read(["user_feedback_cat", "transaction_amount"]).to_pydict()
+        order = [(label is not None, label, amount) for label, amount in zip(*rows.values())]
+        assert file.parent.name.startswith("posting_date=") and order == sorted(order)
+
+
+@contextmanager
+def plans_run(spark):
+    """A list that, after the block, holds the physical plan of every query that ran in it."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        history = spark._jsparkSession.sharedState().statusStore()
+        latest = history.executionsList(max(history.executionsCount() - 100, 0), 100)
+        return [latest.apply(place) for place in range(latest.size())]
+
+    plans, earlier = [], max((execution.executionId() for execution in executions()), default=-1)
+    yield plans
+    plans += [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > earlier]
+
+
 def lose_cached_blocks(spark):
     """Drop all cached data behind Spark's back, as the loss of every executor would. Returns how many sets."""
     context = spark.sparkContext._jsc

@@ -1,5 +1,8 @@
 """The whole job: its result against the rows it was given, its gate, its retries and its restarts."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,9 +13,10 @@ from ledgerspark.operators.run_logs import restart_points
 from ledgerspark.plans import ingestion_sql, whole_runs
 from ledgerspark.plans.shared_sql import NEW_ROWS
 from ledgerspark.schemas import ANALYTICS, ID
-from ledgerspark.sources.versions import is_plain
+from ledgerspark.sources.datasets import read_analytics
 from tests.support.comparing import accuracy, assert_same_rows, records, run_sql, values
-from tests.support.rows import NOON, axis, deliver, frame, read_rows, shop_lines, stored, write_tables
+from tests.support.rows import HEADER, NOON, axis, deliver, frame, read_rows, shop_lines, stored, write_tables
+from tests.support.sessions import assert_partitioned_and_clustered, data_files
 
 QUICK = RunSettings(NOON, min_training_rows=50, network=NetworkSettings(max_epochs=3))
 FACTS = [ID, "posting_date", "normalized_desc", "transaction_amount", "user_feedback_cat"]
@@ -57,23 +61,48 @@ def test_a_first_run_categorizes_every_described_row(spark, small_data, tmp_path
     assert accuracy(rows, "user_feedback_cat") > 0.7
 
 
-def test_later_runs_work_only_on_what_is_new(partitioned_store, landing):
-    store = partitioned_store
+def test_later_runs_work_only_on_what_is_new(store, landing):
     deliver(landing, "first.csv", shop_lines(120))
     categorize(store, landing, QUICK)
-    first_folders = set(store.analytics.version().folders)
-    assert len(first_folders) == 5 and not any(map(is_plain, first_folders))
+    first_vectors = set(data_files(store.vectors))
+    assert_partitioned_and_clustered(store)
 
     deliver(landing, "second.csv", [*shop_lines(5), "NEW,02-03-2025,night railway 999,-4,EUR,"])
     run = categorize(store, landing, QUICK)
     written = dict(values(store.log.read().where(F.col("run_id") == run.run_id), "stage_name", "rows_out"))
     assert [written[stage] for stage in ("load_staging", "insert_new", "embed", "score_merge")] == [6, 1, 1, 1]
-    assert first_folders < set(store.analytics.version().folders)
+    assert written["gate"] == written["train"] == 90
+    assert store.models.model_id() == 1
+    assert first_vectors < set(data_files(store.vectors)) and store.vectors.read().count() == 121
     assert store.view().count() == 121
     new = store.view().where(F.col(ID) == "NEW")
     assert values(new, "final_category", "category_source") == [("Travel", "Predicted")]
 
 
+def test_a_second_run_over_the_sample_history_writes_nothing(spark, store, small_data):
+    store.analytics.start_from(read_analytics(spark, small_data))
+    categorize(store, settings=QUICK)
+    written = data_files(store.vectors), data_files(store.transactions)
+    categorize(store, settings=QUICK)
+    assert (data_files(store.vectors), data_files(store.transactions)) == written
+
+
+def test_successive_runs_report_their_own_work(spark, tmp_path):
+    def landed(file_id, day, lines):
+        arrived_at = whole_runs.CUT_OFFS[0] + timedelta(days=day)
+        return {"file_id": file_id, "file_name": "", "arrived_at": arrived_at, "csv_text": "\n".join([HEADER, *lines])}
+
+    # The broken lines are made up for this test. File 9 arrived before file 2, so its unlabelled X is the one inserted.
+    files = [landed(9, -3, ["X,01-03-2025,,1,EUR,"]), landed(2, -2, ["X,01-03-2025,shop,1,EUR,Food", *shop_lines(40)])]
+    files += [landed(3, -1, ["too,short"]), landed(4, 10, []), landed(5, 11, [*shop_lines(800), "T1,,,n/a,,"])]
+    runs = whole_runs.categorize_successive_runs(spark, write_tables(tmp_path, landing_files=files))
+    assert values(runs, *runs.columns) == [
+        (1, 2, 1, 42, 0, 41, 40, 0, 41, 30, False, 0),
+        (2, 0, 0, 0, 0, 0, 0, 0, 41, 30, False, 0),
+        (3, 2, 0, 801, 1, 760, 760, 800, 801, 600, True, 600),
+    ]
+
+
 def test_a_run_stopped_after_every_stage_repeats_no_work(store, landing):
     deliver(landing, "day.csv", shop_lines(120))
     for stop_at in STAGES:
@@ -89,9 +118,10 @@ def test_the_gate_opens_at_500_labelled_vectors(spark, store):
     counted = stored("A", user_feedback_cat="", text_embedding=[0.0])
     others = [counted | {"user_feedback_cat": None}, counted | {"text_embedding": []}]
     store.analytics.append(frame(spark, ANALYTICS, [counted] * 499 + others))
-    assert not check_gate(store).passed
+    assert not check_gate(store.transactions.read()).passed
     store.analytics.append(frame(spark, ANALYTICS, [counted]))
-    assert check_gate(store).passed
+    assert check_gate(store.transactions.read()).passed
+    assert check_gate(store.transactions.read(), min_rows=3).rows == 500
 
 
 def test_a_closed_gate_leaves_the_old_model_and_scores_nothing(spark, store):
@@ -108,8 +138,8 @@ def test_a_closed_gate_leaves_the_old_model_and_scores_nothing(spark, store):
 
 def test_rows_predicted_as_the_empty_label_go_to_the_next_model_only(spark, store):
     store.analytics.append(frame(spark, ANALYTICS, [stored("A", user_feedback_cat="", text_embedding=axis(0))]))
-    for _ in range(2):
-        train_model(store, QUICK.network)
+    for seed in range(2):
+        train_model(store, replace(QUICK.network, seed=seed))
         assert [score_stored(store).changed_rows for _ in range(2)] == [1, 0]
 
 

@@ -3,7 +3,6 @@
 import hashlib
 import io
 import json
-from datetime import timedelta
 from urllib.error import HTTPError
 
 import numpy as np
@@ -13,12 +12,18 @@ from ledgerspark.embedding.embedder import checked_vectors
 from ledgerspark.embedding.hosted import HostedModel
 from ledgerspark.embedding.service import EmbeddingService
 from ledgerspark.embedding.trigrams import trigram_vectors
-from ledgerspark.jobs.embedding import embed_pending, fetch_vectors, requeue_vectors
+from ledgerspark.jobs.embedding import Attempt, EmbedderMismatch, EmbeddingError, embed_pending, requeue_vectors
+from ledgerspark.jobs.modelling import score_stored
+from ledgerspark.jobs.switching import switch_store
+from ledgerspark.learning.classifier import NetworkSettings
+from ledgerspark.operators.run_logs import retry_audit
+from ledgerspark.plans import vectors, vectors_sql
 from ledgerspark.schemas import ANALYTICS, ID, VECTOR_SIZE
-from ledgerspark.sources.versions import is_plain
-from tests.support.comparing import values
+from ledgerspark.streaming.ingest import categorize_on_arrival
+from tests.support.comparing import accuracy, assert_same_rows, records, run_sql, values
 from tests.support.odd_tables import ODD_TEXTS
-from tests.support.rows import DAY, axis, frame, stored
+from tests.support.rows import axis, frame, read_rows, stored, write_tables
+from tests.support.sessions import data_files
 
 
 def refusing(*errors):
@@ -56,8 +61,8 @@ def test_trigram_vectors_match_a_plain_count():
 
 
 def test_an_answer_without_values_becomes_zeros():
-    vectors, is_fallback = checked_vectors([None, axis(1), []], 3)
-    assert vectors.sum(axis=1).tolist() == [0, 1, 0]
+    matrix, is_fallback = checked_vectors([None, axis(1), []], 3)
+    assert matrix.sum(axis=1).tolist() == [0, 1, 0]
     assert is_fallback.tolist() == [True, False, True]
 
 
@@ -70,25 +75,26 @@ def test_too_few_or_too_short_answers_are_refused():
 
 def test_eight_refusals_are_survived_with_growing_waits():
     service, slept = refusing("HTTP 429", "RESOURCE_EXHAUSTED", *["Quota exceeded for today"] * 6)
-    answers, waited = service.request(["ABC"])
-    assert len(answers) == 1
-    assert waited == slept and len(slept) == 9 and slept[-1] == 2
+    reply = service.request(["ABC"])
+    assert len(reply.vectors) == 1
+    assert [call.waited_seconds for call in reply.calls] == slept and len(slept) == 9 and slept[-1] == 2
     assert all(2 + 3 * refusal <= wait <= 5 + 3 * refusal for refusal, wait in enumerate(slept[:-1], 1))
 
 
 @pytest.mark.parametrize(("errors", "waits"), [(["429"] * 9, 8), (["quota exceeded"], 0), (["429", "HTTP 500"], 1)])
 def test_a_ninth_refusal_or_any_other_error_is_final(errors, waits):
     service, slept = refusing(*errors)
-    with pytest.raises(RuntimeError, match=errors[-1]):
-        service.request(["ABC"])
+    reply = service.request(["ABC"])
+    assert reply.vectors is None
+    assert [(call.error_text, call.outcome) for call in reply.calls] == list(zip(errors, ["retried"] * waits + ["failed"]))
     assert len(slept) == waits
 
 
 @pytest.mark.parametrize(("lanes", "quota"), [(8, 3), (8, 20), (8, 1_500), (1_000, 600)])
 def test_all_lanes_together_stay_within_the_quota(lanes, quota):
     service = EmbeddingService("test", trigram_vectors, lanes, quota, sleep=lambda seconds: None)
-    _, (pause,) = service.request(["ABC"])
-    assert service.open_lanes * 60 / pause <= quota
+    (call,) = service.request(["ABC"]).calls
+    assert service.open_lanes * 60 / call.waited_seconds <= quota
 
 
 def test_the_hosted_client_sends_its_token_and_orders_the_answers(monkeypatch):
@@ -109,12 +115,21 @@ def test_the_hosted_client_reports_status_and_body():
         HostedModel("https://embed.example", "small", open_url=host)(["A"])
 
 
-def test_a_service_is_asked_once_for_each_text_however_many_portions_it_takes(spark, store):
+def test_a_failed_batch_stops_no_other_and_every_call_can_be_audited(spark, store):
+    def flaky(texts):
+        if (texts.try_no, texts.batch_no) == (1, 2):
+            raise RuntimeError("HTTP 503")
+        return trigram_vectors(texts)
+
     rows = frame(spark, ANALYTICS, [stored("T", normalized_desc=f"SHOP {n % 40}") for n in range(120)])
-    service = instant_service("small", trigram_vectors)
-    assert [fetch_vectors(store, rows, service, texts_per_write=15) for _ in range(2)] == [40, 0]
-    assert len(store.text_vectors.version().folders) == 3
-    assert fetch_vectors(store, rows, instant_service("large", trigram_vectors)) == 40
+    store.analytics.append(rows)
+    with pytest.raises(EmbeddingError, match="HTTP 503"):
+        embed_pending(store, instant_service("small", flaky), Attempt(least_writes=3))
+    assert store.transactions.read().where("vector IS NULL").count() == 45
+    store.analytics.append(rows)
+    assert embed_pending(store, instant_service("small", flaky), Attempt(try_no=2)).changed_rows == 165
+    audited = values(retry_audit(store.embedding_calls.read()), "try_no", "batch_no", "outcome")
+    assert audited == [(1, 1, "ok"), (1, 2, "fatal"), (1, 3, "ok"), (2, 1, "ok")]
 
 
 @pytest.mark.parametrize("embedder", [filled_with(7.0), instant_service("test", filled_with(7.0))])
@@ -128,38 +143,71 @@ def test_only_waiting_rows_get_a_vector(spark, store, embedder):
     store.analytics.append(frame(spark, ANALYTICS, rows))
     assert embed_pending(store, embedder).changed_rows == 2
     assert first_values(store) == {"NULL": 7, "EMPTY": 7, "SHORT": 1, "NO TEXT": None}
-    finished = store.analytics.version()
+    finished = data_files(store.transactions), data_files(store.vectors)
     assert embed_pending(store, embedder).changed_rows == 0
-    assert store.analytics.version() == finished
+    assert (data_files(store.transactions), data_files(store.vectors)) == finished
+
 
+def test_embedding_appends_new_vectors_and_leaves_the_stored_ones_where_they_lie(spark, store):
+    store.analytics.append(frame(spark, ANALYTICS, [stored("A"), *[stored(key, text_embedding=axis(0)) for key in "BC"]]))
+    before = set(data_files(store.vectors))
+    assert values(embed_pending(store, filled_with(7.0)).read(), "embedded_now") == [False, False, True]
+    assert first_values(store) == {"A": 7, "B": 1, "C": 1}
+    assert before < set(data_files(store.vectors)) and store.vectors.read().count() == 2
 
-def test_a_few_waiting_rows_are_embedded_where_they_lie(spark, partitioned_store):
-    rows = [stored("A"), *[stored(key, text_embedding=axis(0)) for key in "BC"]]
-    partitioned_store.analytics.append(frame(spark, ANALYTICS, rows), plain=True)
-    assert values(embed_pending(partitioned_store, filled_with(7.0)).read(), "embedded_now") == [False, False, True]
-    assert first_values(partitioned_store) == {"A": 7, "B": 1, "C": 1}
-    assert all(map(is_plain, partitioned_store.analytics.version().folders))
 
+def test_vectors_written_before_a_stop_or_a_crash_are_not_computed_again(spark, store):
+    def crash():
+        raise OSError("the machine is gone")
 
-def test_vectors_written_before_a_stop_are_not_computed_again(spark, store):
-    store.analytics.append(frame(spark, ANALYTICS, [stored("A"), stored("B", posting_date=DAY + timedelta(days=1))]))
-    embed_pending(store, filled_with(1.0), least_writes=2, should_stop=lambda: True)
-    assert first_values(store) == {"A": 1, "B": None}
-    embed_pending(store, filled_with(2.0))
-    store.analytics.append(frame(spark, ANALYTICS, [stored("C")]))
+    store.analytics.start_from(frame(spark, ANALYTICS, [stored(f"T{n}", normalized_desc=f"{n}") for n in range(60)]))
+    embed_pending(store, filled_with(1.0), Attempt(least_writes=3, should_stop=lambda: True))
+    stopped = first_values(store)
+    assert set(stopped.values()) == {1, None}
+    with pytest.raises(OSError):
+        embed_pending(store, filled_with(2.0), Attempt(least_writes=2, should_stop=crash))
     embed_pending(store, filled_with(3.0))
-    assert first_values(store) == {"A": 1, "B": 2, "C": 3}
+    assert {(stopped[key], value) for key, value in first_values(store).items()} == {(1, 1), (None, 2), (None, 3)}
+    assert store.vectors.read().count() == 60
 
 
-def test_requeued_fallbacks_are_asked_for_again(spark, store):
+@pytest.mark.parametrize("answer", [None, [0.0] * VECTOR_SIZE], ids=["no_values", "all_zero"])
+def test_requeued_texts_are_asked_for_again(spark, store, answer):
     store.analytics.append(frame(spark, ANALYTICS, [stored("A"), stored("B", text_embedding=axis(0))]))
-    embed_pending(store, instant_service("test", lambda texts: [None] * len(texts)))
+    embed_pending(store, instant_service("test", lambda texts: [answer] * len(texts)))
     assert first_values(store) == {"A": 0, "B": 1}
     assert requeue_vectors(store).changed_rows == 1
+    with pytest.raises(EmbeddingError, match="not finite"):
+        embed_pending(store, instant_service("test", filled_with(np.nan)))
     embed_pending(store, instant_service("test", filled_with(2.0)))
     assert first_values(store) == {"A": 2, "B": 1}
-    requeue_vectors(store, everything=True)
-    assert first_values(store) == {"A": None, "B": None}
+
+
+def test_vectors_and_models_of_different_embedders_are_never_mixed(spark, store, landing):
+    other, quick = instant_service("other", filled_with(5.0)), NetworkSettings(max_epochs=1)
+    store.analytics.append(frame(spark, ANALYTICS, [stored("A", user_feedback_cat="Food", text_embedding=axis(0))]))
+    switch_store(store, trigram_vectors, quick, min_rows=1)
+    for mixing in (lambda: embed_pending(store, other), lambda: categorize_on_arrival(store, landing, other)):
+        with pytest.raises(EmbedderMismatch, match="trigram_vectors"):
+            mixing()
+
+    assert not switch_store(store, other, quick, min_rows=2)[0].passed
+    assert (first_values(store), store.models.model_id()) == ({"A": 0}, 1)
+    assert [switch_store(store, other, quick, min_rows=1)[1].changed_rows for _ in range(2)] == [1, 0]
+    assert (first_values(store), store.models.load().embedders) == ({"A": 5}, ("other",))
+    assert store.embedding_calls.read().count() == 1
+    with pytest.raises(EmbedderMismatch, match="Model 1"):
+        score_stored(store, replace=True, model_id=1)
+
+
+def test_a_switch_gives_every_described_row_the_new_vector(spark, odd_data, tmp_path):
+    blank = [row | {"text_embedding": None} for row in read_rows(odd_data, "transaction_analytics")]
+    expected = run_sql(write_tables(tmp_path, transaction_analytics=blank), vectors_sql.EMBED_PENDING_ROWS)
+    switched, shown = vectors.switch_embedder(spark, odd_data), [ID, "normalized_desc", "dims", "checksum"]
+    assert_same_rows(switched.select(*shown).toArrow(), expected.select(shown))
+    scored = records(switched.where("scored_now AND switched"))
+    assert len(scored) == sum(row["normalized_desc"] is not None and not row["predicted_category"] for row in blank)
+    assert accuracy(scored, "user_feedback_cat") > 0.7
 
 
 def test_a_wrong_number_of_vectors_writes_nothing(spark, store):

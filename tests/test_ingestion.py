@@ -3,20 +3,22 @@
 import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from ledgerspark.jobs.daily_totals import refresh_daily_totals
 from ledgerspark.jobs.inserting import insert_new, insert_staged
 from ledgerspark.jobs.loading import load_folder, wait_for_files
-from ledgerspark.jobs.writes import Counts
 from ledgerspark.operators.cleaning import new_transactions
 from ledgerspark.runtime import configured
 from ledgerspark.schemas import ANALYTICS, ID, STAGING
 from ledgerspark.sources.deliveries import numbered, read_lines
+from ledgerspark.sources.stage_log import Counts
+from ledgerspark.streaming.ingest import load_on_arrival
 from tests.support.comparing import assert_same_rows, records, values
-from tests.support.rows import DAY, NOON, deliver, frame, read_rows, shop_lines, staged, stored
-from tests.support.sessions import lose_cached_blocks
+from tests.support.rows import DAY, NOON, deliver, frame, later, read_rows, shop_lines, staged, stored
+from tests.support.sessions import lose_cached_blocks, plans_run
 
 
 def test_one_faulty_line_keeps_its_whole_file_out(store, landing):
@@ -45,22 +47,41 @@ def test_lines_keep_their_numbers_when_they_must_be_read_again(spark, landing):
             assert values(lines, "line_no", "line_text")[1:] == list(enumerate(shop_lines(200), 2))
 
 
-def test_every_file_is_loaded_when_they_take_several_writes(store, landing):
-    for prefix in "ABC":
-        deliver(f"{landing}/bank {prefix}", "day.csv", shop_lines(1, prefix))
-    load_folder(store, landing, files_per_write=2)
-    assert values(store.staging.read(), ID) == ["A0", "B0", "C0"]
+@pytest.mark.parametrize("load", [load_folder, lambda *where: load_on_arrival(*where).awaitTermination()])
+def test_plain_files_rank_by_arrival_and_are_known_by_path_and_content(store, landing, load):
+    for number in range(8):
+        deliver(f"{landing}/bank {number}", "z.csv", [f"T{number},01-03-2025,first,1,EUR,"], later(days=1))
+        deliver(f"{landing}/bank {number}", "zz.csv", [f"T{number},01-03-2025,same time,1,EUR,"], later(days=1))
+        deliver(f"{landing}/bank {number}", "a.csv", [f"T{number},01-03-2025,amended,1,EUR,"], later(days=2))
+    load(store, landing)
+    insert_staged(store, NOON)
+    assert values(store.transactions.read(), "normalized_desc") == ["FIRST"] * 8
 
+    Path(landing, "bank 0", "z.csv").touch()
+    Path(landing, "no bytes.csv").touch()
+    for _ in range(2):
+        load(store, landing)
+    assert store.staging.read().count() == 24
+    assert values(store.file_verdicts.read(), "accepted", "data_lines") == [(True, 0)] + [(True, 1)] * 24
 
-def test_a_load_that_died_before_its_verdicts_stages_nothing_twice(store, landing, monkeypatch):
+
+def test_a_file_with_new_content_is_a_new_delivery(store, landing):
+    for days, prefix in enumerate("AB"):
+        deliver(landing, "day.csv", shop_lines(1, prefix), later(days=days))
+        assert load_folder(store, landing) == Counts(rows_in=1, rows_out=1)
+    assert values(store.staging.read(), ID) == ["A0", "B0"]
+
+
+@pytest.mark.parametrize("table", ["file_verdicts", "staging", "seen_files"])
+def test_a_load_that_died_at_any_write_stages_everything_once(store, landing, monkeypatch, table):
     def die(*arguments):
         raise OSError("storage is gone")
 
     deliver(landing, "day.csv", shop_lines(3))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(store.file_verdicts, "append", die)
+        patch.setattr(getattr(store, table), "append", die)
         load_folder(store, landing)
-    assert load_folder(store, landing).rows_out == 0
+    assert load_folder(store, landing).rows_out == (0 if table == "seen_files" else 3)
     assert values(store.staging.read(), ID) == ["T0", "T1", "T2"]
     assert values(store.file_verdicts.read(), "accepted") == [True]
 
@@ -112,10 +133,10 @@ def test_late_rows_replace_only_their_own_days(spark, store):
     quiet_day = DAY - timedelta(days=1)
     store.analytics.append(frame(spark, ANALYTICS, [stored("A", posting_date=quiet_day), stored("B")]))
     totals = refresh_daily_totals(store)
-    quiet_folder, _ = totals.version().folders
     for late_id in "CD":
-        store.analytics.append(frame(spark, ANALYTICS, [stored(late_id)]), plain=True)
-        refreshed = refresh_daily_totals(store).version()
-    assert refresh_daily_totals(store).version() == refreshed
-    assert quiet_folder in refreshed.folders
+        store.analytics.append(frame(spark, ANALYTICS, [stored(late_id)]))
+        with plans_run(spark) as plans:
+            refreshed = refresh_daily_totals(store).location()
+    assert refresh_daily_totals(store).location() == refreshed
+    assert any("PartitionFilters" in line and f"= {DAY}" in line for line in "".join(plans).splitlines())
     assert values(totals.read(), "posting_date", "added_rows", "total_amount") == [(quiet_day, 0, 1.5), (DAY, 2, 4.5)]

@@ -9,7 +9,8 @@ from ledgerspark.runtime import configured
 from ledgerspark.schemas import ANALYTICS, ID, LABEL_FEEDBACK, VECTOR_BATCH
 from ledgerspark.sources.datasets import read_analytics, read_table
 from tests.support.comparing import values
-from tests.support.rows import axis, decision, frame, stored
+from tests.support.rows import axis, decision, frame, later, stored
+from tests.support.sessions import plans_run
 
 LABEL = ["user_feedback_cat"]
 PREDICTION = ["predicted_category", "confidence_score"]
@@ -36,23 +37,38 @@ def test_a_merge_changes_only_its_own_columns_and_can_be_repeated(spark, store,
     sources = [read_table(spark, odd_data, source) for source in source_names]
     table, before = store.analytics, read_analytics(spark, odd_data)
     table.append(before)
-    merge(store, *sources)
+    with plans_run(spark) as plans:
+        merge(store, *sources)
+    assert ("text_embedding" in "".join(plans)) == (own_columns == VECTOR)
     once = table.read()
     merge(store, *sources)
     assert fingerprints(table.read()) == fingerprints(once) != fingerprints(before)
     assert fingerprints(once.drop(*own_columns)) == fingerprints(before.drop(*own_columns))
 
 
-def test_a_source_too_large_to_broadcast_gives_the_same_table(spark, store, partitioned_store, odd_data, monkeypatch):
+def test_a_source_too_large_to_broadcast_gives_the_same_table(spark, store, second_store, odd_data, monkeypatch):
     def merged_into(target):
         target.analytics.append(read_analytics(spark, odd_data))
-        return fingerprints(merging.merge_scores(target, read_table(spark, odd_data, "class_scores")).read())
+        with plans_run(spark) as plans:
+            for merge, (source,), _ in map(MERGES.get, ("feedback", "scores", "taxonomy")):
+                merge(target, read_table(spark, odd_data, source))
+        assert plans and "text_embedding" not in "".join(plans)
+        return fingerprints(target.transactions.read())
 
     by_broadcast = merged_into(store)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert merged_into(partitioned_store) == by_broadcast
+        assert merged_into(second_store) == by_broadcast
+
+
+def test_an_older_decision_that_is_merged_later_changes_nothing(spark, store):
+    store.analytics.append(frame(spark, ANALYTICS, [stored(key, user_feedback_cat="Old") for key in "ABC"]))
+    newer = [decision(1, "A", "Food", later(days=1)), decision(5, "B", None), decision(3, "C", "Food")]
+    older = [decision(2, "A", "Fuel"), decision(4, "B", "Fuel"), decision(6, "C", "Travel")]
+    for events in (newer, older):
+        merging.merge_feedback(store, frame(spark, LABEL_FEEDBACK, events))
+    assert values(store.transactions.read(), ID, "user_feedback_cat") == [("A", "Food"), ("B", None), ("C", "Travel")]
 
 
 def test_decisions_without_a_stored_id_are_set_aside_once(spark, store):

@@ -8,8 +8,15 @@ from functools import cache
 import numpy as np
 import pytest
 
+from ledgerspark.functions.arrays import unit_rows
+from ledgerspark.learning.classifier import NetworkSettings
+from ledgerspark.learning.evaluation import holdout_curve
+from ledgerspark.learning.linear import fit_linear
+from ledgerspark.learning.shards import ConvergenceError
+from ledgerspark.operators.training_sets import trainable_rows
 from ledgerspark.plans import labelling_sql, models
 from ledgerspark.schemas import ID
+from ledgerspark.sources.datasets import read_analytics
 from tests.support.comparing import accuracy, assert_same_rows, records, run_sql
 from tests.support.rows import axis, is_full_and_finite, read_rows, stored, write_tables
 
@@ -86,6 +93,7 @@ def test_retraining_uses_the_new_labels_and_replaces_all_it_can(spark, odd_data)
     history = [row | {"due": is_full_and_finite(row)} for row in read_rows(odd_data, "transaction_analytics")]
     expected = tally(history, ID, "predicted_category", "due")
     assert tally(result.to_pylist(), ID, "old_prediction", "rescored") == expected
+    assert accuracy([row for row in result.to_pylist() if row["rescored"]], "user_feedback_cat") > 0.7
 
 
 def test_nothing_is_learned_from_too_little(spark, too_little_data):
@@ -109,6 +117,15 @@ def test_holdout_quality_report(spark, medium_data):
     assert report["weighted"]["n_rows"] == len(held_out(medium_data))
     assert report["weighted"]["f1"] > 0.7 and report["weighted"]["auc"] > 0.9
 
+    pairs = [(row["label"], row["predicted_category"]) for row in records(models.holdout_predictions(spark, medium_data))]
+    true, guessed = map(Counter, zip(*pairs))
+    hits = Counter(label for label, guess in pairs if label == guess)
+    by_class = [
+        (hits[name] / max(guessed[name], 1), hits[name] / max(true[name], 1), 2 * hits[name] / total)
+        for name, total in (true + guessed).items()
+    ]
+    assert [report["macro"][name] for name in ("precision", "recall", "f1")] == pytest.approx(np.mean(by_class, axis=0))
+
 
 @on_odd_and_medium_data
 def test_the_curve_ends_with_the_first_epoch_that_does_not_improve(spark, data):
@@ -121,6 +138,20 @@ def test_the_curve_ends_with_the_first_epoch_that_does_not_improve(spark, data):
     assert min(losses) < math.log(len({row["label"] for row in trainable(data) if id_hash(row) % 100 >= 20}))
 
 
+def test_the_kept_losses_are_the_plain_means_under_the_kept_model(spark, odd_data):
+    fit = holdout_curve(trainable_rows(read_analytics(spark, odd_data)), NetworkSettings(max_epochs=3))
+    rows = trainable(odd_data)
+    probs = fit.model.network.probabilities(unit_rows(np.array([row["vector"] for row in rows])))
+    own = [dict(zip(fit.model.labels, some)).get(row["label"], 0) for row, some in zip(rows, probs)]
+    losses, is_held = -np.log(np.maximum(own, 1e-15)), np.array([id_hash(row) % 100 < 20 for row in rows])
+    assert fit.losses[fit.kept_epoch - 1] == pytest.approx((losses[~is_held].mean(), losses[is_held].mean()), rel=1e-4)
+
+
+def test_a_regression_that_has_not_converged_is_an_error(spark, odd_data):
+    with pytest.raises(ConvergenceError):
+        fit_linear(trainable_rows(read_analytics(spark, odd_data)), max_iterations=2)
+
+
 def test_tuning_marks_the_best_of_four_networks(spark, odd_data):
     rows, held = records(models.tune_network_settings(spark, odd_data)), len(held_out(odd_data))
     settings = [(row["hidden_layers"], row["dropout_pct"]) for row in rows]

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerspark.learning import network as arithmetic
 from ledgerspark.learning import training
 from ledgerspark.learning.classifier import NetworkSettings
-from ledgerspark.learning.examples import MAX_CLASSES, collect_classes, vector_examples
+from ledgerspark.learning.examples import vector_examples
 from ledgerspark.learning.network import Network
 from ledgerspark.learning.shards import Shards, sharded
 from ledgerspark.operators.training_sets import trainable_rows
@@ -81,6 +82,19 @@ def test_losing_the_cached_shards_between_epochs_gives_the_same_model(spark, mon
     assert lost[-1]
 
 
-def test_more_labels_than_a_model_can_hold_are_refused(spark):
-    with pytest.raises(ValueError, match="different labels"):
-        collect_classes(spark.range(MAX_CLASSES + 1).select(F.col("id").alias("label")))
+def test_scoring_in_blocks_of_rows_gives_the_same_probabilities(monkeypatch):
+    network, inputs = Network.random((8, 4, 50), 0), np.random.default_rng(0).normal(size=(11, 8))
+    monkeypatch.setattr(arithmetic, "_SCORES_AT_ONCE", 200)
+    blocks = [probs for _, probs in network.probability_blocks(inputs)]
+    assert list(map(len, blocks)) == [4, 4, 3]
+    assert np.array_equal(np.concatenate(blocks), network.probabilities(inputs))
+
+
+def test_a_bounded_fit_thins_only_large_classes_and_still_reports_every_row(spark):
+    rows = examples(spark, [("Common", n % 40) for n in range(3_000)] + [("Rare", 40 + n % 2) for n in range(30)])
+    sample = rows.sample(rows.census(parts=2), max_rows=330).groupBy("label")
+    used = {label: sizes for label, *sizes in sample.agg(F.sum("count"), F.expr("sum(count * scale)")).collect()}
+    assert used == {"Common": pytest.approx([300, 3_000], rel=0.2), "Rare": [30, 30]}
+    fit = training.train(rows, NetworkSettings(max_rows=330, max_epochs=3))
+    assert fit.class_rows == {"Common": 3_000, "Rare": 30}
+    assert [top.label for top in evaluate(spark, VECTOR, [axis(0), axis(40)], fit.model.top)] == ["Common", "Rare"]

@@ -2,7 +2,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from ledgerspark.runtime import SHARED_FOLDER_SETTING, configured, materialize, scratch_folder, temporary_table, tuned
+from ledgerspark.runtime import (
+    SHARED_FOLDER_SETTING,
+    configured,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    temporary_table,
+    tuned,
+)
 from tests.support.sessions import local_path
 
 
@@ -31,6 +39,13 @@ def test_materialized_rows_are_read_back_from_files(spark):
     assert local_files(rows)
 
 
+def test_a_scope_removes_only_what_was_materialized_inside_it(spark):
+    outside = local_files(materialize(spark.range(5)))
+    with scratch_scope():
+        inside = local_files(materialize(spark.range(5)))
+    assert all(file.exists() for file in outside) and not any(file.exists() for file in inside)
+
+
 def test_a_temporary_table_is_removed_even_after_an_error(spark):
     with pytest.raises(KeyError), temporary_table(spark.range(5)) as rows:
         files = local_files(rows)

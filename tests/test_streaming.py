@@ -10,12 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerspark.plans import ingestion_sql, streams, streams_sql
 from ledgerspark.plans.shared_sql import CHECKED_ROWS, NEW_ROWS
 from ledgerspark.schemas import ID, LINE, STAGING
+from ledgerspark.sources.deliveries import stream_lines
 from ledgerspark.streaming import replay
 from ledgerspark.streaming.ingest import insert_on_arrival, score_on_arrival
 from ledgerspark.streaming.sink import start_stream
 from tests.support.comparing import accuracy, assert_same_rows, records, run_sql, values
-from tests.support.rows import frame, staged, write_tables
-from tests.support.sessions import local_path
+from tests.support.rows import deliver, frame, staged, write_tables
+from tests.support.sessions import assert_partitioned_and_clustered, local_path
 
 
 @pytest.fixture
@@ -55,6 +56,15 @@ def test_a_bad_delivery_is_quarantined_once_and_does_not_block_a_later_one(spark
     assert crashes
     assert values(store.analytics.read(), ID) == ["A", "B"]
     assert values(store.quarantine.read(), ID) == ["B"]
+    assert_partitioned_and_clustered(store)
+
+
+def test_a_backlog_of_files_is_worked_off_in_bounded_batches(spark, store, landing):
+    for number in range(5):
+        deliver(landing, f"{number}.csv", [])
+    sizes, lines = [], stream_lines(spark, landing, files_per_batch=2)
+    start_stream(lines, store, "probe", lambda batch: sizes.append(batch.count())).awaitTermination()
+    assert sizes == [2, 2, 1]
 
 
 def test_skewed_joins_can_be_split_inside_a_micro_batch(spark, store):

@@ -1,61 +1,46 @@
+import re
+import shutil
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.jobs.upkeep import compact, unused_paths
-from ledgerspark.jobs.writes import append_missing, upsert
 from ledgerspark.operators.joins import set_where
-from ledgerspark.schemas import ANALYTICS, ID
-from ledgerspark.sources.datasets import table_path
+from ledgerspark.schemas import ANALYTICS, ID, LONG, columns
 from ledgerspark.sources.files import Folder
 from ledgerspark.sources.store import Store
-from ledgerspark.sources.versions import is_plain
-from tests.support.comparing import values
-from tests.support.rows import frame, stored, write_tables
-from tests.support.sessions import local_path, plan_of
+from tests.support.comparing import assert_same_rows, values
+from tests.support.rows import axis, frame, stored
+from tests.support.sessions import assert_partitioned_and_clustered, data_files, local_path, plan_of
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
 TWO_DAYS = [stored("A", posting_date=MONDAY), stored("B", posting_date=TUESDAY)]
 
 
 def label(table, transaction_id, category):
-    def change(rows):
-        return set_where(rows, "hit", F.col(ID) == transaction_id, {"user_feedback_cat": category})
-
-    return table.update(table.locate(lambda rows: change(rows).where("hit")), change)
+    rows = set_where(table.read(), "hit", F.col(ID) == transaction_id, {"user_feedback_cat": category})
+    return table.update(rows, F.col("hit"))
 
 
 @pytest.fixture
 def table(spark, store):
     store.analytics.append(frame(spark, ANALYTICS, TWO_DAYS))
-    return store.analytics
+    return store.transactions
 
 
-def test_an_update_rewrites_only_the_days_it_touches(table):
-    monday, tuesday = table.version().folders
+def test_an_update_moves_the_table_to_a_new_place(table):
+    before = table.location()
     update = label(table, "B", F.lit("Food"))
     assert values(update.read(), ID, "user_feedback_cat", "hit") == [("A", None, False), ("B", "Food", True)]
     assert update.changed_rows == 1
-    assert monday in table.version().folders
-    assert unused_paths(table) == [f"{table.data_path}/{tuesday}"]
-
-
-def test_an_update_of_plain_and_partition_folders_shows_at_once(spark, table):
-    table.append(frame(spark, ANALYTICS, TWO_DAYS), plain=True)
-    before = table.version()
-    assert values(label(table, "A", F.lit("Food")).read(), "hit") == [False, False, True, True]
-    assert table.version().number == before.number + 1
-    assert sorted(map(is_plain, table.version().folders)) == [False, False, True]
+    assert table.unused_locations() == [before]
 
 
 def test_an_update_that_matches_nothing_writes_nothing(table):
-    before = table.version()
+    before = data_files(table)
     assert values(label(table, "absent", F.lit("Food")).read(), "hit") == [False, False]
-    assert table.version() == before
+    assert (data_files(table), table.unused_locations()) == (before, [])
 
 
 def test_a_reader_keeps_the_state_it_started_with(table):
@@ -65,10 +50,10 @@ def test_a_reader_keeps_the_state_it_started_with(table):
 
 
 def test_a_failed_update_leaves_no_trace_in_the_table(table):
-    before = table.version()
+    before = data_files(table)
     with pytest.raises(Exception, match="midway"):
         label(table, "B", F.raise_error("stopped midway"))
-    assert table.version() == before
+    assert data_files(table) == before
     assert label(table, "B", F.lit("Food")).changed_rows == 1
 
 
@@ -76,14 +61,16 @@ def test_a_failed_update_leaves_no_trace_in_the_table(table):
 def test_a_null_in_a_required_column_fails_the_whole_write(spark, store, column):
     with pytest.raises(Exception, match=f"{column} must not be null"):
         store.analytics.append(frame(spark, ANALYTICS, [stored("A"), stored("B") | {column: None}]))
-    assert store.analytics.is_empty()
+    assert store.transactions.read().isEmpty()
 
 
-def test_a_writer_that_was_overtaken_is_refused(table):
-    located = table.locate(lambda rows: rows)
-    label(table, "A", F.lit("Food"))
-    with pytest.raises(FileNotFoundError, match="Another writer"):
-        table.rewrite(located, lambda rows: rows)
+def test_tasks_that_a_killed_append_left_behind_never_show(spark, table):
+    monday = data_files(table)[0]
+    leftovers = local_path(table.location()) / "_temporary/0/task_202503030000_0001_m_000000" / monday.parent.name
+    leftovers.mkdir(parents=True)
+    shutil.copy(monday, leftovers / "part-00000-killed.parquet")
+    table.append(frame(spark, ANALYTICS, [stored("C")]))
+    assert values(table.read(), ID) == ["A", "B", "C"]
 
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):
@@ -98,38 +85,38 @@ def test_rows_are_clustered_by_label_and_amount(spark, store):
     pairs = [("b", 1), ("a", 9), ("a", 2)]
     rows = [stored("A", user_feedback_cat=name, transaction_amount=Decimal(size)) for name, size in pairs]
     store.analytics.append(frame(spark, ANALYTICS, rows))
-    (file,) = local_path(store.analytics.data_path).glob("*/posting_date=*/*.parquet")
-    written = pq.ParquetFile(file).read().to_pylist()
-    assert [(row["user_feedback_cat"], row["transaction_amount"]) for row in written] == sorted(pairs)
+    assert len(data_files(store.transactions)) == 1
+    assert_partitioned_and_clustered(store)
+    label(store.transactions, "A", F.when(F.col("transaction_amount") > 1, "c"))
+    assert_partitioned_and_clustered(store)
 
 
-def test_plain_folders_are_split_by_day_only_by_a_large_enough_rewrite(spark, store, partitioned_store):
-    for each, plain in ((store, [True]), (partitioned_store, [False, False])):
-        each.analytics.append(frame(spark, ANALYTICS, TWO_DAYS), plain=True)
-        label(each.analytics, "A", F.lit("Food"))
-        assert [is_plain(folder) for folder in each.analytics.version().folders] == [True]
-        each.analytics.rewrite(each.analytics.locate(lambda rows: rows), lambda rows: rows)
-        assert [is_plain(folder) for folder in each.analytics.version().folders] == plain
-        assert values(each.analytics.read(), ID, "posting_date") == [("A", MONDAY), ("B", TUESDAY)]
+def test_all_nine_columns_come_back_unchanged_and_equal_vectors_are_stored_once(spark, store):
+    vectors = [None, [], [None], [1.0], [1.0, None], [None, 1.0], [float("nan"), None], [float("nan")], axis(1), axis(1)]
+    rows = frame(spark, ANALYTICS, [stored("A", text_embedding=vector) for vector in vectors])
+    store.create()
+    for _ in range(2):
+        store.analytics.start_from(rows)
+    for read_back in (store.analytics.read(), spark.table(store.analytics.name)):
+        assert_same_rows(read_back.toArrow(), rows.toArrow())
+    assert store.vectors.read().count() == 8
 
 
-def test_the_view_follows_every_kind_of_write_and_prunes_days(spark, store, tmp_path):
-    history = table_path(write_tables(tmp_path, transaction_analytics=[stored("OLD")]), "transaction_analytics")
-    untouched = Path(history).read_bytes()
-    store.analytics.adopt(history)
+def test_the_catalog_follows_every_kind_of_write_and_prunes_days(spark, store):
+    store.analytics.start_from(frame(spark, ANALYTICS, [stored("OLD")]))
     store.create()
     store.publish_view()
+    assert values(store.view(), ID) == ["OLD"]
     store.analytics.append(frame(spark, ANALYTICS, TWO_DAYS))
-    store.analytics.append(frame(spark, ANALYTICS, [stored("NEW")]), plain=True)
-    assert values(store.view(), ID) == ["A", "B", "NEW", "OLD"]
+    assert values(store.view(), ID) == ["A", "B", "OLD"]
 
-    label(store.analytics, "B", F.lit("Food"))
-    label(store.analytics, "OLD", F.lit("Fuel"))
-    expected = [("A", None), ("B", "Food"), ("NEW", None), ("OLD", "Fuel")]
+    label(store.transactions, "B", F.lit("Food"))
+    label(store.transactions, "OLD", F.lit("Fuel"))
+    expected = [("A", None), ("B", "Food"), ("OLD", "Fuel")]
     assert values(store.view(), ID, "final_category") == expected
-    assert Path(history).read_bytes() == untouched
-    plan = plan_of(store.view().where(F.col("posting_date") == MONDAY))
-    assert any("PartitionFilters" in line and f"= {MONDAY}" in line for line in plan.splitlines())
+    names = [f"{store.namespace}.{table.name}" for table in spark.catalog.listTables(store.namespace)]
+    assert sorted(spark.table(name).count() for name in names) == [0, 0, 3, 3, 3]
+    assert re.search(f"PartitionFilters.*= {MONDAY}", plan_of(store.view().where(F.col("posting_date") == MONDAY)))
 
     in_new_catalog = Store(spark, store.root, f"{store.namespace}_again")
     in_new_catalog.create()
@@ -137,25 +124,8 @@ def test_the_view_follows_every_kind_of_write_and_prunes_days(spark, store, tmp_
     assert values(in_new_catalog.view(), ID, "final_category") == expected
 
 
-def test_keyed_writes_can_be_repeated(spark, table):
-    rows = frame(spark, ANALYTICS, [stored(key, user_feedback_cat="Food") for key in "BC"])
-    assert [append_missing(table, rows, [ID]) for _ in range(2)] == [1, 0]
-    assert values(table.read(), ID, "user_feedback_cat") == [("A", None), ("B", None), ("C", "Food")]
-    for _ in range(2):
-        upsert(table, rows, [ID])
-    assert values(table.read(), ID, "user_feedback_cat") == [("A", None), ("B", "Food"), ("C", "Food")]
-
-
-def test_compaction_merges_small_folders_and_keeps_every_row(spark, table):
-    table.append(frame(spark, ANALYTICS, TWO_DAYS[:1]))
-    for _ in range(2):
-        table.append(frame(spark, ANALYTICS, [stored("C")]), plain=True)
-    assert [compact(table), compact(table)] == [4, 0]
-    assert len(table.version().folders) == 3
-    assert values(table.read(), ID) == ["A", "A", "B", "C", "C"]
-
-
-def test_compaction_splits_a_large_plain_folder_by_day(spark, store, partitioned_store):
-    for table, replaced, left in ((store.analytics, 0, 1), (partitioned_store.analytics, 1, 2)):
-        table.append(frame(spark, ANALYTICS, TWO_DAYS), plain=True)
-        assert (compact(table, small=1), len(table.version().folders)) == (replaced, left)
+def test_keyed_appends_can_be_repeated_and_search_only_their_buckets(spark, store):
+    table = store.keyed_table("numbers", columns(id=LONG), ["id"])
+    assert [table.append_missing(spark.range(size)) for size in (100, 101, 101)] == [100, 1, 0]
+    assert values(table.read(), "id") == list(range(101))
+    assert re.search(r"PartitionFilters.*\(bucket#\d+ = \d+\)", plan_of(table.near(spark.range(1))))
