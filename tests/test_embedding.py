@@ -86,7 +86,8 @@ def test_a_ninth_refusal_or_any_other_error_is_final(errors, waits):
     service, slept = refusing(*errors)
     reply = service.request(["ABC"])
     assert reply.vectors is None
-    assert [(call.error_text, call.outcome) for call in reply.calls] == list(zip(errors, ["retried"] * waits + ["failed"]))
+    assert [call.error_text for call in reply.calls] == errors
+    assert [call.outcome for call in reply.calls] == ["retried"] * waits + ["failed"]
     assert len(slept) == waits
 
 
@@ -149,7 +150,8 @@ def test_only_waiting_rows_get_a_vector(spark, store, embedder):
 
 
 def test_embedding_appends_new_vectors_and_leaves_the_stored_ones_where_they_lie(spark, store):
-    store.analytics.append(frame(spark, ANALYTICS, [stored("A"), *[stored(key, text_embedding=axis(0)) for key in "BC"]]))
+    rows = [stored("A"), *[stored(key, text_embedding=axis(0)) for key in "BC"]]
+    store.analytics.append(frame(spark, ANALYTICS, rows))
     before = set(data_files(store.vectors))
     assert values(embed_pending(store, filled_with(7.0)).read(), "embedded_now") == [False, False, True]
     assert first_values(store) == {"A": 7, "B": 1, "C": 1}

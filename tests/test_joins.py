@@ -52,7 +52,8 @@ def test_salting_parts_exact_copies_and_null_keys_without_adaptive_execution(spa
 
 def test_a_hot_merchant_is_split_under_the_default_skew_settings(spark):
     merchant = "if(id % 3 = 0, 'HOT', translate(string(id % 997), '0123456789', 'ABCDEFGHIJ')) AS normalized_desc"
-    rows = spark.range(300_000).selectExpr("'T' AS transaction_id", merchant, "if(id < 3000, '', NULL) user_feedback_cat")
+    label = "if(id < 3000, 'Food', NULL) AS user_feedback_cat"
+    rows = spark.range(300_000).selectExpr("'T' AS transaction_id", merchant, label)
     default_factor = {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5", "spark.sql.shuffle.partitions": "64"}
     with configured(spark, NO_BROADCAST | NO_COALESCING | default_factor):
         sizes = values(categories_by_history(materialize(rows)).groupBy(F.spark_partition_id()).count(), "count")

@@ -17,7 +17,7 @@ from ledgerspark.operators.training_sets import trainable_rows
 from ledgerspark.plans import labelling_sql, models
 from ledgerspark.schemas import ID
 from ledgerspark.sources.datasets import read_analytics
-from tests.support.comparing import accuracy, assert_same_rows, records, run_sql
+from tests.support.comparing import accuracy, assert_same_rows, records, run_sql, values
 from tests.support.rows import axis, is_full_and_finite, read_rows, stored, write_tables
 
 on_odd_and_medium_data = pytest.mark.parametrize("data", ["odd", "medium"], indirect=True)
@@ -117,7 +117,7 @@ def test_holdout_quality_report(spark, medium_data):
     assert report["weighted"]["n_rows"] == len(held_out(medium_data))
     assert report["weighted"]["f1"] > 0.7 and report["weighted"]["auc"] > 0.9
 
-    pairs = [(row["label"], row["predicted_category"]) for row in records(models.holdout_predictions(spark, medium_data))]
+    pairs = values(models.holdout_predictions(spark, medium_data), "label", "predicted_category")
     true, guessed = map(Counter, zip(*pairs))
     hits = Counter(label for label, guess in pairs if label == guess)
     by_class = [

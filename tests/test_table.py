@@ -2,6 +2,7 @@ import re
 import shutil
 from datetime import date
 from decimal import Decimal
+from math import nan
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,7 +93,7 @@ def test_rows_are_clustered_by_label_and_amount(spark, store):
 
 
 def test_all_nine_columns_come_back_unchanged_and_equal_vectors_are_stored_once(spark, store):
-    vectors = [None, [], [None], [1.0], [1.0, None], [None, 1.0], [float("nan"), None], [float("nan")], axis(1), axis(1)]
+    vectors = [None, [], [None], [1.0], [1.0, None], [None, 1.0], [nan, None], [nan], axis(1), axis(1)]
     rows = frame(spark, ANALYTICS, [stored("A", text_embedding=vector) for vector in vectors])
     store.create()
     for _ in range(2):
