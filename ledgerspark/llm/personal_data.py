@@ -68,9 +68,10 @@ def find_personal_data(
 
 
 def bootstrap(edges: DataFrame, seeds: DataFrame, settings: BootstrapSettings = BootstrapSettings()) -> DataFrame:
-    """The value, kind and confidence of `seeds` (value, kind) and of what they lead to along `edges` (pattern, value)."""
+    """(value, kind, confidence) for `seeds` (value, kind) and what they lead to along `edges` (pattern, value)."""
     edges = stored(edges.distinct())
-    known = seeds = stored(seeds.dropna().groupBy("value").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("confidence")))
+    one_kind = seeds.dropna().groupBy("value").agg(F.max("kind").alias("kind"))
+    known = seeds = stored(one_kind.withColumn("confidence", F.lit(1.0)))
     open_edges = stored(lookup(edges, seeds.select("value"), ["value"], "left_anti"))
     discoveries = 0
     for _ in range(settings.iterations):
@@ -80,7 +81,8 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, settings: BootstrapSettings =
         best = by_kind.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
         discovered = stored(best.select("value", "best.kind", "best.confidence"))
         known = seeds.union(discovered)
-        if discoveries == (discoveries := discovered.count()):
+        before, discoveries = discoveries, discovered.count()
+        if discoveries == before:
             break
     return known
 

@@ -41,7 +41,7 @@ def test_links_and_components_equal_brute_force(spark, settings):
 
 def test_the_query_equals_brute_force_on_sample_data(spark, small_data):
     found = queries.embedding_duplicates(spark, small_data)
-    assert found.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert found.schema.simpleString() == "struct<vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean>"
     rows = [(row["vec_id"], row["embedding"]) for row in sample(small_data, "embeddings")]
     assert in_any_order(found.collect()) == brute_force(rows)
 

@@ -11,18 +11,19 @@ from ledgerspark.llm import queries
 from ledgerspark.llm.language import LanguageModel, identify_languages, select_mixtures
 from tests.llm.support import assert_clashes_survive, sample, table, texts, with_clashes
 
-SYLLABLES = {"ka": "ka ki ko tak mik run".split(), "lu": "lu lé ous ein ber çà".split(), "zo": "zo zy wol sch pf ü".split()}
+SYLLABLES = {"ka": "ka ki ko tak mik run", "lu": "lu lé ous ein ber çà", "zo": "zo zy wol sch pf ü"}
 
 
 def speech(language, size, seed=0):
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(SYLLABLES[language], k=3))[:6] for _ in range(size))
+    return " ".join("".join(draw.choices(SYLLABLES[language].split(), k=3))[:6] for _ in range(size))
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(speech(language, 400, seed), language) for language in SYLLABLES for seed in range(1, 4)]
-    return LanguageModel.fit(table(spark, "text string, lang string", [*rows, (None, "xx"), ("12", "yy"), ("ka", None)]))
+    rows += [(None, "xx"), ("12", "yy"), ("ka", None)]
+    return LanguageModel.fit(table(spark, "text string, lang string", rows))
 
 
 def test_proportions_follow_the_whole_text(spark, model):
@@ -35,7 +36,8 @@ def test_proportions_follow_the_whole_text(spark, model):
         6: speech("lu", 1),
     }
     found = {row.doc_id: row for row in identify_languages(texts(spark, rows.items()), model).collect()}
-    expected = {1: {"ka": 1}, 2: {"ka": 0.3, "lu": 0.5, "zo": 0.2}, 3: {"zo": 0.25, "lu": 0.75}, 4: {"zo": 1}, 6: {"lu": 1}}
+    expected = {1: {"ka": 1}, 2: {"ka": 0.3, "lu": 0.5, "zo": 0.2}, 3: {"zo": 0.25, "lu": 0.75}}
+    expected |= {4: {"zo": 1}, 6: {"lu": 1}}
     for doc_id, shares in expected.items():
         assert found[doc_id].proportions == pytest.approx(shares, abs=0.03)
         assert found[doc_id].lang_pred == max(shares, key=shares.get)

@@ -18,7 +18,7 @@ from ledgerspark.llm.packing import assemble_sequences, best_fit_decreasing, pac
 from ledgerspark.llm.tokens import Encoder, token_pieces
 from tests.llm.support import assert_clashes_survive, in_any_order, prose, sample, table, texts, with_clashes
 
-FRAGMENTS = [*" \n\t\r.,;:!?'\xa0\x85\u2009\x1c\0", "  ", "it", "'s", "The", "é", "ß", "×", "÷", "12", "語", "😀", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,;:!?'\xa0\x85\u2009\x1c\0", *"éß×÷語😀", "  ", "it", "'s", "The", "12", "<|endoftext|>"]
 
 
 def tokenizer_file(name=queries.TOKENIZER):
@@ -71,8 +71,8 @@ def test_documents_can_be_read_back_from_the_sequences(spark, ids_of):
     rows = [(1, None), (2, ""), (3, "a" + " a" * 62), (4, "a" + " a" * 63), (5, " ".join(prose(0, 30_000)))]
     rows += [(6, "twice"), (6, "twice"), (None, "nameless")]
     packed = pack_pieces(token_pieces(with_clashes(texts(spark, rows)), tokenizer_file(), 2, 64), 64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
-    found = [(p.doc_id, p.piece, p.start, sequences[p.sequence_id][p.offset : p.offset + p.length]) for p in packed.collect()]
+    sequences = {number: np.frombuffer(ids, "<u4").tolist() for number, ids, *_ in assemble_sequences(packed).collect()}
+    found = [(p.doc_id, p.piece, p.start, sequences[p.sequence_id][p.offset :][: p.length]) for p in packed.collect()]
     expected = []
     for doc_id, ids in ((doc_id, ids_of(text)) for doc_id, text in rows):
         ends = range(len(ids), 0, -64)[::-1]

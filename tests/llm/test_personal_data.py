@@ -29,7 +29,8 @@ def plain_spans(text):
         return {"email": True, "card": 14 <= len(digits) <= 19 and luhn, "phone": 10 <= len(digits) <= 15}[kind]
 
     found = [(kind, match) for kind, form in PLAIN_FORMS.items() for match in re.finditer(form, text)]
-    return sorted(((kind, *match.span()) for kind, match in found if is_valid(kind, match[0])), key=lambda span: span[1])
+    valid = [(kind, *match.span()) for kind, match in found if is_valid(kind, match[0])]
+    return sorted(valid, key=lambda span: span[1])
 
 
 def learned_values(spark, lines, **options):
@@ -63,10 +64,11 @@ def test_given_seeds_lead_to_identifiers_of_their_own_kind(spark):
 
 def test_odd_rows_and_hostile_texts_have_their_own_results(spark):
     hostile = "a" * 300_000 + "@ " + "1" * 300_000 + " x " + "1 " * 100_000 + "x "
-    rows = [(1, None), (2, ""), (3, "😀 1.2.3.4@b.example"), (3, "😀 1.2.3.4@b.example"), (None, "password=hunter2hunter2")]
+    rows = [(1, None), (2, ""), *[(3, "😀 1.2.3.4@b.example")] * 2, (None, "password=hunter2hunter2")]
     found = find_personal_data(with_clashes(texts(spark, [*rows, (4, hostile + "10.0.0.1")]))).collect()
     tied = (3, [("email", 2, 19), ("ip", 2, 9)])
-    expected = [(1, []), (2, []), tied, tied, (None, [("secret", 9, 23)]), (4, [("ip", len(hostile), len(hostile) + 8)])]
+    expected = [(1, []), (2, []), tied, tied, (None, [("secret", 9, 23)])]
+    expected.append((4, [("ip", len(hostile), len(hostile) + 8)]))
     assert in_any_order((row.doc_id, [span[:3] for span in row.spans]) for row in found) == in_any_order(expected)
 
 
