@@ -93,7 +93,11 @@ def test_retraining_uses_the_new_labels_and_replaces_all_it_can(spark, odd_data)
     history = [row | {"due": is_full_and_finite(row)} for row in read_rows(odd_data, "transaction_analytics")]
     expected = tally(history, ID, "predicted_category", "due")
     assert tally(result.to_pylist(), ID, "old_prediction", "rescored") == expected
-    assert accuracy([row for row in result.to_pylist() if row["rescored"]], "user_feedback_cat") > 0.7
+
+
+def test_the_retrained_model_knows_the_updated_sample_labels(spark, medium_data):
+    rescored = models.retrain_after_feedback(spark, medium_data).where("rescored")
+    assert accuracy(records(rescored), "user_feedback_cat") > 0.7
 
 
 def test_nothing_is_learned_from_too_little(spark, too_little_data):
