@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.frames import DOCUMENT, digest, keyed_texts, once, stored, with_findings, with_text
-from ledgerspark.llm.suffixes import REPEATS, SUFFIXES, head_words, maximal_repeats, sample_suffixes
+from ledgerspark.llm.suffixes import PREFIX_BITS, REPEATS, SUFFIXES, maximal_repeats, sample_suffixes
 from ledgerspark.llm.words import spaced_words_of, words_of
 from ledgerspark.operators.joins import lookup
-from ledgerspark.runtime import spread
+from ledgerspark.runtime import SHUFFLE_TASKS_SETTING, spread
 
 _LEAF = ("head", "leaf")
 
+# Subtrees are also split to keep all tasks equally busy, but not below this size.
+_FEWEST_LEAVES = 256
+
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, subtree_leaves: int = 4096) -> DataFrame:
     """All rows and columns of `docs` (doc_id, text), less the words that repeat an earlier document.
@@ -44,35 +47,35 @@ def repeated_spans(docs: DataFrame, window: int = 50, subtree_leaves: int = 4096
     """The key and the `spans` of each document that `remove_repeated_passages` would shorten."""
     texts = keyed_texts(docs).where(F.isnotnull("doc_id"))
     suffixes = _below_deep_nodes(stored(texts.mapInArrow(partial(sample_suffixes, window), SUFFIXES)))
-    leaves = stored(_distinct_leaves(suffixes, texts))
-    prefixes = stored(shortest_fitting_prefixes(leaves, head_words(window), subtree_leaves))
+    distinct = stored(_distinct_leaves(suffixes))
+    even_share = max(distinct.count() // int(docs.sparkSession.conf.get(SHUFFLE_TASKS_SETTING)), _FEWEST_LEAVES)
+    leaves = stored(_spelled_out(with_fitting_prefixes(distinct, min(subtree_leaves, even_share)), texts))
 
-    subtrees = lookup(leaves, prefixes.where(F.isnotnull("prefix")), ["head"], "inner")
-    in_subtrees = spread(subtrees, "prefix").sortWithinPartitions("prefix")
-    crowded = lookup(leaves, prefixes.where(F.isnull("prefix")), ["head"], "inner")
-    repeats = in_subtrees.mapInArrow(partial(maximal_repeats, window), REPEATS).union(_crowded_repeats(crowded, window))
+    subtrees = spread(leaves.where(F.isnotnull("prefix")), "prefix").sortWithinPartitions("prefix")
+    crowded = _crowded_repeats(leaves.where(F.isnull("prefix")), window)
+    repeats = stored(subtrees.mapInArrow(partial(maximal_repeats, window), REPEATS).union(crowded))
 
-    verdicts = leaves.select(*_LEAF, "first_id").join(stored(repeats), list(_LEAF), "left")
+    verdicts = leaves.select(*_LEAF, "first_id").join(repeats, list(_LEAF), "left")
     later = F.col("doc_id") > F.col("first_id")
     start = F.col("start") + F.when(later, 0).otherwise(F.col("repeat_start"))
     end = F.col("start") + F.when(later, F.col("size")).otherwise(F.col("repeat_end"))
-    found = lookup(suffixes, verdicts, _LEAF, "inner").where(start.isNotNull()).groupBy(*DOCUMENT)
-    ends = found.agg(F.sort_array(F.collect_list(start)).alias("starts"), F.sort_array(F.collect_list(end)).alias("ends"))
-    return stored(ends.select(*DOCUMENT, once(F.struct("starts", "ends"), _merged).alias("spans")))
-
-
-def shortest_fitting_prefixes(leaves: DataFrame, longest: int, subtree_leaves: int) -> DataFrame:
-    """For each `head`, its shortest `prefix` of 1, 2, 4... words with few enough leaves; null if even all of it fails."""
-    lengths = sorted({min(2**power, longest) for power in range(longest.bit_length() + 1)})
+    found = (
+        lookup(suffixes, verdicts, _LEAF, "inner")
+        .where(start.isNotNull())
+        .groupBy(*DOCUMENT)
+        .agg(F.sort_array(F.collect_list(start)).alias("starts"), F.sort_array(F.collect_list(end)).alias("ends"))
+    )
+    return stored(found.select(*DOCUMENT, once(F.struct("starts", "ends"), _merged).alias("spans")))
 
-    def hashed(words: Column) -> Column:
-        return F.array(*(F.xxhash64(F.slice(words, F.col("lead") + 1, length)) for length in lengths))
 
-    heads = leaves.groupBy("head", once(F.split("words", " "), hashed).alias("prefixes")).count()
-    options = stored(heads.select("head", "count", F.posexplode("prefixes").alias("level", "prefix")))
+def with_fitting_prefixes(leaves: DataFrame, subtree_leaves: int) -> DataFrame:
+    """Give `leaves` the shortest `prefix` of their `head` that few enough share; null if even all of it is crowded."""
+    head = F.col("head")
+    prefixes = F.array(*(F.xxhash64(F.lit(bits), F.shiftright(head, 64 - bits)) for bits in PREFIX_BITS.values()), head)
+    options = leaves.groupBy(head).count().select("*", F.posexplode(prefixes).alias("level", "prefix"))
     too_large = options.groupBy("prefix").agg(F.sum("count").alias("leaves")).where(F.col("leaves") > subtree_leaves)
-    fitting_level = F.when(F.isnull("leaves"), F.col("level"))
-    return lookup(options, too_large, ["prefix"]).groupBy("head").agg(F.min_by("prefix", fitting_level).alias("prefix"))
+    failed = lookup(options, too_large, ["prefix"], "inner").groupBy(head).agg((F.max("level") + 1).alias("level"))
+    return lookup(leaves, failed, ["head"]).withColumn("prefix", F.get(prefixes, F.zeroifnull("level"))).drop("level")
 
 
 def _below_deep_nodes(suffixes: DataFrame) -> DataFrame:
@@ -81,11 +84,15 @@ def _below_deep_nodes(suffixes: DataFrame) -> DataFrame:
     return stored(lookup(suffixes, spans.where("shared").select("head"), ["head"], "inner"))
 
 
-def _distinct_leaves(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Equal suffixes are one leaf, however many copies there are. Its `words` are read from its first document."""
-    firsts = suffixes.groupBy(*_LEAF, "lead", "size").agg(F.min(F.struct(*DOCUMENT, "start")).alias("first"))
-    wanted = firsts.groupBy("first.doc_id", "first.text_hash").agg(
-        F.collect_list(F.struct(*_LEAF, "lead", "size", "first.start")).alias("wanted")
+def _distinct_leaves(suffixes: DataFrame) -> DataFrame:
+    """Equal suffixes are one leaf, however many copies there are. It remembers the `first` of them."""
+    return suffixes.groupBy(*_LEAF, "lead", "size").agg(F.min(F.struct(*DOCUMENT, "start")).alias("first"))
+
+
+def _spelled_out(leaves: DataFrame, texts: DataFrame) -> DataFrame:
+    """The leaves with their `words`, read from the document `first_id`."""
+    wanted = leaves.groupBy("first.doc_id", "first.text_hash").agg(
+        F.collect_list(F.struct(*_LEAF, "prefix", "lead", "size", "first.start")).alias("wanted")
     )
 
     def spelled(words: Column) -> Column:
@@ -94,7 +101,7 @@ def _distinct_leaves(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
 
         return F.transform("wanted", spell)
 
-    sources = lookup(texts, wanted, DOCUMENT, "inner").dropDuplicates(list(DOCUMENT))
+    sources = texts.join(stored(wanted), list(DOCUMENT)).dropDuplicates(list(DOCUMENT))
     leaves = sources.select(F.col("doc_id").alias("first_id"), F.inline_outer(once(words_of(F.col("text")), spelled)))
     return leaves.drop("start")
 
@@ -114,7 +121,9 @@ def _crowded_repeats(leaves: DataFrame, window: int) -> DataFrame:
     members = stored(leaves.select(*_LEAF, "first_id", each))
     nodes = members.groupBy("node").agg(F.min("first_id").alias("least_id"))
     later = lookup(members, nodes, ["node"], "inner").where("first_id > least_id")
-    return later.groupBy(*_LEAF).agg(F.min("start").alias("repeat_start"), (F.max("start") + window).alias("repeat_end"))
+    return later.groupBy(*_LEAF).agg(
+        F.min("start").alias("repeat_start"), (F.max("start") + window).alias("repeat_end")
+    )
 
 
 def _merged(spans: Column) -> Column:
@@ -127,4 +136,5 @@ def _merged(spans: Column) -> Column:
 
 def _outside(words: Column, spans: Column) -> Column:
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(words))
-    return F.array_join(F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start))), "")
+    kept = F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start))
+    return F.array_join(F.flatten(kept), "")

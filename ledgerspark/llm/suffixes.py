@@ -19,6 +19,9 @@ from ledgerspark.llm.words import HashedWords, split_words
 SUFFIXES = "doc_id long, text_hash long, start int, lead int, size int, head long, leaf long"
 REPEATS = "head long, leaf long, repeat_start int, repeat_end int"
 
+# A head's hash is built up from its prefixes: so many of its leading bits depend on so many of its first words.
+PREFIX_BITS = {1: 10, 2: 18, 4: 28, 8: 40}
+
 _LOW_HALF = np.uint64(2**32 - 1)
 _NO_WORD = -1
 
@@ -36,9 +39,8 @@ def sample_suffixes(window: int, batches: Batches) -> Batches:
         if not windows.any():
             continue
         places = np.arange(words.bounds[-1] - head + 1)
-        heads = words.between(places, places + head)
         starts = ranges(words.bounds[:-1], windows)
-        ballots = (heads & ~_LOW_HALF) | places.view(np.uint64)
+        ballots = (words.between(places, places + head) & ~_LOW_HALF) | places.view(np.uint64)
         elected = (_sliding_minimum(ballots, window - head + 1)[starts] & _LOW_HALF).view(np.int64)
 
         runs = run_bounds(elected)
@@ -51,7 +53,7 @@ def sample_suffixes(window: int, batches: Batches) -> Batches:
                 "start": (first - words.bounds[rows]).astype(np.int32),
                 "lead": (elected - first).astype(np.int32),
                 "size": (stop - first).astype(np.int32),
-                "head": heads[elected].view(np.int64),
+                "head": _head_hashes(words, elected, head).view(np.int64),
                 "leaf": words.between(first, stop).view(np.int64),
             }
         )
@@ -98,6 +100,14 @@ def maximal_repeats(window: int, batches: Batches) -> Batches:
         yield pa.record_batch(found).filter(ends > 0)
 
 
+def _head_hashes(words: HashedWords, starts: np.ndarray, head: int) -> np.ndarray:
+    hashes = words.between(starts, starts + head)
+    for length, bits in reversed(PREFIX_BITS.items()):
+        trailing = np.uint64(2 ** (64 - bits) - 1)
+        hashes = (words.between(starts, starts + min(length, head)) & ~trailing) | (hashes & trailing)
+    return hashes
+
+
 def _paths(symbols: np.ndarray, origins: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -> np.ndarray:
     paths = symbols.take(origins[:, None] + steps, mode="clip")
     paths[np.arange(len(steps)) >= lengths[:, None]] = _NO_WORD

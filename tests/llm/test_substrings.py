@@ -1,11 +1,13 @@
 import random
+from collections import defaultdict
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
-from ledgerspark.llm.substrings import remove_repeated_passages, shortest_fitting_prefixes
-from tests.llm.support import assert_clashes_survive, in_any_order, prose, table, texts, with_clashes, words
+from ledgerspark.llm.substrings import remove_repeated_passages, with_fitting_prefixes
+from ledgerspark.llm.suffixes import PREFIX_BITS, sample_suffixes
+from tests.llm.support import assert_clashes_survive, in_any_order, prose, texts, with_clashes, words
 
 
 def brute_force(rows, window):
@@ -34,7 +36,8 @@ def test_passages_of_every_length_and_odd_rows_equal_brute_force(spark):
     rows = [(10, " ".join(passage)), (11, " ".join(long_text)), (12, "\n".join(long_text[20_000:] + passage))]
     for doc_id in range(-20, 10):
         start, size = draw.randrange(200), draw.choice([20, 49, 50, 51, 90])
-        rows.append((doc_id, "  ".join([*prose(100 + doc_id, doc_id % 4), *passage[start : start + size], f"end{doc_id}"])))
+        quoting = [*prose(100 + doc_id, doc_id % 4), *passage[start : start + size], f"end{doc_id}"]
+        rows.append((doc_id, "  ".join(quoting)))
     own = " ".join(prose(3, 60) * 2)
     rows += [(20, own), (20, own), (20, own[10:]), (None, " ".join(passage)), (21, None), (22, ""), (23, " \n")]
     rows += [(24, "la " * 70), (25, "la " * 49), (26, "la " * 200), (26, "la " * 200)]
@@ -44,21 +47,29 @@ def test_passages_of_every_length_and_odd_rows_equal_brute_force(spark):
     assert_clashes_survive(found)
 
 
-@pytest.mark.parametrize(("window", "vocabulary", "subtree_leaves"), [(12, 2, 4096), (12, 2, 40), (7, 4, 1), (1, 900, 5)])
-def test_a_corpus_full_of_chance_repeats_equals_brute_force(spark, window, vocabulary, subtree_leaves):
+@pytest.mark.parametrize(("window", "vocabulary", "leaves"), [(12, 2, 4096), (12, 2, 40), (7, 4, 1), (1, 900, 5)])
+def test_a_corpus_full_of_chance_repeats_equals_brute_force(spark, window, vocabulary, leaves):
     rows = [(doc_id, " ".join(prose(doc_id, doc_id % 50, vocabulary))) for doc_id in range(150)]
-    found = remove_repeated_passages(texts(spark, rows), window, subtree_leaves).collect()
+    found = remove_repeated_passages(texts(spark, rows), window, leaves).collect()
     assert digest_of(found) == brute_force(rows, window)
     assert 0 < sum(row.n_removed for row in found) < sum(len(words(text)) for _, text in rows)
 
 
 def test_prefixes_are_only_as_long_as_their_subtrees_require(spark):
-    heads = ["rare a a a", "rare b a a", "the a a a", "the a b a", "the b a a", *["the c a a"] * 3]
-    leaves = table(spark, "words string, lead int", [(head, 0) for head in heads]).withColumn("head", F.col("words"))
-    prefix = dict(shortest_fitting_prefixes(leaves, 4, subtree_leaves=2).collect())
-    assert prefix["rare a a a"] == prefix["rare b a a"] != prefix["the a a a"] == prefix["the a b a"]
-    assert prefix["the b a a"] not in (None, prefix["the a a a"])
-    assert prefix["the c a a"] is None
+    corpus = [prose(seed, 400, vocabulary=3 if seed % 2 else 40) for seed in range(60)]
+    batch = pa.record_batch({"doc_id": range(60), "text_hash": range(60), "text": list(map(" ".join, corpus))})
+    leaves = spark.createDataFrame(pa.Table.from_batches(sample_suffixes(50, [batch])))
+    subtrees = defaultdict(list)
+    for leaf in with_fitting_prefixes(leaves, subtree_leaves=50).collect():
+        subtrees[leaf.prefix].append(corpus[leaf.doc_id][leaf.start + leaf.lead :][:16])
+    heads = sum(subtrees.values(), [])
+    assert max(map(len, subtrees.values())) <= 50
+    lengths = set()
+    for members in subtrees.values():
+        sharing = {length: [head for head in heads if head[:length] == members[0][:length]] for length in PREFIX_BITS}
+        lengths.add(shortest := min(length for length in sharing if len(sharing[length]) <= 25))
+        assert all(head in members for head in sharing[shortest])
+    assert {1, 4} <= lengths
 
 
 def test_no_rows_give_no_rows(spark):
