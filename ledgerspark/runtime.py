@@ -82,21 +82,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "step")
     written = _write_and_read(rows, folder.path)
-    if (scoped := _scope.get()) is None:
-        folder.remove_on_exit()
-    else:
-        scoped.append(folder)
+    _remove_later(folder)
     return written
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """When the block ends, remove what it has materialized. That keeps a long-running job from piling up files."""
+def scratch_scope(keep_last: bool = False) -> Iterator[None]:
+    """When the block ends, remove what it has materialized, or with `keep_last` all but its final result."""
     token = _scope.set(folders := [])
     try:
         yield
     finally:
         _scope.reset(token)
+        if keep_last and folders:
+            _remove_later(folders.pop())
         for folder in folders:
             folder.remove()
 
@@ -170,6 +169,13 @@ def _not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, s
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
+def _remove_later(folder: ScratchFolder) -> None:
+    if (scoped := _scope.get()) is None:
+        folder.remove_on_exit()
+    else:
+        scoped.append(folder)
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     with tuned(rows.sparkSession):
         rows.write.parquet(path)

@@ -42,7 +42,9 @@ def test_materialized_rows_are_read_back_from_files(spark):
 def test_a_scope_removes_only_what_was_materialized_inside_it(spark):
     outside = local_files(materialize(spark.range(5)))
     with scratch_scope():
-        inside = local_files(materialize(spark.range(5)))
+        with scratch_scope(keep_last=True):
+            step, inside = (local_files(materialize(spark.range(5))) for _ in range(2))
+        assert all(file.exists() for file in inside) and not any(file.exists() for file in step)
     assert all(file.exists() for file in outside) and not any(file.exists() for file in inside)
 
 
