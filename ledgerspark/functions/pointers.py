@@ -6,30 +6,31 @@ That is enough to tell what work a row waits for, so none of these tests reads a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerspark.schemas import VECTOR_REFERENCE
+from ledgerspark.schemas import VECTOR_POINTER
 
-REFERENCE_KEY = ("batch_no", "vector_key")
+POINTER_KEY = ("batch_no", "vector_key")
+FIT_FOR_MODELS = ("zero", "ok")
 
 # The embedder of vectors that came from outside the store.
 IMPORTED = "imported"
 
 
-def reference() -> Column:
-    """The reference to a row of the vectors table."""
-    return F.struct(*VECTOR_REFERENCE.names)
+def pointer() -> Column:
+    """The pointer to a row of the vectors table."""
+    return F.struct(*VECTOR_POINTER.names)
 
 
-def reference_key() -> list[Column]:
-    return [F.col("vector")[name].alias(name) for name in REFERENCE_KEY]
+def pointer_key() -> list[Column]:
+    return [F.col("vector")[name].alias(name) for name in POINTER_KEY]
 
 
 def has_vector() -> Column:
-    return _has_health("wrong_size", "not_finite", "zero", "ok")
+    return _has_health("wrong_size", "not_finite", *FIT_FOR_MODELS)
 
 
 def has_model_input() -> Column:
     """Whether a classifier can take the vector: full size and finite."""
-    return _has_health("zero", "ok")
+    return _has_health(*FIT_FOR_MODELS)
 
 
 def has_sound_vector() -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.references import has_vector
+from ledgerspark.functions.pointers import has_vector
 from ledgerspark.functions.rows import is_embedded, is_labelled
 from ledgerspark.jobs.categorize import STAGES
 from ledgerspark.operators.cleaning import is_bad

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerspark.embedding.embedder import Embedder, embedded, name_of
 from ledgerspark.embedding.service import EmbeddingService, in_batches, logged_calls
 from ledgerspark.embedding.trigrams import trigram_vectors
-from ledgerspark.functions.references import IMPORTED, awaits_vector, reference
+from ledgerspark.functions.pointers import IMPORTED, awaits_vector, pointer
 from ledgerspark.functions.vectors import health
 from ledgerspark.jobs.merging import merge
 from ledgerspark.operators.joins import absent_from, narrowed_to
@@ -54,9 +54,9 @@ class Attempt:
 
 @dataclass(frozen=True)
 class Answers:
-    """The `vector` reference of each answered `normalized_desc`, and why others have none."""
+    """The `vector` pointer of each answered `normalized_desc`, and why others have none."""
 
-    references: DataFrame
+    pointers: DataFrame
     failure: str | None
 
     def check(self) -> None:
@@ -74,7 +74,7 @@ def embed_pending(
     refuse_other_embedders(store, embedder)
     with tuned(store.spark):
         answers = embed_texts(store, store.transactions.read().where(awaits_vector()), embedder, attempt)
-        update = merge(store, answers.references, with_text_vectors, F.col("embedded_now"))
+        update = merge(store, answers.pointers, with_text_vectors, F.col("embedded_now"))
     answers.check()
     return update
 
@@ -116,8 +116,8 @@ def embed_texts(
         unknown = absent_from(texts, answered(texts), ["normalized_desc"])
         fetch = _fetch if isinstance(embedder, EmbeddingService) else _compute
         failure = fetch(store, unknown, embedder, attempt)
-        references = answered(texts).groupBy("normalized_desc").agg(F.max(reference()).alias("vector"))
-        return Answers(materialize(references), failure)
+        pointers = answered(texts).groupBy("normalized_desc").agg(F.max(pointer()).alias("vector"))
+        return Answers(materialize(pointers), failure)
 
 
 def _compute(store: Store, texts: DataFrame, embedder: Embedder, attempt: Attempt) -> None:

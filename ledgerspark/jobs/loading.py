@@ -54,9 +54,10 @@ def load_lines(store: Store, raw_lines: DataFrame, loaded_at: datetime | None =
     ):
         earlier = store.file_verdicts.near(verdicts).select("file_id", "staging_batch")
         fresh = F.when(F.isnull("staging_batch"), F.col("data_lines"))
+        maybe_staged = F.when(F.col("accepted") & (F.col("data_lines") > 0), F.col("staging_batch"))
         lines_in, lines_refused, oldest_batch, all_accepted = (
             verdicts.join(earlier, "file_id", "left")
-            .agg(F.sum(fresh), F.sum(F.when(~F.col("accepted"), fresh)), F.min("staging_batch"), F.every("accepted"))
+            .agg(F.sum(fresh), F.sum(F.when(~F.col("accepted"), fresh)), F.min(maybe_staged), F.every("accepted"))
             .first()
         )
         store.file_verdicts.append_missing(verdicts.withColumn("staging_batch", F.lit(store.staging.last_batch() + 1)))

@@ -58,7 +58,7 @@ def apply_vector_batch(store: Store, batch: DataFrame) -> Update:
         refused = lookup(batch, conflicts, [ID], "left_semi").groupBy(ID, "text_embedding")
         counted = refused.agg(F.count("*").alias("copies"))
         store.conflicting_vectors.append(counted.subtract(store.conflicting_vectors.read()))
-        return merge(store, store.analytics.referenced(offers), updates.with_offered_vectors, F.isnotnull("outcome"))
+        return merge(store, store.analytics.with_pointers(offers), updates.with_offered_vectors, F.isnotnull("outcome"))
 
 
 def reuse_vectors(store: Store) -> Update:

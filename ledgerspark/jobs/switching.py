@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.embedding.embedder import Embedder, name_of
 from ledgerspark.embedding.service import EmbeddingService
-from ledgerspark.functions.references import awaits_vector
+from ledgerspark.functions.pointers import awaits_vector
 from ledgerspark.jobs.embedding import Attempt, embed_texts
 from ledgerspark.jobs.modelling import Gate, check_gate, train_model, with_scores
 from ledgerspark.learning.classifier import NetworkSettings
@@ -44,7 +44,7 @@ def switch_store(
         cleared = set_where(rows, "dropped", F.col("vector.embedder") != name_of(embedder), {"vector": F.lit(None)})
         answers = embed_texts(store, cleared.where(awaits_vector()), embedder, Attempt(run_id))
         answers.check()
-        switched = materialize(with_text_vectors(cleared, answers.references, lookup_for(answers.references)))
+        switched = materialize(with_text_vectors(cleared, answers.pointers, lookup_for(answers.pointers)))
     with log.attempt(run_id, 3, "train"):
         train_model(store, settings, switched)
     with log.attempt(run_id, 4, "score_merge") as entry:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.arrays import from_matrix, to_matrix, unit_rows, with_nulls_of
-from ledgerspark.functions.references import IMPORTED
+from ledgerspark.functions.pointers import IMPORTED
 from ledgerspark.learning.network import Network
 from ledgerspark.sources.files import Folder
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.amounts import amount_difference
-from ledgerspark.functions.references import has_vector
+from ledgerspark.functions.pointers import has_vector
 from ledgerspark.functions.rows import (
     CATEGORY_SOURCE,
     FINAL_CATEGORY,

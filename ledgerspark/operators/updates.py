@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import vectors
-from ledgerspark.functions.references import awaits_vector, has_sound_vector, has_vector
+from ledgerspark.functions.pointers import awaits_vector, has_sound_vector, has_vector
 from ledgerspark.functions.rows import is_labelled, is_predicted
 from ledgerspark.functions.text import is_filled
 from ledgerspark.operators.feedback import DECISION_ORDER

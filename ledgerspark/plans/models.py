@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.references import has_model_input
+from ledgerspark.functions.pointers import has_model_input
 from ledgerspark.functions.rows import is_embedded
 from ledgerspark.jobs.merging import merge_feedback
 from ledgerspark.jobs.modelling import check_gate, score_stored, train_model

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerspark.embedding.embedder import Embedder
 from ledgerspark.embedding.service import EmbeddingService
 from ledgerspark.embedding.trigrams import trigram_cells, trigram_vectors
-from ledgerspark.functions.references import awaits_vector
+from ledgerspark.functions.pointers import awaits_vector
 from ledgerspark.functions.vectors import checksum, dimensions
 from ledgerspark.jobs.embedding import embed_pending, requeue_vectors
 from ledgerspark.jobs.merging import apply_vector_batch, reuse_vectors

@@ -73,9 +73,9 @@ ANALYTICS = columns(
 )
 
 # How a store keeps those nine columns. `decision` is the feedback behind the label, and `scored_by` a model's id.
-VECTOR_REFERENCE = columns(batch_no=LONG, vector_key=TEXT, health=TEXT, embedder=TEXT)
+VECTOR_POINTER = columns(batch_no=LONG, vector_key=TEXT, health=TEXT, embedder=TEXT)
 TRANSACTIONS = columns(
-    ANALYTICS[:-1], vector=VECTOR_REFERENCE, decision=columns(given_at=INSTANT, feedback_id=LONG), scored_by=LONG
+    ANALYTICS[:-1], vector=VECTOR_POINTER, decision=columns(given_at=INSTANT, feedback_id=LONG), scored_by=LONG
 )
 VECTORS = columns(vector_key=TEXT, health=TEXT, embedder=TEXT, normalized_desc=TEXT, text_embedding=VECTOR)
 

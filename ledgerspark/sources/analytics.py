@@ -1,6 +1,6 @@
 """The analytics table: narrow transactions that change, beside wide vectors that never do.
 
-A vector takes 6 KB and the rest of a row about 100 bytes. So a transaction holds only a reference,
+A vector takes 6 KB and the rest of a row about 100 bytes. So a transaction holds only a pointer,
 `vector`, and changing labels, predictions or even vectors rewrites the narrow table alone. Rows with
 the same text share one stored vector.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas
-from ledgerspark.functions.references import IMPORTED, REFERENCE_KEY, reference
+from ledgerspark.functions.pointers import FIT_FOR_MODELS, IMPORTED, POINTER_KEY, pointer
 from ledgerspark.functions.vectors import content_key, health
 from ledgerspark.operators.joins import narrowed_to, salted_lookup
 from ledgerspark.runtime import tuned
@@ -38,7 +38,7 @@ class Analytics:
         self.transactions.register()
         self.vectors.register()
         shown = (f"{'v' if name == 'text_embedding' else 't'}.{name}" for name in schemas.ANALYTICS.names)
-        matched = " AND ".join(f"t.vector.{name} = v.{name}" for name in REFERENCE_KEY)
+        matched = " AND ".join(f"t.vector.{name} = v.{name}" for name in POINTER_KEY)
         with tuned(self.vectors.spark):
             self.vectors.spark.sql(
                 f"CREATE VIEW IF NOT EXISTS {self.name} AS SELECT /*+ MERGE(v) */ {', '.join(shown)} "
@@ -52,30 +52,31 @@ class Analytics:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows that have all nine columns, and return how many they are."""
-        return self.transactions.append(self.referenced(rows))
+        return self.transactions.append(self.with_pointers(rows))
 
     def start_from(self, history: DataFrame) -> None:
         """Copy existing rows in, whole or not at all, unless the table has been written to already."""
         if not self.transactions.is_written():
-            self.transactions.replace(self.referenced(history))
+            self.transactions.replace(self.with_pointers(history))
 
-    def referenced(self, rows: DataFrame) -> DataFrame:
-        """Store each distinct `text_embedding` of `rows`, and return them with a `vector` reference in its place."""
+    def with_pointers(self, rows: DataFrame) -> DataFrame:
+        """Store each distinct `text_embedding` of `rows`, and return them with a `vector` pointer in its place."""
         vector = F.col("text_embedding")
         about = {"vector_key": content_key(vector), "health": health(vector), "embedder": F.lit(IMPORTED)}
         described = rows.withColumns(about | {"batch_no": F.lit(self.vectors.last_batch() + 1).cast("long")})
         # Sorting by key alone is far cheaper than grouping by 768 values.
         self.vectors.append(described.where(vector.isNotNull()).select(*about, vector).dropDuplicates(["vector_key"]))
-        return described.withColumn("vector", F.when(vector.isNotNull(), reference())).drop(vector, *about, "batch_no")
+        return described.withColumn("vector", F.when(vector.isNotNull(), pointer())).drop(vector, *about, "batch_no")
 
-    def vectors_for(self, keys: DataFrame) -> DataFrame:
-        """A part of the stored vectors, read where it lies, that holds at least those with these `REFERENCE_KEY`s."""
+    def model_inputs(self, keys: DataFrame) -> DataFrame:
+        """Stored vectors that a model can take, read where they lie: at least those with these `POINTER_KEY`s."""
         (oldest,) = keys.agg(F.min("batch_no")).first()
-        return narrowed_to(self.vectors.read().where(F.col("batch_no") >= F.lit(oldest)), keys, REFERENCE_KEY)
+        recent = self.vectors.read_from(oldest or self.vectors.last_batch() + 1)
+        return narrowed_to(recent.where(F.col("health").isin(*FIT_FOR_MODELS)), keys, POINTER_KEY)
 
     def measured(self, rows: DataFrame, **measures: Column) -> DataFrame:
         """Add `measures` of each row's `text_embedding`, null without one. They are taken before the join."""
-        taken = self.vectors.read().select(*REFERENCE_KEY, *(value.alias(name) for name, value in measures.items()))
-        keyed = rows.withColumns({name: F.col("vector")[name] for name in REFERENCE_KEY})
+        taken = self.vectors.read().select(*POINTER_KEY, *(value.alias(name) for name, value in measures.items()))
+        keyed = rows.withColumns({name: F.col("vector")[name] for name in POINTER_KEY})
         # Vectors compress so well that their size on disk would tempt Spark into a broadcast.
-        return salted_lookup(keyed, taken, REFERENCE_KEY, strategy="merge").drop(*REFERENCE_KEY)
+        return salted_lookup(keyed, taken, POINTER_KEY, strategy="merge").drop(*POINTER_KEY)

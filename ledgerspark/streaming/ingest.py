@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerspark.embedding.embedder import Embedder, embedded, name_of
 from ledgerspark.embedding.service import EmbeddingService
 from ledgerspark.embedding.trigrams import trigram_vectors
-from ledgerspark.functions.references import awaits_vector
+from ledgerspark.functions.pointers import awaits_vector
 from ledgerspark.functions.rows import REVIEW_THRESHOLD
 from ledgerspark.functions.text import normalized_description
 from ledgerspark.jobs.embedding import EmbedderMismatch, embed_texts, refuse_other_embedders
@@ -84,7 +84,7 @@ def categorize_on_arrival(
             reuse = isinstance(embedder, EmbeddingService)
             answers = embed_texts(store, rows.where(awaits_vector()), embedder, reuse=reuse)
             answers.check()
-            linked = with_text_vectors(rows, answers.references, lookup_for(answers.references))
+            linked = with_text_vectors(rows, answers.pointers, lookup_for(answers.pointers))
             return Counts(rows_out=store.transactions.append(with_scores(store, linked)))
 
     def categorize_batch(batch: DataFrame) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerspark.jobs.categorize import STAGES, RunSettings, TrainingDataError, categorize
 from ledgerspark.jobs.modelling import check_gate, score_stored, train_model
 from ledgerspark.learning.classifier import NetworkSettings
+from ledgerspark.operators import joins
 from ledgerspark.operators.run_logs import restart_points
 from ledgerspark.plans import ingestion_sql, whole_runs
 from ledgerspark.plans.shared_sql import NEW_ROWS
@@ -143,6 +144,18 @@ def test_rows_predicted_as_the_empty_label_go_to_the_next_model_only(spark, stor
         assert [score_stored(store).changed_rows for _ in range(2)] == [1, 0]
 
 
+def test_training_and_scoring_without_broadcasts_give_the_same_rows(spark, store, second_store, odd_data, monkeypatch):
+    def scored(target):
+        target.analytics.start_from(read_analytics(spark, odd_data))
+        train_model(target, QUICK.network)
+        return score_stored(target).read().toArrow()
+
+    by_broadcast = scored(store)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
+    assert_same_rows(scored(second_store), by_broadcast)
+
+
 def test_a_failed_stage_is_retried_once(store, monkeypatch):
     monkeypatch.setattr(store, "create_tables", failing(1, store.create_tables))
     assert categorize(store).finished

@@ -12,6 +12,12 @@ STATED = {
     for name, query in all_queries().items()
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
+FIXED_ROWS = {
+    "categorize_successive_runs": 3,
+    "early_stopping_curve": 20,
+    "holdout_quality_report": 2,
+    "tune_network_settings": 4,
+}
 
 
 @pytest.mark.parametrize("data", ["small", "odd", "empty"], indirect=True)
@@ -22,5 +28,4 @@ def test_query_matches_its_sql(spark, data, name):
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if name not in STATED])
 def test_other_queries_cope_with_empty_tables(spark, empty_data, name):
-    fixed_rows = {"early_stopping_curve": 20, "tune_network_settings": 4, "holdout_quality_report": 2}
-    assert len(all_queries()[name](spark, empty_data).collect()) == fixed_rows.get(name, 0)
+    assert len(all_queries()[name](spark, empty_data).collect()) == FIXED_ROWS.get(name, 0)
