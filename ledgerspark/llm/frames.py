@@ -42,7 +42,12 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The `enclosed` documents beside their `findings`, of which each `DOCUMENT` has at most one row."""
-    return lookup(enclosed(docs, **_document_key()), findings, DOCUMENT, nulls_match=True)
+    return lookup(enclosed(docs, **_document_key()), met_by_texts(findings), DOCUMENT, nulls_match=True)
+
+
+def met_by_texts(narrow: DataFrame) -> DataFrame:
+    """Have a join stream the shuffled texts past `narrow`, so that they are never sorted and nothing is broadcast."""
+    return narrow.hint("shuffle_hash")
 
 
 def with_text(rows: DataFrame, text: Column, **results: Column) -> DataFrame:

@@ -12,11 +12,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.frames import DOCUMENT, digest, keyed_texts, once, stored, with_findings, with_text
+from ledgerspark.llm.frames import DOCUMENT, digest, keyed_texts, met_by_texts, once, stored, with_findings, with_text
 from ledgerspark.llm.suffixes import PREFIX_BITS, REPEATS, SUFFIXES, maximal_repeats, sample_suffixes
 from ledgerspark.llm.words import spaced_words_of, words_of
 from ledgerspark.operators.joins import lookup
-from ledgerspark.runtime import SHUFFLE_TASKS_SETTING, spread
+from ledgerspark.runtime import SHUFFLE_TASKS_SETTING, scratch_scope, spread
 
 _LEAF = ("head", "leaf")
 
@@ -43,10 +43,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, subtree_leaves:
     return with_text(rows, F.when(F.isnull("spans"), text).otherwise(rest), removed=spans, n_removed=total)
 
 
+@scratch_scope(keep_last=True)
 def repeated_spans(docs: DataFrame, window: int = 50, subtree_leaves: int = 4096) -> DataFrame:
     """The key and the `spans` of each document that `remove_repeated_passages` would shorten."""
     texts = keyed_texts(docs).where(F.isnotnull("doc_id"))
-    suffixes = _below_deep_nodes(stored(texts.mapInArrow(partial(sample_suffixes, window), SUFFIXES)))
+    with scratch_scope(keep_last=True):
+        suffixes = _below_deep_nodes(stored(texts.mapInArrow(partial(sample_suffixes, window), SUFFIXES)))
     distinct = stored(_distinct_leaves(suffixes))
     even_share = max(distinct.count() // int(docs.sparkSession.conf.get(SHUFFLE_TASKS_SETTING)), _FEWEST_LEAVES)
     leaves = stored(_spelled_out(with_fitting_prefixes(distinct, min(subtree_leaves, even_share)), texts))
@@ -101,7 +103,7 @@ def _spelled_out(leaves: DataFrame, texts: DataFrame) -> DataFrame:
 
         return F.transform("wanted", spell)
 
-    sources = texts.join(stored(wanted), list(DOCUMENT)).dropDuplicates(list(DOCUMENT))
+    sources = texts.join(met_by_texts(wanted), list(DOCUMENT)).dropDuplicates(list(DOCUMENT))
     leaves = sources.select(F.col("doc_id").alias("first_id"), F.inline_outer(once(words_of(F.col("text")), spelled)))
     return leaves.drop("start")
 
