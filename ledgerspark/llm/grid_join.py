@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.arrays import from_matrix, unit_rows
-from ledgerspark.llm.batches import Batches
+from ledgerspark.llm.batches import Batches, bounds_of, run_bounds
 from ledgerspark.llm.frames import stored
 from ledgerspark.llm.links import TALLY, LinkTally, linked_classes, merge_copies
 from ledgerspark.operators.joins import lookup
@@ -27,12 +28,18 @@ from ledgerspark.operators.ordered import OrderedRows, sum_before
 from ledgerspark.runtime import spread
 
 _FAN_OUT_BITS = 4
-_LEAF_VECTORS = 256
+_STRETCH_VECTORS = 256
 _ROUNDING_SLACK = 1e-9
 
 # The axes are fitted on this many leading components, which bounds the covariance matrix.
 _FITTED_COMPONENTS = 1024
 
+_POINTS = "node long, copies long, length int, unit binary, point array<double>"
+_STRETCHES = (
+    "length int, block long, place long, nodes array<long>, copies array<long>, units binary, "
+    "low array<double>, high array<double>"
+)
+
 
 @dataclass(frozen=True)
 class GridSettings:
@@ -69,7 +76,7 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GridSettings = GridS
     seats = close_blocks(blocks, settings).withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
     tile = ("length", "left", "right")
     tiles = spread(blocks.join(seats, ["length", "block"]), *tile).groupBy(*tile)
-    tallies = tiles.applyInArrow(lambda vectors: _join_tile(vectors, settings), TALLY)
+    tallies = tiles.applyInArrow(lambda stretches: _join_tile(stretches, settings), TALLY)
 
     classes = lookup(rows.drop("vector"), linked_classes(nodes, tallies), ["digest"])
     component = F.coalesce("leader.first_id", "vec_id")
@@ -82,12 +89,14 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GridSettings = GridS
 
 
 def grid_ordered_blocks(nodes: DataFrame, settings: GridSettings) -> DataFrame:
-    """`nodes` (node, copies, vector) with their `point` on the principal axes, `place` in grid order and `block`."""
-    project = partial(_project, *_principal_axes(nodes, settings.axes))
-    points = stored(nodes.mapInArrow(project, "node long, copies long, length int, unit binary, point array<double>"))
+    """`nodes` (node, copies, vector) in grid order, as one row for each short stretch of a `block`.
+
+    A stretch starts at `place`, and its box on the principal axes reaches from `low` to `high`.
+    """
+    points = stored(nodes.mapInArrow(partial(_project, *_principal_axes(nodes, settings.axes)), _POINTS))
     cells = points.withColumn("cell", F.transform("point", lambda value: F.floor(value / settings.epsilon)))
     ordered = OrderedRows.of(cells, ["length"], ["cell", "point", "node"]).running(place=sum_before(F.lit(1)))
-    return stored(ordered.frame().drop("cell").withColumn("block", F.floor(F.col("place") / settings.block_vectors)))
+    return stored(ordered.frame().drop("cell").mapInArrow(partial(_in_stretches, settings.block_vectors), _STRETCHES))
 
 
 def close_blocks(blocks: DataFrame, settings: GridSettings) -> DataFrame:
@@ -96,8 +105,7 @@ def close_blocks(blocks: DataFrame, settings: GridSettings) -> DataFrame:
     Starting with the whole sequence against itself, both intervals of a pair are split, and only pairs
     of parts whose boxes are within epsilon go on to the next level.
     """
-    corners = blocks.select("length", "block", F.col("point").alias("low"), F.col("point").alias("high"))
-    boxes = stored(_boxes(corners, 0, settings.axes))
+    boxes = stored(_boxes(blocks, 0, settings.axes))
     levels = math.ceil((boxes.agg(F.max("block")).first()[0] or 0).bit_length() / _FAN_OUT_BITS)
     gaps = (
         F.greatest(F.expr(f"left_low[{i}] - right_high[{i}]"), F.expr(f"right_low[{i}] - left_high[{i}]"), F.lit(0.0))
@@ -177,35 +185,58 @@ def _resized(matrix: np.ndarray, width: int) -> np.ndarray:
     return np.pad(matrix[:, :width], ((0, 0), (0, max(width - matrix.shape[1], 0))))
 
 
-def _join_tile(vectors: pa.Table, settings: GridSettings) -> pa.Table:
-    """Carry on the recursion inside one pair of blocks, down to stretches that one matrix product compares."""
-    vectors = vectors.sort_by("place")
-    units = np.frombuffer(b"".join(vectors["unit"].to_pylist())).reshape(len(vectors), -1)
-    points = pc.list_flatten(vectors["point"]).to_numpy().reshape(len(vectors), -1).T.copy()
-    tally = LinkTally(vectors)
-
-    def join(left: slice, right: slice) -> None:
-        if left.start >= right.stop:
-            return
-        ours, theirs = points[:, left], points[:, right]
-        gaps = np.maximum(ours.min(axis=1) - theirs.max(axis=1), theirs.min(axis=1) - ours.max(axis=1))
-        if np.linalg.norm(gaps.clip(0)) > settings.epsilon:
+def _in_stretches(block_vectors: int, batches: Batches) -> Batches:
+    """Bundle rows whose places follow each other, so that tiles shuffle a few large rows instead of many small ones."""
+    for batch in batches:
+        places = batch["place"].to_numpy()
+        runs = (batch["length"].to_numpy(), places - np.arange(len(places)), places // _STRETCH_VECTORS)
+        cuts = np.unique(np.concatenate([run_bounds(values) for values in (*runs, places // block_vectors)]))
+        for rows in (batch[start:stop] for start, stop in pairwise(cuts)):
+            points = rows["point"].flatten().to_numpy().reshape(len(rows), -1)
+            yield pa.record_batch(
+                {
+                    "length": rows["length"][:1],
+                    "block": pc.divide(rows["place"][:1], block_vectors),
+                    "place": rows["place"][:1],
+                    "nodes": [rows["node"].to_numpy()],
+                    "copies": [rows["copies"].to_numpy()],
+                    "units": [b"".join(rows["unit"].to_pylist())],
+                    "low": [points.min(axis=0)],
+                    "high": [points.max(axis=0)],
+                }
+            )
+
+
+def _join_tile(stretches: pa.Table, settings: GridSettings) -> pa.Table:
+    """Carry on the recursion inside one pair of blocks, down to two stretches that one matrix product compares."""
+    stretches = stretches.sort_by("place")
+    bounds = bounds_of(pc.list_value_length(stretches["nodes"]).to_numpy())
+    units = np.frombuffer(b"".join(stretches["units"].to_pylist())).reshape(bounds[-1], -1)
+    low, high = (pc.list_flatten(stretches[end]).to_numpy().reshape(len(stretches), -1) for end in ("low", "high"))
+    tally = LinkTally(*(pc.list_flatten(stretches[name]) for name in ("nodes", "copies")))
+
+    def join(left: range, right: range) -> None:
+        gaps = np.maximum(low[left].min(0) - high[right].max(0), low[right].min(0) - high[left].max(0))
+        if left.start >= right.stop or np.linalg.norm(gaps.clip(0)) > settings.epsilon:
             return
-        if ours.shape[1] > max(theirs.shape[1], _LEAF_VECTORS):
+        if len(left) > len(right):
             for half in _halves(left):
                 join(half, right)
-        elif theirs.shape[1] > _LEAF_VECTORS:
+        elif len(right) > 1:
             for half in _halves(right):
                 join(left, half)
-        elif (linked := units[left] @ units[right].T >= settings.threshold).any():
-            rows, columns = np.nonzero(np.triu(linked, left.start - right.start + 1))
+        else:
+            compare(*(slice(bounds[one.start], bounds[one.stop]) for one in (left, right)))
+
+    def compare(left: slice, right: slice) -> None:
+        if (linked := units[left] @ units[right].T >= settings.threshold).any():
+            rows, columns = np.nonzero(np.triu(linked, 1) if left == right else linked)
             tally.add(left.start + rows, right.start + columns)
 
-    in_left = pc.sum(pc.equal(vectors["block"], vectors["left"])).as_py()
-    join(slice(0, in_left), slice(in_left % len(vectors), len(vectors)))
+    in_left = pc.sum(pc.equal(stretches["block"], stretches["left"])).as_py()
+    join(range(in_left), range(in_left % len(stretches), len(stretches)))
     return pa.Table.from_batches([tally.batch()])
 
 
-def _halves(stretch: slice) -> tuple[slice, slice]:
-    middle = (stretch.start + stretch.stop) // 2
-    return slice(stretch.start, middle), slice(middle, stretch.stop)
+def _halves(interval: range) -> tuple[range, range]:
+    return interval[: len(interval) // 2], interval[len(interval) // 2 :]

@@ -168,7 +168,7 @@ def _verify(settings: JaccardSettings, batches: Batches) -> Batches:
     for batch in whole_groups(batches, "tile"):
         grams, counts = _grams(batch["text"], settings.n)
         bounds, is_guest = bounds_of(counts), batch["guest"].to_numpy(zero_copy_only=False)
-        tally = LinkTally(batch)
+        tally = LinkTally(batch["node"], batch["copies"])
         for start, stop in pairwise(run_bounds(batch["tile"].to_numpy())):
             residents = stop - start - is_guest[start:stop].sum()
             others = residents if is_guest[stop - 1] else 0

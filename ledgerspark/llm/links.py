@@ -21,14 +21,14 @@ TALLY = "node long, links long, root long"
 class LinkTally:
     """What one task learns about its nodes: how many rows each links with, and a forest that spans the links."""
 
-    def __init__(self, rows: pa.Table | pa.RecordBatch):
-        self._nodes = rows["node"].to_numpy()
-        self._copies = rows["copies"].to_numpy()
-        self._links = np.zeros(len(rows), np.int64)
-        self._roots = np.arange(len(rows))
+    def __init__(self, nodes: pa.Array | pa.ChunkedArray, copies: pa.Array | pa.ChunkedArray):
+        self._nodes = nodes.to_numpy()
+        self._copies = copies.to_numpy()
+        self._links = np.zeros(len(nodes), np.int64)
+        self._roots = np.arange(len(nodes))
 
     def add(self, left: np.ndarray, right: np.ndarray) -> None:
-        """Record links between the rows at these positions. Each pair must come only once."""
+        """Record links between the nodes at these positions. Each pair must come only once."""
         np.add.at(self._links, left, self._copies[right])
         np.add.at(self._links, right, self._copies[left])
         while (apart := self._roots[left] != self._roots[right]).any():
