@@ -1,4 +1,11 @@
-"""A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding."""
+"""A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
+
+Texts that share a band's bucket are candidates. They are gathered into homes, homes are cut into blocks
+of bounded size, and a task verifies one block against itself or against guests from other blocks.
+
+A home too large for one block has a core: the texts so close to one pivot that, by the triangle
+inequality, all of them are linked. They are compared with the pivot instead of with each other.
+"""
 
 from __future__ import annotations
 
@@ -13,13 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.batches import Batches, bounds_of, ranges, run_bounds, text_slices, whole_groups
-from ledgerspark.llm.frames import digest, enclosed, reopened, stored
+from ledgerspark.llm.frames import digest, enclosed, met_by_texts, reopened, stored
 from ledgerspark.llm.links import TALLY, LinkTally, linked_classes, merge_copies
 from ledgerspark.llm.words import HashedWords, scrambled
 from ledgerspark.operators.joins import lookup
 from ledgerspark.runtime import spread
 
 _GRAMS_AT_ONCE = 2048
+_VISIT = ("node", "share", "lot", "block", "host")
 
 
 @dataclass(frozen=True)
@@ -60,7 +68,8 @@ def jaccard_join(docs: DataFrame, settings: JaccardSettings = JaccardSettings())
     rows link with each other. A row without an id links as usual and is kept only if no row of its
     class has one. Other columns are ignored, and no rows give no rows.
     """
-    classes = _classes(docs, settings).withColumn("class_id", F.coalesce("leader.first_id", "doc_id"))
+    classes = _classes(docs, settings, core_similarity=(1 + settings.threshold) / 2)
+    classes = classes.withColumn("class_id", F.coalesce("leader.first_id", "doc_id"))
     kept = F.col("doc_id").eqNullSafe(F.col("class_id"))
     return classes.select("doc_id", F.zeroifnull("n_links").alias("n_links"), "class_id", kept.alias("kept"))
 
@@ -68,62 +77,95 @@ def jaccard_join(docs: DataFrame, settings: JaccardSettings = JaccardSettings())
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """Exactly one row, with all its columns, of each class of `jaccard_join`: the one with the smallest id."""
     leader = _row_key(F.coalesce("leader.first_id", "doc_id"), F.coalesce("leader.digest", "digest"))
-    leaders = _classes(docs, settings).select(leader.alias("key")).distinct()
+    # No links are counted here, so a core need not be linked throughout; a link to the pivot is enough.
+    leaders = _classes(docs, settings, core_similarity=settings.threshold).select(leader.alias("key")).distinct()
     rows = enclosed(docs, key=_row_key(F.col("doc_id"), digest(F.col("text"))))
     return reopened(rows.join(leaders, "key", "left_semi").dropDuplicates(["key"]))
 
 
-def _classes(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _classes(docs: DataFrame, settings: JaccardSettings, core_similarity: float) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), digest(F.col("text")).alias("digest"), "text")
     sign = partial(_sign, settings, settings.banding())
     signed = stored(texts.mapInArrow(sign, "doc_id long, digest binary, grams long, buckets array<long>"))
     nodes = merge_copies(signed.where("grams > 0"), "doc_id")
-    wanted = nodes.join(_tiles(nodes, settings), "node").withColumnRenamed("first_id", "doc_id")
-    candidates = lookup(texts, wanted, ["doc_id", "digest"], "inner", nulls_match=True)
-    seated = (
-        candidates.select("node", "copies", "text", "seats")
-        .dropDuplicates(["node"])
-        .select("node", "copies", "text", F.inline("seats"))
+    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    members = stored(lookup(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner"))
+
+    candidates = stored(_with_texts(nodes.join(_homes(members), "node"), texts, settings))
+    cores = stored(_cores(candidates, settings.n, core_similarity))
+    seated = candidates.join(_tiles(candidates, cores, members), "node")
+    tiles = spread(seated.select("node", "copies", "text", F.inline("seats")), "tile")
+    verified = tiles.sortWithinPartitions("tile", "guest").mapInArrow(partial(_verify, settings), TALLY)
+
+    core_sizes = cores.groupBy("root").agg(F.sum("copies").alias("size"))
+    implied = lookup(cores, core_sizes, ["root"], "inner").selectExpr("node", "size - copies AS links", "root")
+    return lookup(signed.select("doc_id", "digest"), linked_classes(nodes, verified.union(implied)), ["digest"])
+
+
+def _homes(members: DataFrame) -> DataFrame:
+    """Each candidate's `collisions` and `home`: the fullest bucket of any text it collides with."""
+    own = members.groupBy("node").agg(F.max(F.struct("count", "bucket")).alias("home"))
+    heard = members.join(own, "node").groupBy("bucket").agg(F.max("home").alias("home"))
+    by_node = lookup(members, heard, ["bucket"], "inner").groupBy("node")
+    return by_node.agg(F.max("home").alias("home"), F.sum("count").alias("collisions"))
+
+
+def _with_texts(nodes: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The nodes with their `text`, their `share` of a block, and a hash `lot` to deal them by."""
+    share = F.greatest(F.col("grams") / settings.block_grams, F.lit(1 / settings.block_texts)).alias("share")
+    wanted = met_by_texts(nodes.withColumnRenamed("first_id", "doc_id"))
+    found = lookup(texts, wanted, ["doc_id", "digest"], "inner", nulls_match=True)
+    described = found.select("node", "copies", "home", "collisions", "text", share, F.xxhash64("digest").alias("lot"))
+    return described.dropDuplicates(["node"])
+
+
+def _cores(candidates: DataFrame, n: int, similarity: float) -> DataFrame:
+    """(node, copies, root) of those in large homes that are so similar to the pivot `root`, which collides most."""
+    homes = candidates.groupBy("home").agg(
+        F.max_by("node", F.struct("collisions", "lot")).alias("node"), F.sum("share").alias("blocks")
     )
-    tiles = spread(seated, "tile").sortWithinPartitions("tile", "guest")
-    tallies = tiles.mapInArrow(partial(_verify, settings), TALLY)
-    return lookup(signed.select("doc_id", "digest"), linked_classes(nodes, tallies), ["digest"])
+    pivots = candidates.join(homes.where("blocks > 1").select("node"), "node")
+    pairs = lookup(candidates, pivots.selectExpr("home", "node AS root", "text AS pivot"), ["home"], "inner")
+    near = partial(_near_pivot, n, similarity)
+    return pairs.select("node", "copies", "root", "text", "pivot").mapInArrow(near, "node long, copies long, root long")
 
 
-def _tiles(nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The `seats` of each candidate in tiles of bounded size. Texts that share a bucket meet in exactly one tile.
+def _tiles(candidates: DataFrame, cores: DataFrame, members: DataFrame) -> DataFrame:
+    """The `seats` of each candidate in tiles. Two that share a bucket but no core meet in exactly one tile.
 
-    Every candidate lives in one block, which has a tile to itself. It is also a guest of each later
-    block that it shares a bucket with. A block with many guests receives them in several tiles.
+    A core is one house and the rest of its home another. A candidate visits the later blocks of its own
+    house and all blocks of the later houses that it shares a bucket with. A block with many guests
+    receives them in several tiles.
     """
-    share = F.greatest(F.col("grams") / settings.block_grams, F.lit(1 / settings.block_texts))
-    sized = nodes.select("node", share.alias("share"), F.xxhash64("digest").alias("lot"))
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    members = stored(lookup(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner"))
+    flagged = candidates.join(cores.select("node", "root"), "node", "left")
+    house = F.struct("home", F.isnotnull("root").alias("is_core")).alias("house")
+    housed = _split_up(flagged.select("node", "share", "lot", house), "house")
+    residents = stored(housed.withColumn("block", F.struct("house", "part")))
 
-    housed = _split_up(_homes(members).join(sized, "node"), "home")
-    residents = stored(housed.select("node", "share", "lot", F.struct("home", "part").alias("block")))
     placed = members.join(residents, "node")
-    hosts = placed.select("bucket", F.col("block").alias("host")).distinct()
-    visits = lookup(placed, hosts, ["bucket"], "inner").where("host > block")
-    guests = _split_up(stored(visits.select("node", "share", "lot", F.col("host").alias("block")).distinct()), "block")
+    hosts = placed.selectExpr("bucket", "struct(house, parts) AS host").distinct()
+    visits = lookup(placed, hosts, ["bucket"], "inner").where("host.house > house")
+    at_home = residents.where("NOT house.is_core").withColumn("host", F.struct("house", "parts"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("host.parts") - 1))
+    calls = (
+        visits.select(*_VISIT)
+        .distinct()
+        .union(at_home.select(*_VISIT))
+        .withColumn("part", every_part)
+        .withColumn("host", F.struct("host.house", "part"))
+        .where("host > block")
+    )
+    guests = _split_up(stored(calls.selectExpr("node", "share", "lot", "host AS block")), "block")
 
-    receptions = lookup(residents, guests.select("block", "part").distinct(), ["block"], "inner")
+    receptions = lookup(residents.drop("part"), guests.select("block", "part").distinct(), ["block"], "inner")
     seats = (
-        _seats(residents.withColumn("part", F.lit(-1)), guest=False)
+        _seats(at_home.withColumn("part", F.lit(-1)), guest=False)
         .union(_seats(receptions, guest=False))
         .union(_seats(guests, guest=True))
     )
     return seats.groupBy("node").agg(F.collect_list("seat").alias("seats"))
 
 
-def _homes(members: DataFrame) -> DataFrame:
-    """Each candidate's `home`: the fullest bucket of any text it collides with, on which near copies mostly agree."""
-    own = members.groupBy("node").agg(F.max(F.struct("count", "bucket")).alias("home"))
-    heard = members.join(own, "node").groupBy("bucket").agg(F.max("home").alias("home"))
-    return lookup(members, heard, ["bucket"], "inner").groupBy("node").agg(F.max("home").alias("home"))
-
-
 def _split_up(rows: DataFrame, group: str) -> DataFrame:
     """Deal the rows of each group into as many numbered `part`s as their shares add up to."""
     parts = rows.groupBy(group).agg(F.ceil(F.sum("share")).alias("parts"))
@@ -163,6 +205,21 @@ def _sign(settings: JaccardSettings, banding: tuple[int, int], batches: Batches)
         yield pa.record_batch({"doc_id": batch["doc_id"], "digest": batch["digest"], "grams": counts, "buckets": lists})
 
 
+def _near_pivot(n: int, similarity: float, batches: Batches) -> Batches:
+    def gram_sets(texts: pa.Array) -> list[np.ndarray]:
+        grams, counts = _grams(texts, n)
+        return [np.unique(own) for own in np.split(grams, bounds_of(counts)[1:-1])]
+
+    def is_near(own: np.ndarray, pivot: np.ndarray) -> bool:
+        shared = len(np.intersect1d(own, pivot, assume_unique=True))
+        return shared / (len(own) + len(pivot) - shared) >= similarity
+
+    for batch in text_slices(batches):
+        pivots = batch["pivot"].dictionary_encode()
+        theirs = map(gram_sets(pivots.dictionary).__getitem__, pivots.indices.to_pylist())
+        yield batch.select(["node", "copies", "root"]).filter(list(map(is_near, gram_sets(batch["text"]), theirs)))
+
+
 def _verify(settings: JaccardSettings, batches: Batches) -> Batches:
     """Compare each tile's residents with its guests or, if it has none, with each other."""
     for batch in whole_groups(batches, "tile"):

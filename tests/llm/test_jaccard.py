@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from ledgerspark.llm import queries
+from ledgerspark.llm import jaccard, queries
 from ledgerspark.llm.jaccard import JaccardSettings, drop_near_duplicates, jaccard_join
 from tests.llm.support import (
     assert_clashes_survive,
@@ -17,7 +17,8 @@ from tests.llm.support import (
 
 
 def brute_force(rows, n=5, threshold=0.8):
-    sets = [{tuple(own[at : at + n]) for at in range(max(len(own) - n + 1, bool(own)))} for own in (words(t) for _, t in rows)]
+    split = [words(text) for _, text in rows]
+    sets = [{tuple(own[at : at + n]) for at in range(max(len(own) - n + 1, bool(own)))} for own in split]
 
     def is_linked(a, b):
         shared = len(sets[a] & sets[b])
@@ -56,11 +57,24 @@ def test_the_query_equals_brute_force_on_sample_data(spark, small_data):
     assert not all(kept for *_, kept in expected)
 
 
+def test_a_tight_crowd_is_counted_exactly_without_comparing_its_pairs(spark, monkeypatch):
+    def counting(rows, key):
+        seats.append(rows.count())
+        return spread(rows, key)
+
+    template, seats, spread = " ".join(prose(0, 100)), [], jaccard.spread
+    monkeypatch.setattr(jaccard, "spread", counting)
+    docs = texts(spark, [(number, f"{template} stamp{number % 1_500}") for number in range(2_000)])
+    found = jaccard_join(docs, JaccardSettings(block_texts=20))
+    assert in_any_order(found.groupBy("n_links", "class_id").count().collect()) == [(1_999, 0, 2_000)]
+    assert seats == [0]
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
-    base = prose(0, 200)
-    rows = [(3, edited(base, 3, 1)), *[(2, edited(base, 2, 1))] * 2, (None, " ".join(base)), (4, None), (5, None)]
-    kept = drop_near_duplicates(with_clashes(texts(spark, rows))).collect()
-    assert sorted(row.doc_id for row in kept) == [2, 4, 5]
+    rows = odd_rows()
+    kept = drop_near_duplicates(with_clashes(texts(spark, rows)), JaccardSettings(block_texts=7)).collect()
+    leaders = {(doc_id,) for doc_id, *_, is_kept in brute_force(rows) if is_kept}
+    assert in_any_order(row[:1] for row in kept) == in_any_order(leaders)
     assert_clashes_survive(kept)
 
 
