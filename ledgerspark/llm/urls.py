@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.frames import enclosed, reopened, stored
 from ledgerspark.operators.joins import lookup
+from ledgerspark.runtime import spread
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
 
@@ -104,7 +105,7 @@ def _windows(urls: DataFrame, order: int) -> DataFrame:
     framed = F.concat(F.lit(_START * order), F.lower("url"), F.lit(_END))
     windows = F.regexp_extract_all(framed, F.lit(rf"(?s)(?=(.{{{order + 1}}}))."), 1)
     # The URL itself would be copied into the row of each of its characters.
-    keyed = urls.select(*_url_key(), "label", windows.alias("windows"))
+    keyed = spread(urls, "url").select(*_url_key(), "label", windows.alias("windows"))
     return keyed.select("key", "check", "label", F.explode_outer("windows").alias("window"))
 
 
