@@ -31,7 +31,7 @@ _SMOOTHING = 0.01
 _SEGMENT_CHARS = 32
 _CHARS_AT_ONCE = 2**15
 _EM_STEPS = 12
-_RESULTS = "lang_pred string, score double, proportions map<string, double>"
+_VERDICT = "struct<lang_pred: string, score: double, proportions: map<string, double>>"
 
 
 @dataclass(frozen=True)
@@ -76,18 +76,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 3
     languages. Rows are judged one by one, the added columns replace their namesakes, and no rows give
     no rows.
     """
-    rows = enclosed(docs)
     names = np.array([*model.languages, UNDETERMINED], object)
     table = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
 
-    def identify(batches: Batches) -> Batches:
+    @F.arrow_udf(_VERDICT)
+    def identify(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         alphabet = _alphabet()
-        for batch in text_slices(whole.append_column("text", whole["row"].field("text")) for whole in batches):
-            segments = _Segments(batch["text"], alphabet)
-            yield pa.record_batch({"row": batch["row"], **_judge(segments, table.value, names, penalty)})
+        for batch in text_slices(pa.record_batch({"text": texts}) for texts in columns):
+            yield _judge(_Segments(batch["text"], alphabet), table.value, names, penalty)
 
-    judged = rows.mapInArrow(identify, f"{rows.schema.toDDL()}, {_RESULTS}")
-    return reopened(judged, **{name: F.col(name) for name in judged.columns[1:]})
+    # Declared so only to keep Spark from running it a second time for a filter on its result.
+    judged = enclosed(docs, verdict=identify.asNondeterministic()("text"))
+    return reopened(judged, **{name: F.col("verdict")[name] for name in judged.schema["verdict"].dataType.names})
 
 
 def select_mixtures(
@@ -185,7 +185,7 @@ def _profile(counts: pa.Table) -> pa.Table:
     return pa.table({"lang": counts["lang"][:1], "profile": [profile.tobytes()]})
 
 
-def _judge(segments: _Segments, table: np.ndarray, names: np.ndarray, penalty: float) -> dict[str, pa.Array]:
+def _judge(segments: _Segments, table: np.ndarray, names: np.ndarray, penalty: float) -> pa.StructArray:
     letters, starts = segments.letters(), bounds_of(segments.counts)[:-1]
     counts = np.add.reduceat(letters > 0, starts)
     readable = counts > 0
@@ -200,8 +200,9 @@ def _judge(segments: _Segments, table: np.ndarray, names: np.ndarray, penalty: f
         main[readable] = np.where(learned.any(axis=1), learned.argmax(axis=1), nearest)
     found = proportions > 0
     keys = pa.array(names[np.nonzero(found)[1]], pa.string())
-    return {
+    fields = {
         "lang_pred": pa.array(names[main], pa.string()),
         "score": pa.array(proportions[np.arange(len(main)), main]),
         "proportions": pa.MapArray.from_arrays(bounds_of(found.sum(axis=1)), keys, pa.array(proportions[found])),
     }
+    return pa.record_batch(fields).to_struct_array()
