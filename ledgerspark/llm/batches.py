@@ -18,6 +18,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Batches
         ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
         for start, stop in pairwise(run_bounds(ends // size)):
             yield batch.slice(start, stop - start)
+        # Workers are reused, and would otherwise hold on to the most that any of their tasks ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
