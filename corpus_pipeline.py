@@ -16,6 +16,7 @@ from ledgerspark.llm.language import identify_languages
 from ledgerspark.llm.lines import remove_boilerplate
 from ledgerspark.llm.mixing import Mixer, repeat_taken
 from ledgerspark.llm.words import WORD, word_count
+from ledgerspark.runtime import scratch_scope
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -73,5 +74,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
     docs = queries.read(spark, sf_dir)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        with scratch_scope(keep_last=True):
+            docs = stored(stage(spark, docs, sf_dir))
     return docs
