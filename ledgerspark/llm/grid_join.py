@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ from ledgerspark.llm.batches import Batches, bounds_of, run_bounds
 from ledgerspark.llm.frames import stored
 from ledgerspark.llm.links import TALLY, LinkTally, linked_classes, merge_copies
 from ledgerspark.operators.joins import lookup
-from ledgerspark.operators.ordered import OrderedRows, sum_before
-from ledgerspark.runtime import spread
+from ledgerspark.runtime import small_frame, spread
+from ledgerspark.schemas import INT, LONG, columns
 
 _FAN_OUT_BITS = 4
 _STRETCH_VECTORS = 256
@@ -36,7 +36,7 @@ _FITTED_COMPONENTS = 1024
 
 _POINTS = "node long, copies long, length int, unit binary, point array<double>"
 _STRETCHES = (
-    "length int, block long, place long, nodes array<long>, copies array<long>, units binary, "
+    "length int, range int, place long, nodes array<long>, copies array<long>, units binary, "
     "low array<double>, high array<double>"
 )
 
@@ -95,8 +95,17 @@ def grid_ordered_blocks(nodes: DataFrame, settings: GridSettings) -> DataFrame:
     """
     points = stored(nodes.mapInArrow(partial(_project, *_principal_axes(nodes, settings.axes)), _POINTS))
     cells = points.withColumn("cell", F.transform("point", lambda value: F.floor(value / settings.epsilon)))
-    ordered = OrderedRows.of(cells, ["length"], ["cell", "point", "node"]).running(place=sum_before(F.lit(1)))
-    return stored(ordered.frame().drop("cell").mapInArrow(partial(_in_stretches, settings.block_vectors), _STRETCHES))
+    order = ("length", "cell", "point", "node")
+    ranges = cells.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("range", F.spark_partition_id())
+    bundle = partial(_in_stretches, min(_STRETCH_VECTORS, settings.block_vectors))
+    stretches = stored(ranges.mapInArrow(bundle, _STRETCHES))
+
+    # One row for each shuffle partition, whatever the size of the data.
+    sizes = sorted(stretches.groupBy("range").agg(F.sum(F.size("nodes"))).collect())
+    starts = list(zip((number for number, _ in sizes), accumulate((size for _, size in sizes), initial=0)))
+    offsets = F.broadcast(small_frame(nodes.sparkSession, starts, columns(range=INT, offset=LONG)))
+    placed = stretches.join(offsets, "range").withColumn("place", F.col("offset") + F.col("place"))
+    return placed.withColumn("block", F.floor(F.col("place") / settings.block_vectors))
 
 
 def close_blocks(blocks: DataFrame, settings: GridSettings) -> DataFrame:
@@ -113,9 +122,9 @@ def close_blocks(blocks: DataFrame, settings: GridSettings) -> DataFrame:
     )
     close = sum(gap**2 for gap in gaps) <= settings.epsilon**2
 
-    pairs = boxes.where("block = 0").select("length", F.col("block").alias("left"), F.col("block").alias("right"))
+    pairs = boxes.selectExpr("length", "0L AS left", "0L AS right").distinct()
     for level in reversed(range(levels)):
-        parts = _boxes(boxes, level * _FAN_OUT_BITS, settings.axes)
+        parts = _boxes(boxes, level * _FAN_OUT_BITS, settings.axes) if level else boxes
         for side in ("left", "right"):
             first = F.shiftleft(side, _FAN_OUT_BITS)
             split = pairs.withColumn(side, F.explode(F.sequence(first, first + 2**_FAN_OUT_BITS - 1)))
@@ -185,19 +194,18 @@ def _resized(matrix: np.ndarray, width: int) -> np.ndarray:
     return np.pad(matrix[:, :width], ((0, 0), (0, max(width - matrix.shape[1], 0))))
 
 
-def _in_stretches(block_vectors: int, batches: Batches) -> Batches:
-    """Bundle rows whose places follow each other, so that tiles shuffle a few large rows instead of many small ones."""
+def _in_stretches(size: int, batches: Batches) -> Batches:
+    """Bundle a range's sorted rows, so that tiles shuffle a few large rows instead of many small ones."""
+    place = 0
     for batch in batches:
-        places = batch["place"].to_numpy()
-        runs = (batch["length"].to_numpy(), places - np.arange(len(places)), places // _STRETCH_VECTORS)
-        cuts = np.unique(np.concatenate([run_bounds(values) for values in (*runs, places // block_vectors)]))
+        cuts = np.union1d(run_bounds(batch["length"].to_numpy()), np.arange(0, len(batch), size))
         for rows in (batch[start:stop] for start, stop in pairwise(cuts)):
             points = rows["point"].flatten().to_numpy().reshape(len(rows), -1)
             yield pa.record_batch(
                 {
                     "length": rows["length"][:1],
-                    "block": pc.divide(rows["place"][:1], block_vectors),
-                    "place": rows["place"][:1],
+                    "range": rows["range"][:1],
+                    "place": [place],
                     "nodes": [rows["node"].to_numpy()],
                     "copies": [rows["copies"].to_numpy()],
                     "units": [b"".join(rows["unit"].to_pylist())],
@@ -205,6 +213,7 @@ def _in_stretches(block_vectors: int, batches: Batches) -> Batches:
                     "high": [points.max(axis=0)],
                 }
             )
+            place += len(rows)
 
 
 def _join_tile(stretches: pa.Table, settings: GridSettings) -> pa.Table:
@@ -230,8 +239,8 @@ def _join_tile(stretches: pa.Table, settings: GridSettings) -> pa.Table:
 
     def compare(left: slice, right: slice) -> None:
         if (linked := units[left] @ units[right].T >= settings.threshold).any():
-            rows, columns = np.nonzero(np.triu(linked, 1) if left == right else linked)
-            tally.add(left.start + rows, right.start + columns)
+            ours, theirs = np.nonzero(np.triu(linked, 1) if left == right else linked)
+            tally.add(left.start + ours, right.start + theirs)
 
     in_left = pc.sum(pc.equal(stretches["block"], stretches["left"])).as_py()
     join(range(in_left), range(in_left % len(stretches), len(stretches)))
