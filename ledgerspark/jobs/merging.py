@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.vectors import checksum
 from ledgerspark.operators import taxonomy, updates
 from ledgerspark.operators.feedback import deciding_events
-from ledgerspark.operators.joins import Join, lookup, lookup_for, narrowed_to
+from ledgerspark.operators.joins import Join, broadcast_if_small, lookup, lookup_for, narrowed_to
 from ledgerspark.operators.scores import newest_predictions
 from ledgerspark.runtime import cached
 from ledgerspark.schemas import ID
@@ -52,13 +52,16 @@ def rescore_from_newest(store: Store, scores: DataFrame) -> Update:
 
 
 def apply_vector_batch(store: Store, batch: DataFrame) -> Update:
-    """Set vectors by id. Ids with several rows in the batch change nothing; those rows are set aside."""
-    with cached(updates.vector_offers(batch)) as offers:
-        conflicts = offers.where(F.col("outcome") == "conflict").select(ID)
+    """Set vectors by id. Ids with several rows in the batch change nothing; those rows are set aside.
+
+    The vectors are stored first, so that only their pointers are grouped by id, cached and joined.
+    """
+    with cached(updates.vector_offers(store.analytics.with_pointers(updates.with_fallbacks(batch)))) as offers:
+        conflicts = broadcast_if_small(offers.where(F.col("outcome") == "conflict").select(ID))
         refused = lookup(batch, conflicts, [ID], "left_semi").groupBy(ID, "text_embedding")
         counted = refused.agg(F.count("*").alias("copies"))
         store.conflicting_vectors.append(counted.subtract(store.conflicting_vectors.read()))
-        return merge(store, store.analytics.with_pointers(offers), updates.with_offered_vectors, F.isnotnull("outcome"))
+        return merge(store, offers, updates.with_offered_vectors, F.isnotnull("outcome"))
 
 
 def reuse_vectors(store: Store) -> Update:

@@ -70,20 +70,25 @@ def category_moves(merged: DataFrame) -> DataFrame:
     )
 
 
+def with_fallbacks(batch: DataFrame) -> DataFrame:
+    """A vector batch in which rows without values have the all-zero vector; `is_fallback` marks them."""
+    is_empty = ~vectors.has_values(F.col("text_embedding"))
+    return set_where(batch, "is_fallback", is_empty, {"text_embedding": vectors.zero_vector()})
+
+
 def vector_offers(batch: DataFrame) -> DataFrame:
-    """Per id of a vector batch: the `outcome` of applying it, and the `text_embedding` that its rows get.
+    """Per id of a stored batch `with_fallbacks`: the `outcome` of applying it, and the `vector` that its rows get.
 
-    Several rows for one id are a 'conflict'; a row without values calls for the all-zero 'fallback'.
+    Several rows for one id are a 'conflict' and offer no vector.
     """
-    ids = batch.groupBy(ID).agg(F.count("*").alias("rows"), F.first("text_embedding").alias("vector"))
-    is_conflict, has_values = F.col("rows") > 1, vectors.has_values(F.col("vector"))
-    outcome = F.when(is_conflict, "conflict").when(has_values, "updated").otherwise("fallback")
-    vector = F.when(is_conflict, None).when(has_values, F.col("vector")).otherwise(vectors.zero_vector())
-    return ids.select(ID, outcome.alias("outcome"), vector.alias("text_embedding"))
+    ids = batch.groupBy(ID).agg(F.count("*").alias("rows"), F.first(F.struct("is_fallback", "vector")).alias("only"))
+    is_conflict = F.col("rows") > 1
+    outcome = F.when(is_conflict, "conflict").when(F.col("only.is_fallback"), "fallback").otherwise("updated")
+    return ids.select(ID, outcome.alias("outcome"), F.when(~is_conflict, F.col("only.vector")).alias("vector"))
 
 
 def with_offered_vectors(transactions: DataFrame, offers: DataFrame, join: Join = lookup) -> DataFrame:
-    """Apply `vector_offers` whose vectors have been stored; `outcome` is null on rows without an offer."""
+    """Apply `vector_offers`; `outcome` is null on rows without an offer."""
     joined = join(transactions, offers.withColumnRenamed("vector", "offered"), [ID])
     return joined.withColumn("vector", F.coalesce("offered", "vector")).drop("offered")
 

@@ -62,11 +62,13 @@ class Analytics:
     def with_pointers(self, rows: DataFrame) -> DataFrame:
         """Store each distinct `text_embedding` of `rows`, and return them with a `vector` pointer in its place."""
         vector = F.col("text_embedding")
-        about = {"vector_key": content_key(vector), "health": health(vector), "embedder": F.lit(IMPORTED)}
-        described = rows.withColumns(about | {"batch_no": F.lit(self.vectors.last_batch() + 1).cast("long")})
+        keyed, batch_no = rows.withColumn("vector_key", content_key(vector)), self.vectors.last_batch() + 1
+        about = {"batch_no": F.lit(batch_no).cast("long"), "health": health(vector), "embedder": F.lit(IMPORTED)}
         # Sorting by key alone is far cheaper than grouping by 768 values.
-        self.vectors.append(described.where(vector.isNotNull()).select(*about, vector).dropDuplicates(["vector_key"]))
-        return described.withColumn("vector", F.when(vector.isNotNull(), pointer())).drop(vector, *about, "batch_no")
+        distinct = keyed.where(vector.isNotNull()).select("vector_key", vector).dropDuplicates(["vector_key"])
+        self.vectors.append(distinct.withColumns(about))
+        pointed = keyed.withColumns(about).withColumn("vector", F.when(vector.isNotNull(), pointer()))
+        return pointed.drop(vector, "vector_key", *about)
 
     def model_inputs(self, keys: DataFrame) -> DataFrame:
         """Stored vectors that a model can take, read where they lie: at least those with these `POINTER_KEY`s."""

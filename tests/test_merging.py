@@ -1,5 +1,7 @@
 """What every merge into the analytics table promises, beyond the rows that its query shows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,13 @@ def test_several_vectors_for_one_id_are_set_aside_once(spark, store):
         merging.apply_vector_batch(store, batch)
     assert values(store.analytics.read(), ID, "text_embedding") == [("A", axis(0)), ("B", None)]
     assert values(store.conflicting_vectors.read(), ID, "copies") == [("B", 2)]
+
+
+def test_a_vector_batch_is_cached_and_grouped_by_id_without_its_vectors(spark, store, odd_data):
+    store.analytics.append(read_analytics(spark, odd_data))
+    with plans_run(spark) as plans:
+        merging.apply_vector_batch(store, read_table(spark, odd_data, "temp_embeddings"))
+    steps = "".join(plans).split("\n\n")
+    for kind in (r"^\(\d+\) InMemoryRelation", rf"hashpartitioning\({ID}#\d+, \d+\)"):
+        found = [step for step in steps if re.search(kind, step)]
+        assert found and not any("text_embedding" in step for step in found)
