@@ -195,9 +195,16 @@ class KeyedTable(Table):
         return super().read().drop("bucket")
 
     def near(self, rows: DataFrame) -> DataFrame:
-        """A part of the table that holds at least the rows whose first key occurs in `rows`."""
-        (buckets,) = rows.agg(F.collect_set(self._bucket)).first()
-        return narrowed_to(super().read().where(F.col("bucket").isin(buckets)).drop("bucket"), rows, self._keys[:1])
+        """A part of the table that holds at least the rows whose first key occurs in `rows`.
+
+        Numbers of loads and events mostly rise with time, so their range lets the scan skip older files.
+        """
+        key = F.col(self._keys[0])
+        buckets, lowest, highest = rows.agg(F.collect_set(self._bucket), F.min(key), F.max(key)).first()
+        part = super().read().where(F.col("bucket").isin(buckets)).drop("bucket")
+        if isinstance(lowest, int):
+            part = part.where(key.between(lowest, highest) | key.isNull())
+        return narrowed_to(part, rows, self._keys[:1])
 
     def append(self, rows: DataFrame) -> int:
         return super().append(rows.withColumn("bucket", self._bucket))

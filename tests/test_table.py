@@ -130,3 +130,12 @@ def test_keyed_appends_can_be_repeated_and_search_only_their_buckets(spark, stor
     assert [table.append_missing(spark.range(size)) for size in (100, 101, 101)] == [100, 1, 0]
     assert values(table.read(), "id") == list(range(101))
     assert re.search(r"PartitionFilters.*\(bucket#\d+ = \d+\)", plan_of(table.near(spark.range(1))))
+
+
+def test_a_keyed_search_skips_numbers_outside_the_batch_but_not_nulls(spark, store):
+    table = store.keyed_table("numbers", columns(id=LONG), ["id"])
+    numbers = spark.range(100).select(F.nullif("id", F.lit(0)).alias("id"))
+    table.append(numbers)
+    near = table.near(numbers.where("id IS NULL OR id IN (90, 95)"))
+    assert {row.id for row in near.collect()} == {None, 90, 95}
+    assert re.search(r"PushedFilters.*GreaterThanOrEqual\(id,90\),LessThanOrEqual\(id,95\)", plan_of(near))
