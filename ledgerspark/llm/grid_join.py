@@ -3,6 +3,9 @@
 Unit vectors reach a cosine t exactly when they lie within epsilon = sqrt(2 - 2t) of each other, and
 a projection on orthonormal axes never lengthens a distance. So two stretches of the sorted sequence
 whose bounding boxes are further apart than epsilon hold no pair, and the join is exact.
+
+Stretches that the boxes cannot part are first compared by short outlines, whose product is never
+below the cosine. Whole vectors are multiplied only where that leaves a link possible.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -30,6 +33,10 @@ from ledgerspark.schemas import INT, LONG, columns
 _FAN_OUT_BITS = 4
 _STRETCH_VECTORS = 256
 _ROUNDING_SLACK = 1e-9
+_SINGLE_PRECISION_SLACK = 1e-3
+
+# Outlines take enough axes to put unrelated vectors this many squared epsilons apart, on average.
+_OUTLINE_SPREAD = 5
 
 # The axes are fitted on this many leading components, which bounds the covariance matrix.
 _FITTED_COMPONENTS = 1024
@@ -54,6 +61,24 @@ class GridSettings:
         return math.sqrt(2 - 2 * self.threshold + _ROUNDING_SLACK)
 
 
+@dataclass(frozen=True)
+class PrincipalAxes:
+    """The mean of all unit vectors and, as columns, the `directions` in which they vary most."""
+
+    mean: np.ndarray
+    directions: np.ndarray
+
+    def points(self, units: np.ndarray, count: int) -> np.ndarray:
+        """Centred coordinates on the first `count` axes; zeros fill up."""
+        return (_resized(units, len(self.mean)) - self.mean) @ _resized(self.directions, count)
+
+    def outlines(self, units: np.ndarray) -> np.ndarray:
+        """Coordinates on all axes and the length of the rest. By Cauchy-Schwarz their products bound the cosines."""
+        leading = _resized(units, len(self.mean)) @ self.directions
+        rest = np.sqrt((1 - (leading**2).sum(axis=1)).clip(0))
+        return np.column_stack((leading, rest)).astype(np.float32)
+
+
 def near_duplicate_vectors(embeddings: DataFrame, settings: GridSettings = GridSettings()) -> DataFrame:
     """For each row of `embeddings` (vec_id, embedding): vec_id, n_links, component_id and kept.
 
@@ -72,11 +97,12 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GridSettings = GridS
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     rows = rows.withColumn("digest", _digest_if_usable(F.col("vector")))
     nodes = merge_copies(rows.where(F.isnotnull("digest")), "vec_id")
-    blocks = grid_ordered_blocks(nodes, settings)
+    axes = principal_axes(nodes, settings)
+    blocks = grid_ordered_blocks(nodes, axes, settings)
     seats = close_blocks(blocks, settings).withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
     tile = ("length", "left", "right")
     tiles = spread(blocks.join(seats, ["length", "block"]), *tile).groupBy(*tile)
-    tallies = tiles.applyInArrow(lambda stretches: _join_tile(stretches, settings), TALLY)
+    tallies = tiles.applyInArrow(lambda stretches: _join_tile(stretches, axes, settings), TALLY)
 
     classes = lookup(rows.drop("vector"), linked_classes(nodes, tallies), ["digest"])
     component = F.coalesce("leader.first_id", "vec_id")
@@ -88,12 +114,26 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GridSettings = GridS
     )
 
 
-def grid_ordered_blocks(nodes: DataFrame, settings: GridSettings) -> DataFrame:
+def principal_axes(nodes: DataFrame, settings: GridSettings) -> PrincipalAxes:
+    """The leading axes of all `nodes` (vector): those of the grid, and as many more as outlines need."""
+    width = min(nodes.agg(F.mode(F.size("vector"))).first()[0] or 1, _FITTED_COMPONENTS)
+    sums = nodes.select("vector").mapInArrow(partial(_moments, width), "entry long, total double")
+    totals = sums.groupBy("entry").agg(F.sum("total").alias("total")).toArrow()
+    moments = np.zeros((width + 1, width + 1))
+    moments.flat[totals["entry"].to_numpy()] = totals["total"].to_numpy()
+    moments /= max(moments[-1, -1], 1)
+    mean = moments[-1, :-1]
+    variances, directions = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean))
+    too_few = np.count_nonzero(2 * np.cumsum(variances[::-1]) < _OUTLINE_SPREAD * settings.epsilon**2)
+    return PrincipalAxes(mean, directions[:, ::-1][:, : max(too_few + 1, settings.axes)].copy())
+
+
+def grid_ordered_blocks(nodes: DataFrame, axes: PrincipalAxes, settings: GridSettings) -> DataFrame:
     """`nodes` (node, copies, vector) in grid order, as one row for each short stretch of a `block`.
 
     A stretch starts at `place`, and its box on the principal axes reaches from `low` to `high`.
     """
-    points = stored(nodes.mapInArrow(partial(_project, *_principal_axes(nodes, settings.axes)), _POINTS))
+    points = stored(nodes.mapInArrow(partial(_project, axes, settings.axes), _POINTS))
     cells = points.withColumn("cell", F.transform("point", lambda value: F.floor(value / settings.epsilon)))
     order = ("length", "cell", "point", "node")
     ranges = cells.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("range", F.spark_partition_id())
@@ -146,19 +186,6 @@ def _digest_if_usable(vector: Column) -> Column:
     return F.when(usable, F.struct(F.xxhash64(vector).alias("a"), F.xxhash64(F.lit(1), vector).alias("b")))
 
 
-def _principal_axes(nodes: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean of all unit vectors and, as columns, their leading principal axes; zero columns fill up."""
-    width = min(nodes.agg(F.mode(F.size("vector"))).first()[0] or 1, _FITTED_COMPONENTS)
-    sums = nodes.select("vector").mapInArrow(partial(_moments, width), "entry long, total double")
-    totals = sums.groupBy("entry").agg(F.sum("total").alias("total")).toArrow()
-    moments = np.zeros((width + 1, width + 1))
-    moments.flat[totals["entry"].to_numpy()] = totals["total"].to_numpy()
-    moments /= max(moments[-1, -1], 1)
-    mean = moments[-1, :-1]
-    by_variance = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean)).eigenvectors[:, ::-1]
-    return mean, _resized(by_variance, count)
-
-
 def _moments(width: int, batches: Batches) -> Batches:
     """The sums of products of all components and a constant 1, which also gives the count and the mean."""
     totals = np.zeros((width + 1, width + 1))
@@ -168,7 +195,7 @@ def _moments(width: int, batches: Batches) -> Batches:
     yield pa.record_batch({"entry": np.flatnonzero(totals), "total": totals[totals != 0]})
 
 
-def _project(mean: np.ndarray, axes: np.ndarray, batches: Batches) -> Batches:
+def _project(axes: PrincipalAxes, count: int, batches: Batches) -> Batches:
     for rows, units in _units_by_length(batches):
         yield pa.record_batch(
             {
@@ -176,7 +203,7 @@ def _project(mean: np.ndarray, axes: np.ndarray, batches: Batches) -> Batches:
                 "copies": rows["copies"],
                 "length": np.full(len(units), units.shape[1], np.int32),
                 "unit": pa.array([unit.tobytes() for unit in units], pa.binary()),
-                "point": from_matrix((_resized(units, len(mean)) - mean) @ axes),
+                "point": from_matrix(axes.points(units, count)),
             }
         )
 
@@ -216,17 +243,23 @@ def _in_stretches(size: int, batches: Batches) -> Batches:
             place += len(rows)
 
 
-def _join_tile(stretches: pa.Table, settings: GridSettings) -> pa.Table:
+def _join_tile(stretches: pa.Table, axes: PrincipalAxes, settings: GridSettings) -> pa.Table:
     """Carry on the recursion inside one pair of blocks, down to two stretches that one matrix product compares."""
     stretches = stretches.sort_by("place")
     bounds = bounds_of(pc.list_value_length(stretches["nodes"]).to_numpy())
     units = np.frombuffer(b"".join(stretches["units"].to_pylist())).reshape(bounds[-1], -1)
+    outlines = axes.outlines(units)
     low, high = (pc.list_flatten(stretches[end]).to_numpy().reshape(len(stretches), -1) for end in ("low", "high"))
     tally = LinkTally(*(pc.list_flatten(stretches[name]) for name in ("nodes", "copies")))
 
+    @cache
+    def box(interval: range) -> tuple[np.ndarray, np.ndarray]:
+        return low[interval].min(axis=0), high[interval].max(axis=0)
+
     def join(left: range, right: range) -> None:
-        gaps = np.maximum(low[left].min(0) - high[right].max(0), low[right].min(0) - high[left].max(0))
-        if left.start >= right.stop or np.linalg.norm(gaps.clip(0)) > settings.epsilon:
+        (left_low, left_high), (right_low, right_high) = box(left), box(right)
+        gaps = np.maximum(np.maximum(left_low - right_high, right_low - left_high), 0)
+        if left.start >= right.stop or gaps @ gaps > settings.epsilon**2:
             return
         if len(left) > len(right):
             for half in _halves(left):
@@ -238,9 +271,12 @@ def _join_tile(stretches: pa.Table, settings: GridSettings) -> pa.Table:
             compare(*(slice(bounds[one.start], bounds[one.stop]) for one in (left, right)))
 
     def compare(left: slice, right: slice) -> None:
-        if (linked := units[left] @ units[right].T >= settings.threshold).any():
-            ours, theirs = np.nonzero(np.triu(linked, 1) if left == right else linked)
-            tally.add(left.start + ours, right.start + theirs)
+        possible = outlines[left] @ outlines[right].T >= settings.threshold - _SINGLE_PRECISION_SLACK
+        if possible.any():
+            ours = left.start + np.flatnonzero(possible.any(axis=1))
+            theirs = right.start + np.flatnonzero(possible.any(axis=0))
+            rows, others = np.nonzero((units[ours] @ units[theirs].T >= settings.threshold) & (ours[:, None] < theirs))
+            tally.add(ours[rows], theirs[others])
 
     in_left = pc.sum(pc.equal(stretches["block"], stretches["left"])).as_py()
     join(range(in_left), range(in_left % len(stretches), len(stretches)))

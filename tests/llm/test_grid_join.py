@@ -3,8 +3,15 @@ import math
 import numpy as np
 import pytest
 
+from ledgerspark.functions.arrays import unit_rows
 from ledgerspark.llm import queries
-from ledgerspark.llm.grid_join import GridSettings, close_blocks, grid_ordered_blocks, near_duplicate_vectors
+from ledgerspark.llm.grid_join import (
+    GridSettings,
+    close_blocks,
+    grid_ordered_blocks,
+    near_duplicate_vectors,
+    principal_axes,
+)
 from tests.llm.support import classes_by_brute_force, in_any_order, sample, table, with_clashes
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -50,7 +57,29 @@ def test_most_pairs_of_blocks_are_skipped_where_few_dimensions_matter(spark):
     draw, settings = np.random.default_rng(1), GridSettings(threshold=0.99, axes=4, block_vectors=20)
     vectors = (draw.normal(size=(2_000, 3)) @ draw.normal(size=(3, 32))).tolist()
     nodes = table(spark, "node long, copies long, vector array<double>", ((n, 1, v) for n, v in enumerate(vectors)))
-    assert close_blocks(grid_ordered_blocks(nodes, settings), settings).count() < 0.25 * (100 * 101 / 2)
+    blocks = grid_ordered_blocks(nodes, principal_axes(nodes, settings), settings)
+    assert close_blocks(blocks, settings).count() < 0.25 * (100 * 101 / 2)
+
+
+def test_short_outlines_bound_every_cosine_and_rule_out_nearly_all_unrelated_pairs(spark):
+    draw = np.random.default_rng(2)
+    units = unit_rows(draw.normal(size=(1_000, 64)))
+    axes = principal_axes(table(spark, "vector array<double>", [(unit,) for unit in units.tolist()]), GridSettings())
+    outlines = axes.outlines(units)
+    assert outlines.shape[1] <= 32 and np.triu(outlines @ outlines.T >= 0.9, 1).sum() < 50
+    for length in (5, 64, 100):
+        others = unit_rows(draw.normal(size=(200, length)))
+        assert (axes.outlines(others) @ axes.outlines(others).T >= others @ others.T - 1e-5).all()
+
+
+def test_cosines_too_close_to_the_threshold_for_single_precision_are_told_apart(spark):
+    draw, rows = np.random.default_rng(3), []
+    for pair in range(200):
+        one, across = np.linalg.qr(draw.normal(size=(64, 2))).Q.T
+        cosine = 0.9 + (1e-11 if pair % 2 else -1e-11)
+        rows += [(2 * pair, one.tolist()), (2 * pair + 1, (cosine * one + math.sqrt(1 - cosine**2) * across).tolist())]
+    found = near_duplicate_vectors(table(spark, EMBEDDINGS, rows), GridSettings(axes=64))
+    assert {row.vec_id: row.n_links for row in found.collect()} == {vec_id: vec_id // 2 % 2 for vec_id, _ in rows}
 
 
 def test_no_rows_give_no_rows(spark):
