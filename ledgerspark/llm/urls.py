@@ -9,7 +9,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.frames import enclosed, reopened, stored
@@ -23,6 +23,8 @@ _START, _END = "\x02", "\x03"
 _UNSEEN_CHARACTER = 1 / 256
 _CALIBRATION_FOLDS = 5
 _LEAST_VARIANCE = 1e-3
+# Multiples of this add up without rounding, so a score does not depend on the order in which a shuffle delivers.
+_RATIO_STEP = 2.0**-36
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class Rule:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], order: int = 4, max_grams: int = 100_000, block_above: float = 0.5
+    pages: DataFrame, rules: Sequence[Rule], order: int = 4, broadcast_grams: int = 100_000, block_above: float = 0.5
 ) -> DataFrame:
     """All rows and columns of `pages` (url), with host, path, rule, log_ratio, p_block and verdict.
 
@@ -61,7 +63,7 @@ def judge_urls(
     host = F.translate(F.regexp_extract(url, _PARTS, 1), string.ascii_uppercase, string.ascii_lowercase)
     rows = enclosed(pages, url=url, host=host, path=F.regexp_extract(url, _PARTS, 2))
     rows = rows.withColumn("rule", _longest_rule(rules, F.col("host"), F.col("path")))
-    scores = score_urls(rows.select("url", F.col("rule.verdict").alias("label")), order, max_grams)
+    scores = score_urls(rows.select("url", F.col("rule.verdict").alias("label")), order, broadcast_grams)
     return reopened(
         lookup(rows, scores, ["url"]),
         host=F.col("host"),
@@ -73,21 +75,21 @@ def judge_urls(
     )
 
 
-def score_urls(urls: DataFrame, order: int = 4, max_grams: int = 100_000) -> DataFrame:
+def score_urls(urls: DataFrame, order: int = 4, broadcast_grams: int = 100_000) -> DataFrame:
     """The distinct rows of `urls` (url, label: allow, block or null), with `log_ratio` and `p_block`.
 
     Each label has a Markov model that blends contexts of 0 to `order` characters by Witten-Bell
-    smoothing. All training URLs are counted, and the `max_grams` most frequent n-grams form the
-    model, so its order varies with the evidence and its broadcast is bounded. `log_ratio` is the
-    log-likelihood under the block model less that under the allow model, per character.
+    smoothing, over every n-gram of every training URL. `log_ratio` is the log-likelihood under the
+    block model less that under the allow model, per character. The scores of the `broadcast_grams`
+    most frequent windows are broadcast and all others are joined by shuffle, so it changes no result.
 
     A fifth of the labelled URLs is kept out of the models to calibrate that ratio into `p_block`,
     which is 0.5 everywhere if that fifth lacks one of the labels.
     """
     urls = stored(urls.select("url", "label").distinct())
     held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
-    grams = stored(_frequent_grams(urls.where(F.isnotnull("label") & ~held_out), order, max_grams))
-    ratios = stored(_log_ratios(urls, grams, order))
+    grams = stored(_gram_counts(urls.withColumn("label", F.when(~held_out, F.col("label"))), order))
+    ratios = stored(_log_ratios(urls, stored(_window_ratios(grams, order)), order, broadcast_grams))
     slope, intercept = _calibration(ratios.where(held_out))
     return ratios.withColumn("p_block", F.round(1 / (1 + F.exp(-slope * F.col("log_ratio") - intercept)), 9))
 
@@ -113,37 +115,56 @@ def _url_key() -> tuple[Column, Column]:
     return F.xxhash64("url", "label").alias("key"), F.xxhash64(F.lit(1), "url").alias("check")
 
 
-def _frequent_grams(urls: DataFrame, order: int, max_grams: int) -> DataFrame:
-    """How often each character follows each context under each label. Shorter n-grams are summed from the longest."""
+def _gram_counts(urls: DataFrame, order: int) -> DataFrame:
+    """Every n-gram of `urls` with its `uses`, and for each label its count and its context's total and kinds.
+
+    Shorter n-grams are summed from the longest. Those found only in unlabelled URLs have counts of 0.
+    """
     counts = (F.count_if(F.col("label") == label).alias(label) for label in VERDICTS)
     endings = F.array(*(F.substring("window", -size, size) for size in range(1, order + 2)))
-    longest = _windows(urls, order).groupBy("window").agg(*counts).withColumn("gram", F.explode(endings))
-    grams = longest.groupBy("gram").agg(*(F.sum(label).alias(label) for label in VERDICTS))
-    return grams.orderBy(F.desc(F.col(ALLOW) + F.col(BLOCK)), F.length("gram"), "gram").limit(max_grams)
-
-
-def _log_ratios(urls: DataFrame, grams: DataFrame, order: int) -> DataFrame:
-    followers = [
-        F.struct(F.sum(label).alias("total"), F.count_if(F.col(label) > 0).alias("kinds")).alias(label)
-        for label in VERDICTS
-    ]
-    contexts = grams.groupBy(F.expr("left(gram, length(gram) - 1)").alias("chars")).agg(F.struct(*followers))
-    counts = grams.select(F.col("gram").alias("chars"), F.struct(*VERDICTS))
-
-    rows = _windows(urls, order).withColumns(dict.fromkeys(VERDICTS, F.lit(_UNSEEN_CHARACTER)))
-    for size in range(order + 1):
-        for name, table, length in (("context", contexts, size), ("gram", counts, size + 1)):
-            fits = F.substring("window", order - size + 1, length) == F.col("chars")
-            rows = rows.join(F.broadcast(table.toDF("chars", name)), fits, "left").drop("chars")
-        rows = rows.withColumns({label: _blended(label) for label in VERDICTS}).drop("context", "gram")
-    ratios = rows.groupBy("key", "check").agg(F.avg(F.log(F.col(BLOCK) / F.col(ALLOW))).alias("log_ratio"))
+    longest = _windows(urls, order).groupBy("window").agg(F.count("*").alias("uses"), *counts)
+    sums = (F.sum(name).alias(name) for name in ("uses", *VERDICTS))
+    grams = longest.withColumn("gram", F.explode(endings)).groupBy("gram").agg(*sums)
+    # A context has at most one row for each character of the alphabet.
+    context = Window.partitionBy(F.expr("left(gram, length(gram) - 1)"))
+
+    def evidence(label: str) -> Column:
+        total, kinds = F.sum(label).over(context), F.count_if(F.col(label) > 0).over(context)
+        return F.struct(F.col(label).alias("count"), total.alias("total"), kinds.alias("kinds")).alias(label)
+
+    return grams.select("gram", "uses", *map(evidence, VERDICTS))
+
+
+def _window_ratios(grams: DataFrame, order: int) -> DataFrame:
+    """The `uses` and the log `ratio` of each distinct `window`, built up from its endings one character at a time."""
+
+    def of_length(size: int) -> DataFrame:
+        return grams.where(F.length("gram") == size).withColumn("ending", F.substring("gram", 2, order))
+
+    level = of_length(1).withColumns({label: _blended(label, F.lit(_UNSEEN_CHARACTER)) for label in VERDICTS})
+    for size in range(2, order + 2):
+        shorter = level.select(F.col("gram").alias("ending"), F.struct(*VERDICTS).alias("shorter"))
+        blends = {label: _blended(label, F.col("shorter")[label]) for label in VERDICTS}
+        level = lookup(of_length(size), shorter, ["ending"]).withColumns(blends).drop("shorter")
+    ratio = F.rint(F.log(F.col(BLOCK) / F.col(ALLOW)) / _RATIO_STEP) * _RATIO_STEP
+    return level.select(F.col("gram").alias("window"), "uses", ratio.alias("ratio"))
+
+
+def _log_ratios(urls: DataFrame, scores: DataFrame, order: int, broadcast_grams: int) -> DataFrame:
+    # The frequent windows are the hot keys and most of the rows, so only the long tail is shuffled.
+    frequent = scores.orderBy(F.desc("uses"), "window").limit(broadcast_grams).drop("uses")
+    rows = _windows(urls, order).join(F.broadcast(frequent), "window", "left")
+    rare = lookup(rows.where(F.isnull("ratio")).drop("ratio"), scores.drop("uses"), ["window"])
+    scored = rows.where(F.isnotnull("ratio")).unionByName(rare)
+    ratios = scored.groupBy("key", "check").agg(F.avg("ratio").alias("log_ratio"))
     return urls.select("url", "label", *_url_key()).join(ratios, ["key", "check"]).drop("key", "check")
 
 
-def _blended(label: str) -> Column:
-    """A context's own estimate, blended with the shorter context's by how many kinds of followers it has."""
-    novelty = F.greatest(f"context.{label}.kinds", F.lit(1))
-    return (F.zeroifnull(f"gram.{label}") + novelty * F.col(label)) / (F.zeroifnull(f"context.{label}.total") + novelty)
+def _blended(label: str, shorter: Column) -> Column:
+    """A context's own estimate, blended with the `shorter` context's by how many kinds of followers it has."""
+    own = F.col(label)
+    novelty = F.greatest(own["kinds"], F.lit(1))
+    return (own["count"] + novelty * shorter) / (own["total"] + novelty)
 
 
 def _calibration(ratios: DataFrame) -> tuple[float, float]:

@@ -1,7 +1,9 @@
 """All addresses are made up for the tests."""
 
 import math
+import random
 import re
+import string
 from collections import Counter, defaultdict
 
 import pytest
@@ -74,12 +76,25 @@ def test_ratios_equal_plain_witten_bell_models(spark):
     assert [row.log_ratio for row in found] == pytest.approx([block(row.url) - allow(row.url) for row in found])
 
 
-@pytest.mark.parametrize("max_grams", [100_000, 400])
-def test_unseen_sites_are_judged_by_what_they_resemble(spark, max_grams):
+def test_rare_grams_count_however_large_the_models_grow(spark):
+    draw = random.Random(0)
+    slugs = ("".join(draw.choices(string.ascii_lowercase + string.digits, k=100)) for _ in range(1_500))
+    rows = [(f"http://a.example/{slug}", (ALLOW, BLOCK, None)[n % 3]) for n, slug in enumerate(slugs)]
+    assert len({window for url, _ in rows for window in windows(url, 4)}) > 140_000
+    urls = table(spark, LABELLED, rows)
+    taught = urls.where("pmod(xxhash64(url), 5) != 0").collect()
+    allow, block = (markov_model([url for url, own in taught if own == label], 4) for label in (ALLOW, BLOCK))
+    found = dict(score_urls(urls).select("url", "log_ratio").collect())
+    assert found == pytest.approx({url: block(url) - allow(url) for url, _ in rows}, abs=1e-9)
+    assert dict(score_urls(urls, broadcast_grams=3).select("url", "log_ratio").collect()) == found
+
+
+@pytest.mark.parametrize("broadcast_grams", [100_000, 400])
+def test_unseen_sites_are_judged_by_what_they_resemble(spark, broadcast_grams):
     rules = [Rule(ALLOW, "example", "/articles/"), Rule(BLOCK, "example", "/bonus")]
     unseen = {"http://casino-lucky.test/bonus?win=x": BLOCK, "https://city-library.test/articles/new": ALLOW}
     pages = table(spark, PAGES, enumerate([*dict(labelled_urls(200)), *unseen]))
-    judged = judge_urls(pages, rules, max_grams=max_grams).where("rule IS NULL")
+    judged = judge_urls(pages, rules, broadcast_grams=broadcast_grams).where("rule IS NULL")
     assert dict(judged.select("url", "verdict").collect()) == unseen
 
 
