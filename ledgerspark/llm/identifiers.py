@@ -10,13 +10,15 @@ EMAIL, IP, CARD, PHONE = CHECKED_KINDS = ("email", "ip", "card", "phone")
 SECRET = "secret"
 KINDS = (*CHECKED_KINDS, SECRET)
 
+_SECRET_NAMES = "pass(?:word|wd|phrase)|secret|token|credentials?|(?:api|access|auth|private|secret)[_-]?key"
+
 # Group 1 is the identifier. Each form passes over a run that leads nowhere in one step, so it takes linear time.
 _FORMS = {
     EMAIL: re.compile(r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)|[A-Za-z0-9._%+-]+"),
     IP: re.compile(r"([0-9]++(?:\.[0-9]++){3})|[0-9]+"),
     CARD: re.compile(r"([0-9](?:[ -]?[0-9])++)"),
     PHONE: re.compile(r"(\+[0-9][ ().0-9-]+[0-9])"),
-    SECRET: re.compile(r"""(?i:password|passwd|secret|api[_-]?key) ?[=:] ?["']?([A-Za-z0-9_+/-]{8,})"""),
+    SECRET: re.compile(rf"""(?i:{_SECRET_NAMES})["']?[ \t]*+[=:][ \t]*+["']?([A-Za-z0-9_+/-]{{8,}})"""),
 }
 _CANDIDATE = re.compile(r"[A-Za-z0-9+][A-Za-z0-9._@+/-]{5,}")
 _DIGIT_OR_AT = re.compile(r"[0-9@]")

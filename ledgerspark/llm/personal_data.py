@@ -41,7 +41,7 @@ def find_personal_data(
 ) -> DataFrame:
     """For each row of `docs` (doc_id, text): doc_id and `spans` (kind, start, end, confidence, learned).
 
-    Rules find the e-mail addresses, IPv4 addresses, card numbers, phone numbers and assigned passwords
+    Rules find the e-mail addresses, IPv4 addresses, card numbers, phone numbers and assigned secrets
     that serve as seeds; `seeds` (value, kind) may add known values of any kind. Spans that the rules
     missed are `learned`. Spans count code points, exclude their end, and are ordered by start and then
     by `KINDS`. Where two kinds tie for a value, the later in the alphabet wins.

@@ -85,5 +85,21 @@ def test_the_query_equals_the_plain_patterns_on_sample_data(spark, medium_data):
         assert not row.spans or re.search("[0-9@]", docs[row.doc_id])
 
 
+def test_values_assigned_to_secret_names_are_seeds():
+    for name in ("token = ", "AUTH_TOKEN=", '"access_key": ', "secret_key  = ", "passphrase: ", "password="):
+        assert [(seed.kind, seed.value) for seed in mentions(f'{name}"made-up-123"')] == [("secret", "made-up-123")]
+    assert not any(mention.kind for mention in mentions('tokenizer = "made-up-123"'))
+
+
+def test_the_assigned_tokens_of_the_sample_documents_have_spans(spark, medium_data):
+    assigned = {
+        (doc["doc_id"], f"secret:{match.start(1)}:{match.end(1)}")
+        for doc in sample(medium_data)
+        for match in re.finditer(r'(?i)token = "([0-9a-f]{40})"', doc["text"])
+    }
+    found = queries.personal_data_spans(spark, medium_data).collect()
+    assert assigned and assigned <= {(row.doc_id, span) for row in found for span in row.spans.split(",")}
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_personal_data(texts(spark, [])).collect() == []
