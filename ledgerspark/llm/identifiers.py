@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 EMAIL, IP, CARD, PHONE = CHECKED_KINDS = ("email", "ip", "card", "phone")
 SECRET = "secret"
 KINDS = (*CHECKED_KINDS, SECRET)
 
+# What a mention was noticed by: its own form, the slot of a pattern, or the hash of a known value.
+FORM, SLOT, HASH = "form", "slot", "hash"
+VALUE_BUCKETS = 2**20
+
 _SECRET_NAMES = "pass(?:word|wd|phrase)|secret|token|credentials?|(?:api|access|auth|private|secret)[_-]?key"
 
 # Group 1 is the identifier. Each form passes over a run that leads nowhere in one step, so it takes linear time.
@@ -21,13 +27,18 @@ _FORMS = {
     SECRET: re.compile(rf"""(?i:{_SECRET_NAMES})["']?[ \t]*+[=:][ \t]*+["']?([A-Za-z0-9_+/-]{{8,}})"""),
 }
 _CANDIDATE = re.compile(r"[A-Za-z0-9+][A-Za-z0-9._@+/-]{5,}")
+_DIGIT_GROUPS = re.compile(r"(?<![A-Za-z0-9])\+?(?:\([0-9]++\)|[0-9]++)(?:[ ./-]?(?:\([0-9]++\)|[0-9]++))*+")
+_WORD = re.compile(r"\w++(?:['’.@+/-]\w++)*+")
 _DIGIT_OR_AT = re.compile(r"[0-9@]")
 _NON_DIGITS = re.compile(r"[^0-9]+")
 _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
 _LONG_HEX = re.compile(r"[0-9a-fA-F]{16,}")
 _LETTERS = re.compile(r"[A-Za-z]+")
+_DIGIT = re.compile(r"[0-9]")
+_INSIDE_WORD = re.compile(r"(?<=\w)\w")
 _NINES = str.maketrans("012345678", "9" * 9)
 _CONTEXT_CHARS = 64
+_EDGE = "<line>"
 
 
 class Mention(NamedTuple):
@@ -38,17 +49,68 @@ class Mention(NamedTuple):
     kind: str | None
     value: str
     patterns: list[str]
-
-
-def mentions(text: str) -> Iterator[Mention]:
-    """All seeds, and outside them all tokens of six or more characters that hold a digit or an @."""
-    position = 0
-    while hint := _DIGIT_OR_AT.search(text, position):
-        offset = text.rfind("\n", position, hint.start()) + 1
-        position = end if (end := text.find("\n", hint.start())) >= 0 else len(text)
-        line = text[offset:position]
-        for start, end, kind in _spans(line):
+    origin: str = FORM
+
+
+class Leads:
+    """What to look for besides the forms: the slots of context `patterns`, and known values.
+
+    Values are given by their `outlines` (first character, length) and the `buckets` of their CRC-32, which
+    stay small however many there are. No occurrence is missed, but a hit has to be checked against the values.
+    """
+
+    def __init__(self, patterns: Iterable[str], outlines: Iterable[tuple[str, int]], buckets: Iterable[int]):
+        self.patterns, self.outlines, self.buckets = set(patterns), set(outlines), set(buckets)
+        self._lengths, self._contexts = defaultdict(list), defaultdict(list)
+        for initial, length in self.outlines:
+            self._lengths[initial].append(length)
+        for parts in map(str.split, self.patterns):
+            needed = set(parts) - {"<*>", _EDGE}
+            self._contexts[max(needed, key=len, default=_EDGE)].append((needed, parts[parts.index("<*>") - 1]))
+
+    def __len__(self) -> int:
+        return len(self.patterns) + len(self.outlines) + len(self.buckets)
+
+    def __or__(self, other: Leads) -> Leads:
+        return Leads(self.patterns | other.patterns, self.outlines | other.outlines, self.buckets | other.buckets)
+
+    def slots(self, line: str) -> Iterator[tuple[int, int]]:
+        """The `_phrases` that one of the patterns extracts."""
+        present = {_EDGE, *_CONTEXT_TOKEN.findall(_folded(line))} if self.patterns else set()
+        possible = (context for token in self._contexts.keys() & present for context in self._contexts[token])
+        if not (lasts := tuple(last for needed, last in possible if needed <= present)):
+            return
+        for start, end in _phrases(line):
+            before = _folded(line[max(start - _CONTEXT_CHARS, 0) : start]).rstrip() or _EDGE
+            if before.endswith(lasts) and not self.patterns.isdisjoint(_context_patterns(line, start, end)):
+                yield start, end
+
+    def values(self, line: str) -> Iterator[tuple[int, int]]:
+        """The runs of whole tokens that may be a known value."""
+        for token in _CONTEXT_TOKEN.finditer(line) if self.outlines else ():
+            start = token.start()
+            for length in self._lengths.get(line[start], ()):
+                if (end := start + length) <= len(line) and not _INSIDE_WORD.match(line, end):
+                    if crc32(line[start:end].encode()) % VALUE_BUCKETS in self.buckets:
+                        yield start, end
+
+
+def mentions(text: str, leads: Leads | None = None) -> Iterator[Mention]:
+    """All seeds, and outside them all candidates.
+
+    These are the tokens and the runs of digit groups of six or more characters that hold a digit or an @,
+    and whatever the `leads` point to.
+    """
+    offset = 0
+    for line in text.split("\n"):
+        formed = list(_spans(line)) if _DIGIT_OR_AT.search(line) else []
+        for start, end, kind in formed:
             yield Mention(offset + start, offset + end, kind, line[start:end], _patterns(line, start, end))
+        for (start, end), origin in _led_spans(line, formed, leads).items() if leads else ():
+            # Ordinary words share these shapes without being counted against them, so only contexts may vouch.
+            patterns = _context_patterns(line, start, end)
+            yield Mention(offset + start, offset + end, None, line[start:end], patterns, origin)
+        offset += len(line) + 1
 
 
 def passes_luhn(digits: str) -> bool:
@@ -69,6 +131,43 @@ def _spans(line: str) -> Iterator[tuple[int, int, str | None]]:
         start, end = match.start(), match.start() + len(match[0].rstrip("./-"))
         if end - start >= 6 and _DIGIT_OR_AT.search(line, start, end) and not any(seeded[start:end]):
             yield start, end, None
+    for unseeded in re.finditer(b"\0+", seeded):
+        for match in _DIGIT_GROUPS.finditer(line, *unseeded.span()):
+            if len(match[0]) >= 6 and any(mark in match[0].strip("()") for mark in " ()"):
+                yield *match.span(), None
+
+
+def _led_spans(line: str, formed: list[tuple[int, int, str | None]], leads: Leads) -> dict[tuple[int, int], str]:
+    """The origin of each span that `leads` add to the `formed` ones. None touches a seed."""
+    values, slots = list(leads.values(line)), list(leads.slots(line))
+    if not values and not slots:
+        return {}
+    seeded, covered = bytearray(len(line)), bytearray(len(line))
+    for start, end, kind in formed:
+        (seeded if kind else covered)[start:end] = b"\1" * (end - start)
+    origins = dict.fromkeys(values, HASH) | {span: SLOT for span in slots if not all(covered[slice(*span)])}
+    taken = {(start, end) for start, end, _ in formed}
+    return {span: origin for span, origin in origins.items() if span not in taken and not any(seeded[slice(*span)])}
+
+
+def _phrases(line: str) -> list[tuple[int, int]]:
+    """The words of any script. Capitalised ones in a row stay together, like the parts of a name."""
+    spans, name_end = [], None
+    for word in _WORD.finditer(line):
+        (start, end), is_name = word.span(), word[0][0].isupper()
+        if is_name and name_end == start - 1 and line[name_end] == " ":
+            start, _ = spans.pop()
+        spans.append((start, end))
+        name_end = end if is_name else None
+    return spans
+
+
+def _folded(context: str) -> str:
+    return _DIGIT.sub("9", context.lower())
+
+
+def _context_patterns(line: str, start: int, end: int) -> list[str]:
+    return _patterns(line, start, end)[:2]
 
 
 def _is_valid(kind: str, value: str) -> bool:
@@ -86,10 +185,10 @@ def _patterns(line: str, start: int, end: int) -> list[str]:
     """Lexical patterns that would extract this span: its neighbouring tokens, its shape, and both together."""
 
     def tokens(context: str) -> list[str]:
-        return _CONTEXT_TOKEN.findall(context.lower().translate(_NINES))
+        return _CONTEXT_TOKEN.findall(_folded(context))
 
-    *_, second, last = "<line>", "<line>", *tokens(line[max(start - _CONTEXT_CHARS, 0) : start])
-    following, *_ = *tokens(line[end : end + _CONTEXT_CHARS]), "<line>"
+    *_, second, last = _EDGE, _EDGE, *tokens(line[max(start - _CONTEXT_CHARS, 0) : start])
+    following, *_ = *tokens(line[end : end + _CONTEXT_CHARS]), _EDGE
     value = line[start:end]
     is_hex = _LONG_HEX.fullmatch(value) and not value.isdigit()
     shape = "hex" if is_hex else _LETTERS.sub("a", value.translate(_NINES))

@@ -1,25 +1,30 @@
 """Finding personal data by bootstrapping, in the manner of Snowball (Agichtein and Gravano, 2000).
 
 Seeds vouch for the lexical patterns around them, patterns that mostly extract one kind vouch for the
-other values they extract, and those values join the seeds for the next pass over the graph.
+other values they extract, and those values join the seeds for the next pass over the graph. Trusted patterns
+and their values are then matched against the texts, and all is judged anew until that finds nothing more.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from ledgerspark.llm.batches import Batches, strings, text_slices
 from ledgerspark.llm.frames import stored
-from ledgerspark.llm.identifiers import KINDS, mentions
+from ledgerspark.llm.identifiers import HASH, KINDS, SLOT, VALUE_BUCKETS, Leads, mentions
 from ledgerspark.operators.joins import lookup
 
-_SCANNED = "doc_id long, mentions array<struct<start int, end int, kind string, value string, patterns array<string>>>"
+_SCANNED = """
+    doc_id long,
+    mentions array<struct<start int, end int, kind string, value string, patterns array<string>, origin string>>
+"""
 
 
 @dataclass(frozen=True)
@@ -28,9 +33,10 @@ class BootstrapSettings:
 
     Each distinct known value is one piece of evidence. An unknown one counts `unknown_weight`, since it
     may well be right, and `doubt` more keep a few lucky matches from reaching `min_confidence`.
+    Passes over the graph go on until one finds no new value, unless `iterations` limits them.
     """
 
-    iterations: int = 3
+    iterations: int | None = None
     min_confidence: float = 0.7
     unknown_weight: float = 0.25
     doubt: float = 2.0
@@ -46,18 +52,16 @@ def find_personal_data(
     missed are `learned`. Spans count code points, exclude their end, and are ordered by start and then
     by `KINDS`. Where two kinds tie for a value, the later in the alphabet wins.
 
+    A pattern's slot takes a token, a run of digit groups, a word or a run of capitalised words. Given
+    seeds are marked wherever they stand as whole tokens of a line. Of nested learned spans the outer stays.
+
     Null and empty texts have no spans. Repeated rows and rows without an id each get their own result,
     and repeats add no evidence. Other columns are ignored, and no rows give no rows.
     """
-    scanned = stored(_scan(docs).withColumn("row", F.monotonically_increasing_id()))
-    found = scanned.select("row", F.inline("mentions"))
-    sure = found.select("value", "kind")
-    known = bootstrap(
-        found.select(F.explode("patterns").alias("pattern"), "value"),
-        sure if seeds is None else sure.union(seeds.select("value", "kind")),
-        settings,
-    )
-    recognised = lookup(found.where(F.isnull("kind")).drop("kind"), known, ["value"], "inner")
+    given = None if seeds is None else seeds.select(F.col("value").cast("string"), "kind").dropna()
+    scanned, known = _explore(docs, given, settings)
+    candidates = scanned.select("row", F.inline("mentions")).where(F.isnull("kind")).drop("kind")
+    recognised = _outermost(lookup(candidates, known, ["value"], "inner"))
     learned = recognised.groupBy("row").agg(
         F.collect_list(_span(F.struct("kind", "start", "end"), F.col("confidence"), learned=True)).alias("learned")
     )
@@ -67,24 +71,31 @@ def find_personal_data(
     return ruled.join(learned, "row", "left").select("doc_id", spans["span"].alias("spans"))
 
 
-def bootstrap(edges: DataFrame, seeds: DataFrame, settings: BootstrapSettings = BootstrapSettings()) -> DataFrame:
-    """(value, kind, confidence) for `seeds` (value, kind) and what they lead to along `edges` (pattern, value)."""
+def bootstrap(
+    edges: DataFrame, seeds: DataFrame, settings: BootstrapSettings = BootstrapSettings()
+) -> tuple[DataFrame, DataFrame]:
+    """(value, kind, confidence) for `seeds` (value, kind) and what they lead to along `edges` (pattern, value).
+
+    The second frame has each pattern that some pass trusted. A value keeps the best verdict of any pass,
+    so discoveries only grow and the passes come to an end.
+    """
     edges = stored(edges.distinct())
     one_kind = seeds.dropna().groupBy("value").agg(F.max("kind").alias("kind"))
     known = seeds = stored(one_kind.withColumn("confidence", F.lit(1.0)))
     open_edges = stored(lookup(edges, seeds.select("value"), ["value"], "left_anti"))
-    discoveries = 0
-    for _ in range(settings.iterations):
-        votes = lookup(open_edges, trusted_patterns(edges, known, settings), ["pattern"], "inner")
+    discovered, voters, discoveries = seeds.limit(0), edges.select("pattern").limit(0), 0
+    for _ in islice(count(), settings.iterations):
+        trusted = stored(trusted_patterns(edges, known, settings))
+        votes = lookup(open_edges, trusted, ["pattern"], "inner")
         any_right = F.round(1 - F.product(1 - F.col("confidence")), 6)
-        by_kind = votes.groupBy("value", "kind").agg(any_right.alias("confidence"))
+        by_kind = votes.groupBy("value", "kind").agg(any_right.alias("confidence")).union(discovered)
         best = by_kind.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
         discovered = stored(best.select("value", "best.kind", "best.confidence"))
-        known = seeds.union(discovered)
+        known, voters = seeds.union(discovered), voters.union(trusted.select("pattern"))
         before, discoveries = discoveries, discovered.count()
         if discoveries == before:
             break
-    return known
+    return known, voters.distinct()
 
 
 def trusted_patterns(edges: DataFrame, known: DataFrame, settings: BootstrapSettings) -> DataFrame:
@@ -102,13 +113,59 @@ def trusted_patterns(edges: DataFrame, known: DataFrame, settings: BootstrapSett
     return scored.where(F.col("confidence") >= settings.min_confidence)
 
 
-def _scan(docs: DataFrame) -> DataFrame:
+def _explore(docs: DataFrame, given: DataFrame | None, settings: BootstrapSettings) -> tuple[DataFrame, DataFrame]:
+    """The scanned rows and the known values, once the leads bring up no further mention.
+
+    Each bootstrap starts from the seeds again, so a pattern whose slot proves to hold ordinary words loses its say.
+    """
+
+    def scan(leads: Leads) -> tuple[DataFrame, tuple]:
+        rows = stored(_scan(docs, leads).withColumn("row", F.monotonically_increasing_id()))
+        return rows, tuple(rows.select(F.inline("mentions")).agg(F.count("*"), F.count_if(by_hash)).first())
+
+    by_hash, by_slot = F.col("origin") == HASH, F.col("origin") == SLOT
+    sought = None if given is None else given.select("value")
+    leads = Leads((), (), ()) if sought is None else _leads([], sought)
+    scanned, size = scan(leads)
+    sought_count = 0 if sought is None else sought.distinct().count()
+    while True:
+        found = scanned.select(F.inline("mentions"))
+        sure, real = found.select("value", "kind"), found.where(~by_hash)
+        if sought is not None:
+            real = real.union(lookup(found.where(by_hash), sought, ["value"], "left_semi"))
+        edges = real.select(F.explode("patterns").alias("pattern"), "value")
+        known, voters = bootstrap(edges, sure if given is None else sure.union(given), settings)
+
+        words = lookup(found.where(by_slot).select("value"), known.select("value"), ["value"], "left_semi")
+        sought = stored((words if sought is None else words.union(sought)).distinct())
+        contexts = voters.where(F.col("pattern").contains("<*>")).collect()
+        wider = leads | _leads([pattern for (pattern,) in contexts], sought)
+        before = size, sought_count
+        if len(wider) > len(leads):
+            scanned, size = scan(leads := wider)
+        if (size, sought_count := sought.count()) == before:
+            return scanned, known
+
+
+def _leads(patterns: list[str], values: DataFrame) -> Leads:
+    outline = F.struct(F.substring("value", 1, 1), F.length("value"))
+    bucket = F.crc32(F.col("value").cast("binary")) % VALUE_BUCKETS
+    outlines, buckets = values.agg(F.collect_set(outline), F.collect_set(bucket)).first()
+    return Leads(patterns, map(tuple, outlines), buckets)
+
+
+def _outermost(spans: DataFrame) -> DataFrame:
+    earlier = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    return spans.withColumn("reach", F.max("end").over(earlier)).where(F.col("end") > F.zeroifnull("reach"))
+
+
+def _scan(docs: DataFrame, leads: Leads) -> DataFrame:
     schema = StructType.fromDDL(_SCANNED)
     mention_list = to_arrow_type(schema["mentions"].dataType)
 
     def scan(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            found = [list(map(tuple, mentions(text))) for text in strings(batch["text"])]
+            found = [list(map(tuple, mentions(text, leads))) for text in strings(batch["text"])]
             yield pa.record_batch({"doc_id": batch["doc_id"], "mentions": pa.array(found, mention_list)})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, schema)

@@ -1,4 +1,4 @@
-"""All addresses, numbers and passwords are made up for the tests."""
+"""All names, addresses, numbers and passwords are made up for the tests."""
 
 import hashlib
 import re
@@ -62,6 +62,31 @@ def test_given_seeds_lead_to_identifiers_of_their_own_kind(spark):
     assert learned_values(spark, lines, seeds=seeds) == dict.fromkeys(numbers, "patient")
 
 
+def test_a_trusted_context_takes_digit_groups_and_a_common_one_takes_nothing(spark):
+    numbers = ["202 555 0100", "(202) 555-0101", "112"]
+    lines = [f"please call me on +1 202 555 01{n:02d} today" for n in range(20)]
+    lines += [f"please call me on {number} today" for number in numbers]
+    lines += [f"look at 10.0.0.{n} first" for n in range(10)] + [f"look at {'o' * n}h first" for n in range(60)]
+    assert learned_values(spark, [*lines, "we sold 100 200 300 units"]) == dict.fromkeys(numbers, "phone")
+
+
+def test_given_names_are_marked_and_lead_to_other_names(spark):
+    names = [f"Ann {letter}ow" for letter in "BCDFGHJKLM"]
+    seeds = table(spark, "value string, kind string", [(name, "name") for name in names])
+    lines = [f"signed by {name}, clerk" for name in [*names, "Zoë Müller"]] + ["we met Zoë Müller", "or Ann Bowl"]
+    found = find_personal_data(texts(spark, enumerate(lines)), seeds).orderBy("doc_id").collect()
+    marked = [(lines[row.doc_id][span.start : span.end], span.kind) for row in found for span in row.spans]
+    assert marked == [(name, "name") for name in [*names, "Zoë Müller", "Zoë Müller"]]
+
+
+def test_passes_go_on_until_no_value_is_new(spark):
+    chain = [f"id-{'7' * (3 + n)}" for n in range(6)]
+    lines = [f"{'x' * (n + 1)} {value}" for n in range(5) for value in chain[n : n + 2]]
+    seeds = table(spark, "value string, kind string", [(chain[0], "id")])
+    trusting = BootstrapSettings(unknown_weight=0.0, doubt=0.01)
+    assert learned_values(spark, lines, seeds=seeds, settings=trusting) == dict.fromkeys(chain, "id")
+
+
 def test_odd_rows_and_hostile_texts_have_their_own_results(spark):
     hostile = "a" * 300_000 + "@ " + "1" * 300_000 + " x " + "1 " * 100_000 + "x "
     rows = [(1, None), (2, ""), *[(3, "😀 1.2.3.4@b.example")] * 2, (None, "password=hunter2hunter2")]
