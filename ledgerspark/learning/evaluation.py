@@ -44,7 +44,7 @@ def holdout_scores(rows: DataFrame, settings: NetworkSettings = NetworkSettings(
 
 
 def holdout_curve(rows: DataFrame, settings: NetworkSettings) -> Fit:
-    """Train without the held-out ids, stopping on their loss."""
+    """Train without the held-out ids, stopping on their loss. Both losses are means over all their rows."""
     examples = vector_examples(rows, is_held_out().cast("int"))
     return train_together(examples, [Trial(settings, true_holdout=True)])[0]
 

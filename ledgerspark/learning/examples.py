@@ -70,6 +70,11 @@ class Examples:
         chosen = self.rows.join(rates, "label", "left").fillna(1.0, "rate").where(lot < F.col("rate"))
         return self.featured(chosen).select("features", "label", "part", "count", (1 / F.col("rate")).alias("scale"))
 
+    def whole(self) -> DataFrame:
+        """The examples of all rows, for measuring, in which their `order` plays no part."""
+        examples = self.featured(self.rows.withColumn("rate", F.lit(1.0)))
+        return examples.select("features", "label", "part", "count", F.lit(0).alias("order"))
+
 
 def counted(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys, "label", "part", "rate").count()

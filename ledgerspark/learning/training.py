@@ -8,12 +8,14 @@ networks can share each pass.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.scores import SMALLEST_PROBABILITY
@@ -33,6 +35,7 @@ class Trial:
     """One network to train: it learns from the `fit_parts` of the examples and stops on the `stop_parts`.
 
     A class found only in the stop parts is learned from there, unless they are a `true_holdout`.
+    The losses of such a trial are means over all rows; otherwise they are estimated from the fitted sample.
     """
 
     settings: NetworkSettings = NetworkSettings()
@@ -64,9 +67,13 @@ def train_together(examples: Examples, trials: Sequence[Trial]) -> list[Fit]:
         learners = [_Learner(trial, census) for trial in trials]
         with temporary_table(examples.sample(census, max(trial.settings.max_rows for trial in trials))) as sample:
             size = sample.agg(F.sum(pieces())).first()[0] or 0
-            with sharded(shared_out(sample), shard_count(size), "order") as shards:
+            measured = any(trial.true_holdout for trial in trials)
+            with (
+                sharded(shared_out(sample), shard_count(size), "order") as shards,
+                temporary_table(examples.whole()) if measured else nullcontext() as whole,
+            ):
                 while unfinished := [learner for learner in learners if learner.epoch]:
-                    _run_epoch(shards, census.labels, unfinished)
+                    _run_epoch(shards, whole, census.labels, unfinished)
     return [learner.fit for learner in learners]
 
 
@@ -100,12 +107,18 @@ class _Epoch:
 
     def report(self, shard: ShardExamples) -> np.ndarray:
         """The `_Sums` of the network that came in, then the improved parameters times the shard's weight."""
-        targets = self.classes[shard.labels]
-        weights = shard.counts * self.fit_weights[shard.parts, shard.labels]
+        sums = self.sums(shard)
+        improved = self._improved(shard, self.classes[shard.labels], self._weights(shard))
+        return np.concatenate([sums, sums.weight * improved.parameters])
+
+    def sums(self, shard: ShardExamples) -> _Sums:
+        targets, weights = self.classes[shard.labels], self._weights(shard)
         fit_rows, stop_rows = shard.counts * (weights > 0), shard.counts * self.stops_on[shard.parts, shard.labels]
         losses = self._losses(shard.inputs, targets) if self.number else np.zeros(len(targets))
-        sums = _Sums(fit_rows @ losses, fit_rows.sum(), stop_rows @ losses, stop_rows.sum(), weights.sum())
-        return np.concatenate([sums, sums.weight * self._improved(shard, targets, weights).parameters])
+        return _Sums(fit_rows @ losses, fit_rows.sum(), stop_rows @ losses, stop_rows.sum(), weights.sum())
+
+    def _weights(self, shard: ShardExamples) -> np.ndarray:
+        return shard.counts * self.fit_weights[shard.parts, shard.labels]
 
     def _losses(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         blocks = self.network.probability_blocks(inputs)
@@ -137,13 +150,14 @@ class _Learner:
         class_rows = (census.rows * (fits if trial.true_holdout else fits | stops)).sum(axis=0)
         self.fit = Fit({label: int(size) for label, size in zip(census.labels, class_rows) if size})
         self.epoch = _first_epoch(trial.settings, class_rows, fits, stops & ~fits) if fits.any() else None
+        self.true_holdout = trial.true_holdout
         self._lowest_loss = math.inf
 
-    def absorb(self, report: np.ndarray) -> None:
-        """Take in the sum of the shards' reports."""
+    def absorb(self, report: np.ndarray, measured: _Sums | None = None) -> None:
+        """Take in the sum of the shards' reports. Losses `measured` over all rows take the place of theirs."""
         head, parameters = np.split(report, [len(_Sums._fields)])
         sums, epoch = _Sums(*head.tolist()), self.epoch
-        if epoch.number and not self._keep_going(sums):
+        if epoch.number and not self._keep_going(measured or sums):
             self.epoch = None
             return
         averaged = Network(epoch.network.sizes, (parameters / sums.weight).astype(np.float32))
@@ -169,7 +183,7 @@ def _first_epoch(settings: NetworkSettings, class_rows: np.ndarray, fits: np.nda
     return _Epoch(0, network, settings, np.where(learned, np.cumsum(learned) - 1, -1), fits * class_weights, stops)
 
 
-def _run_epoch(shards: Shards, labels: list[str], learners: Sequence[_Learner]) -> None:
+def _run_epoch(shards: Shards, whole: DataFrame | None, labels: list[str], learners: Sequence[_Learner]) -> None:
     epochs = [learner.epoch for learner in learners]
 
     def run_shard(shard: pa.Table) -> np.ndarray:
@@ -178,4 +192,17 @@ def _run_epoch(shards: Shards, labels: list[str], learners: Sequence[_Learner])
 
     ends = np.cumsum([epoch.report_size() for epoch in epochs])
     for learner, report in zip(learners, np.split(shards.total(run_shard), ends)):
-        learner.absorb(report)
+        is_due = learner.true_holdout and learner.epoch.number
+        learner.absorb(report, _measure(whole, labels, learner.epoch) if is_due else None)
+
+
+def _measure(whole: DataFrame, labels: list[str], epoch: _Epoch) -> _Sums:
+    """The `_Sums` of the epoch's network over all examples, which stream past it a batch at a time."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            sums = epoch.sums(ShardExamples.of(pa.Table.from_batches([batch]), labels))
+            yield pa.record_batch({name: [float(value)] for name, value in sums._asdict().items()})
+
+    schema = ", ".join(f"{name} double" for name in _Sums._fields)
+    return _Sums(*whole.mapInArrow(measure, schema).groupBy().sum().first())

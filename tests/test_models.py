@@ -142,8 +142,10 @@ def test_the_curve_ends_with_the_first_epoch_that_does_not_improve(spark, data):
     assert min(losses) < math.log(len({row["label"] for row in trainable(data) if id_hash(row) % 100 >= 20}))
 
 
-def test_the_kept_losses_are_the_plain_means_under_the_kept_model(spark, odd_data):
-    fit = holdout_curve(trainable_rows(read_analytics(spark, odd_data)), NetworkSettings(max_epochs=3))
+@pytest.mark.parametrize("max_rows", [NetworkSettings.max_rows, 50])
+def test_the_kept_losses_are_the_plain_means_under_the_kept_model(spark, odd_data, max_rows):
+    settings = NetworkSettings(max_epochs=3, max_rows=max_rows)
+    fit = holdout_curve(trainable_rows(read_analytics(spark, odd_data)), settings)
     rows = trainable(odd_data)
     probs = fit.model.network.probabilities(unit_rows(np.array([row["vector"] for row in rows])))
     own = [dict(zip(fit.model.labels, some)).get(row["label"], 0) for row, some in zip(rows, probs)]
