@@ -116,6 +116,17 @@ def test_the_hosted_client_reports_status_and_body():
         HostedModel("https://embed.example", "small", open_url=host)(["A"])
 
 
+def test_the_hosted_client_writes_what_the_host_answered(spark, odd_data, empty_data):
+    def host(request, timeout):
+        answers = enumerate(trigram_vectors(json.loads(request.data)["input"]).tolist())
+        return io.StringIO(json.dumps({"data": [{"index": index, "embedding": vector} for index, vector in answers]}))
+
+    service = instant_service("small", HostedModel("https://embed.example", "small", open_url=host))
+    for data in (odd_data, empty_data):
+        written = vectors.embed_pending_rows(spark, data, service)
+        assert_same_rows(written.toArrow(), run_sql(data, vectors_sql.EMBED_PENDING_ROWS))
+
+
 def test_a_failed_batch_stops_no_other_and_every_call_can_be_audited(spark, store):
     def flaky(texts):
         if (texts.try_no, texts.batch_no) == (1, 2):
