@@ -26,12 +26,14 @@ from ledgerspark.functions.arrays import from_matrix, unit_rows
 from ledgerspark.llm.batches import Batches, bounds_of, run_bounds
 from ledgerspark.llm.frames import stored
 from ledgerspark.llm.links import TALLY, LinkTally, linked_classes, merge_copies
-from ledgerspark.operators.joins import lookup
-from ledgerspark.runtime import small_frame, spread
+from ledgerspark.operators.joins import broadcast_if_small, lookup
+from ledgerspark.runtime import configured, scratch_scope, small_frame, task_count
 from ledgerspark.schemas import INT, LONG, columns
 
 _FAN_OUT_BITS = 4
 _STRETCH_VECTORS = 256
+_PART_BYTES = 32 * 2**20
+_TASKS_PER_CORE = 4
 _ROUNDING_SLACK = 1e-9
 _SINGLE_PRECISION_SLACK = 1e-3
 
@@ -50,7 +52,7 @@ _STRETCHES = (
 
 @dataclass(frozen=True)
 class GridSettings:
-    """Link at a cosine of `threshold`, sort by `axes` principal dimensions, and give a task two blocks of vectors."""
+    """Link at a cosine of `threshold`, sort by `axes` principal dimensions, and compare two blocks at a time."""
 
     threshold: float = 0.9
     axes: int = 12
@@ -92,17 +94,17 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GridSettings = GridS
     give no rows.
 
     How much is skipped depends on the data. Vectors that spread evenly over many dimensions leave no
-    gap on any axis, and the work then grows with the square of their number.
+    gap on any axis, and the work then grows with the square of their number. Shuffle and disk space
+    grow only in proportion to it.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     rows = rows.withColumn("digest", _digest_if_usable(F.col("vector")))
     nodes = merge_copies(rows.where(F.isnotnull("digest")), "vec_id")
     axes = principal_axes(nodes, settings)
-    blocks = grid_ordered_blocks(nodes, axes, settings)
-    seats = close_blocks(blocks, settings).withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    tile = ("length", "left", "right")
-    tiles = spread(blocks.join(seats, ["length", "block"]), *tile).groupBy(*tile)
-    tallies = tiles.applyInArrow(lambda stretches: _join_tile(stretches, axes, settings), TALLY)
+    with scratch_scope(keep_last=True):
+        with scratch_scope(keep_last=True):
+            blocks = _whole_blocks(grid_ordered_blocks(nodes, axes, settings), settings)
+        tallies = _join_blocks(blocks, close_blocks(blocks, settings), axes, settings)
 
     classes = lookup(rows.drop("vector"), linked_classes(nodes, tallies), ["digest"])
     component = F.coalesce("leader.first_id", "vec_id")
@@ -133,7 +135,7 @@ def grid_ordered_blocks(nodes: DataFrame, axes: PrincipalAxes, settings: GridSet
 
     A stretch starts at `place`, and its box on the principal axes reaches from `low` to `high`.
     """
-    points = stored(nodes.mapInArrow(partial(_project, axes, settings.axes), _POINTS))
+    points = nodes.mapInArrow(partial(_project, axes, settings.axes), _POINTS)
     cells = points.withColumn("cell", F.transform("point", lambda value: F.floor(value / settings.epsilon)))
     order = ("length", "cell", "point", "node")
     ranges = cells.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("range", F.spark_partition_id())
@@ -173,9 +175,45 @@ def close_blocks(blocks: DataFrame, settings: GridSettings) -> DataFrame:
     return pairs
 
 
+def _whole_blocks(stretches: DataFrame, settings: GridSettings) -> DataFrame:
+    """One stored row for each block, with its `stretches` and its box, in files of a bounded size."""
+    size = stretches.agg(F.sum(F.size("nodes") * F.col("length").cast("long") * 8)).first()[0] or 0
+    dealt = stretches.repartition(task_count(stretches.sparkSession, size, _PART_BYTES), "length", "block")
+    members = F.collect_list(F.struct("place", "nodes", "copies", "units", "low", "high")).alias("stretches")
+    return stored(dealt.groupBy("length", "block").agg(members, *_corners(settings.axes)))
+
+
+def _join_blocks(blocks: DataFrame, pairs: DataFrame, axes: PrincipalAxes, settings: GridSettings) -> DataFrame:
+    """The stored tallies of the `pairs` of blocks.
+
+    A shuffle would write a block once for each of its partners. Here each task reads two parts of the
+    stored blocks instead, and hands their pairs to Python one by one.
+    """
+    spark = blocks.sparkSession
+    partners = stored(pairs.groupBy("length", "left").agg(F.collect_list("right").alias("partners")))
+    lefts = blocks.selectExpr("length", "block AS left", "stretches AS ours")
+    lefts = lefts.join(broadcast_if_small(partners), ["length", "left"])
+    rights = blocks.selectExpr("length AS right_length", "block AS right", "stretches AS theirs")
+    paired = F.expr("length = right_length AND array_contains(partners, `right`)")
+    tiles = lefts.join(rights.hint("shuffle_replicate_nl"), paired).select("left", "right", "ours", "theirs")
+    least_parts = math.ceil(math.sqrt(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    few_at_once = {
+        "spark.sql.files.maxPartitionBytes": str(_PART_BYTES),
+        "spark.sql.files.minPartitionNum": str(least_parts),
+        "spark.sql.parquet.columnarReaderBatchSize": "2",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+    }
+    with configured(spark, few_at_once):
+        return stored(tiles.mapInArrow(partial(_join_tiles, axes, settings), TALLY))
+
+
 def _boxes(boxes: DataFrame, bits: int, axes: int) -> DataFrame:
     """The bounding box of each interval of 2^bits blocks."""
-    return boxes.groupBy("length", F.shiftright("block", bits).alias("block")).agg(
+    return boxes.groupBy("length", F.shiftright("block", bits).alias("block")).agg(*_corners(axes))
+
+
+def _corners(axes: int) -> tuple[Column, Column]:
+    return (
         F.array(*(F.min(F.col("low")[axis]) for axis in range(axes))).alias("low"),
         F.array(*(F.max(F.col("high")[axis]) for axis in range(axes))).alias("high"),
     )
@@ -243,7 +281,15 @@ def _in_stretches(size: int, batches: Batches) -> Batches:
             place += len(rows)
 
 
-def _join_tile(stretches: pa.Table, axes: PrincipalAxes, settings: GridSettings) -> pa.Table:
+def _join_tiles(axes: PrincipalAxes, settings: GridSettings, batches: Batches) -> Batches:
+    for batch in batches:
+        for left, right, ours, theirs in zip(*batch.columns):
+            sides = [ours] if left == right else [ours, theirs]
+            stretches = pa.Table.from_batches([pa.RecordBatch.from_struct_array(side.values) for side in sides])
+            yield _join_tile(stretches, len(ours), axes, settings)
+
+
+def _join_tile(stretches: pa.Table, in_left: int, axes: PrincipalAxes, settings: GridSettings) -> pa.RecordBatch:
     """Carry on the recursion inside one pair of blocks, down to two stretches that one matrix product compares."""
     stretches = stretches.sort_by("place")
     bounds = bounds_of(pc.list_value_length(stretches["nodes"]).to_numpy())
@@ -278,9 +324,8 @@ def _join_tile(stretches: pa.Table, axes: PrincipalAxes, settings: GridSettings)
             rows, others = np.nonzero((units[ours] @ units[theirs].T >= settings.threshold) & (ours[:, None] < theirs))
             tally.add(ours[rows], theirs[others])
 
-    in_left = pc.sum(pc.equal(stretches["block"], stretches["left"])).as_py()
     join(range(in_left), range(in_left % len(stretches), len(stretches)))
-    return pa.Table.from_batches([tally.batch()])
+    return tally.batch()
 
 
 def _halves(interval: range) -> tuple[range, range]:

@@ -13,6 +13,7 @@ from ledgerspark.llm.grid_join import (
     principal_axes,
 )
 from tests.llm.support import classes_by_brute_force, in_any_order, sample, table, with_clashes
+from tests.support.sessions import shuffled_bytes
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 
@@ -61,6 +62,13 @@ def test_most_pairs_of_blocks_are_skipped_where_few_dimensions_matter(spark):
     assert close_blocks(blocks, settings).count() < 0.25 * (100 * 101 / 2)
 
 
+def test_a_block_is_not_shuffled_once_for_each_of_its_partners(spark):
+    vectors = np.random.default_rng(4).normal(size=(3_000, 64))
+    rows, before = table(spark, EMBEDDINGS, enumerate(vectors.tolist())), shuffled_bytes(spark)
+    assert near_duplicate_vectors(rows, GridSettings(block_vectors=100)).where("kept").count() == len(vectors)
+    assert vectors.nbytes < shuffled_bytes(spark) - before < 6 * vectors.nbytes
+
+
 def test_short_outlines_bound_every_cosine_and_rule_out_nearly_all_unrelated_pairs(spark):
     draw = np.random.default_rng(2)
     units = unit_rows(draw.normal(size=(1_000, 64)))

@@ -52,3 +52,10 @@ def lose_cached_blocks(spark):
     for cached_id in cached_ids:
         context.env().blockManager().master().removeRdd(cached_id, True)
     return len(cached_ids)
+
+
+def shuffled_bytes(spark):
+    """How many bytes of shuffle the session has written so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
