@@ -67,6 +67,14 @@ def test_a_backlog_of_files_is_worked_off_in_bounded_batches(spark, store, landi
     assert sizes == [2, 2, 1]
 
 
+def test_many_small_files_share_one_batch(spark, store, landing):
+    for number in range(1_100):
+        deliver(landing, f"{number}.csv", [])
+    sizes, lines = [], stream_lines(spark, landing)
+    start_stream(lines, store, "probe", lambda batch: sizes.append(batch.count())).awaitTermination()
+    assert sizes == [1_100]
+
+
 def test_skewed_joins_can_be_split_inside_a_micro_batch(spark, store):
     setting, adaptive = "spark.sql.adaptive.enabled", []
 
