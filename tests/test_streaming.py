@@ -1,6 +1,8 @@
 """Streams after a crash, and those whose result SQL cannot state."""
 
 from functools import partial
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +13,7 @@ from ledgerspark.plans import ingestion_sql, streams, streams_sql
 from ledgerspark.plans.shared_sql import CHECKED_ROWS, NEW_ROWS
 from ledgerspark.schemas import ID, LINE, STAGING
 from ledgerspark.sources.deliveries import stream_lines
-from ledgerspark.streaming import replay
+from ledgerspark.streaming import ingest, replay
 from ledgerspark.streaming.ingest import insert_on_arrival, score_on_arrival
 from ledgerspark.streaming.sink import start_stream
 from tests.support.comparing import accuracy, assert_same_rows, records, run_sql, values
@@ -75,6 +77,17 @@ def test_many_small_files_share_one_batch(spark, store, landing):
     assert sizes == [1_100]
 
 
+def test_a_backlog_is_listed_once_however_many_batches_it_takes(store, landing, monkeypatch):
+    for number in range(2):
+        deliver(landing, f"{number}.csv", [f"T{number},01-03-2025,shop,1,EUR,"])
+    Path(landing, "no bytes.csv").touch()
+    monkeypatch.setattr(ingest, "stream_lines", partial(stream_lines, files_per_batch=2))
+    monkeypatch.setattr(ingest, "list_files", listing := Mock(wraps=ingest.list_files))
+    ingest.load_on_arrival(store, landing).awaitTermination()
+    assert listing.call_count == 1
+    assert values(store.file_verdicts.read(), "accepted", "data_lines") == [(True, 0), (True, 1), (True, 1)]
+
+
 def test_skewed_joins_can_be_split_inside_a_micro_batch(spark, store):
     setting, adaptive = "spark.sql.adaptive.enabled", []
 
