@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.arrays import first_of_best, to_matrix
+from ledgerspark.functions.arrays import first_of_best, in_slices, to_matrix
 from ledgerspark.functions.rows import is_labelled
 from ledgerspark.functions.vectors import has_direction
 from ledgerspark.learning.shards import ConvergenceError, Shards, shard_count, sharded
@@ -40,6 +40,7 @@ def unlabelled_clusters(
                 raise ConvergenceError(f"The clusters have not settled in {max_passes} passes.")
 
     @F.arrow_udf("struct<cluster: int, sq_distance: double>")
+    @in_slices
     def place(vectors: pa.Array) -> pa.Array:
         matrix = to_matrix(vectors)
         chosen = _nearest_centre(matrix, centres)
@@ -57,13 +58,13 @@ def _nearest_centre(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _move_to_means(shards: Shards, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, int]:
     """One pass: the mean of the rows nearest to each centre, and how many changed centre since `earlier`."""
 
-    def add_up(shard: pa.Table) -> np.ndarray:
-        matrix = to_matrix(shard["text_embedding"].combine_chunks())
+    def add_up(batch: pa.RecordBatch) -> np.ndarray:
+        matrix = to_matrix(batch["text_embedding"])
         chosen = _nearest_centre(matrix, centres)
         members = np.arange(len(centres))[:, None] == chosen
         moved = chosen != _nearest_centre(matrix, earlier)
         return np.column_stack([members @ matrix, members.sum(axis=1), (members & moved).sum(axis=1)])
 
-    totals = shards.total(add_up).reshape(len(centres), -1)
+    totals = shards.streamed_total(add_up).reshape(len(centres), -1)
     sums, sizes = totals[:, :-2], totals[:, -2:-1]
     return np.where(sizes > 0, sums / np.maximum(sizes, 1), centres), int(totals[:, -1].sum())
