@@ -22,6 +22,12 @@ def data_files(table):
     return sorted(local_path(table.location()).rglob("*.parquet"))
 
 
+def entries_written(files):
+    footers = [pq.read_metadata(file) for file in files]
+    groups = [footer.row_group(at) for footer in footers for at in range(footer.num_row_groups)]
+    return sum(group.column(at).num_values for group in groups for at in range(group.num_columns))
+
+
 def assert_partitioned_and_clustered(store):
     assert data_files(store.transactions)
     for file in data_files(store.transactions):
