@@ -5,10 +5,10 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.csv_lines import line_fields
-from ledgerspark.schemas import LANDING_FILES
+from ledgerspark.schemas import LANDING_FILES, TEXT
 from ledgerspark.sources.deliveries import numbered, read_lines, restore_files
 from tests.support.comparing import values
-from tests.support.rows import deliver, frame, later
+from tests.support.rows import deliver, evaluate, frame, later
 from tests.support.sessions import plan_of
 
 
@@ -31,3 +31,9 @@ def test_folders_number_and_rank_files_without_parsing_the_path_of_every_line(sp
 def test_a_line_is_parsed_once_for_all_its_fields(spark):
     parsed = spark.range(1).select(line_fields(F.concat("id", F.lit(",,,,,"))).alias("fields")).select("fields.*")
     assert plan_of(parsed).count("from_csv") == 1
+
+
+def test_only_lines_with_a_quote_reach_the_parser(spark, monkeypatch):
+    monkeypatch.setattr(F, "from_csv", lambda line, schema, options: F.lit(None).cast(schema))
+    plain, quoted = evaluate(spark, TEXT, ["T1,, a ,-1,EUR,", 'T2,,"a",-1,EUR,'], line_fields)
+    assert (plain, quoted) == (("T1", None, " a ", "-1", "EUR", None), None)
