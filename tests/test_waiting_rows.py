@@ -8,8 +8,10 @@ from ledgerspark.learning.classifier import NetworkSettings
 from ledgerspark.operators import joins
 from ledgerspark.runtime import configured
 from ledgerspark.schemas import ANALYTICS
+from ledgerspark.sources import table as tables
+from tests.support.comparing import assert_same_rows
 from tests.support.rows import frame, stored
-from tests.support.sessions import plans_run, shuffled_bytes
+from tests.support.sessions import assert_partitioned_and_clustered, data_files, plans_run, shuffled_bytes
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -48,3 +50,35 @@ def test_the_joins_of_an_update_run_only_to_write_it(spark, store):
         assert embed_and_score(store) == (120, 120)
     joining = [plan for plan in plans if "/transactions/" in plan and "_their_" in plan]
     assert ["InsertIntoHadoopFsRelationCommand" in plan for plan in joining] == [True, True]
+
+
+def test_large_files_are_rewritten_without_a_shuffle(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "LEAST_ROWS_PER_FILE", 10)
+    add_shops(store)
+    with plans_run(spark) as plans:
+        assert embed_and_score(store) == (120, 120)
+    rewrites = [plan for plan in plans if "_rough_transaction_amount" in plan]
+    assert len(rewrites) == 2 and not any("hashpartitioning" in plan for plan in rewrites)
+    assert_partitioned_and_clustered(store)
+
+
+def test_rows_moved_by_the_join_are_gathered_beside_those_that_stay(spark, store, second_store, monkeypatch):
+    def filled(target):
+        add_shops(target)
+        assert embed_and_score(target) == (120, 120)
+        return target.transactions.read().select("*", "vector.*").drop("vector", "decision").toArrow()
+
+    all_gathered = filled(store)
+    monkeypatch.setattr(tables, "LEAST_ROWS_PER_FILE", 10)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2_000)
+    with configured(spark, NO_BROADCASTS):
+        assert_same_rows(filled(second_store), all_gathered)
+    assert_partitioned_and_clustered(second_store)
+    assert len(data_files(second_store.transactions)) == 2
+
+
+def test_small_files_are_joined_up(store):
+    for _ in range(3):
+        add_shops(store)
+    embed_pending(store)
+    assert len(data_files(store.transactions)) == 1
