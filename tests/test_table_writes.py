@@ -5,8 +5,8 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 
-from ledgerspark.schemas import ANALYTICS, TRANSACTIONS
-from tests.support.rows import NOON, frame, stored
+from ledgerspark.schemas import ANALYTICS, STAGING, TRANSACTIONS
+from tests.support.rows import NOON, axis, frame, staged, stored
 from tests.support.sessions import assert_partitioned_and_clustered, data_files, plans_run
 
 
@@ -25,3 +25,11 @@ def test_instants_are_written_as_plain_numbers(spark, store):
     (file,) = map(pq.ParquetFile, data_files(store.transactions))
     assert "INT96" not in {column.physical_type for column in file.schema}
     assert file.read()["ingestion_timestamp"].to_pylist() == [NOON]
+
+
+def test_a_batch_is_written_without_sorting_it_by_its_number(spark, store):
+    with plans_run(spark) as plans:
+        assert store.staging.append(frame(spark, STAGING, [staged("B"), staged("A")])) == 2
+        store.analytics.append(frame(spark, ANALYTICS, [stored("A", text_embedding=axis(0))]))
+    assert plans and not re.search(r"batch_no#\d+L ASC", "".join(plans))
+    assert store.staging.last_batch() == store.vectors.last_batch() == 1
